@@ -60,3 +60,8 @@ def or_zero(number: Column | str) -> Column:
 def or_empty_list(values: Column | str) -> Column:
     """The list, or an empty one if it is null."""
     return F.coalesce(values, F.array())
+
+
+def terms(*texts: Column | str) -> Column:
+    """The lower-case words of the whole texts, for models of their content."""
+    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)

@@ -44,4 +44,9 @@ def utc_text(moment: Column | str) -> Column:
 
 def millis_between(start: Column | str, end: Column | str) -> Column:
     """The time from one timestamp to another in milliseconds, rounded down."""
-    return F.floor((F.unix_micros(end) - F.unix_micros(start)).cast("decimal(20,0)") / 1000)
+    return F.floor((F.unix_micros(end) - F.unix_micros(start)) / 1000)
+
+
+def is_later(day: Column, other: Column) -> Column:
+    """Whether a day is later than another, where null is older than any date. Never null."""
+    return F.coalesce(day > other, day.isNotNull())

@@ -1,8 +1,8 @@
 """Decoding the XML bodies of responses.
 
 Each decoder hands ``from_xml`` only the part of the schema that it needs and runs where the body
-was read. None shuffles, so a response that is given twice is decoded twice: callers drop such copies
-afterwards, when the rows are small.
+was read. None shuffles, so a response that is given twice is decoded twice: callers drop such
+copies afterwards, when the rows are small.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -54,7 +54,7 @@ _DECLARATION = r"\A(?:<\?xml[ \t\r\n][^>]*+>)?"
 def parse_bodies(responses: DataFrame, *parts: str) -> DataFrame:
     """Parse each ``body`` once. Adds ``page_status``, ``error_code`` and ``document``.
 
-    The status is the first that applies: ``not_oai`` (another root, or no XML at all), ``malformed``
+    The status is the first that applies: ``not_oai`` (another root, or no XML), ``malformed``
     (not well-formed), ``oai_error`` (the endpoint reports an error) and ``ok``. ``document`` holds
     the parts that were asked for and is null unless the body is ok.
     """

@@ -17,17 +17,9 @@ from sheafline.functions.text import empty_to_null, integer, null_to_empty, or_z
 from sheafline.operators.parsing import with_parsed
 from sheafline.protocol import PARAMETER_COLUMNS, UNKNOWN_SIZE
 
-# The last four are counters: the cursor and list size of the page that gave the token, then the
-# records that the chain has seen and expects.
-REQUEST_COLUMNS = (
-    "base_url",
-    "request_type",
-    *PARAMETER_COLUMNS.values(),
-    "token_cursor",
-    "token_size",
-    "current_size",
-    "complete_size",
-)
+# The cursor and list size of the page that gave the token; the records seen and expected so far.
+COUNTERS = ("token_cursor", "token_size", "current_size", "complete_size")
+REQUEST_COLUMNS = ("base_url", "request_type", *PARAMETER_COLUMNS.values(), *COUNTERS)
 
 # The keys of each level of an envelope.
 _PAYLOAD_KEYS = ("referrer", "response")
@@ -50,15 +42,15 @@ _STRICT_JSON = {
 
 def _json_object(text: Column, keys: Iterable[str]) -> Column:
     """The keys of a JSON object as a struct; null unless the text is exactly one object."""
-    # from_json stops after the first value. Brackets make it read whatever follows as well.
+    # from_json stops after the first value. As the first of two, the text is read to its end.
     fields = ", ".join(f"`{key}`:string" for key in keys)
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
+    bracketed = F.concat(F.lit("["), text, F.lit(",null]"))
     values = F.from_json(bracketed, f"array<struct<{fields}>>", _STRICT_JSON)
-    return F.get(F.get(F.filter(F.array(values), lambda found: F.size(found) == 1), 0), 0)
+    return F.get(F.get(F.filter(F.array(values), lambda found: F.size(found) == 2), 0), 0)
 
 
 def parse_referrers(rows: DataFrame, referrer: Column) -> DataFrame:
-    """Add the structs ``carried``, ``parameters`` and ``token_object``: a referrer's three levels."""
+    """Add a referrer's levels as the structs ``carried``, ``parameters`` and ``token_object``."""
     rows = with_parsed(rows, "carried", _json_object(referrer, _REFERRER_KEYS))
     parameters = _json_object(F.col("carried.parameters"), PARAMETER_COLUMNS)
     token_object = _json_object(F.col("carried.resumptionToken"), _TOKEN_KEYS)
@@ -90,9 +82,8 @@ def leaves() -> dict[str, Column]:
 
 def typed_leaves() -> dict[str, Column]:
     """A parsed referrer as a request row. A counter that is no integer reads as 0."""
-    counters = REQUEST_COLUMNS[-4:]
     typed = {
-        column: or_zero(integer(leaf)) if column in counters else empty_to_null(leaf)
+        column: or_zero(integer(leaf)) if column in COUNTERS else empty_to_null(leaf)
         for column, leaf in leaves().items()
     }
     return {**typed, "complete_size": F.nullif(typed["complete_size"], F.lit(UNKNOWN_SIZE))}
@@ -124,6 +115,22 @@ def carried_size(expected: Column | str) -> Column:
     return F.coalesce(expected, F.lit(UNKNOWN_SIZE))
 
 
+def carried_sizes() -> list[Column]:
+    """A request row's ``current_size`` and ``complete_size`` as envelopes carry them."""
+    return [F.col("current_size"), carried_size("complete_size").alias("complete_size")]
+
+
+def with_request_columns(rows: DataFrame) -> DataFrame:
+    """Make request rows by adding, unset, the request columns that the rows lack."""
+    return rows.withColumns(
+        {
+            column: F.lit(None).cast("bigint" if column in COUNTERS else "string")
+            for column in REQUEST_COLUMNS
+            if column not in rows.columns
+        }
+    )
+
+
 def referrer() -> Column:
     """A request row as the referrer of an envelope. Every key is present and holds a string."""
     parameters = F.struct(
@@ -154,4 +161,4 @@ def pack(requests: DataFrame, *tags: str) -> DataFrame:
     keys = [*(F.col(tag).cast("string") for tag in tags), referrer().alias("referrer")]
     if "body" in requests.columns:
         keys.append(null_to_empty("body").alias("response"))
-    return requests.select(*keys)
+    return with_request_columns(requests).select(*keys)

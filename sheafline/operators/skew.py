@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheafline.session import shuffle_partitions
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -79,6 +79,7 @@ def look_back(rows: DataFrame, ordering: Ordering, **folds: Fold) -> DataFrame:
     would sort a whole key in one task. Here each block has its own window, and one summary row per
     block carries the folds on to later blocks. A key that fits one block carries nothing.
     """
+    folds = {**folds, "_rows_before": total(F.lit(1))}
     blocks = {f"_block_{level}": block for level, block in enumerate(ordering.blocks)}
     values = {f"_own_{name}": fold.value for name, fold in folds.items()}
     # Spark infers this filter for the summaries alone. Stated for all, it lets both share a scan.
@@ -86,7 +87,7 @@ def look_back(rows: DataFrame, ordering: Ordering, **folds: Fold) -> DataFrame:
         rows = rows.where(F.col(column).isNotNull())
     staged = rows.withColumns({**blocks, **values})
     folded = _fold_blocks(staged, [*ordering.keys, *blocks], ordering.by, len(blocks), folds)
-    return folded.drop(*blocks, *values)
+    return folded.drop("_rows_before", *blocks, *values)
 
 
 def _fold_blocks(
@@ -108,7 +109,7 @@ def _fold_blocks(
     carried = {name: f"_carried_{name}" for name in folds}
     carries = (
         _fold_blocks(summaries, block[:-1], block[-1:], levels - 1, folds)
-        .where(reduce(or_, (F.col(name).isNotNull() for name in folds)))
+        .where(F.col("_rows_before") > 0)
         .select(*block, *(F.col(name).alias(carried[name]) for name in folds))
     )
     combined = {
@@ -124,7 +125,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     shuffle and nothing downstream relies on the join's partitioning. Joining to an aggregate, or
     aggregating afterwards, on the same keys breaks that. Packing the keys into one struct gives the
     join a partitioning of its own, so the split is always allowed. Spark still broadcasts the table
-    instead when it has found it small enough.
+    instead when it has found it small enough. A null in a key matches a null.
     """
     packed = F.struct(*keys)
     entries = table.withColumn("_key", packed).drop(*keys)
@@ -162,7 +163,7 @@ def pairs_in_lists(rows: DataFrame, members: str, tile: int = 64) -> DataFrame:
             F.slice(members, F.col("_low_at"), tile).alias("_lows"),
             F.slice(members, F.col("_high_at"), tile).alias("_highs"),
         )
-        .repartition(shuffle_partitions(rows), "_lows", "_highs")
+        .repartition(shuffle_partitions(rows.sparkSession), "_lows", "_highs")
     )
     return (
         short.unionByName(long)
@@ -170,11 +171,3 @@ def pairs_in_lists(rows: DataFrame, members: str, tile: int = 64) -> DataFrame:
         .select(*others, "low", F.explode("_highs").alias("high"))
         .where(F.col("low") < F.col("high"))
     )
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions.
-
-    A shuffle that names it is not coalesced, which matters where small rows stand for much work.
-    """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

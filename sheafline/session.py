@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -23,3 +24,23 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start or join a session. The master and the resources come from ``spark-submit``."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    A shuffle that names it is not coalesced, which matters where small rows stand for much work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system on which Spark finds a path, and the path as Hadoop takes it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -7,27 +7,40 @@ replaces its earlier output. Nothing is ever overwritten or deleted.
 """
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sheafline.session import hadoop_path
 from sheafline.sources.scratch import scratch_folder
 
+T = TypeVar("T")
+
 # Keeps the microseconds, which JSON timestamps lose by default.
 _JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's file format and, optionally, a column whose values get a folder each."""
+    """A table's file format and, optionally, a column whose values get a folder each.
+
+    The folders are named ``LABEL=VALUE``, and the column itself stays in the files. To
+    ``rebalance`` costs a shuffle, but gathers each small folder in one file while a large one is
+    still written by many tasks. It is not worth it for a handful of folders.
+    """
 
     file_format: str = "parquet"
     folder_column: str | None = None
     folder_label: str | None = None
+    rebalance: bool = True
 
 
 PARQUET = Layout()
@@ -43,8 +56,7 @@ def folder_name(value: Column) -> Column:
 
 def versions(spark: SparkSession, table: str) -> dict[int, str]:
     """The folder of each whole version of a table, by version number."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/v*-*/_SUCCESS")
-    file_system = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, pattern = hadoop_path(spark, f"{table}/v*-*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     folders = sorted(marker.getPath().getParent().toString() for marker in markers)
     return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
@@ -56,15 +68,22 @@ def current_folder(spark: SparkSession, table: str) -> str | None:
     return whole[max(whole)] if whole else None
 
 
+def _next_number(spark: SparkSession, table: str) -> int:
+    return max(versions(spark, table), default=-1) + 1
+
+
+def _new_folder(table: str, number: int) -> str:
+    return f"{table}/v{number:010d}-{uuid.uuid4().hex}"
+
+
 def write_version(rows: DataFrame, table: str, number: int, layout: Layout = PARQUET) -> str:
     """Write the rows as that version of the table and return its folder."""
-    folder = f"{table}/v{number:010d}-{uuid.uuid4().hex}"
-    writer = rows.write
-    if layout.folder_column:
-        # Rebalancing gathers each small folder in one file and spreads a large one over many tasks.
-        labelled = rows.withColumn(layout.folder_label, folder_name(F.col(layout.folder_column)))
-        writer = labelled.hint("rebalance", layout.folder_label).write
-        writer = writer.partitionBy(layout.folder_label)
+    folder = _new_folder(table, number)
+    labels = [layout.folder_label] if layout.folder_column else []
+    if labels:
+        rows = rows.withColumn(layout.folder_label, folder_name(F.col(layout.folder_column)))
+        rows = rows.hint("rebalance", *labels) if layout.rebalance else rows
+    writer = rows.write.partitionBy(labels)
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.format(layout.file_format).option("timestampFormat", _JSON_TIME).save(folder)
     return folder
@@ -73,7 +92,7 @@ def write_version(rows: DataFrame, table: str, number: int, layout: Layout = PAR
 def publish(rows: DataFrame, table: str, layout: Layout = PARQUET) -> DataFrame:
     """Replace the table with the rows and return them as read back from it."""
     spark = rows.sparkSession
-    folder = write_version(rows, table, max(versions(spark, table), default=-1) + 1, layout)
+    folder = write_version(rows, table, _next_number(spark, table), layout)
     return spark.read.load(folder, layout.file_format, rows.schema).select(*rows.columns)
 
 
@@ -90,6 +109,18 @@ def read_published(
     return spark.read.load(folder, file_format, schema)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], T]) -> list[T]:
+    """Run independent writes at once, so that the small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        return [write.result() for write in running]
+
+
 class Outputs:
     """The output folder of one job, with one published table per name."""
 
@@ -101,21 +132,32 @@ class Outputs:
         """Where the named table lies."""
         return f"{self.folder}/{name}"
 
-    def has(self, name: str) -> bool:
-        """Whether the named table has been published."""
-        return current_folder(self.spark, self.path(name)) is not None
+    def current_folder(self, name: str) -> str | None:
+        """The folder with the files of the named table; ``None`` if it was never published."""
+        return current_folder(self.spark, self.path(name))
+
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """The named Parquet table as an earlier run has left it."""
+        if self.current_folder(name) is None:
+            return empty_table(self.spark, schema)
+        return read_published(self.spark, self.path(name), schema)
 
     def publish(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Replace one table and return its rows as read back."""
         return publish(rows, self.path(name), layout)
 
     def publish_all(self, **tables: DataFrame | tuple[DataFrame, Layout]) -> dict[str, DataFrame]:
-        """Replace independent tables side by side, so that small writes share the cluster."""
-
-        @inheritable_thread_target(self.spark)
-        def write(name: str) -> DataFrame:
-            table = tables[name]
-            return self.publish(name, *(table if isinstance(table, tuple) else (table,)))
-
-        with ThreadPoolExecutor(len(tables)) as pool:
-            return dict(zip(tables, pool.map(write, tables), strict=True))
+        """Replace several independent tables, each given as rows or as rows and layout."""
+        writes = [
+            partial(self.publish, name, *(table if isinstance(table, tuple) else (table,)))
+            for name, table in tables.items()
+        ]
+        return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
+
+    def publish_model(self, name: str, model: MLWritable) -> None:
+        """Replace a saved model. Load it from the table's :func:`current_folder`."""
+        table = self.path(name)
+        folder = _new_folder(table, _next_number(self.spark, table))
+        model.save(folder)
+        file_system, marker = hadoop_path(self.spark, f"{folder}/_SUCCESS")
+        file_system.createNewFile(marker)

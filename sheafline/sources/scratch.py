@@ -1,16 +1,16 @@
-"""Intermediate tables. They lie in shared storage, so that a lost executor loses none of them."""
+"""Intermediate tables. They lie in shared storage, so that a lost executor loses none of them.
+
+A written table cuts the lineage as ``checkpoint()`` does. Unlike a checkpoint it is read by column,
+and it has a real size for Spark to choose joins by, where an inherited estimate would be multiplied
+anew in every pass of a loop.
+"""
 
 import tempfile
 import uuid
-from typing import Any
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from pyspark.sql import DataFrame, SparkSession
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs in one process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+from sheafline.session import is_local
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,23 +30,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/sheafline/{label}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """The intermediate tables of one computation."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, label)
+        self._tables: list[str] = []
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and continue from a written copy."""
+        table = f"{self._folder}/{len(self._tables)}"
+        rows.write.parquet(table)
+        self._tables.append(table)
+        return self._spark.read.schema(rows.schema).parquet(table)
+
+    def read_all(self) -> DataFrame:
+        """All tables saved so far as one. They must have the same columns."""
+        return self._spark.read.parquet(*self._tables)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once and continue from a written copy.
-
-    This cuts the lineage as ``checkpoint()`` does. Unlike a checkpoint, the copy is read by column,
-    and it has a real size for Spark to choose joins by, where an inherited estimate would be
-    multiplied anew in every pass of a loop.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def materialize_measured(
-    rows: DataFrame, label: str, **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and also the named aggregates, taken in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, label), observation.get
+    """Compute rows that are needed several times only once."""
+    return Scratch(rows.sparkSession, label).save(rows)
