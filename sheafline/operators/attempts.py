@@ -32,6 +32,12 @@ HEALTH_FIELDS = ", ".join(
 )
 
 
+def attempt_order() -> Ordering:
+    """The order in which a run's one client made its tries, in blocks of an hour."""
+    in_time = ["started_at", "set_spec", "page_seq", "attempt"]
+    return Ordering(["harvest_id"], in_time, [time_slot("started_at", 3600)])
+
+
 def succeeded() -> Column:
     """Whether a try got the status 200. Never null."""
     return F.col("http_status").eqNullSafe(HTTP_OK)
@@ -113,11 +119,6 @@ def fetch_stats(resolved: DataFrame) -> DataFrame:
 
 def pacing_violations(attempts: DataFrame) -> DataFrame:
     """The tries that a run's one client made sooner than the pause and the back-off allow."""
-    in_time = Ordering(
-        ["harvest_id"],
-        ["started_at", "set_spec", "page_seq", "attempt"],
-        [time_slot("started_at", 3600)],
-    )
     own = F.struct(
         "set_spec", "page_seq", "started_at", "elapsed_ms", backoff_s().alias("backoff_s")
     )
@@ -128,7 +129,7 @@ def pacing_violations(attempts: DataFrame) -> DataFrame:
     pause = millis_between(previous["started_at"], "started_at") - or_zero(previous["elapsed_ms"])
     required = 1000 * (previous["backoff_s"] + F.when(same_request, 0).otherwise(PAUSE_S))
     return (
-        look_back(attempts.distinct(), in_time, previous=latest(own))
+        look_back(attempts.distinct(), attempt_order(), previous=latest(own))
         .select(*ATTEMPT, pause.alias("pause_ms"), required.alias("required_ms"))
         .where(F.col("pause_ms") < F.col("required_ms"))
     )
@@ -136,12 +137,12 @@ def pacing_violations(attempts: DataFrame) -> DataFrame:
 
 def parse_lag(attempts: DataFrame, pages: DataFrame) -> DataFrame:
     """How long each successful try's page waited for the parser. Both inputs may be streams."""
-    waited_us = F.unix_micros("logged_at") - F.unix_micros("started_at")
+    deadline = F.col("started_at") + F.expr(f"INTERVAL {MAX_PARSE_LAG_S} SECONDS")
     lag = millis_between("started_at", "logged_at") - or_zero("elapsed_ms")
     return (
         attempts.where(succeeded())
         .join(pages, list(PAGE))
-        .where(waited_us.between(0, MAX_PARSE_LAG_S * 1_000_000))
+        .where(F.col("logged_at").between(F.col("started_at"), deadline))
         .select(*ATTEMPT, lag.alias("lag_ms"), "page_status")
     )
 

@@ -84,6 +84,33 @@ def retry_episodes(page_log: DataFrame) -> DataFrame:
     )
 
 
+def audit_carried_counters(steps: DataFrame) -> DataFrame:
+    """The queued pages whose carried counters no earlier step can have produced.
+
+    ``not_fresh``: it asks for a first page, yet has seen records or expects a size.
+    ``unknown_token``: no step of its chain left the token that it sent.
+    ``wrong_counters``: some did, but none of them with these counters.
+
+    ``steps`` are the traced steps of the parser. Only those that count a page produce a state.
+    """
+    sent, counters = [*CHAIN, "token"], ["current_size", "complete_size"]
+    produced = steps.where(F.col("outcome").isin(rule.CONTINUE, rule.SHORT))
+    before = (F.col(f"{name}_before").alias(name) for name in ("token", *counters))
+    carried = steps.where(F.col("set_spec").isNotNull()).select("message_id", *CHAIN, *before)
+    first_page = F.col("token").isNull()
+    fresh = first_page & (F.col("current_size") == 0) & F.col("complete_size").isNull()
+    states = produced.select(*sent, *counters).distinct()
+    unexplained = lookup(carried.where(~fresh), states, sent + counters, "left_anti")
+
+    tokens = produced.select(*sent, F.lit(True).alias("known")).distinct()
+    finding = (
+        F.when(first_page, "not_fresh")
+        .when(F.col("known"), "wrong_counters")
+        .otherwise("unknown_token")
+    )
+    return lookup(unexplained, tokens, sent, "left").withColumn("finding", finding).drop("known")
+
+
 def _of_record_keeping_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of the runs that ask for the raw format. Other runs keep no records."""
     keeping = run_settings(runs).where(F.col("metadata_prefix") == RAW_FORMAT)

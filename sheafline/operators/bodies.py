@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from sheafline.functions.text import cleaned, integer, or_empty_list, or_zero
 from sheafline.operators.parsing import with_parsed
-from sheafline.protocol import CHAIN, LIST_IDENTIFIERS, LIST_RECORDS, LIST_SETS, PAGE, RAW_FORMAT
+from sheafline.protocol import (
+    CHAIN,
+    GET_RECORD,
+    LIST_IDENTIFIERS,
+    LIST_RECORDS,
+    LIST_SETS,
+    PAGE,
+    RAW_FORMAT,
+)
 
 OK = "ok"
 
@@ -23,6 +31,7 @@ _METADATA = f"""struct<
     title:{_TEXT}, authors:{_TEXT}, categories:{_TEXT}, abstract:{_TEXT},
     version:array<struct<_version:string, date:{_TEXT}>>
 >"""
+_RECORD = f"struct<header:{_HEADER}, metadata:struct<{RAW_FORMAT}:{_METADATA}>>"
 
 
 def _record_list(record: str) -> str:
@@ -35,7 +44,8 @@ IDENTIFIER_LIST = f"ListIdentifiers:struct<header:array<{_HEADER}>>"
 RECORD_COUNT = _record_list(_SKIPPED)
 RECORD_HEADERS = _record_list(f"struct<header:{_HEADER}>")
 RECORD_FORMATS = _record_list(f"struct<metadata:struct<{RAW_FORMAT}:{_SKIPPED}>>")
-FULL_RECORDS = _record_list(f"struct<header:{_HEADER}, metadata:struct<{RAW_FORMAT}:{_METADATA}>>")
+FULL_RECORDS = _record_list(_RECORD)
+SINGLE_RECORD = f"GetRecord:struct<record:array<{_RECORD}>>"
 
 _XML_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -188,9 +198,9 @@ def parse_record_pages(responses: DataFrame) -> DataFrame:
     return keep_failed_bodies(parse_bodies(with_verb(responses, LIST_RECORDS), FULL_RECORDS))
 
 
-def flatten_records(parsed: DataFrame) -> DataFrame:
+def flatten_records(parsed: DataFrame, verb: str = LIST_RECORDS) -> DataFrame:
     """One flat row per record of each parsed page, with its header and raw metadata."""
-    records = F.posexplode("document.ListRecords.record").alias("pos", "record")
+    records = F.posexplode(f"document.{verb}.record").alias("pos", "record")
     metadata = F.col("record.metadata")[RAW_FORMAT]
     texts = ("title", "authors", "categories", "abstract")
     return parsed.select("response_id", *PAGE, records).select(
@@ -209,6 +219,12 @@ def extract_records(responses: DataFrame) -> DataFrame:
     return flatten_records(parse_record_pages(responses))
 
 
+def extract_single_records(responses: DataFrame) -> DataFrame:
+    """One flat row per record that was fetched by its identifier."""
+    parsed = parse_bodies(with_verb(responses, GET_RECORD), SINGLE_RECORD)
+    return flatten_records(parsed, GET_RECORD)
+
+
 def extract_headers(responses: DataFrame) -> DataFrame:
     """One row per record header of each record page or identifier page, in any metadata format."""
     pages = with_verb(responses, LIST_RECORDS, LIST_IDENTIFIERS)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.functions.times import time_slot
-from sheafline.operators.attempts import succeeded
-from sheafline.operators.skew import Ordering, latest, look_back, lookup
+from sheafline.operators.attempts import attempt_order, succeeded
+from sheafline.operators.skew import latest, look_back, lookup
 from sheafline.protocol import ATTEMPT, MAX_ATTEMPTS
 
 FEATURES = ["endpoint", "hour", "last_try", "stage"]
@@ -25,12 +25,7 @@ def failure_examples(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     started strictly earlier counts as that.
     """
     tries = attempts.select(*ATTEMPT, "started_at", (~succeeded()).alias("failed")).distinct()
-    in_time = Ordering(
-        ["harvest_id"],
-        ["started_at", "set_spec", "page_seq", "attempt"],
-        [time_slot("started_at", 3600)],
-    )
-    tries = look_back(tries, in_time, previous=latest(F.struct("started_at", "failed")))
+    tries = look_back(tries, attempt_order(), previous=latest(F.struct("started_at", "failed")))
     since_us = F.unix_micros("started_at") - F.unix_micros("previous.started_at")
     last_try = (
         F.when(since_us.isNull() | (since_us == 0), "unknown")

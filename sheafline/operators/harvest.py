@@ -53,8 +53,8 @@ def with_run_verdict(states: DataFrame) -> DataFrame:
 def answered_requests(responses: DataFrame, pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Each record page up to its chain's end, as the request row that it answers plus its ``body``.
 
-    ``pages`` are the distinct summaries of the responses. The chains are walked on those alone, and
-    the bodies join in at the end. Runs that are not known give nothing.
+    ``pages`` are the summaries of the responses, and both must be distinct. The chains are walked
+    on the summaries alone, and the bodies join in at the end. Unknown runs give nothing.
     """
     carried = progress.until_end(_walk_responses(pages), progress.response_order()).select(
         "response_id",
@@ -67,7 +67,5 @@ def answered_requests(responses: DataFrame, pages: DataFrame, runs: DataFrame) -
     fetched = bodies.with_verb(responses, LIST_RECORDS).select(
         "response_id", "metadata_prefix", "body"
     )
-    answered = lookup(carried, settings, ["harvest_id"]).join(
-        fetched.dropDuplicates(["response_id"]), "response_id"
-    )
+    answered = lookup(carried, settings, ["harvest_id"]).join(fetched, "response_id")
     return as_requests(answered, LIST_RECORDS)

@@ -7,8 +7,8 @@ from sheafline.functions.times import day_of, is_later
 from sheafline.operators.selection import identified
 from sheafline.operators.skew import Ordering, highest, look_back, top_row
 
-# A block holds a record's deliveries among about a million consecutive ids.
-_DELIVERY_BLOCK_BITS = 20
+# A block holds a record's deliveries among 16,384 consecutive ids.
+_DELIVERY_BLOCK_BITS = 14
 
 
 def change_feed(records: DataFrame) -> DataFrame:

@@ -65,11 +65,15 @@ def latency_quantiles(attempts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def endpoint_sketches(records: DataFrame, runs: DataFrame) -> DataFrame:
     """A theta ``sketch`` of the identifiers that each endpoint delivered."""
-    delivered = identified(records.select("harvest_id", "oai_identifier"))
+    per_run = (
+        identified(records)
+        .groupBy("harvest_id")
+        .agg(F.theta_sketch_agg("oai_identifier", _LOG_SLOTS).alias("sketch"))
+    )
     return (
-        lookup(delivered, runs, ["harvest_id"])
+        per_run.join(runs, "harvest_id")
         .groupBy("base_url")
-        .agg(F.theta_sketch_agg("oai_identifier", _LOG_SLOTS).alias("sketch"))
+        .agg(F.theta_union_agg("sketch", _LOG_SLOTS).alias("sketch"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheafline.operators import audits, bodies
+from sheafline.operators import audits, bodies, parser
 from sheafline.plans.inputs import read_flags, read_logged_states
 from sheafline.sources.scratch import materialize
 from sheafline.sources.tables import read_table
@@ -29,6 +29,12 @@ def retry_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.retry_episodes(read_table(spark, sf_dir, "page_log"))
 
 
+def audit_carried_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find queued pages with corrupted counters, which the parser would take on trust."""
+    steps = parser.trace_steps(read_table(spark, sf_dir, "parser_queue"))
+    return audits.audit_carried_counters(materialize(steps, "parser-steps"))
+
+
 def reconcile_record_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the pages whose counted records are not the records that were kept."""
     tables = ("page_log", "harvested_records", "harvest_runs")

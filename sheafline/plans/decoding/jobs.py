@@ -9,7 +9,7 @@ from sheafline.protocol import CHAIN, LIST_RECORDS, PAGE
 from sheafline.sources import landing
 from sheafline.sources.published import JSON_LINES, Layout, Outputs
 from sheafline.sources.queues import read_dump
-from sheafline.sources.tables import read_table
+from sheafline.sources.tables import read_distinct, read_table
 
 
 def read_responses(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def read_responses(spark: SparkSession, sf_dir: str, output_dir: str | None = No
     Writes the ``landing`` folder and, from its files alone, the compact table ``responses``.
     """
     outputs = Outputs(spark, output_dir, "read-responses")
-    landing.land_responses(read_table(spark, sf_dir, "responses"), outputs.path("landing"))
+    landing.land_responses(read_distinct(spark, sf_dir, "responses"), outputs.path("landing"))
     ingested = outputs.publish("responses", landing.read_responses(spark, outputs.path("landing")))
     return ingested.withColumns(
         {"body_bytes": F.octet_length("body").cast("bigint"), "body_sha256": F.sha2("body", 256)}
@@ -34,7 +34,7 @@ def read_envelopes(spark: SparkSession, sf_dir: str, output_dir: str | None = No
     outputs = Outputs(spark, output_dir, "read-envelopes")
     outputs.publish_all(
         **{
-            name: (read_table(spark, sf_dir, table).distinct(), JSON_LINES)
+            name: (read_distinct(spark, sf_dir, table), JSON_LINES)
             for name, table in queues.items()
         }
     )
@@ -66,8 +66,7 @@ def extract_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extract_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decode record pages into one flat row per record."""
     # Records are nearly as large as their bodies, so here the copies are dropped before decoding.
-    responses = read_table(spark, sf_dir, "responses").select("response_id", "verb", *PAGE, "body")
-    return bodies.extract_records(responses.distinct())
+    return bodies.extract_records(read_distinct(spark, sf_dir, "responses", "verb", *PAGE, "body"))
 
 
 def summarize_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,10 +84,10 @@ def filter_format(spark: SparkSession, sf_dir: str, output_dir: str | None = Non
 
     Writes ``responses``, with one folder per format.
     """
-    pages = bodies.with_verb(read_table(spark, sf_dir, "responses"), LIST_RECORDS)
+    pages = bodies.with_verb(read_distinct(spark, sf_dir, "responses"), LIST_RECORDS)
     by_format = Layout("parquet", "metadata_prefix", "format", rebalance=False)
     kept = Outputs(spark, output_dir, "filter-format").publish(
-        "responses", selection.filter_format(pages).distinct(), by_format
+        "responses", selection.filter_format(pages), by_format
     )
     return bodies.count_metadata(kept).select(
         "response_id", *CHAIN, "metadata_prefix", "n_records", "n_with_metadata"

@@ -9,7 +9,7 @@ from sheafline.plans.inputs import read_chain_states
 from sheafline.protocol import CHAIN
 from sheafline.sources.published import JSON_LINES, JSON_LINES_BY_SET, Outputs
 from sheafline.sources.scratch import materialize
-from sheafline.sources.tables import read_table
+from sheafline.sources.tables import read_distinct, read_table
 
 _SELECTION = ("metadata_prefix", "from_date", "until_date")
 
@@ -57,8 +57,8 @@ def enqueue_responses(spark: SparkSession, sf_dir: str, output_dir: str | None =
 
     Writes ``responses``, the envelopes with one folder per set, and returns them as read back.
     """
-    responses = read_table(spark, sf_dir, "responses")
-    pages = materialize(bodies.summarize_pages(responses).distinct(), "page-summaries")
+    responses = read_distinct(spark, sf_dir, "responses")
+    pages = materialize(bodies.summarize_pages(responses), "page-summaries")
     runs = read_table(spark, sf_dir, "harvest_runs")
     answered = harvest.answered_requests(responses, pages, runs)
     packed = envelopes.pack(answered, "response_id", *CHAIN)
@@ -109,15 +109,7 @@ def parse_and_advance(spark: SparkSession, sf_dir: str, output_dir: str | None =
 
 def advance_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trace one step of the progress rule for each queued record page: before, page and after."""
-    decoded = parser.decode_messages(read_table(spark, sf_dir, "parser_queue"))
-    pages = decoded.where(F.col("body").isNotNull() & (F.col("route") != parser.SETS))
-    state = ("token", "current_size", "complete_size")
-    before = {f"{name}_before": F.col(name) for name in state}
-    return (
-        parser.advance_state(pages.withColumns(before))
-        .select("message_id", *CHAIN, *before, *progress.RULE_INPUTS, "outcome", *state)
-        .distinct()
-    )
+    return parser.trace_steps(read_table(spark, sf_dir, "parser_queue"))
 
 
 def resume_harvest(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheafline.operators import history, papers, quality, selection
 from sheafline.protocol import CHAIN
 from sheafline.sources.published import Outputs
-from sheafline.sources.tables import read_table
+from sheafline.sources.tables import read_distinct, read_table
 
 _DELIVERY = ("delivery_id", *CHAIN, "oai_identifier")
 
@@ -19,8 +19,7 @@ def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _deliveries(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     """Each delivery once, with its identity and only the named further columns."""
-    identity = ("delivery_id", "oai_identifier", "deleted")
-    return _records(spark, sf_dir).select(*identity, *columns).distinct()
+    return read_distinct(spark, sf_dir, "harvested_records", "oai_identifier", "deleted", *columns)
 
 
 def filter_set(spark: SparkSession, sf_dir: str, *, set_spec: str = "lumic") -> DataFrame:
@@ -75,11 +74,10 @@ def validate_records(spark: SparkSession, sf_dir: str, output_dir: str | None =
     Each distinct delivery is written either to ``accepted`` or, with its problems, to
     ``quarantine``.
     """
-    checked = quality.with_problems(_records(spark, sf_dir))
+    checked = quality.with_problems(read_distinct(spark, sf_dir, "harvested_records"))
     sound = F.size("problems") == 0
     written = Outputs(spark, output_dir, "validate-records").publish_all(
-        accepted=checked.where(sound).drop("problems").distinct(),
-        quarantine=checked.where(~sound).distinct(),
+        accepted=checked.where(sound).drop("problems"), quarantine=checked.where(~sound)
     )
     problem = F.explode("problems").alias("problem")
     return written["quarantine"].select("delivery_id", problem, "harvest_id")

@@ -20,7 +20,7 @@ def load_paper_store(spark: SparkSession, sf_dir: str, output_dir: str | None =
     pages = bodies.parse_record_pages(read_table(spark, sf_dir, "responses"))
     pages = materialize(pages, "parsed-pages")
     records = bodies.flatten_records(pages)
-    loadable = records.where(~is_blank("set_spec") & (F.col("deleted") | F.col("has_metadata")))
+    loadable = store.informative(records).where(~is_blank("set_spec"))
     papers = store.surviving_papers(store.newest_changes(loadable, "response_id", "pos"))
     return Outputs(spark, output_dir, "load-paper-store").publish_all(
         papers=(papers.drop("response_id", "pos"), PARQUET_BY_SET),
@@ -53,6 +53,20 @@ def merge_paper_store(spark: SparkSession, sf_dir: str, output_dir: str | None =
     )["papers"]
 
 
+def merge_refetched_records(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Upsert the answers to single-record fetches into the store, in all sets of each paper.
+
+    Writes ``papers``, with one folder per set.
+    """
+    records = bodies.extract_single_records(read_table(spark, sf_dir, "responses"))
+    stored = read_table(spark, sf_dir, "stored_papers")
+    changes = store.refetched_changes(materialize(records, "single-records"), stored)
+    outputs = Outputs(spark, output_dir, "merge-refetched-records")
+    return outputs.publish("papers", store.apply_changes(stored, changes), PARQUET_BY_SET)
+
+
 def export_paper_documents(
     spark: SparkSession, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:

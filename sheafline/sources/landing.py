@@ -54,9 +54,10 @@ def _landing_path() -> Column:
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
-    """Write each distinct response's body as one UTF-8 file, an empty one for null.
+    """Write each response's body as one UTF-8 file, an empty one for null.
 
-    A file gets its name only once it is whole, so a task may be lost or run twice.
+    A file gets its name only once it is whole, so a task may be lost or run twice, and copies of a
+    response give one file.
     """
     uri = _arrow_uri(responses.sparkSession, folder)
 
@@ -73,7 +74,7 @@ def land_responses(responses: DataFrame, folder: str) -> None:
                 file_system.move(path + unfinished, path)
             yield batch.select(["path"])
 
-    files = responses.dropDuplicates(["response_id"]).select(
+    files = responses.select(
         _landing_path().alias("path"), null_to_empty("body").cast("binary").alias("content")
     )
     files.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()

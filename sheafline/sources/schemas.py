@@ -61,3 +61,11 @@ TABLES = {
     """,
     "record_lookups": "lookup_id bigint, oai_identifier string",
 }
+
+# The logs with large rows, and the id that the copies of a row have in common.
+LOG_IDS = {
+    "responses": "response_id",
+    "parser_queue": "message_id",
+    "request_queue": "message_id",
+    "harvested_records": "delivery_id",
+}

@@ -1,8 +1,17 @@
 """Readers for the input tables. ``NAME.parquet`` may be one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sheafline.sources.schemas import TABLES
+from sheafline.session import hadoop_path
+from sheafline.sources.schemas import LOG_IDS, TABLES
+from sheafline.sources.scratch import materialize
+
+# Spark gives a reading task at least this much, so a smaller table per core leaves cores idle.
+_BYTES_PER_TASK = 4 * 2**20
+
+# The most ids that are broadcast. Each comes with one more number, which makes about 100 MB.
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -10,6 +19,37 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
+    """Each row of a log with large rows once, with the named columns or else all.
+
+    Few rows of a log have copies, so it is wasteful to shuffle all its text to drop them.
+    Instead the ids alone are read to find the repeated ones and to choose one copy of each by its
+    place in the files. That list is counted and, if it is short enough, broadcast as a filter on
+    the scan. Otherwise the rows are shuffled. So are those of a small table, to spread them out.
+    """
+    rows, row_id = read_table(spark, folder, name), LOG_IDS[name]
+    columns = list(dict.fromkeys([row_id, *(columns or rows.columns)]))
+    file_system, path = hadoop_path(spark, f"{folder}/{name}.parquet")
+    size = file_system.getContentSummary(path).getLength()
+    if size < _BYTES_PER_TASK * spark.sparkContext.defaultParallelism:
+        return rows.select(*columns).distinct()
+
+    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    repeated = (
+        placed.groupBy(row_id)
+        .agg(F.min("_place").alias("_chosen"), F.count("*").alias("_copies"))
+        .where(F.col("_copies") > 1)
+    )
+    chosen = materialize(repeated.drop("_copies"), "repeated-ids")
+    if chosen.count() > _MAX_BROADCAST_IDS:
+        return rows.select(*columns).distinct()
+    return (
+        placed.join(F.broadcast(chosen), row_id, "left")
+        .where(F.col("_chosen").isNull() | (F.col("_chosen") == F.col("_place")))
+        .select(*columns)
+    )
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:

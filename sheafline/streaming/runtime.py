@@ -19,9 +19,14 @@ _STATE_SETTINGS = {
 }
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+def first_arrivals(
+    stream: DataFrame, key: Sequence[str], event_time: str, horizon: str | None = None
+) -> DataFrame:
     """Each row of a stream once, in whichever batches its copies come. The state holds only keys.
 
+    By default every key is kept for good. With a ``horizon`` such as ``"30 days"``, a watermark
+    lets keys go once the event time is that far ahead, and drops the rows that come later still.
+
     A streaming ``dropDuplicates`` shuffles before it drops anything, so one task would receive all
     copies of a row. Dropping them within each Arrow batch first thins out such a flood where it is
     read.
@@ -34,7 +39,10 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
             firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
             yield batch.take(firsts.combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if horizon is None:
+        return thinned.dropDuplicates(key)
+    return thinned.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(key)
 
 
 @contextmanager

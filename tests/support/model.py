@@ -188,12 +188,14 @@ def open_envelope(payload):
     }
 
 
-def nested(payload):
-    """An envelope with its inner levels parsed, so that key order and escapes do not matter."""
-    top = json.loads(payload)
+def with_nested_payload(row):
+    """A row with the levels of its envelope parsed, so that key order and escapes do not matter."""
+    if "payload" not in row:
+        return row
+    top = json.loads(row["payload"])
     referrer = json.loads(top["referrer"])
     levels = {name: json.loads(referrer[name]) for name in ("parameters", "resumptionToken")}
-    return {**top, "referrer": {**referrer, **levels}}
+    return {**row, "payload": {**top, "referrer": {**referrer, **levels}}}
 
 
 def nested_referrer(request, chain):
@@ -272,9 +274,9 @@ def extract_sets(folder):
             }
 
 
-def extract_records(folder):
-    for response, body in fetched(folder, "ListRecords"):
-        for pos, record in enumerate(body.all("ListRecords/record")):
+def extract_records(folder, verb="ListRecords"):
+    for response, body in fetched(folder, verb):
+        for pos, record in enumerate(body.all(f"{verb}/record")):
             raw = record.find("{*}metadata/{*}eprintRaw")
             texts = ("title", "authors", "categories", "abstract")
             yield {
@@ -480,6 +482,22 @@ def advance_state(folder):
             }
 
 
+def audit_carried_counters(folder):
+    steps, state = list(advance_state(folder)), ("token", "current_size", "complete_size")
+    produced = defaultdict(lambda: [(None, 0, None)])
+    for step in steps:
+        if step["outcome"] in ("continue", "short"):
+            produced[step["harvest_id"], step["set_spec"]].append(tuple(map(step.get, state)))
+    for step in steps:
+        carried = {name: step[f"{name}_before"] for name in state}
+        possible = produced[step["harvest_id"], step["set_spec"]]
+        if step["set_spec"] and tuple(carried.values()) not in possible:
+            known = carried["token"] in [token for token, *_ in possible]
+            with_token = "wrong_counters" if known else "unknown_token"
+            ids = only(step, "message_id", "harvest_id", "set_spec")
+            yield {**ids, **carried, "finding": with_token if carried["token"] else "not_fresh"}
+
+
 def stream_parser_worker(folder):
     sets = defaultdict(lambda: {"done": None, "n_requests": 0, "n_drifts": 0})
     for row, (_, _, body) in zip(parse_and_advance(folder), queued_responses(folder), strict=True):
@@ -521,6 +539,23 @@ def newest_last(record):
     return day(record["datestamp"]) or datetime.date.min, record["response_id"], record["pos"]
 
 
+def as_paper(record, paper, spec):
+    numbers = (re.fullmatch(r"v([0-9]{1,9})", v["vno"] or "") for v in record["versions"])
+    return {
+        "paper_id": paper,
+        "set_spec": spec,
+        "title": squeeze(record["title"]),
+        "publish_date": day(record["datestamp"]),
+        "authors": authors(record["authors"]),
+        "categories": re.findall(f"[^{SPACE}]+", record["categories"] or ""),
+        "abstract_text": record["abstract"],
+        "versions": [
+            {"version_num": number and int(number[1]), "submission_date": moment(version["vdate"])}
+            for number, version in zip(numbers, record["versions"], strict=True)
+        ],
+    }
+
+
 def load_paper_store(folder):
     winners = {
         (paper_id(record["oai_identifier"]), record["set_spec"]): record
@@ -529,22 +564,28 @@ def load_paper_store(folder):
         and clean(record["set_spec"])
         and (record["deleted"] or record["has_metadata"])
     }
-    for (paper, spec), record in winners.items():
-        numbers = (re.fullmatch(r"v([0-9]{1,9})", v["vno"] or "") for v in record["versions"])
+    return [as_paper(record, *key) for key, record in winners.items() if not record["deleted"]]
+
+
+def merge_refetched_records(folder):
+    rows = table_rows(folder, "stored_papers")
+    stored = {(row["paper_id"], row["set_spec"]): row for row in rows}
+    merged = {key: {**row, "action": "kept"} for key, row in stored.items()}
+    winners = {
+        paper_id(record["oai_identifier"]): record
+        for record in sorted(extract_records(folder, "GetRecord"), key=newest_last)
+        if record["oai_identifier"] and (record["deleted"] or record["has_metadata"])
+    }
+    named = {(paper, spec) for paper, record in winners.items() for spec in record["set_specs"]}
+    for key in named | {key for key in stored if key[0] in winners}:
+        record, kept = winners[key[0]], stored.get(key, {}).get("publish_date")
+        if kept and kept > newest_last(record)[0]:
+            continue
+        merged.pop(key, None)
         if not record["deleted"]:
-            yield {
-                "paper_id": paper,
-                "set_spec": spec,
-                "title": squeeze(record["title"]),
-                "publish_date": day(record["datestamp"]),
-                "authors": authors(record["authors"]),
-                "categories": re.findall(f"[^{SPACE}]+", record["categories"] or ""),
-                "abstract_text": record["abstract"],
-                "versions": [
-                    {"version_num": n and int(n[1]), "submission_date": moment(version["vdate"])}
-                    for n, version in zip(numbers, record["versions"], strict=True)
-                ],
-            }
+            action = "replaced" if key in stored else "inserted"
+            merged[key] = {**as_paper(record, *key), "action": action}
+    return merged.values()
 
 
 def current_papers(folder):
