@@ -52,7 +52,7 @@ def folded_name(mention: Column) -> Column:
 
 def surname(name: Column) -> Column:
     """The last word of a folded name, with the particles before it."""
-    return F.regexp_extract(name, rf"(?:(?<= )(?:{_PARTICLES}) )*[^ ]*\z", 0)
+    return F.regexp_extract(name, rf"(?<![^ ])(?:(?<= )(?:{_PARTICLES}) )*+[^ ]*+\z", 0)
 
 
 def given_names(name: Column) -> Column:

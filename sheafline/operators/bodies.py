@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.functions.text import cleaned, integer, or_empty_list, or_zero
-from sheafline.operators.parsing import with_parsed
+from sheafline.operators.once import with_column_once
 from sheafline.protocol import (
     CHAIN,
     GET_RECORD,
@@ -90,7 +90,8 @@ def parse_bodies(responses: DataFrame, *parts: str) -> DataFrame:
         .when(_count(root["error"]) > 0, "oai_error")
         .otherwise(OK)
     )
-    judged = with_parsed(with_parsed(responses, "_wrapper", parser), "page_status", status)
+    parsed = with_column_once(responses, "_wrapper", parser)
+    judged = with_column_once(parsed, "page_status", status)
     first_code = cleaned(F.get(root["error"], 0)["_code"])
     return judged.withColumns(
         {

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.functions.text import empty_to_null, integer, null_to_empty, or_zero
-from sheafline.operators.parsing import with_parsed
+from sheafline.operators.once import with_column_once
 from sheafline.protocol import PARAMETER_COLUMNS, UNKNOWN_SIZE
 
 # The cursor and list size of the page that gave the token; the records seen and expected so far.
@@ -51,15 +51,16 @@ def _json_object(text: Column, keys: Iterable[str]) -> Column:
 
 def parse_referrers(rows: DataFrame, referrer: Column) -> DataFrame:
     """Add a referrer's levels as the structs ``carried``, ``parameters`` and ``token_object``."""
-    rows = with_parsed(rows, "carried", _json_object(referrer, _REFERRER_KEYS))
+    rows = with_column_once(rows, "carried", _json_object(referrer, _REFERRER_KEYS))
     parameters = _json_object(F.col("carried.parameters"), PARAMETER_COLUMNS)
     token_object = _json_object(F.col("carried.resumptionToken"), _TOKEN_KEYS)
-    return with_parsed(with_parsed(rows, "parameters", parameters), "token_object", token_object)
+    rows = with_column_once(rows, "parameters", parameters)
+    return with_column_once(rows, "token_object", token_object)
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
     """Add the struct ``envelope``, the top level of each ``payload``, and its referrer's levels."""
-    opened = with_parsed(messages, "envelope", _json_object(F.col("payload"), _PAYLOAD_KEYS))
+    opened = with_column_once(messages, "envelope", _json_object(F.col("payload"), _PAYLOAD_KEYS))
     return parse_referrers(opened, F.col("envelope.referrer"))
 
 

@@ -7,41 +7,53 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheafline.functions.times import time_slot
+from sheafline.functions.times import SECONDS_PER_DAY, time_slot
 from sheafline.operators.attempts import attempt_order, succeeded
-from sheafline.operators.skew import latest, look_back, lookup
-from sheafline.protocol import ATTEMPT, MAX_ATTEMPTS
+from sheafline.operators.skew import highest, latest, look_back, lookup
+from sheafline.protocol import ATTEMPT, MAX_ATTEMPTS, PAUSE_S
 
-FEATURES = ["endpoint", "hour", "last_try", "stage"]
+FEATURES = ["last_try", "streak", "try_number", "quarter_of_day", "endpoint"]
 
 _BUCKETS = 2**12
-_RECENT_S = 120
+
+# The penalty on the weights is fixed, so that it fades as the number of tries grows.
+_PENALTY = 6.0
 
 
 def failure_examples(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     """Each distinct try with ``failed`` and with features that are known when it starts.
 
-    Failures come in bursts, so the strongest sign is how the run's last try went. Only a try that
-    started strictly earlier counts as that.
+    Failures come in bursts, so the strongest sign is how the run's last try went, and every other
+    feature has one meaning inside a burst and another outside. The run's history is used only if
+    all of it started strictly earlier.
     """
-    tries = attempts.select(*ATTEMPT, "started_at", (~succeeded()).alias("failed")).distinct()
-    tries = look_back(tries, attempt_order(), previous=latest(F.struct("started_at", "failed")))
-    since_us = F.unix_micros("started_at") - F.unix_micros("previous.started_at")
+    failed, started_us = F.col("failed"), F.unix_micros("started_at")
+    tries = look_back(
+        attempts.select(*ATTEMPT, "started_at", (~succeeded()).alias("failed")).distinct(),
+        attempt_order(),
+        last_failed=latest(failed),
+        failure_us=highest(F.when(failed, started_us)),
+        success_us=highest(F.when(~failed, started_us)),
+    )
+    has_history = F.greatest("failure_us", "success_us") < started_us
     last_try = (
-        F.when(since_us.isNull() | (since_us == 0), "unknown")
-        .when(~F.col("previous.failed"), "succeeded")
-        .when(since_us <= _RECENT_S * 1_000_000, "just failed")
-        .otherwise("failed")
+        F.when(has_history & F.col("last_failed"), "failed")
+        .when(has_history, "succeeded")
+        .otherwise("unknown")
     )
-    number = F.least(F.greatest("attempt", F.lit(1)), F.lit(MAX_ATTEMPTS + 1))
+    streak_in_pauses = F.abs(F.col("failure_us") - F.col("success_us")) / (PAUSE_S * 1_000_000)
+    features = {
+        "streak": F.when(has_history, F.floor(F.log2(1 + streak_in_pauses))),
+        "try_number": F.least(F.greatest("attempt", F.lit(1)), F.lit(MAX_ATTEMPTS + 1)),
+        "quarter_of_day": F.pmod(time_slot("started_at", SECONDS_PER_DAY // 4), F.lit(4)),
+        "endpoint": F.col("base_url"),
+    }
     return lookup(tries, runs.select("harvest_id", "base_url"), ["harvest_id"], "left").select(
         *ATTEMPT,
         "started_at",
         "failed",
-        F.col("base_url").alias("endpoint"),
-        F.pmod(time_slot("started_at", 3600), F.lit(24)).cast("string").alias("hour"),
         last_try.alias("last_try"),
-        F.concat_ws(" ", number, last_try).alias("stage"),
+        *(F.concat_ws(" ", last_try, value).alias(name) for name, value in features.items()),
     )
 
 
@@ -59,9 +71,16 @@ def failure_rate(counted: DataFrame) -> float | None:
 
 def train_failure_model(counted: DataFrame) -> PipelineModel:
     """A logistic regression over :func:`situations`. Hashed features fix the model's size."""
+    (n_tries,) = counted.agg(F.sum("weight")).first()
     stages = [
         FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_BUCKETS),
-        LogisticRegression(weightCol="weight", family="binomial", regParam=0.02, maxIter=30),
+        LogisticRegression(
+            family="binomial",
+            weightCol="weight",
+            regParam=_PENALTY / n_tries,
+            standardization=False,
+            tol=1e-4,
+        ),
     ]
     return Pipeline(stages=stages).fit(counted)
 

@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def order(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(f"pass {seed}"), node)
 
     lower = F.when(order("a") <= order("b"), F.col("a")).otherwise(F.col("b"))
     return (

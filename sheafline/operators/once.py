@@ -1,14 +1,14 @@
-"""Keeping expensive parsers from running more than once per row."""
+"""Keeping expensive expressions from running more than once per row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_parsed(rows: DataFrame, name: str, parser: Column) -> DataFrame:
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed exactly once per row.
 
     Catalyst copies a projected expression into every filter that it pushes past it, which would
     parse a document once per condition. It cannot look through a generator, so the value comes
     from one that yields a single row.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(parser)))
+    return rows.withColumn(name, F.explode_outer(F.array(value)))

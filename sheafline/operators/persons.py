@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.functions import names
+from sheafline.functions.text import non_blank
 from sheafline.operators.catalogue import current_papers, primary_subject
 from sheafline.operators.graphs import connected_components
-from sheafline.operators.parsing import with_parsed
+from sheafline.operators.once import with_column_once
 from sheafline.operators.skew import lookup
 from sheafline.sources.scratch import Scratch
 
 # How much a shared clue counts when an initial could stand for several given names.
 CLUE_WEIGHTS = {"affiliation": 4, "colleague": 2, "subject": 1}
 
+_SIGNATURE_SIZE = 6
 _NAME = ["short_name", "given"]
 
 
@@ -26,7 +28,9 @@ def identify_persons(store: DataFrame) -> DataFrame:
     Case, accents and TeX markup never tell names apart. An initial is read as the given name with
     which it shares the best clues. Mentions of a name are then one person if a chain of shared
     affiliations, colleagues or subjects joins them, so namesakes in other fields stay apart. A
-    subject in which the name has several affiliations is no such link.
+    subject in which the name has several affiliations is no such link. A surname that only ever
+    occurs with one given name and one affiliation is rare, and a single paper in another field is
+    then not taken for a namesake.
 
     The id is the person's first mention, as ``PAPER#POSITION``. A piece of a byline that holds no
     name, such as a lone "Jr.", gives no row.
@@ -58,23 +62,29 @@ def identify_persons(store: DataFrame) -> DataFrame:
 def _mentions(store: DataFrame) -> DataFrame:
     """Each mention with the parts of its name and its clues.
 
-    Its colleagues are the authors that mark its team: those beside it, and the first and the last.
+    Its colleagues are the authors whose names hash lowest. In a small team that is everyone.
+    For large teams it is a MinHash signature: two that overlap much will share a name in it.
     """
-    papers = current_papers(store, "authors", "categories").withColumn("subject", primary_subject())
-    papers = with_parsed(papers, "names", F.transform("authors", names.folded_name))
-    papers = with_parsed(papers, "short_names", F.transform("names", names.short_name))
 
     def mention(author: Column, at: Column) -> Column:
-        places = (F.lit(0), at - 1, at + 1, F.size("authors") - 1)
+        name = F.get("names", at)
         return F.struct(
             at.alias("author_pos"),
             author.alias("author"),
-            F.get("short_names", at).alias("short_name"),
-            names.given_names(F.get("names", at)).alias("given"),
+            names.short_name(name).alias("short_name"),
+            names.given_names(name).alias("given"),
             names.affiliation(author).alias("affiliation"),
-            F.array(*(F.get("short_names", place) for place in places)).alias("colleagues"),
         )
 
+    team = F.array_distinct(non_blank("mentions.short_name"))
+    hashed = F.transform(team, lambda name: F.struct(F.xxhash64(name), name.alias("name")))
+    signature = F.slice(F.sort_array(hashed)["name"], 1, _SIGNATURE_SIZE)
+
+    papers = current_papers(store, "authors", "categories").withColumn("subject", primary_subject())
+    papers = with_column_once(papers, "names", F.transform("authors", names.folded_name))
+    papers = with_column_once(papers, "mentions", F.transform("authors", mention))
+    papers = with_column_once(papers, "colleagues", signature)
+
     def clue(kind: str, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.alias("clue"))
 
@@ -84,7 +94,7 @@ def _mentions(store: DataFrame) -> DataFrame:
         F.transform(F.array_distinct(others), lambda name: clue("colleague", name)),
     )
     return (
-        papers.select("paper_id", "subject", F.inline(F.transform("authors", mention)))
+        papers.select("paper_id", "subject", "colleagues", F.inline("mentions"))
         .where(F.trim("short_name") != "")
         .withColumns(
             {
@@ -123,16 +133,28 @@ def _spell_out_initials(mentions: DataFrame) -> DataFrame:
 
 
 def _gather_by_subject(mentions: DataFrame) -> DataFrame:
-    """Add ``node``, shared by a name's mentions in one subject unless their affiliations clash."""
-    undisputed = (
-        mentions.where(F.col("subject").isNotNull())
-        .groupBy(*_NAME, "subject")
-        .agg(
-            F.min("mention").alias("node"),
-            F.min("affiliation").eqNullSafe(F.max("affiliation")).alias("agreed"),
-        )
-        .where("agreed")
-        .drop("agreed")
+    """Add ``node``, shared by a name's mentions in one subject unless their affiliations clash.
+
+    The only mention of a rare surname in some subject goes with that surname's main subject.
+    """
+    key = [*_NAME, "subject"]
+    fields = mentions.groupBy(*key).agg(
+        F.min("mention").alias("node"),
+        F.count("*").alias("n_mentions"),
+        F.min("affiliation").alias("one_place"),
+        F.max("affiliation").alias("other_place"),
+        names.surname(F.col("short_name")).alias("surname"),
+    )
+    rare = (
+        (F.min("short_name") == F.max("short_name"))
+        & F.min("given").eqNullSafe(F.max("given"))
+        & F.min("one_place").eqNullSafe(F.max("other_place"))
     )
-    gathered = lookup(mentions, undisputed, [*_NAME, "subject"], "left")
-    return gathered.withColumn("node", F.coalesce("node", "mention"))
+    main_node = F.max_by("node", F.struct("n_mentions", "node"))
+    homes = fields.groupBy("surname").agg(F.when(rare, main_node).alias("home"))
+
+    stray = F.col("home").isNotNull() & (F.col("n_mentions") == 1)
+    undisputed = F.col("subject").isNotNull() & F.col("one_place").eqNullSafe(F.col("other_place"))
+    node = F.when(stray, F.col("home")).when(undisputed, F.col("node"))
+    nodes = lookup(fields, homes, ["surname"]).select(*key, node.alias("node"))
+    return lookup(mentions, nodes, key).withColumn("node", F.coalesce("node", "mention"))

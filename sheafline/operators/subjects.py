@@ -46,7 +46,7 @@ def train_subject_model(examples: DataFrame, subjects: list[str]) -> PipelineMod
     labelled = StringIndexerModel.from_labels(subjects, "subject", "label").transform(examples)
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets),
-        NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol=""),
+        NaiveBayes(modelType="complement", smoothing=0.2, rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_subject", labels=subjects),
     ]
     return Pipeline(stages=stages).fit(labelled)

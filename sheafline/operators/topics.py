@@ -21,7 +21,7 @@ _ALWAYS_RARE = 20
 
 # Priors below one half make online inference settle on its first guess.
 _PRIOR = 0.6
-_PAPERS_PER_PASS = 50_000
+_PAPERS_PER_PASS = 2_500
 _LABEL_WORDS = 8
 
 
@@ -31,7 +31,7 @@ def paper_terms(store: DataFrame) -> DataFrame:
     Inference is slow for the size of its input, so the papers are spread over all tasks.
     """
     papers = current_papers(store, "title", "abstract_text")
-    spread = papers.repartition(shuffle_partitions(store.sparkSession), "paper_id")
+    spread = papers.repartition(shuffle_partitions(store.sparkSession), F.xxhash64("paper_id"))
     return spread.sortWithinPartitions("paper_id").select(
         "paper_id", terms("title", "abstract_text").alias("terms")
     )

@@ -22,6 +22,10 @@ BYLINES = [
     ("Wei of the west", "cells.B", ["W. Tan", "Eva Lind"]),
     ("Wei of the stars", "stars.A", ["Wei Tan", "Max Holm"]),
     ("Wei of the stars", "stars.B", ["Wei Tan", " "]),
+    ("Runa", "cells.A", ["Runa Quist"]),
+    ("Runa", "cells.A", ["Runa Quist"]),
+    ("Runa", "logic.A", ["R. Quist"]),
+    ("Jana of the stars", "stars.A", ["Jana Möller"]),
     ("one team", "stars.A", ["The Alder Collaboration"]),
     ("other team", "stars.A", ["The Birch Collaboration"]),
 ]
@@ -45,8 +49,10 @@ def test_spellings_are_joined_and_namesakes_kept_apart(spark):
         ("08#0", "Wei Tan"): {"Wei of the south"},
         ("10#0", "Wei Tan"): {"Wei of the west"},
         ("12#0", "Wei Tan"): {"Wei of the stars"},
-        ("14#0", "The Alder Collaboration"): {"one team"},
-        ("15#0", "The Birch Collaboration"): {"other team"},
+        ("14#0", "Runa Quist"): {"Runa"},
+        ("17#0", "Jana Möller"): {"Jana of the stars"},
+        ("18#0", "The Alder Collaboration"): {"one team"},
+        ("19#0", "The Birch Collaboration"): {"other team"},
     }
     named = [name for *_, authors in BYLINES for name in authors if name not in (None, " ", "Jr.")]
     assert sorted(row["author"] for row in rows) == sorted(named)
