@@ -17,19 +17,13 @@ from sheafline.protocol import (
     PAUSE_S,
 )
 
+# A longer pause than this ends a session.
 SESSION_GAP_S = 300
-SESSION_FIELDS = """
-    harvest_id bigint, first_started_at timestamp, last_started_at timestamp, n_attempts bigint,
-    n_ok bigint
-"""
 
 # A page that is logged later than this after a try came from another try.
 MAX_PARSE_LAG_S = 3600
 
-_HEALTH_SUMS = ("n_attempts", "n_ok", "n_throttled", "n_transport_errors", "n_timed", "ok_ms")
-HEALTH_FIELDS = ", ".join(
-    ["base_url string", "hour_start timestamp", *(f"{name} bigint" for name in _HEALTH_SUMS)]
-)
+HEALTH_SUMS = ("n_attempts", "n_ok", "n_throttled", "n_transport_errors", "n_timed", "ok_ms")
 
 
 def attempt_order() -> Ordering:
@@ -164,7 +158,7 @@ def hourly_health(attempts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def add_health(hours: DataFrame) -> DataFrame:
     """Add up the rows of each endpoint and hour."""
-    sums = (F.sum(name).alias(name) for name in _HEALTH_SUMS)
+    sums = (F.sum(name).alias(name) for name in HEALTH_SUMS)
     return hours.groupBy("base_url", "hour_start").agg(*sums)
 
 

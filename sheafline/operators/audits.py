@@ -140,11 +140,11 @@ def verify_completions(states: DataFrame, records: DataFrame, runs: DataFrame) -
     complete = _of_record_keeping_runs(states.where(F.col("state") == rule.COMPLETE), runs)
     deliveries = records.select(*PAGE, "delivery_id", cleaned("oai_identifier").alias("identifier"))
     kept = (
-        lookup(deliveries, complete.select(*CHAIN, "last_page_seq"), CHAIN)
+        lookup(deliveries.distinct(), complete.select(*CHAIN, "last_page_seq"), CHAIN)
         .where(F.col("page_seq") <= F.col("last_page_seq"))
         .groupBy(*CHAIN)
         .agg(
-            F.count_distinct("delivery_id").alias("n_deliveries"),
+            F.count("*").alias("n_deliveries"),
             F.count_distinct("identifier").alias("n_identifiers"),
         )
     )

@@ -53,8 +53,5 @@ def selection_violations(records: DataFrame, runs: DataFrame) -> DataFrame:
         "before_from": F.col("day") < F.col("first_day"),
         "after_until": F.col("day") > F.col("last_day"),
     }
-    return (
-        lookup(delivered, bounds, ["harvest_id"], "left")
-        .select("delivery_id", F.explode(findings(checks)).alias("finding"), *CHAIN)
-        .distinct()
-    )
+    bounded = lookup(delivered, bounds, ["harvest_id"], "left")
+    return bounded.select("delivery_id", F.explode(findings(checks)).alias("finding"), *CHAIN)

@@ -16,8 +16,8 @@ from sheafline.session import shuffle_partitions
 # Sketches of distinct values have 2^14 slots, for a standard error of 0.8%.
 _LOG_SLOTS = 14
 
-# Quantiles are off by at most one rank in 10,000.
-_QUANTILE_ACCURACY = 10_000
+# Quantiles are off by at most one rank in 2,000.
+_QUANTILE_ACCURACY = 2_000
 
 # A task compares the sketches of about this many endpoints with as many others.
 _ENDPOINTS_PER_TILE = 16

@@ -126,6 +126,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     aggregating afterwards, on the same keys breaks that. Packing the keys into one struct gives the
     join a partitioning of its own, so the split is always allowed. Spark still broadcasts the table
     instead when it has found it small enough. A null in a key matches a null.
+
+    Exact copies compress so well that they are split only coarsely, so drop them first unless the
+    join itself discards most rows.
     """
     packed = F.struct(*keys)
     entries = table.withColumn("_key", packed).drop(*keys)

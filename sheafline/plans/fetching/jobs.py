@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from sheafline.functions.urls import request_url
 from sheafline.operators import attempts, envelopes, requests
-from sheafline.operators.skew import lookup
 from sheafline.plans.inputs import read_chain_states, read_flags, read_registered_chains
 from sheafline.protocol import CHAIN, PAGE
 from sheafline.sources.published import JSON_LINES, Outputs
 from sheafline.sources.queues import read_envelope_files
 from sheafline.sources.scratch import materialize
-from sheafline.sources.tables import read_table
+from sheafline.sources.tables import read_distinct, read_table
 
 
 def with_params(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,14 +83,14 @@ def prune_request_queue(
 
     Writes the kept messages as ``request_queue`` and the unreadable ones as ``quarantine``.
     """
-    queue = read_table(spark, sf_dir, "request_queue")
+    queue = read_distinct(spark, sf_dir, "request_queue")
     page_log = read_table(spark, sf_dir, "page_log")
     verdicts = requests.judge_backlog(queue, read_flags(spark, sf_dir), page_log)
     verdicts = materialize(verdicts, "verdicts")
 
     def messages_judged(verdict: str) -> DataFrame:
         chosen = verdicts.where(F.col("verdict") == verdict)
-        return lookup(queue, chosen, ["message_id"], "left_semi").distinct()
+        return queue.join(chosen.select("message_id"), "message_id")
 
     Outputs(spark, output_dir, "prune-request-queue").publish_all(
         request_queue=messages_judged(requests.KEEP),

@@ -85,8 +85,8 @@ def validate_records(spark: SparkSession, sf_dir: str, output_dir: str | None =
 
 def selection_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the delivered records that lie outside the set or the dates that their run asked for."""
-    runs = read_table(spark, sf_dir, "harvest_runs")
-    return quality.selection_violations(_records(spark, sf_dir), runs)
+    records = read_distinct(spark, sf_dir, "harvested_records", *CHAIN, "set_specs", "datestamp")
+    return quality.selection_violations(records, read_table(spark, sf_dir, "harvest_runs"))
 
 
 def record_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:

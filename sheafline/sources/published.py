@@ -121,12 +121,17 @@ def side_by_side(spark: SparkSession, *writes: Callable[[], T]) -> list[T]:
         return [write.result() for write in running]
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """Where a job writes: to the folder that it was given, or else to a new scratch folder."""
+    return str(output_dir) if output_dir else scratch_folder(spark, job)
+
+
 class Outputs:
     """The output folder of one job, with one published table per name."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None, job: str):
         self.spark = spark
-        self.folder = str(output_dir) if output_dir else scratch_folder(spark, job)
+        self.folder = output_folder(spark, output_dir, job)
 
     def path(self, name: str) -> str:
         """Where the named table lies."""

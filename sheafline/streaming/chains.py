@@ -10,77 +10,74 @@ from pyspark.sql import functions as F
 
 from sheafline.functions.text import or_zero
 from sheafline.operators import progress
-from sheafline.operators.skew import highest, look_back, lookup, top_row
+from sheafline.operators.skew import highest, look_back, lookup
 from sheafline.protocol import CHAIN, PAGE
-from sheafline.sources.published import Outputs, side_by_side
-from sheafline.streaming.runtime import cached
-from sheafline.streaming.sinks import AppendTable, UpsertTable
+from sheafline.sources.published import side_by_side
+from sheafline.streaming import tables
+from sheafline.streaming.runtime import cached, runs_of
 
-_PAGE_FIELDS = "harvest_id bigint, set_spec string, page_seq bigint"
-_OUTCOME_FIELDS = f"{_PAGE_FIELDS}, outcome string, seen bigint, expected bigint"
-_WAITING_FIELDS = (
-    f"{_PAGE_FIELDS}, n_records int, next_token string, list_cursor bigint, list_size bigint"
-)
+_INPUTS = (*PAGE, *progress.RULE_INPUTS)
+_VERDICT = ("outcome", "seen", "expected")
 
 
-def _last_pages(outcomes: DataFrame) -> DataFrame:
-    return top_row(outcomes, CHAIN, "page_seq")
+def judge_batch(folder: str, page_log: DataFrame, batch_id: int) -> None:
+    """Judge the pages that a batch of log lines makes ready, and store those that must wait.
 
-
-class ChainTracker:
-    """Judges each page as soon as all pages before it in its chain are there.
-
-    ``outcomes`` has each judged page and ``heads`` the last one of each chain. ``early_pages`` has
-    the pages that could not be judged when they came. They are written once and looked at again
-    only when their chain moves.
+    Only the state of earlier batches is read, so a batch that is run again gives the same rows.
     """
+    spark, in_play = page_log.sparkSession, runs_of(page_log)
+    heads, early_pages = tables.heads(folder), tables.early_pages(folder)
+    advanced = advance_chains(
+        progress.distinct_pages(page_log, *progress.RULE_INPUTS),
+        heads.read(spark, before=batch_id).where(in_play),
+        early_pages.read(spark, before=batch_id).where(in_play),
+    )
+    with cached(advanced) as pages:
+        judged = pages.where("ready").select(*PAGE, *_VERDICT)
+        early = pages.where(~F.col("ready") & ~F.col("stored")).select(*_INPUTS)
+        side_by_side(
+            spark,
+            lambda: tables.outcomes(folder).append(judged, batch_id),
+            lambda: heads.upsert(heads.fold(judged), batch_id),
+            lambda: early_pages.append(early, batch_id),
+        )
 
-    def __init__(self, outputs: Outputs):
-        self.outcomes = AppendTable(outputs.path("outcomes"), _OUTCOME_FIELDS)
-        self.heads = UpsertTable(outputs.path("heads"), _OUTCOME_FIELDS, _last_pages)
-        self.early_pages = AppendTable(outputs.path("early_pages"), _WAITING_FIELDS)
 
-    def add_batch(self, page_log: DataFrame, batch_id: int) -> None:
-        """Judge what a batch of log lines makes ready. Only earlier batches' state is read."""
-        spark = page_log.sparkSession
-        heads = self.heads.read(spark, before=batch_id).select(
-            *CHAIN,
-            (F.col("page_seq") + 1).alias("due"),
-            F.col("seen").alias("head_seen"),
-            F.col("expected").alias("head_expected"),
-            progress.ends_chain().alias("over"),
-        )
-        due = or_zero("due")
+def advance_chains(arrived: DataFrame, heads: DataFrame, early_pages: DataFrame) -> DataFrame:
+    """Walk each chain on from its head, the last page judged so far.
 
-        def unjudged(pages: DataFrame) -> DataFrame:
-            placed = lookup(pages.select(*PAGE, *progress.RULE_INPUTS), heads, CHAIN, "left")
-            return placed.where(~F.col("over").eqNullSafe(True) & (F.col("page_seq") >= due))
+    A page is ``ready``, and has its outcome, once no page before it is missing. Early pages are
+    taken up again, marked as ``stored``, only if the page that their chain waits for has arrived.
+    Pages that were judged before, or that lie past the end of their chain, are left out.
+    """
+    arrived = _beyond_heads(arrived, heads)
+    moving = arrived.where(F.col("page_seq") == F.col("due")).select(*CHAIN)
+    woken = _beyond_heads(lookup(early_pages, moving, CHAIN, "left_semi"), heads)
+    pages = (
+        arrived.withColumn("stored", F.lit(False))
+        .unionByName(woken.withColumn("stored", F.lit(True)))
+        .groupBy(*arrived.columns)
+        .agg(F.bool_or("stored").alias("stored"))
+    )
 
-        arrived = unjudged(page_log)
-        moving = arrived.where(F.col("page_seq") == due).select(*CHAIN).distinct()
-        woken = lookup(self.early_pages.read(spark, before=batch_id), moving, CHAIN, "left_semi")
-        pages = (
-            arrived.withColumn("stored", F.lit(False))
-            .unionByName(unjudged(woken).withColumn("stored", F.lit(True)))
-            .groupBy(*arrived.columns)
-            .agg(F.bool_or("stored").alias("stored"))
-        )
+    walked = progress.walk(pages, start=(or_zero("head_seen"), F.col("head_expected")))
+    walked = walked.withColumn("ready", F.col("page_seq") - F.col("due") == F.col("place") - 1)
+    ended = highest(F.col("ready") & progress.ends_chain())
+    return (
+        look_back(walked, progress.page_order(), ended=ended)
+        .where(~F.col("ended").eqNullSafe(True))
+        .select(*_INPUTS, *_VERDICT, "ready", "stored")
+    )
 
-        walked = progress.walk(pages, start=(or_zero("head_seen"), F.col("head_expected")))
-        # No page is missing before a page whose place is just what its number says.
-        ready = F.col("page_seq") - due == F.col("place") - 1
-        marked = look_back(
-            walked.withColumn("ready", ready),
-            progress.page_order(),
-            ended=highest(F.col("ready") & progress.ends_chain()),
-        )
-        columns = (*PAGE, *progress.RULE_INPUTS, "outcome", "seen", "expected", "ready", "stored")
-        with cached(marked.where(~F.col("ended").eqNullSafe(True)).select(*columns)) as live:
-            judged = live.where("ready").select(*PAGE, "outcome", "seen", "expected")
-            early = live.where("NOT ready AND NOT stored").select(*PAGE, *progress.RULE_INPUTS)
-            side_by_side(
-                spark,
-                lambda: self.outcomes.append(judged, batch_id),
-                lambda: self.heads.upsert(_last_pages(judged), batch_id),
-                lambda: self.early_pages.append(early, batch_id),
-            )
+
+def _beyond_heads(pages: DataFrame, heads: DataFrame) -> DataFrame:
+    """The pages that their chain still needs, with its state and the number of the page ``due``."""
+    states = heads.select(
+        *CHAIN,
+        (F.col("page_seq") + 1).alias("due"),
+        F.col("seen").alias("head_seen"),
+        F.col("expected").alias("head_expected"),
+        progress.ends_chain().alias("over"),
+    )
+    placed = lookup(pages, states, CHAIN, "left").fillna({"due": 0, "over": False})
+    return placed.where(~F.col("over") & (F.col("page_seq") >= F.col("due"))).drop("over")

@@ -5,10 +5,10 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sheafline.session import is_local
-from sheafline.sources.published import Outputs
 
 # State is kept on disk, since a stream for which nothing is too late can forget nothing.
 _STATE_SETTINGS = {
@@ -45,6 +45,16 @@ def first_arrivals(
     return thinned.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(key)
 
 
+def runs_of(batch: DataFrame) -> Column:
+    """A filter for the range of runs that a batch touches.
+
+    Run ids rise with time and Spark hands the range to the scan, so that the stored state of runs
+    that are long over is skipped.
+    """
+    first, last = batch.agg(F.min("harvest_id"), F.max("harvest_id")).first()
+    return F.col("harvest_id").between(F.lit(first), F.lit(last))
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Hold a batch while it is written to several tables. A lost block is simply computed again."""
@@ -54,8 +64,8 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def drain(stream: DataFrame, write: Callable[[DataFrame, int], None], outputs: Outputs) -> None:
-    """Hand each batch to ``write``, from the checkpoint on, until all present input is consumed.
+def drain(stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str) -> None:
+    """Hand each batch to ``write``, from the folder's checkpoint on, until the input is drained.
 
     After a stop, ``write`` may be given its last batch again. Settings that the session leaves open
     get defaults that suit the jobs, for this stream only.
@@ -71,7 +81,7 @@ def drain(stream: DataFrame, write: Callable[[DataFrame, int], None], outputs: O
     try:
         for name in open_settings:
             spark.conf.set(name, defaults[name])
-        query = writer.option("checkpointLocation", outputs.path("checkpoint")).start()
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     finally:
         for name in open_settings:
             spark.conf.unset(name)
