@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sheafline.functions import sets
 from sheafline.functions.text import non_blank, or_zero
 from sheafline.functions.times import SECONDS_PER_DAY, is_later, utc_day
+from sheafline.operators.once import with_column_once
 from sheafline.operators.papers import PAPER_CONTENT
 from sheafline.operators.skew import Ordering, look_back, lookup, pairs_in_lists, total
 
@@ -107,9 +108,8 @@ def _with_timeline(papers: DataFrame) -> DataFrame:
         "versions",
         lambda v, at: ~v["version_num"].eqNullSafe(F.get("versions", at - 1)["version_num"]),
     )
-    return papers.withColumn("versions", F.sort_array(complete)).withColumn(
-        "versions", first_of_number
-    )
+    papers = with_column_once(papers, "versions", F.sort_array(complete))
+    return with_column_once(papers, "versions", first_of_number)
 
 
 def monthly_submissions(store: DataFrame) -> DataFrame:
@@ -182,12 +182,8 @@ def author_profiles(store: DataFrame) -> DataFrame:
     overall = F.col("category").isNull()
     with_overall = F.concat(F.array(F.lit(None).cast("string")), "categories")
     per_category = (
-        papers.select(
-            "publish_date",
-            with_overall.alias("categories"),
-            (F.size("authors") == 1).alias("solo"),
-            F.posexplode("authors").alias("place", "author"),
-        )
+        papers.withColumns({"categories": with_overall, "solo": F.size("authors") == 1})
+        .select("*", F.posexplode("authors").alias("place", "author"))
         .withColumn("category", F.explode("categories"))
         .groupBy("author", "category")
         .agg(

@@ -5,23 +5,29 @@ thousand authors thus costs a thousand rows, and every step is a join followed b
 each task starts on its own rows.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.operators.catalogue import current_papers, distinct_names
 from sheafline.operators.graphs import connected_components, with_numbers
 from sheafline.operators.skew import lookup
+from sheafline.session import shuffle_partitions
 from sheafline.sources.scratch import Scratch
 
+_PAPERS_PER_SHARD = 10_000
+
+Aggregate = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class AuthorNetwork:
     """Numbered authors and their mentions on numbered papers.
 
-    ``authors`` has ``node``, ``author`` and ``n_papers``. ``mentions`` has ``node``, ``paper`` and
-    the paper's ``n_authors``.
+    ``authors`` has ``node``, ``author`` and ``n_papers``. ``mentions`` has ``node`` and
+    ``n_papers``, ``paper`` and ``n_authors``.
     """
 
     authors: DataFrame
@@ -37,8 +43,7 @@ class AuthorNetwork:
         )
         authors = named.groupBy("author").agg(F.count("*").alias("n_papers"))
         authors = scratch.save(with_numbers(authors, "author", "node"))
-        mentions = lookup(named, authors, ["author"]).select("node", "paper", "n_authors")
-        return cls(authors, scratch.save(mentions))
+        return cls(authors, scratch.save(lookup(named, authors, ["author"]).drop("author")))
 
     @property
     def joint_mentions(self) -> DataFrame:
@@ -58,6 +63,51 @@ class AuthorNetwork:
         return lookup(members, groups, ["label"]).drop("label")
 
 
+class Relay:
+    """Passes values from authors through their papers to their co-authors, again and again.
+
+    The mentions are partitioned once by author and once by paper and then held, so that a pass
+    shuffles only the values. What a lost executor held is read again from the written table. An
+    author with very many papers is cut into shards, each of which gets a copy of their value.
+    """
+
+    def __init__(self, mentions: DataFrame):
+        def held_by(rows: DataFrame, *keys: str) -> DataFrame:
+            partitioned = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+            return partitioned.sortWithinPartitions(*keys).persist()
+
+        self._n_shards = F.ceil(F.col("n_papers") / _PAPERS_PER_SHARD)
+        shard = F.pmod(F.xxhash64("paper"), self._n_shards).alias("shard")
+        self._by_author = held_by(mentions.select("node", shard, "paper"), "node", "shard")
+        self._by_paper = held_by(mentions.select("paper", "node", "n_papers"), "paper")
+
+    def __enter__(self) -> "Relay":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._by_author.unpersist()
+        self._by_paper.unpersist()
+
+    def send(
+        self, authors: DataFrame, value: Column, at_paper: Aggregate, at_author: Aggregate
+    ) -> DataFrame:
+        """What is ``received`` by each author who shares a paper with one of these authors.
+
+        Authors, given and returned, are rows with ``node`` and ``n_papers``.
+        """
+        shards = F.explode(F.sequence(F.lit(0), self._n_shards - 1)).alias("shard")
+        return (
+            self._by_author.join(
+                authors.select("node", shards, value.alias("value")), ["node", "shard"]
+            )
+            .groupBy("paper")
+            .agg(at_paper("value").alias("value"))
+            .join(self._by_paper, "paper")
+            .groupBy("node", "n_papers")
+            .agg(at_author("value").alias("received"))
+        )
+
+
 def components(network: AuthorNetwork) -> DataFrame:
     """Each author's connected ``component``, named after its first author by name, and its size."""
     mentions = network.joint_mentions
@@ -79,15 +129,13 @@ def distances(network: AuthorNetwork, origin: str | None = None) -> DataFrame:
         start = network.authors.where(F.col("author") == origin)
 
     rings = Scratch(start.sparkSession, "distances")
-    mentions = network.joint_mentions.select("node", "paper")
-    inner_ring = ring = rings.save(start.select("node", F.lit(0).alias("distance")))
-    while not ring.isEmpty():
-        papers = lookup(mentions, ring, ["node"]).select("paper", "distance").distinct()
-        neighbours = lookup(mentions, papers, ["paper"]).select("node", F.col("distance") + 1)
-        # A neighbour of this ring can only have been seen in this ring or the one inside it.
-        seen = ring.union(inner_ring).select("node")
-        new = neighbours.toDF("node", "distance").distinct().join(seen, "node", "left_anti")
-        inner_ring, ring = ring, rings.save(new)
+    inner_ring = ring = rings.save(start.select("node", "n_papers", F.lit(0).alias("distance")))
+    with Relay(network.joint_mentions) as relay:
+        while not ring.isEmpty():
+            neighbours = relay.send(ring, F.col("distance") + 1, at_paper=F.min, at_author=F.min)
+            # A neighbour of this ring can only have been seen in this ring or the one inside it.
+            new = neighbours.join(ring.union(inner_ring), "node", "left_anti")
+            inner_ring, ring = ring, rings.save(new.withColumnRenamed("received", "distance"))
     return network.authors.join(rings.read_all(), "node", "left").select("author", "distance")
 
 
@@ -103,32 +151,32 @@ def author_rank(
     (Golub and Varga, 1961). It takes about a quarter of the passes of plain power iteration.
     """
     scratch = Scratch(network.authors.sparkSession, "author-rank")
+    score, earlier = F.col("score"), F.col("earlier")
+    change = (1 - damping) + damping * F.col("received") - score
+    state = network.authors.withColumns({"score": F.lit(1.0), "earlier": F.lit(1.0)})
+    with Relay(network.mentions) as relay:
+        for stretch, momentum in _chebyshev_weights(damping):
+            inflow = relay.send(state, score / F.col("n_papers"), at_paper=F.avg, at_author=F.sum)
+            state = scratch.save(
+                state.join(inflow, ["node", "n_papers"]).select(
+                    "node",
+                    "n_papers",
+                    (earlier + momentum * (score + stretch * change - earlier)).alias("score"),
+                    score.alias("earlier"),
+                    change.alias("change"),
+                )
+            )
+            if state.where(F.abs("change") > tolerance * (1 - damping)).isEmpty():
+                break
+    settled = state.select("node", (earlier + F.col("change")).alias("score"))
+    return network.authors.join(settled, "node").select("author", "n_papers", "score")
+
+
+def _chebyshev_weights(damping: float) -> Iterator[tuple[float, float]]:
+    """For each pass, how far to stretch the step and how far to extrapolate from the last."""
     stretch, radius = 2 / (2 - damping), damping / (2 - damping)
-    score, earlier, momentum = F.col("score"), F.col("earlier"), None
-    state = network.authors.select("node", "n_papers").withColumns(
-        {"score": F.lit(1.0), "earlier": F.lit(1.0)}
-    )
+    yield stretch, 1.0
+    momentum = 2.0
     while True:
-        momentum = 2 if momentum is None else 1 / (1 - radius**2 * momentum / 4)
-        pull = 1 if momentum == 2 else momentum
-        change = (1 - damping) + damping * F.col("inflow") - score
-        advanced = _with_inflow(network.mentions, state).select(
-            "node",
-            "n_papers",
-            (earlier + pull * (score + stretch * change - earlier)).alias("score"),
-            score.alias("earlier"),
-            change.alias("change"),
-        )
-        state = scratch.save(advanced)
-        (largest_change,) = state.agg(F.max(F.abs("change"))).first()
-        if (largest_change or 0.0) <= tolerance * (1 - damping):
-            settled = state.select("node", (earlier + F.col("change")).alias("score"))
-            return network.authors.join(settled, "node").select("author", "n_papers", "score")
-
-
-def _with_inflow(mentions: DataFrame, scores: DataFrame) -> DataFrame:
-    """Add ``inflow``: the score that one step of the walk brings to each author."""
-    shares = scores.select("node", (F.col("score") / F.col("n_papers")).alias("share"))
-    papers = lookup(mentions, shares, ["node"]).groupBy("paper").agg(F.avg("share").alias("share"))
-    inflow = lookup(mentions, papers, ["paper"]).groupBy("node").agg(F.sum("share").alias("inflow"))
-    return scores.join(inflow, "node")
+        momentum = 1 / (1 - radius**2 * momentum / 4)
+        yield stretch, momentum

@@ -91,7 +91,7 @@ def _mentions(store: DataFrame) -> DataFrame:
     others = F.filter("colleagues", lambda name: name != F.col("short_name"))
     clues = F.concat(
         F.array(clue("subject", F.col("subject")), clue("affiliation", F.col("affiliation"))),
-        F.transform(F.array_distinct(others), lambda name: clue("colleague", name)),
+        F.transform(others, lambda name: clue("colleague", name)),
     )
     return (
         papers.select("paper_id", "subject", "colleagues", F.inline("mentions"))

@@ -126,15 +126,26 @@ def frequent_authors(store: DataFrame, share: float = 0.002, error: float = 0.00
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR * mean_byline / error)
 
     if tracked > _MAX_ITEMS_TRACKED:
-        threshold = share * store.select("paper_id").distinct().count()
-        return (
-            current_papers(store, "authors")
-            .select(F.explode(distinct_names("authors")).alias("author"))
-            .groupBy("author")
-            .agg(F.count("*").alias("approx_papers"))
-            .where(F.col("approx_papers") >= round(threshold, 6))
-        )
+        counts = _counted_authors(store)
+    else:
+        counts = _sketched_authors(store, tracked)
+    threshold = F.round(share * F.col("n_papers"), 6)
+    return counts.where(F.col("approx_papers") >= threshold).drop("n_papers")
+
+
+def _counted_authors(store: DataFrame) -> DataFrame:
+    """Every author's exact count, beside ``n_papers``, the number of all papers."""
+    n_papers = store.select("paper_id").distinct().count()
+    return (
+        current_papers(store, "authors")
+        .select(F.explode(distinct_names("authors")).alias("author"))
+        .groupBy("author")
+        .agg(F.count("*").alias("approx_papers"), F.lit(n_papers).alias("n_papers"))
+    )
+
 
+def _sketched_authors(store: DataFrame, tracked: int) -> DataFrame:
+    """The estimates that a sketch of that size vouches for, beside the exact ``n_papers``."""
     mentions = current_papers(store, "authors").select(
         F.posexplode_outer(distinct_names("authors")).alias("place", "author")
     )
@@ -155,9 +166,5 @@ def frequent_authors(store: DataFrame, share: float = 0.002, error: float = 0.00
         )
     )
     candidates = F.expr(f"approx_top_k_estimate(sketch, {tracked})")
-    return (
-        merged.select("n_papers", F.inline(candidates))
-        .where(F.col("item").isNotNull())
-        .where(F.col("count") >= F.round(share * F.col("n_papers"), 6))
-        .select(F.col("item").alias("author"), F.col("count").alias("approx_papers"))
-    )
+    estimates = merged.select(F.inline(candidates).alias("author", "approx_papers"), "n_papers")
+    return estimates.where(F.col("author").isNotNull())

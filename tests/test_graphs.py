@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sheafline.operators import graphs
+from sheafline.operators import graphs, network
 from sheafline.plans.network import jobs
 from sheafline.sources.scratch import Scratch
 from tests.support import model
@@ -93,7 +93,8 @@ def test_ranks_are_close_to_the_exact_solution(spark, any_dir):
     check_ranks(spark, any_dir)
 
 
-def test_ranks_with_a_hub_and_a_long_tail(spark, tmp_path):
+def test_ranks_with_a_sharded_hub_and_a_long_tail(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(network, "_PAPERS_PER_SHARD", 50)
     star = [["hub", f"guest {number}"] for number in range(800)]
     tail = itertools.pairwise(["hub", *(f"far {number}" for number in range(200))])
     check_ranks(spark, write_tables(tmp_path, stored_papers=papers(*star, *tail, ["alone"])))
