@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from sheafline.operators.catalogue import current_papers, distinct_names
 from sheafline.operators.graphs import connected_components, with_numbers
 from sheafline.operators.skew import lookup
-from sheafline.session import shuffle_partitions
 from sheafline.sources.scratch import Scratch
 
 _PAPERS_PER_SHARD = 10_000
@@ -72,9 +71,11 @@ class Relay:
     """
 
     def __init__(self, mentions: DataFrame):
+        # Spark has already fitted the number of files to the size of the table.
+        n_partitions = max(len(mentions.inputFiles()), 1)
+
         def held_by(rows: DataFrame, *keys: str) -> DataFrame:
-            partitioned = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-            return partitioned.sortWithinPartitions(*keys).persist()
+            return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
 
         self._n_shards = F.ceil(F.col("n_papers") / _PAPERS_PER_SHARD)
         shard = F.pmod(F.xxhash64("paper"), self._n_shards).alias("shard")

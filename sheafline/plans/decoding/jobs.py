@@ -12,35 +12,46 @@ from sheafline.sources.queues import read_dump
 from sheafline.sources.tables import read_distinct, read_table
 
 
-def read_responses(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land each body as a file, then ingest the folder and give each file's size and SHA-256.
-
-    Writes the ``landing`` folder and, from its files alone, the compact table ``responses``.
+def read_responses(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Ingest a landing folder with one file per body, and give each file's size and SHA-256.
+
+    Writes the compact table ``responses``, from the files alone. Unless a fetcher's ``landing_dir``
+    is given, the stored responses are first landed in the folder ``landing``.
     """
     outputs = Outputs(spark, output_dir, "read-responses")
-    landing.land_responses(read_distinct(spark, sf_dir, "responses"), outputs.path("landing"))
-    ingested = outputs.publish("responses", landing.read_responses(spark, outputs.path("landing")))
+    if landing_dir is None:
+        landing_dir = outputs.path("landing")
+        landing.land_responses(read_distinct(spark, sf_dir, "responses"), landing_dir)
+    ingested = outputs.publish("responses", landing.read_responses(spark, landing_dir))
     return ingested.withColumns(
         {"body_bytes": F.octet_length("body").cast("bigint"), "body_sha256": F.sha2("body", 256)}
     ).drop("body")
 
 
-def read_envelopes(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Dump both queues as JSON lines and load the dumps as one typed table.
+def read_envelopes(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, dump_dir: str | None = None
+) -> DataFrame:
+    """Load JSON-lines dumps of both queues as one typed table of requests and responses.
 
-    Writes the dumps ``requests`` and ``parser``.
+    The dumps are the folders ``requests`` and ``parser`` in ``dump_dir``. Without one, the stored
+    queues are first dumped under those names.
     """
     queues = {"requests": "request_queue", "parser": "parser_queue"}
-    outputs = Outputs(spark, output_dir, "read-envelopes")
-    outputs.publish_all(
-        **{
-            name: (read_distinct(spark, sf_dir, table), JSON_LINES)
-            for name, table in queues.items()
-        }
-    )
+    if dump_dir is None:
+        outputs = Outputs(spark, output_dir, "read-envelopes")
+        stored = {name: read_distinct(spark, sf_dir, table) for name, table in queues.items()}
+        outputs.publish_all(**{name: (queue, JSON_LINES) for name, queue in stored.items()})
+        dumps = {name: outputs.current_folder(name) for name in queues}
+    else:
+        dumps = {name: f"{dump_dir}/{name}" for name in queues}
     requests, responses = (
-        read_dump(spark, outputs.current_folder(name)).withColumn("queue_name", F.lit(name))
-        for name in queues
+        read_dump(spark, dump).withColumn("queue_name", F.lit(name)) for name, dump in dumps.items()
     )
     return envelopes.unpack(requests.union(responses)).select(
         "queue_name",

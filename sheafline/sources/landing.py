@@ -3,11 +3,13 @@
     harvest_id=7/verb=ListRecords/metadata_prefix=eprintRaw/set_spec=a%3Ab/PAGE_SEQ-RESPONSE_ID.xml
 
 Values are form-encoded. One that is too long for a folder name goes on in folders that begin with
-``~``. From page 10,000 on, a set's files lie in one subfolder per 10,000 pages.
+``~``. From response 100,000 on, the files lie in one subfolder per 100,000 ids, so that no folder
+is too large for one task to list.
 
 Executors list, read and write the files through Arrow's file systems. Spark's own file sources will
 not do here: they skip empty files, although an empty body is a response too, and they gather the
-names of all files in one process.
+names of all files in one process. The task functions are closures, so that they travel with their
+tasks and the executors need not import this package.
 """
 
 import uuid
@@ -24,35 +26,13 @@ from sheafline.functions.text import empty_to_null, null_to_empty
 from sheafline.session import hadoop_path, shuffle_partitions
 
 _TEXT_FOLDERS = ("verb", "metadata_prefix", "set_spec")
-_PAGES_PER_FOLDER = 10_000
+_IDS_PER_FOLDER = 100_000
 _FILE_NAME = r"/(-?[0-9]+)-(-?[0-9]+)\.xml\z"
-_ENTRY = "path string, is_folder boolean"
 _BATCH_BYTES = 32 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    """The folder as Spark resolves it, so that a bare path never means an executor's own disk."""
-    file_system, path = hadoop_path(spark, folder)
-    return file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
-
-
-def _landing_path() -> Column:
-    def folder(name: str) -> Column:
-        value = F.regexp_replace(F.url_encode(null_to_empty(name)), "(.{200})(?=.)", "$1/~")
-        return F.concat(F.lit(f"{name}="), value)
-
-    first_page = F.col("page_seq") - F.col("page_seq") % _PAGES_PER_FOLDER
-    return F.concat_ws(
-        "/",
-        F.format_string("harvest_id=%d", "harvest_id"),
-        *map(folder, _TEXT_FOLDERS),
-        F.when(first_page != 0, F.format_string("from_page=%d", first_page)),
-        F.format_string("%d-%d.xml", "page_seq", "response_id"),
-    )
-
-
 def land_responses(responses: DataFrame, folder: str) -> None:
     """Write each response's body as one UTF-8 file, an empty one for null.
 
@@ -61,7 +41,7 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     """
     uri = _arrow_uri(responses.sparkSession, folder)
 
-    def write_files(batches: Batches) -> Batches:
+    def write(batches: Batches) -> Batches:
         file_system, root = fs.FileSystem.from_uri(uri)
         unfinished = f".{uuid.uuid4().hex}.part"
         for batch in batches:
@@ -77,38 +57,87 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     files = responses.select(
         _landing_path().alias("path"), null_to_empty("body").cast("binary").alias("content")
     )
-    files.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
+    files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per landed file: the request that its path names, and its content as ``body``."""
+    """One row per landed file: the request that its path names, and its content as ``body``.
+
+    A folder in which nothing has landed yet need not exist.
+    """
+
+    def named(name: str) -> Column:
+        value = F.regexp_extract(F.replace("path", F.lit("/~")), f"/{name}=([^/]*)/", 1)
+        return empty_to_null(F.try_url_decode(value))
+
     uri = _arrow_uri(spark, folder)
+    top = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(True)).toDF("path", "is_folder")
+    runs = _descend(top, uri, levels=1)
+    sets = _descend(runs, uri, levels=len(_TEXT_FOLDERS))
+    files_and_subfolders = _descend(sets, uri, levels=1)
+    files = _descend(files_and_subfolders, uri).where(F.col("path").rlike(_FILE_NAME))
+    return _read_files(files, uri).select(
+        F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint").alias("response_id"),
+        named("harvest_id").try_cast("bigint").alias("harvest_id"),
+        *(named(name).alias(name) for name in _TEXT_FOLDERS),
+        F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint").alias("page_seq"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The folder as Spark resolves it, so that a bare path never means an executor's own disk."""
+    file_system, path = hadoop_path(spark, folder)
+    return file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
+def _landing_path() -> Column:
+    def folder(name: str) -> Column:
+        value = F.regexp_replace(F.url_encode(null_to_empty(name)), "(.{200})(?=.)", "$1/~")
+        return F.concat(F.lit(f"{name}="), value)
 
-    def descend(entries: DataFrame, levels: int | None) -> DataFrame:
-        """Spread the entries, then replace each folder by what lies so many levels below it."""
+    first_id = F.col("response_id") - F.col("response_id") % _IDS_PER_FOLDER
+    return F.concat_ws(
+        "/",
+        F.format_string("harvest_id=%d", "harvest_id"),
+        *map(folder, _TEXT_FOLDERS),
+        F.when(first_id != 0, F.format_string("from_id=%d", first_id)),
+        F.format_string("%d-%d.xml", "page_seq", "response_id"),
+    )
 
-        def list_folders(batches: Batches) -> Batches:
-            file_system, root = fs.FileSystem.from_uri(uri)
 
-            def below(path: str, depth: int) -> Iterator[tuple[str, bool]]:
-                selector = fs.FileSelector(root + path, allow_not_found=True)
-                for child in file_system.get_file_info(selector):
-                    if child.is_file or depth == levels:
-                        yield f"{path}/{child.base_name}", not child.is_file
-                    else:
-                        yield from below(f"{path}/{child.base_name}", depth + 1)
+def _spread(entries: DataFrame) -> DataFrame:
+    return entries.repartition(shuffle_partitions(entries.sparkSession), "path")
 
-            for batch in batches:
-                yield batch.filter(pc.invert(batch["is_folder"]))
-                folders = batch.filter(batch["is_folder"])["path"].to_pylist()
-                found = (entry for path in folders for entry in below(path, 1))
-                while chunk := list(islice(found, 10_000)):
-                    yield pa.record_batch(list(zip(*chunk, strict=True)), batch.schema)
 
-        spread = entries.repartition(shuffle_partitions(spark), "path")
-        return spread.mapInArrow(list_folders, _ENTRY)
+def _descend(entries: DataFrame, uri: str, levels: int | None = None) -> DataFrame:
+    """Replace each folder by what lies so many levels below it, or else by all its files."""
 
-    def read_files(batches: Batches) -> Batches:
+    def list_folders(batches: Batches) -> Batches:
+        file_system, root = fs.FileSystem.from_uri(uri)
+
+        def below(path: str, depth: int) -> Iterator[tuple[str, bool]]:
+            selector = fs.FileSelector(root + path, allow_not_found=True)
+            for child in file_system.get_file_info(selector):
+                if child.is_file or depth == levels:
+                    yield f"{path}/{child.base_name}", not child.is_file
+                else:
+                    yield from below(f"{path}/{child.base_name}", depth + 1)
+
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            folders = batch.filter(batch["is_folder"])["path"].to_pylist()
+            found = (entry for path in folders for entry in below(path, 1))
+            while chunk := list(islice(found, 10_000)):
+                yield pa.record_batch(list(zip(*chunk, strict=True)), batch.schema)
+
+    return _spread(entries).mapInArrow(list_folders, "path string, is_folder boolean")
+
+
+def _read_files(files: DataFrame, uri: str) -> DataFrame:
+    """Each ``path`` with its ``content``, handed over in batches of bounded size."""
+
+    def read(batches: Batches) -> Batches:
         file_system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             contents, held, start = [], 0, 0
@@ -120,19 +149,4 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.record_batch({"path": batch["path"][start:end], "content": contents})
                     contents, held, start = [], 0, end
 
-    def named(name: str) -> Column:
-        value = F.regexp_extract(F.replace("path", F.lit("/~")), f"/{name}=([^/]*)/", 1)
-        return empty_to_null(F.try_url_decode(value))
-
-    top = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(True)).toDF("path", "is_folder")
-    runs = descend(top, levels=1)
-    sets = descend(runs, levels=len(_TEXT_FOLDERS))
-    files_and_subfolders = descend(sets, levels=1)
-    files = descend(files_and_subfolders, levels=None).where(F.col("path").rlike(_FILE_NAME))
-    return files.mapInArrow(read_files, "path string, content binary").select(
-        F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint").alias("response_id"),
-        named("harvest_id").try_cast("bigint").alias("harvest_id"),
-        *(named(name).alias(name) for name in _TEXT_FOLDERS),
-        F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint").alias("page_seq"),
-        F.col("content").cast("string").alias("body"),
-    )
+    return _spread(files).mapInArrow(read, "path string, content binary")

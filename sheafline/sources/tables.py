@@ -14,9 +14,13 @@ _BYTES_PER_TASK = 4 * 2**20
 _MAX_BROADCAST_IDS = 2_000_000
 
 
+def _table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named table as it is now."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(_table_path(folder, name))
 
 
 def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -29,7 +33,7 @@ def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) ->
     """
     rows, row_id = read_table(spark, folder, name), LOG_IDS[name]
     columns = list(dict.fromkeys([row_id, *(columns or rows.columns)]))
-    file_system, path = hadoop_path(spark, f"{folder}/{name}.parquet")
+    file_system, path = hadoop_path(spark, _table_path(folder, name))
     size = file_system.getContentSummary(path).getLength()
     if size < _BYTES_PER_TASK * spark.sparkContext.defaultParallelism:
         return rows.select(*columns).distinct()
@@ -59,5 +63,8 @@ def stream_table(
     reader = reader.option("maxFileAge", "36500d")
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # A plain path would have to be a folder; a pattern also matches a single file.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    file_system, path = hadoop_path(spark, _table_path(folder, name))
+    if file_system.isFile(path):
+        # A stream takes no single file, but it takes a pattern that matches one.
+        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(_table_path(folder, name))

@@ -5,16 +5,15 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafline.session import is_local
+from sheafline.session import changed_settings, is_local, shuffle_partitions
 
 # State is kept on disk, since a stream for which nothing is too late can forget nothing.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_SETTINGS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -67,25 +66,23 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 def drain(stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str) -> None:
     """Hand each batch to ``write``, from the folder's checkpoint on, until the input is drained.
 
-    After a stop, ``write`` may be given its last batch again. Settings that the session leaves open
-    get defaults that suit the jobs, for this stream only.
+    After a stop, ``write`` may be given its last batch again.
     """
     spark = stream.sparkSession
-    defaults = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # Stateful shuffles are never coalesced, and 200 state stores overwhelm a single machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
-
     writer = stream.writeStream.foreachBatch(write).trigger(availableNow=True)
-    try:
-        for name in open_settings:
-            spark.conf.set(name, defaults[name])
+    # A stream takes its own copy of the settings when it starts.
+    with changed_settings(spark, _stream_settings(spark)):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """RocksDB unless the session names a state store, and locally at most one store per core."""
+    settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_ROCKSDB_SETTINGS)
+    if is_local(spark):
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings

@@ -1,11 +1,11 @@
 """Fixtures: one local session, and folders of input tables."""
 
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from sheafline.session import build_session
+from sheafline.session import build_session, changed_settings
 from sheafline.sources.schemas import TABLES
 from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
@@ -32,22 +32,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of a ``with`` block."""
-
-    @contextmanager
-    def changed(values):
-        before = {name: spark.conf.get(name, None) for name in values}
-        try:
-            for name, value in values.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture(scope="session")
