@@ -46,7 +46,8 @@ def _json_object(text: Column, keys: Iterable[str]) -> Column:
     fields = ", ".join(f"`{key}`:string" for key in keys)
     bracketed = F.concat(F.lit("["), text, F.lit(",null]"))
     values = F.from_json(bracketed, f"array<struct<{fields}>>", _STRICT_JSON)
-    return F.get(F.get(F.filter(F.array(values), lambda found: F.size(found) == 2), 0), 0)
+    # The lambda names the parsed list, which would be parsed twice if it were written twice.
+    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 2, found[0]))[0]
 
 
 def parse_referrers(rows: DataFrame, referrer: Column) -> DataFrame:

@@ -112,4 +112,5 @@ def _extend_routes(routes: DataFrame, scope: list[str]) -> DataFrame:
         F.col("n_routes") == 1, F.array(route(F.col("only_via"), steps + F.col("only_steps")))
     ).otherwise(F.array(route(via, steps), route(F.lit(None), steps + F.col("known_depth"))))
     still_open = lookup(routes.where(via.isNotNull()), upstream, [*scope, "via"])
-    return routes.where(via.isNull()).union(still_open.select(*scope, "node", F.inline(extended)))
+    led_back = still_open.select(*scope, "node", F.inline(extended)).where(steps.isNotNull())
+    return routes.where(via.isNull()).union(led_back)

@@ -56,7 +56,7 @@ def answered_requests(responses: DataFrame, pages: DataFrame, runs: DataFrame) -
     ``pages`` are the summaries of the responses, and both must be distinct. The chains are walked
     on the summaries alone, and the bodies join in at the end. Unknown runs give nothing.
     """
-    carried = progress.until_end(_walk_responses(pages), progress.response_order()).select(
+    carried = progress.until_end(_walk_responses(pages)).select(
         "response_id",
         *CHAIN,
         "resume_before.*",
@@ -67,5 +67,6 @@ def answered_requests(responses: DataFrame, pages: DataFrame, runs: DataFrame) -
     fetched = bodies.with_verb(responses, LIST_RECORDS).select(
         "response_id", "metadata_prefix", "body"
     )
-    answered = lookup(carried, settings, ["harvest_id"]).join(fetched, "response_id")
-    return as_requests(answered, LIST_RECORDS)
+    # The bodies stream past a hash table of the small rows. They are never sorted or broadcast.
+    requests = lookup(carried, settings, ["harvest_id"]).hint("shuffle_hash")
+    return as_requests(requests.join(fetched, "response_id"), LIST_RECORDS)

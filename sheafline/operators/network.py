@@ -25,8 +25,8 @@ Aggregate = Callable[[str], Column]
 class AuthorNetwork:
     """Numbered authors and their mentions on numbered papers.
 
-    ``authors`` has ``node``, ``author`` and ``n_papers``. ``mentions`` has ``node`` and
-    ``n_papers``, ``paper`` and ``n_authors``.
+    ``authors`` has ``node``, ``author`` and ``n_papers``. ``mentions`` has an author's ``node`` and
+    ``n_papers`` beside the ``paper`` and its ``n_authors``.
     """
 
     authors: DataFrame
@@ -37,8 +37,10 @@ class AuthorNetwork:
         """Build the network from the current row of each stored paper."""
         scratch = Scratch(store.sparkSession, "network")
         papers = current_papers(store, "authors").withColumn("authors", distinct_names("authors"))
-        named = with_numbers(papers, "paper_id", "paper").select(
-            "paper", F.size("authors").alias("n_authors"), F.explode("authors").alias("author")
+        named = (
+            with_numbers(papers, "paper_id", "paper")
+            .withColumn("n_authors", F.size("authors"))
+            .select("paper", "n_authors", F.explode("authors").alias("author"))
         )
         authors = named.groupBy("author").agg(F.count("*").alias("n_papers"))
         authors = scratch.save(with_numbers(authors, "author", "node"))
@@ -72,7 +74,8 @@ class Relay:
 
     def __init__(self, mentions: DataFrame):
         # Spark has already fitted the number of files to the size of the table.
-        n_partitions = max(len(mentions.inputFiles()), 1)
+        cores = mentions.sparkSession.sparkContext.defaultParallelism
+        n_partitions = max(len(mentions.inputFiles()), cores)
 
         def held_by(rows: DataFrame, *keys: str) -> DataFrame:
             return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
@@ -97,10 +100,9 @@ class Relay:
         Authors, given and returned, are rows with ``node`` and ``n_papers``.
         """
         shards = F.explode(F.sequence(F.lit(0), self._n_shards - 1)).alias("shard")
+        sent = authors.select("node", shards, value.alias("value"))
         return (
-            self._by_author.join(
-                authors.select("node", shards, value.alias("value")), ["node", "shard"]
-            )
+            self._by_author.join(sent, ["node", "shard"])
             .groupBy("paper")
             .agg(at_paper("value").alias("value"))
             .join(self._by_paper, "paper")

@@ -98,9 +98,10 @@ def ends_chain(outcome: str = "outcome") -> Column:
     return F.col(outcome).isin(*rule.ENDS_CHAIN)
 
 
-def until_end(walked: DataFrame, ordering: Ordering | None = None) -> DataFrame:
+def until_end(walked: DataFrame) -> DataFrame:
     """The walked pages up to and including the one that ends their chain."""
-    marked = look_back(walked, ordering or page_order(), ended=highest(ends_chain()))
+    by_place = Ordering(CHAIN, ["place"], [F.shiftright("place", _PAGE_BLOCK_BITS)])
+    marked = look_back(walked, by_place, ended=highest(ends_chain()))
     return marked.where(~F.col("ended").eqNullSafe(True)).drop("ended")
 
 

@@ -119,7 +119,7 @@ def _fold_blocks(
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, whose keys may be hot, to a table with one row per key.
+    """Join rows, whose keys may be hot, to a table with at most a few rows per key.
 
     Adaptive execution splits a skewed join partition only if both sides come straight from a
     shuffle and nothing downstream relies on the join's partitioning. Joining to an aggregate, or

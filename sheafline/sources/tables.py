@@ -13,6 +13,10 @@ _BYTES_PER_TASK = 4 * 2**20
 # The most ids that are broadcast. Each comes with one more number, which makes about 100 MB.
 _MAX_BROADCAST_IDS = 2_000_000
 
+# By default a micro-batch takes this much input, so that a large backlog is worked off in steps.
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+ALL_AT_ONCE = 2**62
+
 
 def _table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -57,12 +61,12 @@ def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) ->
 def stream_table(
     spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The named table as a stream of files, in batches of about ``batch_bytes`` if that is set."""
+    """The named table as a stream of files, in batches of about ``batch_bytes``."""
     reader = spark.readStream.schema(TABLES[name])
     # By default Spark overlooks a new file that is dated a week before the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = reader.option("maxBytesPerTrigger", batch_bytes)
     file_system, path = hadoop_path(spark, _table_path(folder, name))
     if file_system.isFile(path):
         # A stream takes no single file, but it takes a pattern that matches one.
