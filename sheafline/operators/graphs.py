@@ -21,9 +21,10 @@ def with_numbers(rows: DataFrame, key: str, name: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with one node of its ``component``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node moves
-    to the lowest of itself and its neighbours in a fresh pseudo-random order, which removes a fixed
-    share of the nodes whatever the shape of the graph. A node with only self-loops gets no row.
+    In each pass every node merges into whichever of itself and its neighbours hashes lowest. As in
+    randomised contraction (Bögeholz, Brand and Todor, 2020), the hash makes even a path lose a
+    fixed share of its nodes. The order never changes, so that a hub takes on a very low hash in one
+    pass and draws in its neighbours in the next. A node with only self-loops gets no row.
     """
     scratch = Scratch(edges.sparkSession, "components")
     moves: list[DataFrame] = []
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = scratch.save(ordered.distinct())
         if edges.isEmpty():
             break
-        moves.append(_lowest_neighbours(edges, seed=len(moves)))
+        moves.append(_lowest_neighbours(edges))
         for end in "ab":
             moved = lookup(edges, moves[-1].withColumnRenamed("node", end), [end])
             edges = moved.withColumn(end, F.col("target")).drop("target")
@@ -46,15 +47,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def order(node: str) -> Column:
-        return F.xxhash64(F.lit(f"pass {seed}"), node)
-
-    lower = F.when(order("a") <= order("b"), F.col("a")).otherwise(F.col("b"))
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    lower = F.when(F.xxhash64("a") <= F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
     return (
         edges.select(lower.alias("lower"), F.explode(F.array("a", "b")).alias("node"))
         .groupBy("node")
-        .agg(F.min_by("lower", order("lower")).alias("target"))
+        .agg(F.min_by("lower", F.xxhash64("lower")).alias("target"))
     )
 
 

@@ -11,6 +11,10 @@ from sheafline.functions.times import day_of
 from sheafline.operators.skew import lookup
 from sheafline.protocol import METADATA_FORMATS
 
+# The largest list of identifiers that is broadcast, and what each takes beside its text.
+_MAX_BROADCAST_BYTES = 100 * 2**20
+_BYTES_PER_ENTRY = 64
+
 
 def identified(records: DataFrame) -> DataFrame:
     """The rows that have an ``oai_identifier``, with that identifier trimmed."""
@@ -42,9 +46,18 @@ def filter_datestamp(
 
 
 def get_records(records: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The records whose identifier is in the ``wanted`` table, however often it stands there."""
-    identifiers = identified(wanted).select("oai_identifier").distinct()
-    return lookup(identified(records), identifiers, ["oai_identifier"], "left_semi")
+    """The distinct records whose identifier is in the ``wanted`` table, however often it is there.
+
+    A short list is broadcast, so that only the matches are shuffled. A long one takes a shuffled
+    join, before which the copies of each record are dropped.
+    """
+    key = ["oai_identifier"]
+    records, identifiers = identified(records), identified(wanted).select(*key)
+    (size,) = identifiers.agg(F.sum(F.octet_length(*key) + _BYTES_PER_ENTRY)).first()
+    if (size or 0) <= _MAX_BROADCAST_BYTES:
+        found = records.join(F.broadcast(identifiers), key, "left_semi")
+        return found.select(*records.columns).distinct()
+    return lookup(records.distinct(), identifiers.distinct(), key)
 
 
 def filter_format(responses: DataFrame, *formats: str) -> DataFrame:

@@ -42,10 +42,9 @@ def filter_datestamp(
 
 def get_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Look up every delivery of the records that users have asked for."""
-    wanted = read_table(spark, sf_dir, "record_lookups")
-    found = selection.get_records(_records(spark, sf_dir), wanted)
     fields = ("datestamp", "deleted", "title", "authors", "categories", "abstract")
-    return found.select(*_DELIVERY, *fields).distinct()
+    records = _records(spark, sf_dir).select(*_DELIVERY, *fields)
+    return selection.get_records(records, read_table(spark, sf_dir, "record_lookups"))
 
 
 def build_papers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sheafline.functions.text import is_blank
 from sheafline.operators import bodies, store
 from sheafline.operators.papers import PAPER_CONTENT
-from sheafline.sources.documents import as_documents
+from sheafline.sources.documents import as_documents, read_documents
 from sheafline.sources.published import JSON_LINES, PARQUET_BY_SET, Outputs
 from sheafline.sources.scratch import materialize
 from sheafline.sources.tables import read_table
@@ -76,5 +76,6 @@ def export_paper_documents(
     """
     documents = as_documents(read_table(spark, sf_dir, "stored_papers"))
     outputs = Outputs(spark, output_dir, "export-paper-documents")
-    written = outputs.publish("documents", documents, JSON_LINES)
+    outputs.publish("documents", documents, JSON_LINES)
+    written = read_documents(spark, outputs.current_folder("documents"))
     return written.select("paper_id", F.col("set").alias("set_spec"), *PAPER_CONTENT)

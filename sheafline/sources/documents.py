@@ -1,11 +1,18 @@
 """Papers as documents for a document database."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.functions.text import null_to_empty, or_empty_list, or_zero
 from sheafline.functions.times import utc_text
 
+# The fields of a paper document.
+DOCUMENT_FIELDS = """
+    paper_id string, title string, publish_date string, authors array<string>,
+    categories array<string>, `set` string, abstract_text string,
+    versions array<struct<version_num:int, submission_date:string>>
+"""
+
 
 def as_documents(store: DataFrame) -> DataFrame:
     """The store in document shape: dates are text, and no field is null at any depth."""
@@ -27,3 +34,8 @@ def as_documents(store: DataFrame) -> DataFrame:
         "versions": or_empty_list(F.transform("versions", version)),
     }
     return store.select(*(value.alias(name) for name, value in fields.items()))
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in a folder of JSON lines."""
+    return spark.read.schema(DOCUMENT_FIELDS).json(folder)

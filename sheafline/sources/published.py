@@ -54,9 +54,10 @@ def folder_name(value: Column) -> Column:
     return F.when(value.rlike(r"\A[!-~]{1,80}\z"), value).otherwise(F.sha2(value, 256))
 
 
-def versions(spark: SparkSession, table: str) -> dict[int, str]:
-    """The folder of each whole version of a table, by version number."""
-    file_system, pattern = hadoop_path(spark, f"{table}/v*-*/_SUCCESS")
+def versions(spark: SparkSession, table: str, only: int | None = None) -> dict[int, str]:
+    """The folder of each whole version of a table, or of ``only`` that one, by version number."""
+    number = "*" if only is None else f"{only:010d}"
+    file_system, pattern = hadoop_path(spark, f"{table}/v{number}-*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     folders = sorted(marker.getPath().getParent().toString() for marker in markers)
     return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}

@@ -64,6 +64,12 @@ def test_a_long_path_is_one_component_after_few_passes(spark, passes):
     assert len(passes) < 40
 
 
+def test_a_star_is_one_component_at_once(spark, passes):
+    star = spark.range(1, 50_000).select("id", F.lit(0).cast("bigint")).toDF("a", "b")
+    assert graphs.connected_components(star).groupBy("component").count().first()["count"] == 50_000
+    assert len(passes) <= 3
+
+
 def test_numbers_stay_unique_when_hashes_collide(spark, monkeypatch):
     monkeypatch.setattr(graphs.F, "xxhash64", lambda key: F.col(key) % 5)
     numbered = graphs.with_numbers(spark.range(100), "id", "number")
