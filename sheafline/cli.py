@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
@@ -49,6 +50,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _add_job(commands, name, job)
 
     options = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("sheafline").setLevel(logging.INFO)
+
     job, input_dir, output_dir = (options.pop(name) for name in ("job", "input", "output"))
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir

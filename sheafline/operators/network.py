@@ -5,7 +5,7 @@ thousand authors thus costs a thousand rows, and every step is a join followed b
 each task starts on its own rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -111,75 +111,14 @@ class Relay:
         )
 
 
-def components(network: AuthorNetwork) -> DataFrame:
-    """Each author's connected ``component``, named after its first author by name, and its size."""
-    mentions = network.joint_mentions
+def component_labels(mentions: DataFrame) -> DataFrame:
+    """A ``component`` number for each ``node`` that shares a paper with another."""
     # Tying a paper's authors to one of them connects exactly what tying all pairs would.
     anchors = mentions.groupBy("paper").agg(F.min("node").alias("b"))
     edges = lookup(mentions, anchors, ["paper"]).select(F.col("node").alias("a"), "b")
-    return network.name_groups(connected_components(edges), "component")
+    return connected_components(edges)
 
 
-def distances(network: AuthorNetwork, origin: str | None = None) -> DataFrame:
-    """Each author's least number of co-author links from the origin; null if there is no path.
-
-    The origin is by default the author with most papers. The search goes outward one link at a
-    time, and each pass writes only the authors that it has newly reached.
-    """
-    if origin is None:
-        start = network.authors.orderBy(F.desc("n_papers"), "author").limit(1)
-    else:
-        start = network.authors.where(F.col("author") == origin)
-
-    rings = Scratch(start.sparkSession, "distances")
-    inner_ring = ring = rings.save(start.select("node", "n_papers", F.lit(0).alias("distance")))
-    with Relay(network.joint_mentions) as relay:
-        while not ring.isEmpty():
-            neighbours = relay.send(ring, F.col("distance") + 1, at_paper=F.min, at_author=F.min)
-            # A neighbour of this ring can only have been seen in this ring or the one inside it.
-            new = neighbours.join(ring.union(inner_ring), "node", "left_anti")
-            inner_ring, ring = ring, rings.save(new.withColumnRenamed("received", "distance"))
-    return network.authors.join(rings.read_all(), "node", "left").select("author", "distance")
-
-
-def author_rank(
-    network: AuthorNetwork, damping: float = 0.85, tolerance: float = 4e-4
-) -> DataFrame:
-    """PageRank of a walk from an author to one of their papers and on to one of its authors.
-
-    Scores average 1, and each is within the relative ``tolerance`` of its limit. That holds as soon
-    as one more step of the walk would move no score by more than ``tolerance * (1 - damping)``.
-
-    The walk has real eigenvalues between 0 and 1, so Chebyshev's semi-iterative method applies
-    (Golub and Varga, 1961). It takes about a quarter of the passes of plain power iteration.
-    """
-    scratch = Scratch(network.authors.sparkSession, "author-rank")
-    score, earlier = F.col("score"), F.col("earlier")
-    change = (1 - damping) + damping * F.col("received") - score
-    state = network.authors.withColumns({"score": F.lit(1.0), "earlier": F.lit(1.0)})
-    with Relay(network.mentions) as relay:
-        for stretch, momentum in _chebyshev_weights(damping):
-            inflow = relay.send(state, score / F.col("n_papers"), at_paper=F.avg, at_author=F.sum)
-            state = scratch.save(
-                state.join(inflow, ["node", "n_papers"]).select(
-                    "node",
-                    "n_papers",
-                    (earlier + momentum * (score + stretch * change - earlier)).alias("score"),
-                    score.alias("earlier"),
-                    change.alias("change"),
-                )
-            )
-            if state.where(F.abs("change") > tolerance * (1 - damping)).isEmpty():
-                break
-    settled = state.select("node", (earlier + F.col("change")).alias("score"))
-    return network.authors.join(settled, "node").select("author", "n_papers", "score")
-
-
-def _chebyshev_weights(damping: float) -> Iterator[tuple[float, float]]:
-    """For each pass, how far to stretch the step and how far to extrapolate from the last."""
-    stretch, radius = 2 / (2 - damping), damping / (2 - damping)
-    yield stretch, 1.0
-    momentum = 2.0
-    while True:
-        momentum = 1 / (1 - radius**2 * momentum / 4)
-        yield stretch, momentum
+def components(network: AuthorNetwork) -> DataFrame:
+    """Each author's connected ``component``, named after its first author by name, and its size."""
+    return network.name_groups(component_labels(network.joint_mentions), "component")

@@ -71,7 +71,7 @@ def train_topic_model(papers: DataFrame, n_topics: int, passes: int = 20) -> Pip
 
 
 def topic_words(model: PipelineModel) -> list[list[str]]:
-    """The words that weigh most in each topic."""
+    """The words that weigh most in each topic. They come from the model, one row per topic."""
     counter, allocation = model.stages
     vocabulary = counter.vocabulary
     described = allocation.describeTopics(_LABEL_WORDS).collect()

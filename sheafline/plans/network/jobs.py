@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheafline.operators import network
+from sheafline.operators import network, ranking
 from sheafline.operators.communities import research_groups
+from sheafline.operators.distances import distances
 from sheafline.operators.persons import identify_persons
 from sheafline.sources.tables import read_table
 
@@ -21,12 +22,12 @@ def collaboration_distance(
     spark: SparkSession, sf_dir: str, *, origin: str | None = None
 ) -> DataFrame:
     """Give every author's co-author distance from one author, by default the most prolific."""
-    return network.distances(_network(spark, sf_dir), origin)
+    return distances(_network(spark, sf_dir), origin)
 
 
 def author_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank the authors by their centrality in the network of papers."""
-    return network.author_rank(_network(spark, sf_dir))
+    return ranking.author_rank(_network(spark, sf_dir))
 
 
 def author_communities(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ nothing half-written in view, the old version stays readable until the new one i
 replaces its earlier output. Nothing is ever overwritten or deleted.
 """
 
+import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +25,8 @@ from sheafline.sources.scratch import scratch_folder
 
 T = TypeVar("T")
 
+log = logging.getLogger(__name__)
+
 # Keeps the microseconds, which JSON timestamps lose by default.
 _JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
@@ -87,6 +90,7 @@ def write_version(rows: DataFrame, table: str, number: int, layout: Layout = PAR
     writer = rows.write.partitionBy(labels)
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.format(layout.file_format).option("timestampFormat", _JSON_TIME).save(folder)
+    log.info("Published %s", folder)
     return folder
 
 
@@ -167,3 +171,4 @@ class Outputs:
         model.save(folder)
         file_system, marker = hadoop_path(self.spark, f"{folder}/_SUCCESS")
         file_system.createNewFile(marker)
+        log.info("Published %s", folder)

@@ -5,6 +5,7 @@ and it has a real size for Spark to choose joins by, where an inherited estimate
 anew in every pass of a loop.
 """
 
+import logging
 import tempfile
 import uuid
 
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheafline.session import is_local
 
+log = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unnamed."""
@@ -43,6 +46,7 @@ class Scratch:
         table = f"{self._folder}/{len(self._tables)}"
         rows.write.parquet(table)
         self._tables.append(table)
+        log.info("Saved %s", table)
         return self._spark.read.schema(rows.schema).parquet(table)
 
     def read_all(self) -> DataFrame:

@@ -50,6 +50,10 @@ def day(text):
         return None
 
 
+def recency(date):
+    return date.toordinal() if date else 0
+
+
 def moment(text):
     found = re.fullmatch(r"[A-Za-z]{3}, (\d\d?) (\w+) (\d{4}) (\d\d):(\d\d):(\d\d) GMT", text or "")
     if not found:
@@ -536,7 +540,7 @@ def rebuild_page_order(folder):
 
 
 def newest_last(record):
-    return day(record["datestamp"]) or datetime.date.min, record["response_id"], record["pos"]
+    return recency(day(record["datestamp"])), record["response_id"], record["pos"]
 
 
 def as_paper(record, paper, spec):
@@ -579,7 +583,7 @@ def merge_refetched_records(folder):
     named = {(paper, spec) for paper, record in winners.items() for spec in record["set_specs"]}
     for key in named | {key for key in stored if key[0] in winners}:
         record, kept = winners[key[0]], stored.get(key, {}).get("publish_date")
-        if kept and kept > newest_last(record)[0]:
+        if recency(kept) > newest_last(record)[0]:
             continue
         merged.pop(key, None)
         if not record["deleted"]:
@@ -590,7 +594,7 @@ def merge_refetched_records(folder):
 
 def current_papers(folder):
     rows = distinct(folder, "stored_papers", "set_spec", "paper_id")[::-1]
-    rows.sort(key=lambda row: row["publish_date"] or datetime.date.min)
+    rows.sort(key=lambda row: recency(row["publish_date"]))
     return {row["paper_id"]: row for row in rows}
 
 

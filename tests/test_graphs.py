@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sheafline.operators import graphs, network
+from sheafline.operators import distances, graphs, network
 from sheafline.plans.network import jobs
 from sheafline.sources.scratch import Scratch
 from tests.support import model
@@ -76,15 +76,29 @@ def test_numbers_stay_unique_when_hashes_collide(spark, monkeypatch):
     assert numbered.select("number").distinct().count() == 100
 
 
-def test_distances_along_a_long_path(spark, tmp_path):
-    path = [f"author {number}" for number in range(40)]
-    folder = write_tables(tmp_path, stored_papers=papers(*itertools.pairwise(path), ["alone"]))
+def test_distances_along_a_very_long_path_take_few_passes(spark, tmp_path, passes):
+    path = itertools.pairwise(f"author {number}" for number in range(5000))
+    folder = write_tables(tmp_path, stored_papers=papers(*path, ["apart", "too"]))
     expected = model.collaboration_distance(folder)
     assert_same_rows(jobs.collaboration_distance(spark, folder), expected)
-    from_alone = rows_of(jobs.collaboration_distance(spark, folder, origin="alone"))
-    assert [row for row in from_alone if row["distance"] is not None] == [
-        {"author": "alone", "distance": 0}
-    ]
+    assert len(passes) < 60
+
+
+@pytest.mark.parametrize("largest_tail", [10_000, 150, 0], ids=["at once", "later", "never"])
+def test_distances_whenever_the_tails_are_split_off(spark, tmp_path, monkeypatch, largest_tail):
+    monkeypatch.setattr(distances, "_RINGS_BETWEEN_CHECKS", 4)
+    monkeypatch.setattr(distances, "_MAX_TAIL_MENTIONS", largest_tail)
+    chance, names = random.Random(7), [f"author {number}" for number in range(600)]
+    teams = [chance.sample(names, chance.choice([1, 2, 2, 3])) for _ in range(550)]
+    folder = write_tables(tmp_path, stored_papers=papers(*teams))
+    expected = model.collaboration_distance(folder)
+    assert_same_rows(jobs.collaboration_distance(spark, folder), expected)
+
+
+def test_distances_from_a_chosen_author(spark, tmp_path):
+    folder = write_tables(tmp_path, stored_papers=papers("ab", "bc", "d"))
+    found = dict(jobs.collaboration_distance(spark, folder, origin="c").collect())
+    assert found == {"a": 2, "b": 1, "c": 0, "d": None}
 
 
 def check_ranks(spark, folder):
