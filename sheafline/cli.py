@@ -33,13 +33,14 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     command.add_argument("--input", required=True, help="folder that holds NAME.parquet tables")
     command.add_argument("--output", help="folder for the job's tables and for its result")
     for parameter in inspect.signature(job).parameters.values():
-        if parameter.kind is parameter.KEYWORD_ONLY:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_option_parser(parameter.annotation),
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+        if parameter.kind is not parameter.KEYWORD_ONLY:
+            continue
+        flag = f"--{parameter.name.replace('_', '-')}"
+        if parameter.annotation is bool:
+            command.add_argument(flag, action="store_true")
+        else:
+            parse, default = _option_parser(parameter.annotation), parameter.default
+            command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

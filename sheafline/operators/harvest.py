@@ -26,16 +26,17 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _walk_responses(pages: DataFrame) -> DataFrame:
-    return progress.walk(pages.where(~is_blank("set_spec")), progress.response_order())
+def _walk_responses(pages: DataFrame, *, repaired: bool = False) -> DataFrame:
+    of_sets = pages.where(~is_blank("set_spec"))
+    return progress.walk(of_sets, progress.response_order(), repaired=repaired)
 
 
-def set_states(decoded: DataFrame) -> DataFrame:
+def set_states(decoded: DataFrame, *, repaired: bool = False) -> DataFrame:
     """The state of each set that a run has listed or requested."""
     listed = bodies.with_verb(decoded, LIST_SETS).select(
         "harvest_id", F.explode("listed_sets").alias("set_spec")
     )
-    walked = _walk_responses(bodies.with_verb(decoded, LIST_RECORDS))
+    walked = _walk_responses(bodies.with_verb(decoded, LIST_RECORDS), repaired=repaired)
     return progress.with_pending(progress.chain_states(walked), listed)
 
 

@@ -93,12 +93,12 @@ def list_identifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def filter_format(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort record pages by requested format and count which of their records hold full metadata.
 
-    Writes ``responses``, with one folder per format.
+    Writes ``record_pages``, with one folder per format.
     """
     pages = bodies.with_verb(read_distinct(spark, sf_dir, "responses"), LIST_RECORDS)
     by_format = Layout("parquet", "metadata_prefix", "format", rebalance=False)
     kept = Outputs(spark, output_dir, "filter-format").publish(
-        "responses", selection.filter_format(pages), by_format
+        "record_pages", selection.filter_format(pages), by_format
     )
     return bodies.count_metadata(kept).select(
         "response_id", *CHAIN, "metadata_prefix", "n_records", "n_with_metadata"

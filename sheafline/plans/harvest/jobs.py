@@ -1,4 +1,7 @@
-"""Jobs that move a harvest forward. Each ends in the envelopes that the next worker picks up."""
+"""Jobs that move a harvest forward. Most end in the envelopes that the next worker picks up.
+
+``repaired`` chooses the progress rule under which one-page and empty sets finish.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +34,9 @@ def bootstrap_harvest(spark: SparkSession, sf_dir: str, output_dir: str | None =
     )
 
 
-def harvest_run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def harvest_run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, repaired: bool = False
+) -> DataFrame:
     """Count each set of each run up to its advertised size, and ask for whatever is missing.
 
     The bodies are read and parsed once. Writes ``set_status``, the next ``requests``, the
@@ -39,7 +44,7 @@ def harvest_run(spark: SparkSession, sf_dir: str, output_dir: str | None = None)
     """
     decoded = harvest.decode_responses(read_table(spark, sf_dir, "responses"))
     decoded = materialize(decoded, "decoded-responses")
-    states = materialize(harvest.set_states(decoded), "set-states")
+    states = materialize(harvest.set_states(decoded, repaired=repaired), "set-states")
     due = requests.next_requests(states, read_table(spark, sf_dir, "harvest_runs"), how="left")
     Outputs(spark, output_dir, "harvest-run").publish_all(
         set_status=harvest.done_flags(states),
@@ -55,7 +60,7 @@ def harvest_run(spark: SparkSession, sf_dir: str, output_dir: str | None = None)
 def enqueue_responses(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Wrap each fetched record page, with the state that its request carried, for the parser.
 
-    Writes ``responses``, the envelopes with one folder per set, and returns them as read back.
+    Writes ``envelopes``, with one folder per set, and returns them as read back.
     """
     responses = read_distinct(spark, sf_dir, "responses")
     pages = materialize(bodies.summarize_pages(responses), "page-summaries")
@@ -63,7 +68,7 @@ def enqueue_responses(spark: SparkSession, sf_dir: str, output_dir: str | None =
     answered = harvest.answered_requests(responses, pages, runs)
     packed = envelopes.pack(answered, "response_id", *CHAIN)
     outputs = Outputs(spark, output_dir, "enqueue-responses")
-    queued = outputs.publish("responses", packed, JSON_LINES_BY_SET)
+    queued = outputs.publish("envelopes", packed, JSON_LINES_BY_SET)
     return (
         envelopes.parse_referrers(queued, F.col("referrer"))
         .withColumns(envelopes.typed_leaves())
@@ -112,12 +117,14 @@ def advance_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parser.trace_steps(read_table(spark, sf_dir, "parser_queue"))
 
 
-def resume_harvest(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def resume_harvest(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, repaired: bool = False
+) -> DataFrame:
     """Restart stopped runs: rebuild each chain from the page log and queue its next request.
 
     Writes ``requests`` and ``drift``.
     """
-    states = materialize(read_chain_states(spark, sf_dir), "chain-states")
+    states = materialize(read_chain_states(spark, sf_dir, repaired=repaired), "chain-states")
     due = requests.next_requests(states, read_table(spark, sf_dir, "harvest_runs"))
     Outputs(spark, output_dir, "resume-harvest").publish_all(
         requests=(envelopes.pack(due, "harvest_id"), JSON_LINES), drift=progress.drifted(states)

@@ -29,9 +29,9 @@ def size_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return progress.size_drift(read_table(spark, sf_dir, "page_log"))
 
 
-def set_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
+def set_progress(spark: SparkSession, sf_dir: str, *, repaired: bool = False) -> DataFrame:
     """Show for every set of every run how many records have come, of how many, and its state."""
-    return read_chain_states(spark, sf_dir).select(
+    return read_chain_states(spark, sf_dir, repaired=repaired).select(
         *CHAIN, "state", "n_pages", "seen", "expected", "last_cursor", "last_token"
     )
 

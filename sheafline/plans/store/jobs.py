@@ -15,7 +15,8 @@ from sheafline.sources.tables import read_table
 def load_paper_store(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the store from fetched XML, keeping the newest record of each paper and set.
 
-    Writes ``papers``, with one folder per set, ``quarantined_bodies`` and ``quarantined_records``.
+    Writes ``stored_papers``, with one folder per set, ``quarantined_bodies`` and
+    ``quarantined_records``.
     """
     pages = bodies.parse_record_pages(read_table(spark, sf_dir, "responses"))
     pages = materialize(pages, "parsed-pages")
@@ -23,34 +24,36 @@ def load_paper_store(spark: SparkSession, sf_dir: str, output_dir: str | None =
     loadable = store.informative(records).where(~is_blank("set_spec"))
     papers = store.surviving_papers(store.newest_changes(loadable, "response_id", "pos"))
     return Outputs(spark, output_dir, "load-paper-store").publish_all(
-        papers=(papers.drop("response_id", "pos"), PARQUET_BY_SET),
+        stored_papers=(papers.drop("response_id", "pos"), PARQUET_BY_SET),
         quarantined_bodies=bodies.failed_bodies(pages).distinct(),
         quarantined_records=records.where(is_blank("oai_identifier")).distinct(),
-    )["papers"]
+    )["stored_papers"]
 
 
 def write_papers(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the store from the log of harvested records alone.
 
-    Writes ``papers``, with one folder per set.
+    Writes ``stored_papers``, with one folder per set.
     """
     changes = store.newest_changes(read_table(spark, sf_dir, "harvested_records"), "delivery_id")
     papers = store.surviving_papers(changes).drop("delivery_id")
-    return Outputs(spark, output_dir, "write-papers").publish("papers", papers, PARQUET_BY_SET)
+    outputs = Outputs(spark, output_dir, "write-papers")
+    return outputs.publish("stored_papers", papers, PARQUET_BY_SET)
 
 
 def merge_paper_store(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert harvested records into the store. An older delivery never replaces a newer paper.
 
-    Writes ``papers``, with one folder per set, and the ``quarantine`` of unidentified records.
+    Writes ``stored_papers``, with one folder per set, and the ``quarantine`` of records that have
+    no identifier.
     """
     records = read_table(spark, sf_dir, "harvested_records")
     changes = store.newest_changes(records, "delivery_id")
     merged = store.apply_changes(read_table(spark, sf_dir, "stored_papers"), changes)
     return Outputs(spark, output_dir, "merge-paper-store").publish_all(
-        papers=(merged, PARQUET_BY_SET),
+        stored_papers=(merged, PARQUET_BY_SET),
         quarantine=records.where(is_blank("oai_identifier")).distinct(),
-    )["papers"]
+    )["stored_papers"]
 
 
 def merge_refetched_records(
@@ -58,13 +61,13 @@ def merge_refetched_records(
 ) -> DataFrame:
     """Upsert the answers to single-record fetches into the store, in all sets of each paper.
 
-    Writes ``papers``, with one folder per set.
+    Writes ``stored_papers``, with one folder per set.
     """
     records = bodies.extract_single_records(read_table(spark, sf_dir, "responses"))
     stored = read_table(spark, sf_dir, "stored_papers")
     changes = store.refetched_changes(materialize(records, "single-records"), stored)
     outputs = Outputs(spark, output_dir, "merge-refetched-records")
-    return outputs.publish("papers", store.apply_changes(stored, changes), PARQUET_BY_SET)
+    return outputs.publish("stored_papers", store.apply_changes(stored, changes), PARQUET_BY_SET)
 
 
 def export_paper_documents(

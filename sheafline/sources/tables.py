@@ -1,9 +1,15 @@
-"""Readers for the input tables. ``NAME.parquet`` may be one file or a folder of files."""
+"""Readers for the input tables.
+
+``NAME.parquet`` may be one file or a folder of files. Where it is missing, the batch readers take
+the table that a job has published as ``NAME``, so that one job's output can be the next's input.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheafline.session import hadoop_path
+from sheafline.sources.published import current_folder
 from sheafline.sources.schemas import LOG_IDS, TABLES
 from sheafline.sources.scratch import materialize
 
@@ -22,9 +28,18 @@ def _table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def _locate(spark: SparkSession, folder: str, name: str) -> str:
+    plain = _table_path(folder, name)
+    file_system, path = hadoop_path(spark, plain)
+    if file_system.exists(path):
+        return plain
+    return current_folder(spark, f"{folder}/{name}") or plain
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named table as it is now."""
-    return spark.read.schema(TABLES[name]).parquet(_table_path(folder, name))
+    schema = StructType.fromDDL(TABLES[name])
+    return spark.read.schema(schema).parquet(_locate(spark, folder, name)).select(*schema.names)
 
 
 def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -37,7 +52,7 @@ def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) ->
     """
     rows, row_id = read_table(spark, folder, name), LOG_IDS[name]
     columns = list(dict.fromkeys([row_id, *(columns or rows.columns)]))
-    file_system, path = hadoop_path(spark, _table_path(folder, name))
+    file_system, path = hadoop_path(spark, _locate(spark, folder, name))
     size = file_system.getContentSummary(path).getLength()
     if size < _BYTES_PER_TASK * spark.sparkContext.defaultParallelism:
         return rows.select(*columns).distinct()
