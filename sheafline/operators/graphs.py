@@ -1,10 +1,18 @@
-"""Graph algorithms whose number of passes grows with the logarithm of the longest path."""
+"""Graph algorithms that neither a long path nor a node with very many neighbours slows down."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafline.operators.skew import lookup
-from sheafline.sources.scratch import Scratch
+from sheafline.sources.scratch import Scratch, materialize
+
+# A task holds this many Arrow batches of edges at a time, which by default is a million edges.
+_BATCHES_PER_CHUNK = 100
 
 
 def with_numbers(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -21,10 +29,11 @@ def with_numbers(rows: DataFrame, key: str, name: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with one node of its ``component``.
 
-    In each pass every node merges into whichever of itself and its neighbours hashes lowest. As in
-    randomised contraction (Bögeholz, Brand and Todor, 2020), the hash makes even a path lose a
-    fixed share of its nodes. The order never changes, so that a hub takes on a very low hash in one
-    pass and draws in its neighbours in the next. A node with only self-loops gets no row.
+    In each pass every node merges into the node with the lowest hash that it is known to be joined
+    to. As in randomised contraction (Bögeholz, Brand and Todor, 2020), the hash makes even a path
+    lose a fixed share of its nodes, so the passes are logarithmic in number. The order never
+    changes, so that a hub takes on a very low hash in one pass and draws in its neighbours in the
+    next. A node with only self-loops gets no row.
     """
     scratch = Scratch(edges.sparkSession, "components")
     moves: list[DataFrame] = []
@@ -34,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = scratch.save(ordered.distinct())
         if edges.isEmpty():
             break
-        moves.append(_lowest_neighbours(edges))
+        moves.append(scratch.save(_lowest_in_reach(edges)))
         for end in "ab":
             moved = lookup(edges, moves[-1].withColumnRenamed("node", end), [end])
             edges = moved.withColumn(end, F.col("target")).drop("target")
@@ -47,14 +56,78 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    lower = F.when(F.xxhash64("a") <= F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
+def _lowest_in_reach(edges: DataFrame) -> DataFrame:
+    """For each ``node``, the ``target`` with the lowest hash that one chunk of edges joins it to.
+
+    That is at worst its lowest neighbour. The more the graph has shrunk, the longer the paths that
+    lie within a chunk, which spares the many small passes at the end.
+    """
+    batches_per_chunk = _BATCHES_PER_CHUNK
+
+    def lowest_joined(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        root = np.arange(n_nodes)
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        return root
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, batches_per_chunk)):
+            names, hashes = pa.concat_arrays([rows[end] for end in "ab" for rows in chunk]).flatten()
+            # Encoded in the order of their hashes, the nodes get numbers that rise with them.
+            by_hash = np.argsort(hashes.to_numpy())
+            encoded = names.take(by_hash).dictionary_encode()
+            nodes, numbers = encoded.dictionary, np.empty_like(by_hash)
+            numbers[by_hash] = encoded.indices.to_numpy()
+            targets = lowest_joined(len(nodes), *numbers.reshape(2, -1))
+            yield pa.record_batch({"node": nodes, "target": nodes.take(targets)})
+
+    ends = (F.struct(F.col(end).alias("node"), F.xxhash64(end)).alias(end) for end in "ab")
+    node_type = edges.schema["a"].dataType.simpleString()
     return (
-        edges.select(lower.alias("lower"), F.explode(F.array("a", "b")).alias("node"))
+        edges.select(*ends)
+        .mapInArrow(contract, f"node {node_type}, target {node_type}")
         .groupBy("node")
-        .agg(F.min_by("lower", F.xxhash64("lower")).alias("target"))
+        .agg(F.min_by("target", F.xxhash64("target")).alias("target"))
+    )
+
+
+def mark_squares(edges: DataFrame) -> DataFrame:
+    """Give marks to the distinct edges ``(a, b)`` of a two-sided graph that lie on a cycle of four.
+
+    Nodes are named by text. Two edges of a node have a ``mark`` in common exactly if their other
+    ends share a second neighbour. Each cycle is sought only from its corner with most neighbours
+    (Chiba and Nishizeki, 1985). An edge thus costs the degree of its smaller end, and the lesser
+    neighbours of a hub are never paired with each other.
+    """
+
+    def corner(side: str) -> Column:
+        fields = {"degree": F.col(f"degree_{side}"), "side": F.lit(side), "name": F.col(side)}
+        return F.struct(*(value.alias(name) for name, value in fields.items())).alias(side)
+
+    ranked = edges
+    for side in "ab":
+        degrees = edges.groupBy(side).agg(F.count("*").alias(f"degree_{side}"))
+        ranked = lookup(ranked, degrees.where(F.col(f"degree_{side}") > 1), [side])
+    ranked = materialize(ranked.select(corner("a"), corner("b")), "ranked-edges")
+
+    upward = ranked.select(F.least("a", "b").alias("middle"), F.greatest("a", "b").alias("top"))
+    onward = ranked.toDF("middle", "far").union(ranked.select("b", "a"))
+    halves = lookup(onward, upward, ["middle"]).where(F.col("far") < F.col("top"))
+    closed = halves.groupBy("top", "far").count().where(F.col("count") > 1)
+    on_squares = lookup(halves, closed, ["top", "far"], "left_semi").select(
+        "middle",
+        F.explode(F.array("top", "far")).alias("end"),
+        F.to_json(F.array("top.name", "far.name", "top.side")).alias("mark"),
     )
 
+    def name_on(side: str) -> Column:
+        own = F.when(F.col("middle.side") == side, F.col("middle")).otherwise(F.col("end"))
+        return own["name"].alias(side)
+
+    return on_squares.select(name_on("a"), name_on("b"), "mark")
+
 
 def depths_from_start(links: DataFrame, scope: list[str]) -> DataFrame:
     """The least number of directed links from the start to each ``node`` that can be reached.

@@ -1,7 +1,7 @@
 """Deciding which author mentions are the same person.
 
-Mentions are never compared in pairs. Each has a few clues, and mentions of one name meet by being
-grouped on a clue, so that the work is linear even for the commonest name.
+Mentions that nothing tells apart make one *profile*. The profiles of a name are never compared in
+pairs: each has clues, and they meet by being grouped on a clue, however common the name is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sheafline.functions import names
 from sheafline.functions.text import non_blank
 from sheafline.operators.catalogue import current_papers, primary_subject
-from sheafline.operators.graphs import connected_components
+from sheafline.operators.graphs import connected_components, mark_squares
 from sheafline.operators.once import with_column_once
 from sheafline.operators.skew import lookup
 from sheafline.sources.scratch import Scratch
@@ -18,8 +18,8 @@ from sheafline.sources.scratch import Scratch
 # How much a shared clue counts when an initial could stand for several given names.
 CLUE_WEIGHTS = {"affiliation": 4, "colleague": 2, "subject": 1}
 
-_SIGNATURE_SIZE = 6
 _NAME = ["short_name", "given"]
+_PROFILE = [*_NAME, "affiliation", "subject", "team"]
 
 
 def identify_persons(store: DataFrame) -> DataFrame:
@@ -37,15 +37,19 @@ def identify_persons(store: DataFrame) -> DataFrame:
     """
     scratch = Scratch(store.sparkSession, "persons")
     mentions = scratch.save(_mentions(store))
-    mentions = scratch.save(_gather_by_subject(_spell_out_initials(mentions)))
+    profiles = mentions.groupBy("profile", *_PROFILE).agg(F.count("*").alias("n_mentions"))
+    clues = scratch.save(_clues(profiles))
+    placed = _gather_by_subject(_spell_out_initials(profiles, clues))
+    placed = scratch.save(placed.select("profile", *_NAME, "node"))
 
-    clued = mentions.select(*_NAME, "node", F.inline("clues")).where(F.col("kind") != "subject")
-    clued = clued.distinct()
+    strong = clues.where(F.col("kind") != "subject").drop(*_NAME)
+    clued = lookup(strong, placed, ["profile"]).drop("profile").distinct()
     anchors = clued.groupBy(*_NAME, "kind", "clue").agg(F.min("node").alias("b"))
     edges = lookup(clued, anchors, [*_NAME, "kind", "clue"]).select(F.col("node").alias("a"), "b")
-    clustered = lookup(mentions, connected_components(edges), ["node"], "left").withColumn(
-        "person", F.coalesce("component", "node")
+    owners = lookup(placed, connected_components(edges), ["node"], "left").select(
+        "profile", F.coalesce("component", "node").alias("person")
     )
+    clustered = lookup(mentions, owners, ["profile"])
 
     spellings = clustered.groupBy("person", "spelling", "spelt_out").agg(
         F.count("*").alias("uses"), F.min("mention").alias("mention")
@@ -60,10 +64,9 @@ def identify_persons(store: DataFrame) -> DataFrame:
 
 
 def _mentions(store: DataFrame) -> DataFrame:
-    """Each mention with the parts of its name and its clues.
+    """Each mention with the parts of its name, its circumstances and its ``profile``.
 
-    Its colleagues are the authors whose names hash lowest. In a small team that is everyone.
-    For large teams it is a MinHash signature: two that overlap much will share a name in it.
+    ``team`` stands for the set of all names on its paper, and is null if there is only one.
     """
 
     def mention(author: Column, at: Column) -> Column:
@@ -76,71 +79,84 @@ def _mentions(store: DataFrame) -> DataFrame:
             names.affiliation(author).alias("affiliation"),
         )
 
-    team = F.array_distinct(non_blank("mentions.short_name"))
-    hashed = F.transform(team, lambda name: F.struct(F.xxhash64(name), name.alias("name")))
-    signature = F.slice(F.sort_array(hashed)["name"], 1, _SIGNATURE_SIZE)
+    members = F.sort_array(F.array_distinct(non_blank("mentions.short_name")))
+    team = F.when(F.size(members) > 1, _digest(members))
 
     papers = current_papers(store, "authors", "categories").withColumn("subject", primary_subject())
     papers = with_column_once(papers, "names", F.transform("authors", names.folded_name))
     papers = with_column_once(papers, "mentions", F.transform("authors", mention))
-    papers = with_column_once(papers, "colleagues", signature)
-
-    def clue(kind: str, value: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), value.alias("clue"))
-
-    others = F.filter("colleagues", lambda name: name != F.col("short_name"))
-    clues = F.concat(
-        F.array(clue("subject", F.col("subject")), clue("affiliation", F.col("affiliation"))),
-        F.transform(others, lambda name: clue("colleague", name)),
-    )
     return (
-        papers.select("paper_id", "subject", "colleagues", F.inline("mentions"))
+        with_column_once(papers, "team", team)
+        .select("paper_id", "subject", "team", F.inline("mentions"))
         .where(F.trim("short_name") != "")
         .withColumns(
             {
                 "mention": F.concat_ws("#", "paper_id", "author_pos"),
                 "spelling": names.written_name(F.col("author")),
                 "spelt_out": F.col("given").isNotNull(),
-                "clues": F.filter(clues, lambda found: F.trim(found["clue"]) != ""),
+                "profile": _digest(F.array(*_PROFILE)),
             }
         )
-        .drop("colleagues")
     )
 
 
-def _spell_out_initials(mentions: DataFrame) -> DataFrame:
-    """Give a mention with only an initial the given name that its clues point to, if any.
+def _digest(texts: Column) -> Column:
+    return F.md5(F.to_json(texts))
+
+
+def _clues(profiles: DataFrame) -> DataFrame:
+    """One row per profile and clue.
+
+    Two profiles of a name share a ``colleague`` clue exactly if some other name is on both teams,
+    whatever their size.
+    """
+    joint = profiles.where(F.col("team").isNotNull())
+    marks = mark_squares(joint.select("short_name", "team").distinct().toDF("a", "b"))
+    marked = lookup(marks.toDF("short_name", "team", "mark"), joint, ["short_name", "team"])
+
+    def clues_of(rows: DataFrame, **columns: str) -> DataFrame:
+        clues = (
+            F.struct(F.lit(kind).alias("kind"), F.col(column).alias("clue"))
+            for kind, column in columns.items()
+        )
+        return rows.select("profile", *_NAME, F.inline(F.array(*clues)))
+
+    own = clues_of(profiles, subject="subject", affiliation="affiliation", colleague="team")
+    return own.where(F.trim("clue") != "").union(clues_of(marked, colleague="mark"))
+
+
+def _spell_out_initials(profiles: DataFrame, clues: DataFrame) -> DataFrame:
+    """Give a profile with only an initial the given name that its clues point to, if any.
 
     A clue counts only where it was seen with a single given name of that initial and surname.
     """
-    clued = mentions.select("mention", *_NAME, F.inline("clues"))
     pointers = (
-        clued.where(F.col("given").isNotNull())
+        clues.where(F.col("given").isNotNull())
         .groupBy("short_name", "kind", "clue")
         .agg(F.min("given").alias("guess"), F.max("given").alias("other_guess"))
         .where(F.col("guess") == F.col("other_guess"))
     )
     weight = F.coalesce(*(F.when(F.col("kind") == kind, w) for kind, w in CLUE_WEIGHTS.items()))
     guesses = (
-        lookup(clued.where(F.col("given").isNull()), pointers, ["short_name", "kind", "clue"])
-        .groupBy("mention", "guess")
+        lookup(clues.where(F.col("given").isNull()), pointers, ["short_name", "kind", "clue"])
+        .groupBy("profile", "guess")
         .agg(F.sum(weight).alias("support"))
-        .groupBy("mention")
+        .groupBy("profile")
         .agg(F.max_by("guess", F.struct("support", "guess")).alias("guess"))
     )
-    guessed = mentions.join(guesses, "mention", "left")
+    guessed = profiles.join(guesses, "profile", "left")
     return guessed.withColumn("given", F.coalesce("given", "guess")).drop("guess")
 
 
-def _gather_by_subject(mentions: DataFrame) -> DataFrame:
-    """Add ``node``, shared by a name's mentions in one subject unless their affiliations clash.
+def _gather_by_subject(profiles: DataFrame) -> DataFrame:
+    """Add ``node``, shared by a name's profiles in one subject unless their affiliations clash.
 
     The only mention of a rare surname in some subject goes with that surname's main subject.
     """
     key = [*_NAME, "subject"]
-    fields = mentions.groupBy(*key).agg(
-        F.min("mention").alias("node"),
-        F.count("*").alias("n_mentions"),
+    fields = profiles.groupBy(*key).agg(
+        F.min("profile").alias("node"),
+        F.sum("n_mentions").alias("n_mentions"),
         F.min("affiliation").alias("one_place"),
         F.max("affiliation").alias("other_place"),
         names.surname(F.col("short_name")).alias("surname"),
@@ -157,4 +173,4 @@ def _gather_by_subject(mentions: DataFrame) -> DataFrame:
     undisputed = F.col("subject").isNotNull() & F.col("one_place").eqNullSafe(F.col("other_place"))
     node = F.when(stray, F.col("home")).when(undisputed, F.col("node"))
     nodes = lookup(fields, homes, ["surname"]).select(*key, node.alias("node"))
-    return lookup(mentions, nodes, key).withColumn("node", F.coalesce("node", "mention"))
+    return lookup(profiles, nodes, key).withColumn("node", F.coalesce("node", "profile"))

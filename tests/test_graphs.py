@@ -70,6 +70,50 @@ def test_a_star_is_one_component_at_once(spark, passes):
     assert len(passes) <= 3
 
 
+@pytest.mark.parametrize("node_type", ["bigint", "string"])
+def test_components_that_span_many_chunks(spark, monkeypatch, settings, passes, node_type):
+    monkeypatch.setattr(graphs, "_BATCHES_PER_CHUNK", 2)
+    chance = random.Random(11)
+    tangle = [(chance.randrange(600), chance.randrange(600)) for _ in range(350)]
+    links = [link for link in tangle if len(set(link)) == 2]
+    links += itertools.pairwise(range(1000, 1500))
+    neighbours = defaultdict(list)
+    for a, b in links:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+
+    edges = spark.createDataFrame([*links, (-1, -1)], "a bigint, b bigint")
+    edges = edges.select(*(F.col(end).cast(node_type) for end in "ab"))
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        labels = graphs.connected_components(edges)
+    members = labels.groupBy("component").agg(F.collect_list(F.col("node").cast("bigint")))
+    expected = {tuple(sorted(model.hops_from(node, neighbours.get))) for node in neighbours}
+    assert sorted(tuple(sorted(nodes)) for _, nodes in members.collect()) == sorted(expected)
+    assert 3 < len(passes) < 20
+
+
+def test_marks_tell_exactly_which_neighbours_share_another(spark):
+    # The same names stand on both sides, and the low numbers are hubs.
+    chance, numbers = random.Random(13), [str(number) for number in range(120)]
+    weights = [1 / (place + 1) for place in range(120)]
+    edges = {tuple(chance.choices(numbers, weights, k=2)) for _ in range(700)}
+    marks = defaultdict(set)
+    for a, b, mark in graphs.mark_squares(spark.createDataFrame([*edges], ["a", "b"])).collect():
+        marks[a, b].add(mark)
+
+    members = defaultdict(set)
+    for a, b in edges:
+        members[b].add(a)
+    for one, other in itertools.combinations(members, 2):
+        shared = members[one] & members[other]
+        assert all(bool(marks[a, one] & marks[a, other]) == (len(shared) > 1) for a in shared)
+
+
+def test_two_hubs_with_the_same_neighbours_get_one_mark_per_edge(spark):
+    edges = spark.range(200_000).selectExpr("string(id % 2) AS a", "string(id div 2) AS b")
+    assert graphs.mark_squares(edges).count() == 200_000
+
+
 def test_numbers_stay_unique_when_hashes_collide(spark, monkeypatch):
     monkeypatch.setattr(graphs.F, "xxhash64", lambda key: F.col(key) % 5)
     numbered = graphs.with_numbers(spark.range(100), "id", "number")

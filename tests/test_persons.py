@@ -56,3 +56,24 @@ def test_spellings_are_joined_and_namesakes_kept_apart(spark):
     }
     named = [name for *_, authors in BYLINES for name in authors if name not in (None, " ", "Jr.")]
     assert sorted(row["author"] for row in rows) == sorted(named)
+
+
+def test_one_shared_colleague_counts_in_teams_of_any_size(spark):
+    def paper(subject, *known):
+        strangers = [f"Ann {subject}{number}" for number in range(500)]
+        authors = [*known, *strangers]
+        return {"paper_id": subject, "set_spec": "a", "categories": [subject], "authors": authors}
+
+    store = [
+        paper("cells", "Wei Tan", "Ola Berg"),
+        paper("logic", "Wei Tan", "Eva Lind"),
+        paper("optics", "W. Tan", "O. Berg"),
+        paper("stars", "Wen Tan"),
+    ]
+    tans = identify_persons(frame(spark, "stored_papers", store)).where("author_pos = 0")
+    assert dict(tans.select("paper_id", "person_id").collect()) == {
+        "cells": "cells#0",
+        "logic": "logic#0",
+        "optics": "cells#0",
+        "stars": "stars#0",
+    }
