@@ -8,6 +8,14 @@ copies afterwards, when the rows are small.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheafline.functions.elements import (
+    HEADER,
+    RAW_METADATA,
+    TEXT,
+    header_fields,
+    raw_fields,
+    text_of,
+)
 from sheafline.functions.text import cleaned, integer, or_empty_list, or_zero
 from sheafline.operators.once import with_column_once
 from sheafline.protocol import (
@@ -21,30 +29,24 @@ from sheafline.protocol import (
 )
 
 OK = "ok"
+MALFORMED = "malformed"
 
-# Text is read in pieces, so that comments and child elements in between are skipped.
-_TEXT = "struct<_VALUE:array<string>>"
 _SKIPPED = "struct<_unread:string>"
 _TOKEN = "resumptionToken:struct<_VALUE:array<string>, _cursor:string, _completeListSize:string>"
-_HEADER = f"struct<_status:string, identifier:{_TEXT}, datestamp:{_TEXT}, setSpec:array<{_TEXT}>>"
-_METADATA = f"""struct<
-    title:{_TEXT}, authors:{_TEXT}, categories:{_TEXT}, abstract:{_TEXT},
-    version:array<struct<_version:string, date:{_TEXT}>>
->"""
-_RECORD = f"struct<header:{_HEADER}, metadata:struct<{RAW_FORMAT}:{_METADATA}>>"
+_RECORD = f"struct<header:{HEADER}, metadata:struct<{RAW_FORMAT}:{RAW_METADATA}>>"
 
 
-def _record_list(record: str) -> str:
+def record_list(record: str) -> str:
     return f"ListRecords:struct<record:array<{record}>, {_TOKEN}>"
 
 
 # The parts of a document that can be asked for.
-SET_LIST = f"ListSets:struct<set:array<struct<setSpec:{_TEXT}, setName:{_TEXT}>>>"
-IDENTIFIER_LIST = f"ListIdentifiers:struct<header:array<{_HEADER}>>"
-RECORD_COUNT = _record_list(_SKIPPED)
-RECORD_HEADERS = _record_list(f"struct<header:{_HEADER}>")
-RECORD_FORMATS = _record_list(f"struct<metadata:struct<{RAW_FORMAT}:{_SKIPPED}>>")
-FULL_RECORDS = _record_list(_RECORD)
+SET_LIST = f"ListSets:struct<set:array<struct<setSpec:{TEXT}, setName:{TEXT}>>>"
+IDENTIFIER_LIST = f"ListIdentifiers:struct<header:array<{HEADER}>>"
+RECORD_COUNT = record_list(_SKIPPED)
+RECORD_HEADERS = record_list(f"struct<header:{HEADER}>")
+RECORD_FORMATS = record_list(f"struct<metadata:struct<{RAW_FORMAT}:{_SKIPPED}>>")
+FULL_RECORDS = record_list(_RECORD)
 SINGLE_RECORD = f"GetRecord:struct<record:array<{_RECORD}>>"
 
 _XML_OPTIONS = {
@@ -86,7 +88,7 @@ def parse_bodies(responses: DataFrame, *parts: str) -> DataFrame:
     )
     status = (
         F.when(wrapper.isNull(), "not_oai")
-        .when(~well_formed, "malformed")
+        .when(~well_formed, MALFORMED)
         .when(_count(root["error"]) > 0, "oai_error")
         .otherwise(OK)
     )
@@ -101,36 +103,16 @@ def parse_bodies(responses: DataFrame, *parts: str) -> DataFrame:
     ).drop("_wrapper")
 
 
-def _text(element: Column) -> Column:
-    return cleaned(F.array_join(element["_VALUE"], ""))
-
-
 def _count(elements: Column) -> Column:
     return or_zero(F.array_size(elements))
 
 
-def _header_fields(header: Column) -> list[Column]:
-    set_specs = F.array_compact(F.transform(header["setSpec"], _text))
-    return [
-        _text(header["identifier"]).alias("oai_identifier"),
-        _text(header["datestamp"]).alias("datestamp"),
-        or_empty_list(set_specs).alias("set_specs"),
-        cleaned(header["_status"]).eqNullSafe("deleted").alias("deleted"),
-    ]
-
-
-def _version(version: Column) -> Column:
-    return F.struct(
-        cleaned(version["_version"]).alias("vno"), _text(version["date"]).alias("vdate")
-    )
-
-
 def page_summary() -> dict[str, Column]:
     """What the progress rule needs to know of a parsed record page."""
     token = F.col("document.ListRecords.resumptionToken")
     return {
         "n_records": _count(F.col("document.ListRecords.record")),
-        "next_token": _text(token),
+        "next_token": text_of(token),
         "list_cursor": integer(cleaned(token["_cursor"])),
         "list_size": integer(cleaned(token["_completeListSize"])),
     }
@@ -139,7 +121,7 @@ def page_summary() -> dict[str, Column]:
 def listed_specs() -> Column:
     """The spec of each set in a parsed listing, null where it is blank. Empty rather than null."""
     sets = F.col("document.ListSets.set")
-    return or_empty_list(F.transform(sets, lambda element: _text(element["setSpec"])))
+    return or_empty_list(F.transform(sets, lambda element: text_of(element["setSpec"])))
 
 
 def with_verb(responses: DataFrame, *verbs: str) -> DataFrame:
@@ -174,8 +156,8 @@ def extract_sets(responses: DataFrame) -> DataFrame:
         "response_id",
         "pos",
         "harvest_id",
-        _text(F.col("element.setSpec")).alias("set_spec"),
-        _text(F.col("element.setName")).alias("set_name"),
+        text_of(F.col("element.setSpec")).alias("set_spec"),
+        text_of(F.col("element.setName")).alias("set_name"),
     )
 
 
@@ -202,16 +184,19 @@ def parse_record_pages(responses: DataFrame) -> DataFrame:
 def flatten_records(parsed: DataFrame, verb: str = LIST_RECORDS) -> DataFrame:
     """One flat row per record of each parsed page, with its header and raw metadata."""
     records = F.posexplode(f"document.{verb}.record").alias("pos", "record")
+    return flat_records(parsed.select("response_id", *PAGE, records))
+
+
+def flat_records(records: DataFrame) -> DataFrame:
+    """Spread each parsed ``record`` over columns, beside its response and its place there."""
     metadata = F.col("record.metadata")[RAW_FORMAT]
-    texts = ("title", "authors", "categories", "abstract")
-    return parsed.select("response_id", *PAGE, records).select(
+    return records.select(
         "response_id",
         "pos",
         *PAGE,
-        *_header_fields(F.col("record.header")),
+        *header_fields(F.col("record.header")),
         metadata.isNotNull().alias("has_metadata"),
-        *(_text(metadata[name]).alias(name) for name in texts),
-        or_empty_list(F.transform(metadata["version"], _version)).alias("versions"),
+        *raw_fields(metadata),
     )
 
 
@@ -236,7 +221,7 @@ def extract_headers(responses: DataFrame) -> DataFrame:
     return (
         parse_bodies(pages, RECORD_HEADERS, IDENTIFIER_LIST)
         .select("response_id", *request, F.posexplode(headers).alias("pos", "header"))
-        .select("response_id", "pos", *request, *_header_fields(F.col("header")))
+        .select("response_id", "pos", *request, *header_fields(F.col("header")))
     )
 
 

@@ -74,7 +74,8 @@ def _lowest_in_reach(edges: DataFrame) -> DataFrame:
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batches_per_chunk)):
-            names, hashes = pa.concat_arrays([rows[end] for end in "ab" for rows in chunk]).flatten()
+            both_ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk])
+            names, hashes = both_ends.flatten()
             # Encoded in the order of their hashes, the nodes get numbers that rise with them.
             by_hash = np.argsort(hashes.to_numpy())
             encoded = names.take(by_hash).dictionary_encode()

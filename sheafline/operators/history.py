@@ -11,6 +11,10 @@ from sheafline.operators.skew import Ordering, highest, look_back, top_row
 _DELIVERY_BLOCK_BITS = 14
 
 
+def _arrival_order(*keys: str) -> Ordering:
+    return Ordering(keys, ["delivery_id"], [F.shiftright("delivery_id", _DELIVERY_BLOCK_BITS)])
+
+
 def change_feed(records: DataFrame) -> DataFrame:
     """Compare each delivery with its base: the newest earlier one of the same record and set.
 
@@ -26,11 +30,7 @@ def change_feed(records: DataFrame) -> DataFrame:
         day_of("datestamp").alias("day"),
         F.unhex(F.sha2(metadata, 256)).alias("digest"),
     )
-    in_arrival_order = Ordering(
-        ["oai_identifier", "set_spec"],
-        ["delivery_id"],
-        [F.shiftright("delivery_id", _DELIVERY_BLOCK_BITS)],
-    )
+    in_arrival_order = _arrival_order("oai_identifier", "set_spec")
     newest = highest(F.struct("day", "delivery_id", "deleted", "digest"))
 
     base = F.col("base")
@@ -52,6 +52,35 @@ def change_feed(records: DataFrame) -> DataFrame:
     )
 
 
+def mirror_staleness(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """How many dated deliveries each endpoint made, how many were outdated, and by how many days.
+
+    A delivery is outdated if any endpoint had already delivered its record with a later datestamp.
+    """
+    day = day_of("datestamp").alias("day")
+    dated = identified(records).select("delivery_id", "harvest_id", "oai_identifier", day)
+    dated = dated.where(F.col("day").isNotNull()).distinct()
+    compared = look_back(dated, _arrival_order("oai_identifier"), newest=highest(F.col("day")))
+
+    days_behind = F.when(F.col("newest") > F.col("day"), F.date_diff("newest", "day"))
+    per_run = compared.groupBy("harvest_id").agg(
+        F.count("*").alias("n_deliveries"),
+        F.count(days_behind).alias("n_outdated"),
+        F.sum(days_behind).alias("days_behind"),
+        F.max(days_behind).alias("max_days_behind"),
+    )
+    return (
+        per_run.join(runs, "harvest_id")
+        .groupBy("base_url")
+        .agg(
+            F.sum("n_deliveries").alias("n_deliveries"),
+            F.sum("n_outdated").alias("n_outdated"),
+            F.try_divide(F.sum("days_behind"), F.sum("n_outdated")).alias("mean_days_behind"),
+            F.max("max_days_behind").alias("max_days_behind"),
+        )
+    )
+
+
 def validity_periods(records: DataFrame) -> DataFrame:
     """One row per record and day on which it changed, valid until the next such day."""
     dated = identified(records).select(

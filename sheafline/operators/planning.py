@@ -115,6 +115,28 @@ def refetch_requests(plan: DataFrame, runs: DataFrame) -> DataFrame:
     return as_requests(located, GET_RECORD)
 
 
+def plan_set_selection(store: DataFrame) -> DataFrame:
+    """Which sets are ``needed`` to get every stored paper, if the larger ones are harvested first.
+
+    A set's ``new_papers`` are in no set before it, and its ``exclusive_papers`` in no other at all.
+    Sets of equal size go by name.
+    """
+    sizes = store.groupBy("set_spec").agg(F.count("*").alias("n_papers"))
+    first_set = F.min_by("set_spec", F.struct(-F.col("n_papers"), "set_spec"))
+    gains = (
+        lookup(store.select("paper_id", "set_spec"), sizes, ["set_spec"])
+        .groupBy("paper_id")
+        .agg(first_set.alias("set_spec"), F.count("*").alias("n_sets"))
+        .groupBy("set_spec")
+        .agg(
+            F.count("*").alias("new_papers"),
+            F.count_if(F.col("n_sets") == 1).alias("exclusive_papers"),
+        )
+    )
+    planned = sizes.join(gains, "set_spec", "left").fillna(0)
+    return planned.withColumn("needed", F.col("new_papers") > 0)
+
+
 def remaining_work(states: DataFrame, page_log: DataFrame) -> DataFrame:
     """For each run with open chains, the least it still has to fetch and how long that takes.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheafline.operators import audits, bodies, parser
+from sheafline.operators import audits, bodies, history, parser
 from sheafline.plans.inputs import read_flags, read_logged_states
 from sheafline.sources.scratch import materialize
 from sheafline.sources.tables import read_table
@@ -59,3 +59,9 @@ def set_list_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Track which sets each endpoint added or withdrew from one run to the next."""
     listings = materialize(bodies.listed_chains(read_table(spark, sf_dir, "responses")), "listings")
     return audits.set_list_changes(listings, read_table(spark, sf_dir, "harvest_runs"))
+
+
+def mirror_staleness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show which endpoints deliver outdated records, and how far behind they are."""
+    records = read_table(spark, sf_dir, "harvested_records")
+    return history.mirror_staleness(records, read_table(spark, sf_dir, "harvest_runs"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.functions.text import empty_to_null
-from sheafline.operators import bodies, envelopes, selection
+from sheafline.operators import bodies, crosswalk, envelopes, salvage, selection
 from sheafline.protocol import CHAIN, LIST_RECORDS, PAGE
 from sheafline.sources import landing
 from sheafline.sources.published import JSON_LINES, Layout, Outputs
@@ -80,6 +80,17 @@ def extract_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bodies.extract_records(read_distinct(spark, sf_dir, "responses", "verb", *PAGE, "body"))
 
 
+def crosswalk_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Map the live records of all four metadata formats to the same fields of a paper."""
+    responses = read_distinct(spark, sf_dir, "responses", "verb", *CHAIN, "body")
+    return crosswalk.crosswalk_records(responses)
+
+
+def salvage_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recover the sound records of the pages that are cut off or ill-escaped."""
+    return salvage.salvage_records(read_table(spark, sf_dir, "responses"))
+
+
 def summarize_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reduce each record page to its status, record count, next token, cursor and list size."""
     return bodies.summarize_pages(read_table(spark, sf_dir, "responses")).distinct()

@@ -52,6 +52,11 @@ def plan_record_refetch(
     return plan.drop("harvest_id")
 
 
+def plan_set_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the sets that a harvest can leave out, because larger sets hold all their papers."""
+    return planning.plan_set_selection(read_table(spark, sf_dir, "stored_papers"))
+
+
 def estimate_remaining_work(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell how many requests, and how much time at the polite pace, each open run still needs."""
     page_log = read_table(spark, sf_dir, "page_log")

@@ -7,7 +7,7 @@ LIST_IDENTIFIERS = "ListIdentifiers"
 LIST_RECORDS = "ListRecords"
 LIST_SETS = "ListSets"
 
-# Metadata formats that endpoints offer. Only the raw one is decoded beyond the record header.
+# Metadata formats that endpoints offer. The paper store is built from the raw one.
 METADATA_FORMATS = ("oai_dc", "eprint", "eprintOld", "eprintRaw")
 RAW_FORMAT = "eprintRaw"
 

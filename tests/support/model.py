@@ -3,6 +3,7 @@
 Each function named after a job takes the input folder and gives the rows that the job must return.
 """
 
+import contextlib
 import datetime
 import hashlib
 import json
@@ -281,22 +282,98 @@ def extract_sets(folder):
 def extract_records(folder, verb="ListRecords"):
     for response, body in fetched(folder, verb):
         for pos, record in enumerate(body.all(f"{verb}/record")):
-            raw = record.find("{*}metadata/{*}eprintRaw")
-            texts = ("title", "authors", "categories", "abstract")
+            yield flat_record(response, pos, record)
+
+
+stream_records = extract_records
+
+
+def flat_record(response, pos, record):
+    raw = record.find("{*}metadata/{*}eprintRaw")
+    return {
+        **only(response, "response_id", "harvest_id", "set_spec", "page_seq"),
+        "pos": pos,
+        **header_fields(record.find("{*}header")),
+        "has_metadata": raw is not None,
+        **{name: child_text(raw, name) for name in ("title", "authors", "categories", "abstract")},
+        "versions": [
+            {"vno": clean(version.get("version")), "vdate": child_text(version, "date")}
+            for version in children(raw, "version")
+        ],
+    }
+
+
+def first_element(text):
+    """The element with which a text begins, whatever follows it; ``None`` if it is broken."""
+    prefixes = set(re.findall(r"[< ](\w+):\w", text)) - {"xml", "xmlns"}
+    declared = " ".join(f'xmlns:{prefix}="urn:any"' for prefix in prefixes if prefix[0].isalpha())
+    reader, depth = ElementTree.XMLPullParser(["start", "end"]), 0
+    reader.feed(f"<root {declared}>{text}")
+    with contextlib.suppress(ElementTree.ParseError):
+        for event, element in reader.read_events():
+            depth += 1 if event == "start" else -1
+            if (event, depth) == ("end", 1):
+                return element
+    return None
+
+
+def salvage_records(folder):
+    for response, body in fetched(folder, "ListRecords"):
+        text = response["body"] if body.status == "malformed" else ""
+        opaque = r"(?s)<!--.*?(-->|$)|<!\[CDATA\[.*?(]]>|$)"
+        markup = re.sub(opaque, lambda found: " " * len(found[0]), text)
+        for pos, start in enumerate(re.finditer(r"<(\w+:)?record[\s/>]", markup)):
+            record = first_element(text[start.start() :])
+            if child_text(record, "header/identifier"):
+                yield flat_record(response, pos, record)
+
+
+def written_name(person):
+    parts = (child_text(person, part) or "" for part in ("forenames", "keyname", "suffix"))
+    name = squeeze(" ".join(parts))
+    places = [squeeze(place.text) for place in children(person, "affiliation") if clean(place.text)]
+    return f"{name} ({', '.join(places)})" if name and places else name
+
+
+def content_in_any_format(record):
+    for name in ("eprintRaw", "eprint", "eprintOld"):
+        for element in children(record, f"metadata/{name}"):
+            people = filter(None, map(written_name, children(element, "authors/author")))
+            byline = authors(child_text(element, "authors"))
             yield {
-                **only(response, "response_id", "harvest_id", "set_spec", "page_seq"),
-                "pos": pos,
-                **header_fields(record.find("{*}header")),
-                "has_metadata": raw is not None,
-                **{name: child_text(raw, name) for name in texts},
-                "versions": [
-                    {"vno": clean(version.get("version")), "vdate": child_text(version, "date")}
-                    for version in children(raw, "version")
-                ],
+                "metadata_format": name,
+                "title": squeeze(child_text(element, "title")),
+                "authors": list(people) if name == "eprint" else byline,
+                "categories": re.findall(f"[^{SPACE}]+", child_text(element, "categories") or ""),
+                "abstract_text": child_text(element, "abstract"),
             }
+    for element in children(record, "metadata/dc"):
+        titles, creators, subjects, descriptions = (
+            [clean(child.text) for child in children(element, name) if clean(child.text)]
+            for name in ("title", "creator", "subject", "description")
+        )
+        yield {
+            "metadata_format": "oai_dc",
+            "title": squeeze(next(iter(titles), None)),
+            "authors": list(map(squeeze, creators)),
+            "categories": list(map(squeeze, subjects)),
+            "abstract_text": next(iter(descriptions), None),
+        }
 
 
-stream_records = extract_records
+def crosswalk_records(folder):
+    for response, body in fetched(folder, "ListRecords"):
+        for pos, record in enumerate(body.all("ListRecords/record")):
+            header = header_fields(record.find("{*}header"))
+            content = next(content_in_any_format(record), None)
+            if content and header["oai_identifier"] and not header["deleted"]:
+                yield {
+                    **only(response, "response_id", "harvest_id", "set_spec"),
+                    "pos": pos,
+                    "paper_id": paper_id(header["oai_identifier"]),
+                    "publish_date": day(header["datestamp"]),
+                    **content,
+                }
 
 
 def summarize_pages(folder):
