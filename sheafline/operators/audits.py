@@ -12,7 +12,7 @@ from sheafline.operators.bodies import OK
 from sheafline.operators.progress import RULE_INPUTS, distinct_pages, page_order
 from sheafline.operators.requests import run_settings
 from sheafline.operators.skew import Ordering, highest, latest, look_back, lookup, total
-from sheafline.protocol import ATTEMPT, CHAIN, PAGE, RAW_FORMAT
+from sheafline.protocol import ATTEMPT, BAD_RESUMPTION_TOKEN, CHAIN, PAGE, RAW_FORMAT
 
 
 def paging_audit(page_log: DataFrame) -> DataFrame:
@@ -84,6 +84,34 @@ def retry_episodes(page_log: DataFrame) -> DataFrame:
     )
 
 
+def token_lifetimes(page_log: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each endpoint, the oldest token that it still accepted and the youngest it refused.
+
+    A page counts if it sent the last token that its chain had followed. The token's age is the time
+    between the two log lines, in whole seconds; lines that are logged out of order give none.
+    """
+    pages = distinct_pages(
+        page_log, "logged_at", "request_token", "page_status", "error_code", *RULE_INPUTS
+    )
+    issued = latest(F.when(rule.advances(), F.struct("next_token", "logged_at")))
+    uses = (
+        look_back(pages, page_order(), issued=issued)
+        .withColumn("age_s", F.floor(millis_between("issued.logged_at", "logged_at") / 1000))
+        .where((F.col("request_token") == F.col("issued.next_token")) & (F.col("age_s") >= 0))
+    )
+    accepted, refused = F.col("page_status") == OK, F.col("error_code") == BAD_RESUMPTION_TOKEN
+    return (
+        lookup(uses, runs, ["harvest_id"])
+        .groupBy("base_url")
+        .agg(
+            F.count("*").alias("n_uses"),
+            F.count_if(refused).alias("n_refused"),
+            F.max(F.when(accepted, F.col("age_s"))).alias("oldest_accepted_s"),
+            F.min(F.when(refused, F.col("age_s"))).alias("youngest_refused_s"),
+        )
+    )
+
+
 def audit_carried_counters(steps: DataFrame) -> DataFrame:
     """The queued pages whose carried counters no earlier step can have produced.
 

@@ -31,6 +31,9 @@ from sheafline.protocol import (
 OK = "ok"
 MALFORMED = "malformed"
 
+# What is kept of a response whose body is not ok, beside its place.
+_FAILURE = ("verb", "page_status", "error_code", "body")
+
 _SKIPPED = "struct<_unread:string>"
 _TOKEN = "resumptionToken:struct<_VALUE:array<string>, _cursor:string, _completeListSize:string>"
 _RECORD = f"struct<header:{HEADER}, metadata:struct<{RAW_FORMAT}:{RAW_METADATA}>>"
@@ -143,9 +146,7 @@ def keep_failed_bodies(parsed: DataFrame) -> DataFrame:
 
 def failed_bodies(parsed: DataFrame) -> DataFrame:
     """The parsed responses that are not ok, each with its body and status, for quarantine."""
-    return parsed.where(F.col("page_status") != OK).select(
-        "response_id", "verb", *PAGE, "page_status", "error_code", "body"
-    )
+    return parsed.where(F.col("page_status") != OK).select("response_id", *PAGE, *_FAILURE)
 
 
 def extract_sets(responses: DataFrame) -> DataFrame:
@@ -187,8 +188,24 @@ def flatten_records(parsed: DataFrame, verb: str = LIST_RECORDS) -> DataFrame:
     return flat_records(parsed.select("response_id", *PAGE, records))
 
 
-def flat_records(records: DataFrame) -> DataFrame:
-    """Spread each parsed ``record`` over columns, beside its response and its place there."""
+def records_and_failures(parsed: DataFrame) -> DataFrame:
+    """The rows of :func:`flatten_records` and one row per failed body, to be reduced in one pass.
+
+    :func:`decoded_records` and :func:`failed_bodies` take the two kinds apart again.
+    """
+    records = F.posexplode_outer("document.ListRecords.record").alias("pos", "record")
+    rows = parsed.select("response_id", *PAGE, *_FAILURE, records)
+    rows = rows.where(F.col("pos").isNotNull() | (F.col("page_status") != OK))
+    return flat_records(rows, *_FAILURE)
+
+
+def decoded_records(rows: DataFrame) -> DataFrame:
+    """The records among the rows of :func:`records_and_failures`."""
+    return rows.where(F.col("page_status") == OK).drop(*_FAILURE)
+
+
+def flat_records(records: DataFrame, *kept: str) -> DataFrame:
+    """Spread each parsed ``record`` over columns, beside its place and the columns ``kept``."""
     metadata = F.col("record.metadata")[RAW_FORMAT]
     return records.select(
         "response_id",
@@ -197,6 +214,7 @@ def flat_records(records: DataFrame) -> DataFrame:
         *header_fields(F.col("record.header")),
         metadata.isNotNull().alias("has_metadata"),
         *raw_fields(metadata),
+        *kept,
     )
 
 

@@ -7,12 +7,11 @@ part finishes it.
 """
 
 import itertools
-from collections import defaultdict, deque
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheafline.operators.graphs import depths_in_small_graphs
 from sheafline.operators.network import AuthorNetwork, Relay, component_labels
 from sheafline.operators.skew import lookup
 from sheafline.sources.scratch import Scratch, materialize
@@ -50,7 +49,7 @@ def _search(mentions: DataFrame, start: DataFrame) -> DataFrame:
                 inside = rings.read_all().where(F.col("distance") < radius).drop("n_papers")
                 tails = _tails(lookup(mentions, inside, ["node"], "left_anti"), ring)
                 if tails.where(F.col("size") > _MAX_TAIL_MENTIONS).isEmpty():
-                    return inside.union(_search_tails(tails))
+                    return inside.union(_search_tails(tails, radius))
 
 
 def _tails(mentions: DataFrame, ring: DataFrame) -> DataFrame:
@@ -70,23 +69,21 @@ def _tails(mentions: DataFrame, ring: DataFrame) -> DataFrame:
     return materialize(lookup(parts, touching, ["part"]), "tails")
 
 
-def _search_tails(tails: DataFrame) -> DataFrame:
-    """Go on from the ring through each part. The ring itself is part of the result."""
-
-    def search(part: pa.Table) -> pa.Table:
-        papers_of, authors_of, found = defaultdict(list), defaultdict(list), {}
-        for mention in part.to_pylist():
-            papers_of[mention["node"]].append(mention["paper"])
-            authors_of[mention["paper"]].append(mention["node"])
-            if mention["distance"] is not None:
-                found[mention["node"]] = mention["distance"]
-        waiting = deque(found)
-        while waiting:
-            node = waiting.popleft()
-            for paper in papers_of[node]:
-                new = [other for other in authors_of.pop(paper, ()) if other not in found]
-                found.update(dict.fromkeys(new, found[node] + 1))
-                waiting.extend(new)
-        return pa.table({"node": list(found), "distance": pa.array(found.values(), pa.int32())})
-
-    return tails.groupBy("part").applyInArrow(search, "node bigint, distance int")
+def _search_tails(tails: DataFrame, radius: int) -> DataFrame:
+    """Go on from the ring of that radius through each part. The ring is part of the result."""
+    author, paper = F.col("node").cast("string"), F.concat(F.lit("paper "), "paper")
+
+    def link(via: Column, node: Column) -> Column:
+        return F.struct(via.alias("via"), node.alias("node"))
+
+    # The ring is entered from the start, and two links lead from an author to a co-author.
+    entrance = F.when(F.col("distance").isNull(), paper)
+    links = tails.select("part", F.inline(F.array(link(author, paper), link(entrance, author))))
+    return (
+        depths_in_small_graphs(links, ["part"])
+        .where(F.col("depth") % 2 == 1)
+        .select(
+            F.col("node").try_cast("bigint"),
+            (radius + F.floor(F.col("depth") / 2)).cast("int").alias("distance"),
+        )
+    )

@@ -1,19 +1,25 @@
 """Graph algorithms that neither a long path nor a node with very many neighbours slows down."""
 
+from collections import defaultdict, deque
 from collections.abc import Iterator
-from itertools import islice
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sheafline.operators.skew import lookup
+from sheafline.session import shuffle_partitions
 from sheafline.sources.scratch import Scratch, materialize
 
 # A task holds this many Arrow batches of edges at a time, which by default is a million edges.
 _BATCHES_PER_CHUNK = 100
 
+# A graph with more links than this is never left to one task.
+_MAX_LINKS_PER_TASK = 100_000
+
 
 def with_numbers(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Give each row a 64-bit number that stands for its unique key, the same in every run.
@@ -97,10 +103,10 @@ def _lowest_in_reach(edges: DataFrame) -> DataFrame:
 def mark_squares(edges: DataFrame) -> DataFrame:
     """Give marks to the distinct edges ``(a, b)`` of a two-sided graph that lie on a cycle of four.
 
-    Nodes are named by text. Two edges of a node have a ``mark`` in common exactly if their other
-    ends share a second neighbour. Each cycle is sought only from its corner with most neighbours
-    (Chiba and Nishizeki, 1985). An edge thus costs the degree of its smaller end, and the lesser
-    neighbours of a hub are never paired with each other.
+    Two edges of a node have a ``mark``, a 64-bit hash, in common if their other ends share a second
+    neighbour. Each cycle is sought only from its corner with most neighbours (Chiba and Nishizeki,
+    1985). An edge thus costs the degree of its smaller end, and the lesser neighbours of a hub are
+    never paired with each other.
     """
 
     def corner(side: str) -> Column:
@@ -120,7 +126,7 @@ def mark_squares(edges: DataFrame) -> DataFrame:
     on_squares = lookup(halves, closed, ["top", "far"], "left_semi").select(
         "middle",
         F.explode(F.array("top", "far")).alias("end"),
-        F.to_json(F.array("top.name", "far.name", "top.side")).alias("mark"),
+        F.xxhash64("top", "far").alias("mark"),
     )
 
     def name_on(side: str) -> Column:
@@ -136,6 +142,55 @@ def depths_from_start(links: DataFrame, scope: list[str]) -> DataFrame:
     A link leads from the node ``via`` to ``node``; a null ``via`` is the start. Each value of the
     ``scope`` columns has a graph of its own. The result has ``depth``.
 
+    Nearly all graphs are small and are searched after a single shuffle. The links are counted
+    first, and only the graphs that are too large for that take several passes over many tasks.
+    """
+    links = links.select(*scope, "via", "node").distinct()
+    sizes = links.groupBy(*scope).count()
+    large = materialize(sizes.where(F.col("count") > _MAX_LINKS_PER_TASK), "large-graphs")
+    if large.isEmpty():
+        return depths_in_small_graphs(links, scope)
+    searched = depths_in_small_graphs(lookup(links, large, scope, "left_anti"), scope)
+    return searched.union(_depths_by_doubling(lookup(links, large, scope, "left_semi"), scope))
+
+
+def depths_in_small_graphs(links: DataFrame, scope: list[str]) -> DataFrame:
+    """:func:`depths_from_start` for graphs of which each is known to fit into a task's memory."""
+    schema = links.select(*scope, "node", F.lit(None).cast("bigint").alias("depth")).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def breadth_first(graph: Iterator[tuple]) -> dict[object, int]:
+        leaving = defaultdict(list)
+        for *_, via, node in graph:
+            leaving[via].append(node)
+        depths, waiting = {}, deque([None])
+        while waiting:
+            via = waiting.popleft()
+            for node in leaving[via]:
+                if node not in depths:
+                    depths[node] = depths.get(via, 0) + 1
+                    waiting.append(node)
+        return depths
+
+    # Most graphs have a few links, too few to be worth an Arrow batch of their own.
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        graphs = groupby(rows, lambda row: row[: len(scope)])
+        found = ((*name, *end) for name, graph in graphs for end in breadth_first(graph).items())
+        while chunk := list(islice(found, 10_000)):
+            yield pa.record_batch(list(zip(*chunk, strict=True)), arrow_schema)
+
+    return (
+        links.select(*scope, "via", "node")
+        .repartition(shuffle_partitions(links.sparkSession), *scope)
+        .sortWithinPartitions(*scope)
+        .mapInArrow(search, schema)
+    )
+
+
+def _depths_by_doubling(links: DataFrame, scope: list[str]) -> DataFrame:
+    """:func:`depths_from_start` for graphs of any size, in few passes however long their paths.
+
     Every node keeps its routes as "so many steps after that node". A route through a node that has
     only one route is replaced by the two end to end, so that the routes along a path double their
     reach in each pass. A loop shrinks to a route from a node to itself and is dropped; parallel

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheafline.functions.times import day_of, is_later
+from sheafline.functions.progress import COMPLETE
+from sheafline.functions.times import day_of, is_later, utc_day
+from sheafline.operators.requests import with_run_settings
 from sheafline.operators.selection import identified
-from sheafline.operators.skew import Ordering, highest, look_back, top_row
+from sheafline.operators.skew import Ordering, highest, look_back, lookup, top_row
+from sheafline.protocol import CHAIN, RAW_FORMAT
 
 # A block holds a record's deliveries among 16,384 consecutive ids.
 _DELIVERY_BLOCK_BITS = 14
@@ -81,6 +84,66 @@ def mirror_staleness(records: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def vanished_records(records: DataFrame, states: DataFrame, runs: DataFrame) -> DataFrame:
+    """The records that a set of an endpoint stopped delivering without reporting them as deleted.
+
+    The proof is a complete chain of that set that should have brought the record again: its run
+    keeps records, began on a day after the last delivery, and asked for all changes since the
+    record's datestamp or earlier. ``missed_by`` is the run of that kind that asked furthest back.
+    """
+    source = ["base_url", "set_spec"]
+    delivered = identified(records).select(
+        *CHAIN,
+        "oai_identifier",
+        "delivery_id",
+        "deleted",
+        day_of("datestamp").alias("stamp_day"),
+        utc_day("fetched_at").alias("day"),
+    )
+    delivered = top_row(delivered, [*CHAIN, "oai_identifier"], "delivery_id")
+    located = lookup(delivered, runs.select("harvest_id", "base_url"), ["harvest_id"])
+    last = top_row(located, [*source, "oai_identifier"], "delivery_id").where(~F.col("deleted"))
+
+    # Chains and records are sorted into one sequence per set, newest first, and never paired.
+    events = last.unionByName(_open_ended_chains(states, runs), allowMissingColumns=True)
+    events = events.withColumns(
+        {
+            "age": -F.unix_date("day"),
+            "is_chain": F.col("proof").isNotNull(),
+            "number": F.coalesce("delivery_id", "proof.harvest_id"),
+        }
+    )
+    block = F.struct("age", "is_chain", F.shiftright("number", _DELIVERY_BLOCK_BITS))
+    newest_first = Ordering(source, ["age", "is_chain", "number"], [block])
+    return (
+        look_back(events, newest_first, later=highest(F.col("proof")))
+        .where(-F.unix_date("stamp_day") <= F.col("later.reach"))
+        .select(
+            *source,
+            "oai_identifier",
+            F.col("delivery_id").alias("last_delivery_id"),
+            F.col("later.harvest_id").alias("missed_by"),
+        )
+    )
+
+
+def _open_ended_chains(states: DataFrame, runs: DataFrame) -> DataFrame:
+    """The complete chains that kept all changes up to the ``day`` on which their run began.
+
+    The ``reach`` of a chain's ``proof`` is the greater the further back it asked.
+    """
+    complete = states.where(F.col("state") == COMPLETE).select(*CHAIN)
+    day = utc_day("started_at")
+    reach = F.coalesce(-F.unix_date(day_of("from_date")), F.lit(2**31 - 1))
+    proof = F.struct(reach.alias("reach"), "harvest_id")
+    return (
+        with_run_settings(complete, runs)
+        .where(F.col("metadata_prefix") == RAW_FORMAT)
+        .where(F.coalesce(day_of("until_date"), day) >= day)
+        .select("base_url", "set_spec", day.alias("day"), proof.alias("proof"))
+    )
+
+
 def validity_periods(records: DataFrame) -> DataFrame:
     """One row per record and day on which it changed, valid until the next such day."""
     dated = identified(records).select(

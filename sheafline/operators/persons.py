@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sheafline.functions import names
 from sheafline.functions.text import non_blank
 from sheafline.operators.catalogue import current_papers, primary_subject
-from sheafline.operators.graphs import connected_components, mark_squares
+from sheafline.operators.graphs import connected_components, mark_squares, with_numbers
 from sheafline.operators.once import with_column_once
 from sheafline.operators.skew import lookup
 from sheafline.sources.scratch import Scratch
@@ -19,7 +19,6 @@ from sheafline.sources.scratch import Scratch
 CLUE_WEIGHTS = {"affiliation": 4, "colleague": 2, "subject": 1}
 
 _NAME = ["short_name", "given"]
-_PROFILE = [*_NAME, "affiliation", "subject", "team"]
 
 
 def identify_persons(store: DataFrame) -> DataFrame:
@@ -37,22 +36,18 @@ def identify_persons(store: DataFrame) -> DataFrame:
     """
     scratch = Scratch(store.sparkSession, "persons")
     mentions = scratch.save(_mentions(store))
-    profiles = mentions.groupBy("profile", *_PROFILE).agg(F.count("*").alias("n_mentions"))
+    profiles = scratch.save(_profiles(mentions))
     clues = scratch.save(_clues(profiles))
-    placed = _gather_by_subject(_spell_out_initials(profiles, clues))
-    placed = scratch.save(placed.select("profile", *_NAME, "node"))
-
-    strong = clues.where(F.col("kind") != "subject").drop(*_NAME)
-    clued = lookup(strong, placed, ["profile"]).drop("profile").distinct()
-    anchors = clued.groupBy(*_NAME, "kind", "clue").agg(F.min("node").alias("b"))
-    edges = lookup(clued, anchors, [*_NAME, "kind", "clue"]).select(F.col("node").alias("a"), "b")
-    owners = lookup(placed, connected_components(edges), ["node"], "left").select(
-        "profile", F.coalesce("component", "node").alias("person")
-    )
-    clustered = lookup(mentions, owners, ["profile"])
-
-    spellings = clustered.groupBy("person", "spelling", "spelt_out").agg(
-        F.count("*").alias("uses"), F.min("mention").alias("mention")
+    named = scratch.save(_spell_out_initials(profiles, clues))
+    placed = scratch.save(_gather_by_subject(named))
+    owners = lookup(placed, connected_components(_links(placed, clues)), ["node"], "left")
+    owners = owners.select("traits", F.coalesce("component", "node").alias("person"))
+    clustered = lookup(mentions, owners, ["traits"])
+
+    spelt_out = F.col("traits.given").isNotNull().alias("spelt_out")
+    mention = F.concat_ws("#", "paper_id", "author_pos")
+    spellings = clustered.groupBy("person", "spelling", spelt_out).agg(
+        F.count("*").alias("uses"), F.min(mention).alias("mention")
     )
     persons = spellings.groupBy("person").agg(
         F.min("mention").alias("person_id"),
@@ -64,9 +59,9 @@ def identify_persons(store: DataFrame) -> DataFrame:
 
 
 def _mentions(store: DataFrame) -> DataFrame:
-    """Each mention with the parts of its name, its circumstances and its ``profile``.
+    """Each mention with its ``traits``: the parts of its name, its affiliation, subject and team.
 
-    ``team`` stands for the set of all names on its paper, and is null if there is only one.
+    The team is a hash of the set of all names on the paper, and null if there is only one.
     """
 
     def mention(author: Column, at: Column) -> Column:
@@ -80,7 +75,7 @@ def _mentions(store: DataFrame) -> DataFrame:
         )
 
     members = F.sort_array(F.array_distinct(non_blank("mentions.short_name")))
-    team = F.when(F.size(members) > 1, _digest(members))
+    team = F.when(F.size(members) > 1, F.xxhash64(members))
 
     papers = current_papers(store, "authors", "categories").withColumn("subject", primary_subject())
     papers = with_column_once(papers, "names", F.transform("authors", names.folded_name))
@@ -89,40 +84,42 @@ def _mentions(store: DataFrame) -> DataFrame:
         with_column_once(papers, "team", team)
         .select("paper_id", "subject", "team", F.inline("mentions"))
         .where(F.trim("short_name") != "")
-        .withColumns(
-            {
-                "mention": F.concat_ws("#", "paper_id", "author_pos"),
-                "spelling": names.written_name(F.col("author")),
-                "spelt_out": F.col("given").isNotNull(),
-                "profile": _digest(F.array(*_PROFILE)),
-            }
+        .select(
+            "paper_id",
+            "author_pos",
+            "author",
+            names.written_name(F.col("author")).alias("spelling"),
+            F.struct(*_NAME, "affiliation", "subject", "team").alias("traits"),
         )
     )
 
 
-def _digest(texts: Column) -> Column:
-    return F.md5(F.to_json(texts))
+def _profiles(mentions: DataFrame) -> DataFrame:
+    """One row for all mentions with the same traits, numbered as ``profile``."""
+    counted = mentions.groupBy("traits").agg(F.count("*").alias("n_mentions"))
+    return with_numbers(counted, "traits", "profile").select("*", "traits.*")
 
 
 def _clues(profiles: DataFrame) -> DataFrame:
-    """One row per profile and clue.
+    """One row per profile and hashed ``clue``.
 
-    Two profiles of a name share a ``colleague`` clue exactly if some other name is on both teams,
-    whatever their size.
+    Two profiles of a name share a ``colleague`` clue if some other name is on both teams, whatever
+    their size.
     """
-    joint = profiles.where(F.col("team").isNotNull())
-    marks = mark_squares(joint.select("short_name", "team").distinct().toDF("a", "b"))
-    marked = lookup(marks.toDF("short_name", "team", "mark"), joint, ["short_name", "team"])
+    joint = profiles.where(F.col("team").isNotNull()).select(
+        "profile", *_NAME, F.xxhash64("short_name").alias("a"), F.col("team").alias("b")
+    )
+    marked = lookup(mark_squares(joint.select("a", "b").distinct()), joint, ["a", "b"])
 
     def clues_of(rows: DataFrame, **columns: str) -> DataFrame:
         clues = (
-            F.struct(F.lit(kind).alias("kind"), F.col(column).alias("clue"))
+            F.struct(F.lit(kind), F.when(F.col(column).isNotNull(), F.xxhash64(column)))
             for kind, column in columns.items()
         )
-        return rows.select("profile", *_NAME, F.inline(F.array(*clues)))
+        return rows.select("profile", *_NAME, F.inline(F.array(*clues)).alias("kind", "clue"))
 
     own = clues_of(profiles, subject="subject", affiliation="affiliation", colleague="team")
-    return own.where(F.trim("clue") != "").union(clues_of(marked, colleague="mark"))
+    return own.where(F.col("clue").isNotNull()).union(clues_of(marked, colleague="mark"))
 
 
 def _spell_out_initials(profiles: DataFrame, clues: DataFrame) -> DataFrame:
@@ -174,3 +171,13 @@ def _gather_by_subject(profiles: DataFrame) -> DataFrame:
     node = F.when(stray, F.col("home")).when(undisputed, F.col("node"))
     nodes = lookup(fields, homes, ["surname"]).select(*key, node.alias("node"))
     return lookup(profiles, nodes, key).withColumn("node", F.coalesce("node", "profile"))
+
+
+def _links(placed: DataFrame, clues: DataFrame) -> DataFrame:
+    """Edges that join the nodes of a name which share an affiliation or a colleague."""
+    split = placed.groupBy(*_NAME).agg((F.min("node") < F.max("node")).alias("split"))
+    contested = lookup(placed.select("profile", *_NAME, "node"), split.where("split"), _NAME)
+    strong = clues.where(F.col("kind") != "subject").select("profile", "clue")
+    clued = lookup(strong, contested, ["profile"]).select(*_NAME, "clue", "node").distinct()
+    anchors = clued.groupBy(*_NAME, "clue").agg(F.min("node").alias("b"))
+    return lookup(clued, anchors, [*_NAME, "clue"]).select(F.col("node").alias("a"), "b")

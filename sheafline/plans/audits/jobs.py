@@ -29,6 +29,12 @@ def retry_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.retry_episodes(read_table(spark, sf_dir, "page_log"))
 
 
+def token_lifetimes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure how long each endpoint honours a token, and so how long a run may stand still."""
+    page_log = read_table(spark, sf_dir, "page_log")
+    return audits.token_lifetimes(page_log, read_table(spark, sf_dir, "harvest_runs"))
+
+
 def audit_carried_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find queued pages with corrupted counters, which the parser would take on trust."""
     steps = parser.trace_steps(read_table(spark, sf_dir, "parser_queue"))
@@ -65,3 +71,12 @@ def mirror_staleness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show which endpoints deliver outdated records, and how far behind they are."""
     records = read_table(spark, sf_dir, "harvested_records")
     return history.mirror_staleness(records, read_table(spark, sf_dir, "harvest_runs"))
+
+
+def vanished_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the records that an endpoint dropped from a set without reporting a deletion."""
+    return history.vanished_records(
+        read_table(spark, sf_dir, "harvested_records"),
+        materialize(read_logged_states(spark, sf_dir), "chain-states"),
+        read_table(spark, sf_dir, "harvest_runs"),
+    )

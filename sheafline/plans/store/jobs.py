@@ -19,14 +19,12 @@ def load_paper_store(spark: SparkSession, sf_dir: str, output_dir: str | None =
     ``quarantined_records``.
     """
     pages = bodies.parse_record_pages(read_table(spark, sf_dir, "responses"))
-    pages = materialize(pages, "parsed-pages")
-    records = bodies.flatten_records(pages)
-    loadable = store.informative(records).where(~is_blank("set_spec"))
-    papers = store.surviving_papers(store.newest_changes(loadable, "response_id", "pos"))
+    sifted = materialize(store.sift_records(bodies.records_and_failures(pages)), "sifted-records")
+    records = bodies.decoded_records(sifted)
     return Outputs(spark, output_dir, "load-paper-store").publish_all(
-        stored_papers=(papers.drop("response_id", "pos"), PARQUET_BY_SET),
-        quarantined_bodies=bodies.failed_bodies(pages).distinct(),
-        quarantined_records=records.where(is_blank("oai_identifier")).distinct(),
+        stored_papers=(store.papers_of(records), PARQUET_BY_SET),
+        quarantined_bodies=bodies.failed_bodies(sifted),
+        quarantined_records=records.where(F.col("oai_identifier").isNull()),
     )["stored_papers"]
 
 

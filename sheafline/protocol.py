@@ -29,8 +29,9 @@ DEFAULT_METHOD = "GET"
 # How an envelope says that the size of a list is not known yet.
 UNKNOWN_SIZE = -1
 
-# The error with which an endpoint answers a request for an empty list.
+# The errors with which an endpoint answers a request for an empty list, and an expired token.
 NO_RECORDS_MATCH = "noRecordsMatch"
+BAD_RESUMPTION_TOKEN = "badResumptionToken"
 
 # Fetch policy: tries per request, seconds of back-off per try number, seconds between requests.
 MAX_ATTEMPTS = 5

@@ -37,7 +37,9 @@ def check_depths(spark, links):
     assert_same_rows(graphs.depths_from_start(table, ["graph"]), expected)
 
 
-def test_depths_in_random_graphs(spark):
+@pytest.mark.parametrize("most_links", [0, 15, 1000], ids=["all large", "mixed", "all small"])
+def test_depths_in_random_graphs(spark, monkeypatch, most_links):
+    monkeypatch.setattr(graphs, "_MAX_LINKS_PER_TASK", most_links)
     pick = random.Random(5).choice
     links = [
         (graph, pick([None, *range(size)]), pick(range(size)))
@@ -47,7 +49,9 @@ def test_depths_in_random_graphs(spark):
     check_depths(spark, links)
 
 
-def test_a_long_chain_with_loops_and_detours_takes_few_passes(spark, passes):
+@pytest.mark.parametrize("most", [1000, 100_000], ids=["large", "small"])
+def test_a_long_chain_with_loops_and_detours_takes_few_passes(spark, monkeypatch, passes, most):
+    monkeypatch.setattr(graphs, "_MAX_LINKS_PER_TASK", most)
     length = 20_000
     path = [(None, 0), *itertools.pairwise(range(length))]
     loops = [(node + 3, node) for node in range(0, length - 3, 50)]
@@ -57,6 +61,16 @@ def test_a_long_chain_with_loops_and_detours_takes_few_passes(spark, passes):
     assert len(passes) < 40
 
 
+def test_many_small_graphs_are_searched_by_many_tasks(spark):
+    links = spark.range(60_000).selectExpr(
+        "id div 3 AS graph", "nullif(id % 3, 0) AS via", "id % 3 + 1 AS node"
+    )
+    depths = graphs.depths_from_start(links, ["graph"]).where("depth = node")
+    shares = [row["count"] for row in depths.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 60_000
+    assert max(shares) < 60_000 / 4
+
+
 def test_a_long_path_is_one_component_after_few_passes(spark, passes):
     links = spark.range(20_000).where("id != 500").select("id", F.col("id") + 1).toDF("a", "b")
     sizes = graphs.connected_components(links).groupBy("component").count()
