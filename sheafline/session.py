@@ -16,9 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Passes and micro-batches repeat their plans, and reuse the compiled code if the cache has room
-    # for it and the sessions that Spark clones for them share one class loader.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Micro-batches and cached tables run in cloned sessions, which then share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
