@@ -74,7 +74,8 @@ def credentials_in(docs: DataFrame, max_examples: int = 2000) -> list[tuple[str,
     def labelled_secrets(texts: pa.Array) -> list:
         found = [[] for _ in range(len(texts))]
         for row, text in _texts_matching(texts, [pattern for pattern, _ in RULES.values()]):
-            found[row] = [(f"like_{kind}", text[start:end]) for kind, start, end, _ in _by_rule(text)]
+            for kind, start, end, _ in _by_rule(text):
+                found[row].append((f"like_{kind}", text[start:end]))
         return found
 
     secrets = over_texts(labelled_secrets, "array<struct<label: string, value: string>>")
@@ -122,7 +123,7 @@ def _by_format(text: str, formats: Mapping[str, Automaton], min_bits: float) ->
     for match in re.finditer(_CANDIDATE, text):
         value = match[0]
         if formats and not (value.isalpha() and value[1:].islower()):
-            bits, label = max((known.log_likelihood(value), name) for name, known in formats.items())
+            bits, label = max((formats[name].log_likelihood(value), name) for name in formats)
             if bits > -math.inf and (bits := bits - _harmless_log_likelihood(value)) >= min_bits:
                 yield label, *match.span(), round(bits, 6)
 
@@ -141,7 +142,7 @@ def _secrets(texts: pa.Array, formats: Mapping[str, Automaton], min_bits: float)
 def scan_secrets(
     docs: DataFrame, formats: Mapping[str, Automaton], min_bits: float = 16.0
 ) -> DataFrame:
-    """Add the ``secrets`` in each whole text: their ``kind`` and code points ``start`` up to ``end``.
+    """Add the ``secrets`` in each text: their ``kind`` and code points ``start`` up to ``end``.
 
     First come the matches of the :data:`RULES`, leftmost and without overlap within a kind. Then
     every run of 16 or more key characters that is not one plain word is scored by all ``formats``.
@@ -161,7 +162,10 @@ def scan_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, formats: Mapping[str, Automaton], min_bits: float = 16.0, mask: str = "<SECRET>"
+    docs: DataFrame,
+    formats: Mapping[str, Automaton],
+    min_bits: float = 16.0,
+    mask: str = "<SECRET>",
 ) -> DataFrame:
     """Put the mask in place of every secret that :func:`scan_secrets` finds in ``text``.
 

@@ -1,6 +1,7 @@
-"""Finding benchmark items in training texts: rare n-grams as seeds, then Smith-Waterman alignment."""
+"""Finding benchmark items in training texts, by rare n-gram seeds and Smith-Waterman alignment."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sheafline.llm.frames import attach, document_key, keyed, over_texts, valid_text
 from sheafline.llm.words import as_lists, gram_lists, plain_words, portions
+from sheafline.operators.once import with_column_once
 from sheafline.operators.sieve import Sieve
 from sheafline.operators.skew import lookup
 from sheafline.sources.scratch import materialize
@@ -107,12 +109,12 @@ def find_leaks(
         "leak-candidates",
     )
     leaks = over_texts(align_passages, _LEAKS)("text", "items")
-    aligned = attach(texts, candidates, "inner").select("key", F.explode(F.array(leaks)).alias("leaks"))
-    return aligned.where(F.size("leaks") > 0).distinct()
+    aligned = with_column_once(attach(texts, candidates, "inner"), "leaks", leaks)
+    return aligned.where(F.size("leaks") > 0).select("key", "leaks").distinct()
 
 
 def _best_alignment(item: np.ndarray, text: np.ndarray, tiles: list[int]) -> tuple[int, int, int]:
-    """Align an item with the passage around each tile: a stretch of its length where it may start."""
+    """Align an item with the passage around each tile, a stretch in which it may start."""
     best, size = (0, 0, 0), len(item)
     for tile in sorted(tiles):
         first = max(tile * size - size // 2, 0)
@@ -122,7 +124,8 @@ def _best_alignment(item: np.ndarray, text: np.ndarray, tiles: list[int]) -> tup
     return best
 
 
-def _count_words(batches):
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the hashed words. The count under a null word is that of all words."""
     for batch in batches:
         for rows in portions(batch["text"], 2**21):
             hashes = plain_words(batch["text"][rows]).hashes().view(np.int64)
@@ -137,11 +140,10 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int) -> DataFram
     the n-gram itself would hide exactly those items that have leaked most often.
     """
     uses = items.select("item", F.posexplode("words").alias("item_at", "word"))
-    # The count under a null word is that of all words.
     wanted = Sieve(uses.select("word").union(items.sparkSession.sql("SELECT bigint(NULL)")))
     counted = texts.select("text").mapInArrow(_count_words, "word bigint, count bigint")
-    counts = wanted.suspects(counted, F.col("word")).groupBy("word").agg(F.sum("count").alias("count"))
-    counts = materialize(counts, "word-counts")
+    by_word = wanted.suspects(counted, F.col("word")).groupBy("word")
+    counts = materialize(by_word.agg(F.sum("count").alias("count")), "word-counts")
     n_words = counts.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
 
     in_item = Window.partitionBy("item")

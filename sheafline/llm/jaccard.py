@@ -41,7 +41,7 @@ _BITMAP_WORDS = 8
 # The full search compares about this many sets with as many others in one place.
 _TILE = 1024
 
-# More pivots are tried while the full search would cost more comparisons than this per prefix entry.
+# More pivots are tried while the full search would take more comparisons than this per entry.
 _DENSE = 1024
 
 
@@ -126,7 +126,8 @@ def _shingle_sets(docs: DataFrame, copies: DataFrame, similarity: Similarity) ->
     """:meth:`Similarity.describe` for each distinct text, whose digest is its ``node``."""
     texts = docs.select(_text_digest().alias("key"), whole_text().alias("text"))
     copied = Sieve(copies.where(F.col("n_copies") > 1).select("node"))
-    distinct = copied.suspects(texts, F.col("key")).distinct().union(copied.others(texts, F.col("key")))
+    thinned = copied.suspects(texts, F.col("key")).distinct()
+    distinct = thinned.union(copied.others(texts, F.col("key")))
     n_bytes = copies.agg(F.sum("n_bytes")).first()[0] or 0
     lists = (f"{name} array<bigint>" for name in ("bitmap", "shared", *similarity.prefixes))
     schema = ", ".join(["n_shingles bigint", "n_shared bigint", "rarity double", *lists])
@@ -141,11 +142,11 @@ def _may_link(similarity: Similarity) -> Column:
     on. And each bit in which their bitmaps differ proves a shingle that only one has.
     """
     a, b = F.col("a"), F.col("b")
-    differing = sum(
-        F.bit_count(a["bitmap"][word].bitwiseXOR(b["bitmap"][word])) for word in range(_BITMAP_WORDS)
-    )
+    words = (a["bitmap"][at].bitwiseXOR(b["bitmap"][at]) for at in range(_BITMAP_WORDS))
+    differing = sum(map(F.bit_count, words))
     most = F.least(a["rest"], b["rest"], F.shiftright(a["n_shared"] + b["n_shared"] - differing, 1))
-    return (a["group"] != b["group"]) & similarity.is_reached(most, a["n_shingles"], b["n_shingles"])
+    has_room = similarity.is_reached(most, a["n_shingles"], b["n_shingles"])
+    return (a["group"] != b["group"]) & has_room
 
 
 def _pivot_pairs(entries: DataFrame, rank: Column, similarity: Similarity) -> DataFrame:
@@ -153,7 +154,8 @@ def _pivot_pairs(entries: DataFrame, rank: Column, similarity: Similarity) -> Da
 
     The pivot of a shingle is the set of the lowest ``rank`` among those that have it in the prefix.
     """
-    pivots = entries.groupBy("token").agg(F.min_by("entry", rank).alias("b"), F.count("*").alias("n"))
+    pivot = F.min_by("entry", F.struct(rank, "entry.node")).alias("b")
+    pivots = entries.groupBy("token").agg(pivot, F.count("*").alias("n"))
     met = lookup(entries.withColumnRenamed("entry", "a"), pivots.where(F.col("n") > 1), ["token"])
     chosen = F.array(*(pick("b.node", "n") for pick in (F.max_by, F.min_by)))
     return (
@@ -165,7 +167,7 @@ def _pivot_pairs(entries: DataFrame, rank: Column, similarity: Similarity) -> Da
 
 
 def _open_tokens(entries: DataFrame) -> DataFrame:
-    """The shingles that several groups have in a prefix, with the largest and the entries outside."""
+    """The shingles that several groups have in a prefix, each with the largest of these."""
     by_group = entries.groupBy("token", "entry.group").count()
     return (
         by_group.groupBy("token")
@@ -186,9 +188,10 @@ def _remaining_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
         own_tile = F.pmod(F.xxhash64("entry.node"), F.ceil(F.col(f"n_{own}") / _TILE))
         return [own_tile.alias(own), F.explode(every_other).alias(other)]
 
-    outside = entries.where(F.col("entry.group") != F.col("largest"))
-    left = outside.select("token", F.col("entry").alias("a"), "largest", *tiles("outside", "entries"))
-    right = entries.select("token", F.col("entry").alias("b"), *tiles("entries", "outside"))
+    entry = F.col("entry")
+    outside = entries.where(entry["group"] != F.col("largest"))
+    left = outside.select("token", entry.alias("a"), "largest", *tiles("outside", "entries"))
+    right = entries.select("token", entry.alias("b"), *tiles("entries", "outside"))
     once = (F.col("b.group") == F.col("largest")) | (F.col("a.node") < F.col("b.node"))
     pairs = left.join(right, ["token", "outside", "entries"]).where(once & _may_link(similarity))
     ends = F.col("a.node"), F.col("b.node")
@@ -226,8 +229,9 @@ def _linked_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return scratch.save(connected_components(links.read_all()))
 
     def entries_of(grouped: DataFrame) -> DataFrame:
-        group, rest = F.coalesce("component", "node"), F.col("n_shared") - F.col("at")
-        about = ["node", "n_shingles", "n_shared", "bitmap", group.alias("group"), rest.alias("rest")]
+        group = F.coalesce("component", "node").alias("group")
+        rest = (F.col("n_shared") - F.col("at")).alias("rest")
+        about = ["node", "n_shingles", "n_shared", "bitmap", group, rest]
         exploded = grouped.select("*", F.posexplode("prefix_0").alias("at", "token"))
         return exploded.select("token", "rarity", F.struct(*about).alias("entry"))
 
@@ -235,10 +239,11 @@ def _linked_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     entries, rank = entries_of(sets.withColumn("component", F.col("node"))), F.col("rarity")
     work_before = float("inf")
     while True:
-        groups = merged_by(_pivot_pairs(entries, F.struct(rank, "entry.node"), similarity))
+        groups = merged_by(_pivot_pairs(entries, rank, similarity))
         entries = entries_of(sets.join(groups, "node", "left"))
         tokens = scratch.save(_open_tokens(entries))
-        entries = lookup(Sieve(tokens.select("token")).suspects(entries, F.col("token")), tokens, ["token"])
+        entries = Sieve(tokens.select("token")).suspects(entries, F.col("token"))
+        entries = lookup(entries, tokens, ["token"])
         comparisons = F.col("n_entries").cast("double") * F.col("n_outside")
         n_entries, work = tokens.agg(F.sum("n_entries"), F.sum(comparisons)).first()
         if not work:
@@ -304,5 +309,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts = members.select("key", (F.col("key") == F.col("first")).alias("stays")).distinct()
     verdicts = materialize(verdicts, "near-duplicates")
     rows, sieve = keyed(docs, document_key()), Sieve(verdicts.select("key"))
-    staying = lookup(sieve.suspects(rows, F.col("key")), verdicts.where(~F.col("stays")), ["key"], "anti")
+    leaving = verdicts.where(~F.col("stays"))
+    staying = lookup(sieve.suspects(rows, F.col("key")), leaving, ["key"], "left_anti")
     return staying.dropDuplicates(["key"]).union(sieve.others(rows, F.col("key"))).select("row.*")

@@ -96,13 +96,13 @@ def archive_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The spans of the secrets in each document, with counts and a digest of those found by rule."""
+    """The spans of each document's secrets, with counts and a digest of those found by rule."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column | str) -> Column:
-        spans = F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spans, ",")
 
     docs = read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")
@@ -124,7 +124,8 @@ def repeated_passage_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words of each document lie in a repeated run of 35, and a digest of the others."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, input_dir, "documents"), window=35)
     spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -147,9 +148,8 @@ def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and the item, score and words of its best."""
-    docs, benchmark = (read_corpus_table(spark, input_dir, name) for name in ("documents", "benchmark"))
-    best = F.get("leaks", 0)
-    return flag_contaminated(docs, benchmark).select(
+    docs, best = read_corpus_table(spark, input_dir, "documents"), F.get("leaks", 0)
+    return flag_contaminated(docs, read_corpus_table(spark, input_dir, "benchmark")).select(
         "doc_id",
         "contaminated",
         F.coalesce(best["score"], F.lit(0.0)).alias("score"),

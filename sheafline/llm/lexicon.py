@@ -78,7 +78,10 @@ def _word_lists(texts: pa.Array) -> pa.Array:
 
 def _patterns(word: Column) -> Column:
     """The word and its stems."""
-    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LENGTHS)
+    stems = (
+        F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*")))
+        for length in _STEM_LENGTHS
+    )
     return F.array_compact(F.array(word, *stems))
 
 

@@ -6,7 +6,7 @@ dropped word moves the rest to a neighbouring one. Neighbouring diagonals are me
 the span of a band with enough votes is then compared with the template word by word.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -114,13 +114,14 @@ def _vote(texts: DataFrame, templates: Sequence[Template]) -> DataFrame:
     return (
         grams.join(index, "gram", "left")
         .where(F.col("template").isNotNull() | F.col("gram").isNull())
-        .groupBy("key", "n_words", "template", (F.col("at") - F.col("template_at")).alias("diagonal"))
+        .withColumn("diagonal", F.col("at") - F.col("template_at"))
+        .groupBy("key", "n_words", "template", "diagonal")
         .agg(F.collect_set("template_at").alias("voters"), F.count("*").alias("n_rows"))
     )
 
 
 def _merge_bands(diagonals: DataFrame) -> DataFrame:
-    """For each text, the ``spans`` that a band of neighbouring diagonals with enough votes covers."""
+    """For each text, the ``spans`` of the bands of neighbouring diagonals with enough votes."""
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     step = F.col("diagonal") - F.lag("diagonal").over(in_order)
     span = F.struct(
@@ -141,7 +142,7 @@ def _merge_bands(diagonals: DataFrame) -> DataFrame:
     )
 
 
-def _verifier(templates: Sequence[Template], min_similarity: float):
+def _verifier(templates: Sequence[Template], min_similarity: float) -> Callable:
     """A function that keeps those spans of some texts that really resemble their templates."""
     known = _words(pa.array([template.text for template in templates], pa.string()))
 
@@ -154,7 +155,9 @@ def _verifier(templates: Sequence[Template], min_similarity: float):
             return None
         start, end = first_word + blocks[0].a, first_word + blocks[-1].a + blocks[-1].size
         similarity = 2 * sum(block.size for block in blocks) / (end - start + len(wanted))
-        return (number, template.label, start, end, similarity) if similarity >= min_similarity else None
+        if similarity < min_similarity:
+            return None
+        return number, template.label, start, end, similarity
 
     def verify_spans(texts: pa.Array, spans_by_text: pa.Array) -> list:
         words, matches = _words(texts), []

@@ -47,8 +47,9 @@ def text_signals(rows: DataFrame) -> DataFrame:
     rows = with_column_once(rows, "words", F.regexp_extract_all("text", F.lit(_WORD), 0))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
     rows = _with_repeated_windows(with_column_once(rows, "lines", lines))
-    starts = F.col("repeated")
-    newly_covered = F.transform(starts, lambda at, i: F.least(F.lit(_WINDOW), at - F.get(starts, i - 1)))
+    newly_covered = F.transform(
+        "repeated", lambda at, i: F.least(F.lit(_WINDOW), at - F.get("repeated", i - 1))
+    )
     signals = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -83,7 +84,9 @@ def _with_repeated_windows(rows: DataFrame) -> DataFrame:
         return F.struct(window(at).alias("window"), at.alias("at"))
 
     first_words = F.slice("words", 1, F.greatest(F.size("words") - _WINDOW + 1, F.lit(0)))
-    hashed = F.transform(first_words, lambda _, at: F.shiftleft(F.xxhash64(window(at)), _PLACE_BITS) + at)
+    hashed = F.transform(
+        first_words, lambda _, at: F.shiftleft(F.xxhash64(window(at)), _PLACE_BITS) + at
+    )
     rows = with_column_once(rows, "hashed", hashed)
     rows = with_column_once(rows, "hashed", F.sort_array("hashed"))
     alike = tying("hashed", lambda entry: F.shiftright(entry, _PLACE_BITS))
@@ -122,9 +125,9 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
 
 def host_verdicts(judged: DataFrame, max_failure_rate: float) -> DataFrame:
     """Per ``host``: its documents, those with ``failed_rules``, the shrunk rate and the verdict."""
-    failed = F.count_if(F.size("failed_rules") > 0)
-    tallies = judged.where(F.col("host").isNotNull()).groupBy("host")
-    hosts = materialize(tallies.agg(F.count("*").alias("n_docs"), failed.alias("n_failed")), "hosts")
+    n_failed = F.count_if(F.size("failed_rules") > 0).alias("n_failed")
+    by_host = judged.where(F.col("host").isNotNull()).groupBy("host")
+    hosts = materialize(by_host.agg(F.count("*").alias("n_docs"), n_failed), "hosts")
     rate = fit_prior(hosts).shrink(F.col("n_failed"), F.col("n_docs"))
     rejected = (rate > max_failure_rate) & (F.col("n_failed") > max_failure_rate * F.col("n_docs"))
     return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rejected})

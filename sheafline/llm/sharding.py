@@ -26,8 +26,8 @@ _BITS_PER_PAGE = 6
 
 
 def _leading_bits(value: Column, n_bits: Column | int, of: int = _HASH_BITS) -> Column:
-    n_bits = F.lit(n_bits)
-    return F.when(n_bits > 0, F.call_function("shiftrightunsigned", value, of - n_bits)).otherwise(0)
+    shifted = F.call_function("shiftrightunsigned", value, of - F.lit(n_bits))
+    return F.when(F.lit(n_bits) > 0, shifted).otherwise(0)
 
 
 def split_buckets(entries: DataFrame, max_bytes: int) -> DataFrame:
@@ -53,7 +53,8 @@ def split_buckets(entries: DataFrame, max_bytes: int) -> DataFrame:
 
 def _settle(entries: DataFrame, shallowest: int, deepest: int, max_bytes: int) -> DataFrame:
     """For each ``slot``, the shallowest ``bucket`` around it that needs no split, or null."""
-    totals = [F.sum("n_bytes").alias("n_bytes"), F.min("low").alias("low"), F.max("high").alias("high")]
+    folds = {"n_bytes": F.sum, "low": F.min, "high": F.max}
+    totals = [fold(name).alias(name) for name, fold in folds.items()]
     slots = entries.withColumns({"low": F.col("hash"), "high": F.col("hash")}).groupBy("slot")
     around = (
         slots.agg(*totals)

@@ -35,7 +35,7 @@ _CLAUSES = "array<struct<first_word: bigint, end_word: bigint, weight: double>>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learnt ``insults``, the grammar's ``factors`` and the ``curve``. The defaults need no labels."""
+    """Learnt ``insults``, the grammar's ``factors`` and the ``curve``. Defaults need no labels."""
 
     insults: Mapping[str, float] = field(default_factory=dict)
     factors: Mapping[str, float] = field(default_factory=PRIOR_FACTORS.copy)
@@ -70,7 +70,7 @@ def _matched_clauses(
 
 
 def _log_odds(curve: np.ndarray, abuse: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Both measures level off: the amount beyond two insults, the density beyond one in 200 words."""
+    """The amount levels off beyond two insults, and the density beyond one in 200 words."""
     amount, density = abuse / (abuse + 2), abuse / (abuse + (n_words + 1) / 200)
     return curve[0] + curve[1] * amount + curve[2] * density
 
@@ -155,12 +155,13 @@ def _fit_weights(masses: np.ndarray, n_words: np.ndarray, toxic: np.ndarray) ->
     parameters, nudge = prior, 1e-6
     for _ in range(200):
         now = log_odds(parameters)
-        slopes = np.array([log_odds(moved) - now for moved in parameters + nudge * np.eye(len(prior))])
-        slopes, predicted = slopes / nudge, _logistic(now)
+        nudged = np.array([log_odds(moved) for moved in parameters + nudge * np.eye(len(prior))])
+        slopes, predicted = (nudged - now) / nudge, _logistic(now)
         gradient = slopes @ (predicted - toxic) + precision * (parameters - prior)
         curvature = (slopes * predicted * (1 - predicted)) @ slopes.T + np.diag(precision)
         step = np.linalg.solve(curvature, gradient)
         parameters = parameters - step / max(2, np.abs(step).max())
         if np.abs(step).max() < 1e-6:
             break
-    return np.exp(parameters[:n_factors]).round(4).tolist(), parameters[n_factors:].round(4).tolist()
+    factors, curve = np.exp(parameters[:n_factors]), parameters[n_factors:]
+    return factors.round(4).tolist(), curve.round(4).tolist()

@@ -100,9 +100,11 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
     def record_id(page_id: str, url: str) -> Column:
         digits = F.md5(F.concat_ws(" ", "key", page_id, url))
-        return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        groups = "(.{8})(.{4}).(.{3}).(.{3})(.+)"
+        return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
-    revisits = F.col("original").isNotNull() & ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
+    original = F.col("original")
+    revisits = original.isNotNull() & ~original["page_id"].eqNullSafe(F.col("page_id"))
     return attach(rows, materialize(originals, "warc-originals"), "left").select(
         *rows.columns,
         record_id("page_id", "url").alias("record_id"),
@@ -152,11 +154,11 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 64 * 2**2
                     rows, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
+    start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
     return (
-        files.where(F.col("length") > 0)
-        .select(F.col("_metadata.file_path").alias("uri"), "length", F.explode(starts).alias("start"))
+        spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+        .where(F.col("length") > 0)
+        .select(F.col("_metadata.file_path").alias("uri"), "length", start.alias("start"))
         .withColumn("end", F.least(F.col("start") + split_bytes, "length"))
         .repartition(shuffle_partitions(spark))
         .mapInArrow(read, schema)
@@ -193,7 +195,8 @@ def index_records(records: DataFrame) -> DataFrame:
     A revisit gets those of the response that it refers to, and that page's id as ``refers_to``.
     All three are null if the response is not among the records.
     """
-    measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
+    n_bytes = F.length("payload").cast("bigint")
+    measures = {"payload_bytes": n_bytes, "payload_digest": F.sha1("payload")}
     index = materialize(records.withColumns(measures).drop("payload"), "warc-index")
     is_revisit = F.col("record_type") == "revisit"
     originals = index.where(~is_revisit).select(

@@ -44,7 +44,8 @@ def license_names(text):
 
 def rule_secrets(text):
     """n_assign, n_access, n_hex and base_sha256."""
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
     found = {
         "assign": [m.span(2) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
@@ -66,7 +67,8 @@ def jaccard_groups(rows, width, percent):
     overlaps = Counter(pair for holding in holders.values() for pair in combinations(holding, 2))
     groups = [{row} for row in range(len(rows))]
     for (a, b), overlap in overlaps.items():
-        if 100 * overlap >= percent * (len(sets[a]) + len(sets[b]) - overlap) and b not in groups[a]:
+        union = len(sets[a]) + len(sets[b]) - overlap
+        if 100 * overlap >= percent * union and b not in groups[a]:
             merged = groups[a] | groups[b]
             for row in merged:
                 groups[row] = merged
