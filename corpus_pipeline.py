@@ -1,8 +1,8 @@
 """From raw documents to token ids that are fit for training.
 
-Toxic documents, near duplicates and those that hold benchmark items are dropped, secrets are masked,
-and what is left is tokenized. Each stage takes the session, the documents that the stage before it
-kept, and the folder with the tables ``documents``, ``labels`` and ``benchmark``.
+Toxic documents, near duplicates and those that hold benchmark items are dropped, secrets are
+masked, and what is left is tokenized. Each stage takes the session, the documents that the stage
+before it kept, and the folder with the tables ``documents``, ``labels`` and ``benchmark``.
 
 All stages pass further columns on, whatever their names. A null or empty text passes every filter
 and has no tokens, null ids are allowed, and an empty table stays empty.
@@ -29,7 +29,7 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80% of its five-word shingles, and that once."""
+    """Keep one row, the smallest id, of each group linked by 80% of their five-word shingles."""
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
