@@ -2,8 +2,10 @@
 
 import base64
 import datetime
+import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -61,7 +63,7 @@ def write_archives(
         part = next(parts, None)
         if part is None:
             return
-        files, root = pyarrow.fs.FileSystem.from_uri(folder)
+        files, root = _locate(folder)
         draft, n_records = f"_attempt-{uuid.uuid4().hex}", 0
         with files.open_output_stream(f"{root}/{draft}", compression=None) as archive:
             while part is not None:
@@ -73,7 +75,7 @@ def write_archives(
         yield pa.record_batch({"draft": [draft], "file": [name], "n_records": [n_records]})
 
     def commit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pyarrow.fs.FileSystem.from_uri(folder)
+        files, root = _locate(folder)
         for batch in batches:
             for archive in batch.to_pylist():
                 final = f"{root}/{archive['file']}"
@@ -86,6 +88,11 @@ def write_archives(
     return materialize(materialize(drafts, "warc-drafts").mapInArrow(commit, listing), "warc-files")
 
 
+def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and path for a URI as Hadoop spells it."""
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="%/:@"))
+
+
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its record id and, if it is a revisit, the id of the record it refers to."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -166,7 +173,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 64 * 2**2
 
 
 def _read_split(uri: str, start: int, end: int) -> Iterator[Record]:
-    files, path = pyarrow.fs.FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     with files.open_input_file(path) as archive:
         try:
             yield from records_starting_in(archive, start, end)
