@@ -24,6 +24,9 @@ _MAX_CHANCE, _MAX_ITEMS = 1e-7, 20
 # This share of an item's n-grams, the rarest, are seeds in any case.
 _MIN_SEED_SHARE = 1 / 3
 
+# Stands among the word hashes for all words together.
+_ANY_WORD = 0
+
 _LEAKS = "array<struct<score: double, item_id: bigint, first_word: bigint, end_word: bigint>>"
 
 
@@ -125,12 +128,12 @@ def _best_alignment(item: np.ndarray, text: np.ndarray, tiles: list[int]) -> tup
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the hashed words. The count under a null word is that of all words."""
+    """Partial counts of the hashed words, and of all words together."""
     for batch in batches:
         for rows in portions(batch["text"], 2**21):
             hashes = plain_words(batch["text"][rows]).hashes().view(np.int64)
             yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "count"])
-            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(hashes)]})
+            yield pa.record_batch({"word": [_ANY_WORD], "count": [len(hashes)]})
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int) -> DataFrame:
@@ -140,11 +143,11 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int) -> DataFram
     the n-gram itself would hide exactly those items that have leaked most often.
     """
     uses = items.select("item", F.posexplode("words").alias("item_at", "word"))
-    wanted = Sieve(uses.select("word").union(items.sparkSession.sql("SELECT bigint(NULL)")))
+    wanted = Sieve(items.select(F.explode(F.array_append("words", _ANY_WORD))))
     counted = texts.select("text").mapInArrow(_count_words, "word bigint, count bigint")
     by_word = wanted.suspects(counted, F.col("word")).groupBy("word")
     counts = materialize(by_word.agg(F.sum("count").alias("count")), "word-counts")
-    n_words = counts.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
+    n_words = counts.where(F.col("word") == _ANY_WORD).agg(F.sum("count")).first()[0] or 0
 
     in_item = Window.partitionBy("item")
     log_share = F.log((F.coalesce("count", F.lit(0)) + 1) / (n_words + 1))
