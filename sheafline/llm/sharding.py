@@ -150,10 +150,10 @@ def write_shards(rows: DataFrame, folder: str, key: Column, max_bytes: int = 256
 
 def read_shards(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Each written ``row`` as a struct, with its ``shard``, that shard's depth, and its size."""
-    lines = spark.read.schema("value string, shard string").text(folder)
-    return lines.select(
+    shard = F.regexp_extract("_metadata.file_path", "shard=([^/]*)/[^/]*$", 1)
+    return spark.read.text(folder, recursiveFileLookup=True).select(
         F.from_json("value", schema).alias("row"),
-        "shard",
-        F.length(F.regexp_extract("shard", "^h([01]*)", 1)).alias("local_depth"),
+        shard.alias("shard"),
+        F.length(F.regexp_extract(shard, "^h([01]*)", 1)).alias("local_depth"),
         (F.octet_length("value") + 1).cast("bigint").alias("n_bytes"),
     )
