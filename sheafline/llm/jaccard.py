@@ -303,11 +303,11 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each of the :func:`similar_groups`, the row with the smallest id, with all its columns.
 
-    Of rows with the same id and text, one stays.
+    Of rows with the same id and text one stays, also if that text has no words.
     """
-    members = _group_members(docs, similarity).where(F.col("size") > 1)
-    verdicts = members.select("key", (F.col("key") == F.col("first")).alias("stays")).distinct()
-    verdicts = materialize(verdicts, "near-duplicates")
+    stays = (F.col("key") == F.col("first")).alias("stays")
+    verdicts = _group_members(docs, similarity).groupBy("key", stays).count()
+    verdicts = materialize(verdicts.where("NOT stays OR count > 1"), "near-duplicates")
     rows, sieve = keyed(docs, document_key()), Sieve(verdicts.select("key"))
     leaving = verdicts.where(~F.col("stays"))
     staying = lookup(sieve.suspects(rows, F.col("key")), leaving, ["key"], "left_anti")
