@@ -1,10 +1,16 @@
 """What the corpus reports must say, worked out the slow and obvious way."""
 
+import base64
 import hashlib
+import os
 import re
 import string
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations
+from pathlib import Path
+
+import tiktoken
 
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -115,3 +121,31 @@ def archive_index(pages):
         kind = ("revisit", original) if revisits else ("response", None)
         result.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
     return result
+
+
+@cache
+def letters_of(text):
+    return re.sub(r"[\W_]+", " ", (text or "").lower()).strip()
+
+
+@cache
+def _encoding():
+    lines = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    return tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(text):
+    """The ids that tiktoken gives for the whole text at once."""
+    return _encoding().encode_ordinary(text)
+
+
+def alignment_score(a, b):
+    """The Smith-Waterman score, cell by cell."""
+    cells = defaultdict(int)
+    for i, x in enumerate(a):
+        for j, y in enumerate(b):
+            paired = cells[i - 1, j - 1] + (2 if x == y else -1)
+            cells[i, j] = max(0, paired, cells[i - 1, j] - 1, cells[i, j - 1] - 1)
+    return max(cells.values(), default=0)
