@@ -12,7 +12,8 @@ class Sieve:
     """A Bloom filter of fixed size over the values of a table with one column.
 
     It never misses a key. Of the other rows it holds back about one in a thousand at a million
-    keys, and ever more beyond ten million, until it merely no longer saves any work.
+    keys, and ever more beyond ten million, until it merely no longer saves any work. As in a join,
+    null is no key, but a struct with a null field is.
     """
 
     def __init__(self, keys: DataFrame):
@@ -34,7 +35,7 @@ class Sieve:
     def _sift(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
         word, bits = self._place(key)
         words = F.broadcast(self._words.alias("_sieve"))
-        is_set = F.col("_sieve._sieve_bits").bitwiseAND(bits) == bits
+        is_set = key.isNotNull() & (F.col("_sieve._sieve_bits").bitwiseAND(bits) == bits)
         return rows.join(words, (F.col("_sieve._sieve_word") == word) & is_set, how)
 
     def suspects(self, rows: DataFrame, key: Column) -> DataFrame:
@@ -44,3 +45,15 @@ class Sieve:
     def others(self, rows: DataFrame, key: Column) -> DataFrame:
         """All other rows: those whose key certainly is not."""
         return self._sift(rows, key, "left_anti")
+
+
+def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """One row for each id. Rows without an id all stay.
+
+    The ids are read alone to find the repeated ones, and only the rows that may have such an id are
+    shuffled, after each task has dropped its own copies.
+    """
+    key = F.col(row_id)
+    counts = rows.where(key.isNotNull()).groupBy(row_id).count()
+    repeated = Sieve(counts.where(F.col("count") > 1).select(row_id))
+    return repeated.others(rows, key).union(repeated.suspects(rows, key).dropDuplicates([row_id]))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sheafline.functions.text import empty_to_null
 from sheafline.operators import bodies, crosswalk, envelopes, salvage, selection
+from sheafline.operators.sieve import without_copies
 from sheafline.protocol import CHAIN, LIST_RECORDS, PAGE
 from sheafline.sources import landing
 from sheafline.sources.published import JSON_LINES, Layout, Outputs
@@ -40,18 +41,20 @@ def read_envelopes(
     """Load JSON-lines dumps of both queues as one typed table of requests and responses.
 
     The dumps are the folders ``requests`` and ``parser`` in ``dump_dir``. Without one, the stored
-    queues are first dumped under those names.
+    queues are first dumped under those names. A repeated message counts once, but each broken line
+    without an id has its own row.
     """
     queues = {"requests": "request_queue", "parser": "parser_queue"}
     if dump_dir is None:
         outputs = Outputs(spark, output_dir, "read-envelopes")
-        stored = {name: read_distinct(spark, sf_dir, table) for name, table in queues.items()}
+        stored = {name: read_table(spark, sf_dir, table) for name, table in queues.items()}
         outputs.publish_all(**{name: (queue, JSON_LINES) for name, queue in stored.items()})
         dumps = {name: outputs.current_folder(name) for name in queues}
     else:
         dumps = {name: f"{dump_dir}/{name}" for name in queues}
     requests, responses = (
-        read_dump(spark, dump).withColumn("queue_name", F.lit(name)) for name, dump in dumps.items()
+        without_copies(read_dump(spark, dump), "message_id").withColumn("queue_name", F.lit(name))
+        for name, dump in dumps.items()
     )
     return envelopes.unpack(requests.union(responses)).select(
         "queue_name",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheafline.operators import history, papers, quality, selection
 from sheafline.protocol import CHAIN
 from sheafline.sources.published import Outputs
+from sheafline.sources.scratch import materialize
 from sheafline.sources.tables import read_distinct, read_table
 
 _DELIVERY = ("delivery_id", *CHAIN, "oai_identifier")
@@ -74,6 +75,7 @@ def validate_records(spark: SparkSession, sf_dir: str, output_dir: str | None =
     ``quarantine``.
     """
     checked = quality.with_problems(read_distinct(spark, sf_dir, "harvested_records"))
+    checked = materialize(checked, "checked-records")
     sound = F.size("problems") == 0
     written = Outputs(spark, output_dir, "validate-records").publish_all(
         accepted=checked.where(sound).drop("problems"), quarantine=checked.where(~sound)

@@ -1,39 +1,26 @@
 """Readers for the input tables.
 
-``NAME.parquet`` may be one file or a folder of files. Where it is missing, the batch readers take
-the table that a job has published as ``NAME``, so that one job's output can be the next's input.
+A table is ``NAME.parquet``, one file or a folder of files, until a job publishes it as ``NAME`` in
+the same folder. From then on the published table counts, so that one job's output can be the next
+one's input and a store can be merged in place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from sheafline.operators.sieve import without_copies
 from sheafline.session import hadoop_path
 from sheafline.sources.published import current_folder
 from sheafline.sources.schemas import LOG_IDS, TABLES
-from sheafline.sources.scratch import materialize
-
-# Spark gives a reading task at least this much, so a smaller table per core leaves cores idle.
-_BYTES_PER_TASK = 4 * 2**20
-
-# The most ids that are broadcast. Each comes with one more number, which makes about 100 MB.
-_MAX_BROADCAST_IDS = 2_000_000
 
 # By default a micro-batch takes this much input, so that a large backlog is worked off in steps.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 ALL_AT_ONCE = 2**62
 
 
-def _table_path(folder: str, name: str) -> str:
-    return f"{folder}/{name}.parquet"
-
-
 def _locate(spark: SparkSession, folder: str, name: str) -> str:
-    plain = _table_path(folder, name)
-    file_system, path = hadoop_path(spark, plain)
-    if file_system.exists(path):
-        return plain
-    return current_folder(spark, f"{folder}/{name}") or plain
+    return current_folder(spark, f"{folder}/{name}") or f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,47 +30,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
-    """Each row of a log with large rows once, with the named columns or else all.
-
-    Few rows of a log have copies, so it is wasteful to shuffle all its text to drop them.
-    Instead the ids alone are read to find the repeated ones and to choose one copy of each by its
-    place in the files. That list is counted and, if it is short enough, broadcast as a filter on
-    the scan. Otherwise the rows are shuffled. So are those of a small table, to spread them out.
-    """
+    """Each row of a log with large rows once, with the named columns or else all."""
     rows, row_id = read_table(spark, folder, name), LOG_IDS[name]
-    columns = list(dict.fromkeys([row_id, *(columns or rows.columns)]))
-    file_system, path = hadoop_path(spark, _locate(spark, folder, name))
-    size = file_system.getContentSummary(path).getLength()
-    if size < _BYTES_PER_TASK * spark.sparkContext.defaultParallelism:
-        return rows.select(*columns).distinct()
+    return without_copies(rows.select(*dict.fromkeys([row_id, *(columns or rows.columns)])), row_id)
 
-    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    repeated = (
-        placed.groupBy(row_id)
-        .agg(F.min("_place").alias("_chosen"), F.count("*").alias("_copies"))
-        .where(F.col("_copies") > 1)
-    )
-    chosen = materialize(repeated.drop("_copies"), "repeated-ids")
-    if chosen.count() > _MAX_BROADCAST_IDS:
-        return rows.select(*columns).distinct()
-    return (
-        placed.join(F.broadcast(chosen), row_id, "left")
-        .where(F.col("_chosen").isNull() | (F.col("_chosen") == F.col("_place")))
-        .select(*columns)
-    )
+
+def file_stream(spark: SparkSession, schema: str, batch_bytes: int | None) -> DataStreamReader:
+    """A reader that takes every new file, however old, in batches of about ``batch_bytes``."""
+    batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    # By default Spark overlooks a new file that is dated a week before the newest one it has seen.
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**options)
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The named table as a stream of files, in batches of about ``batch_bytes``."""
-    reader = spark.readStream.schema(TABLES[name])
-    # By default Spark overlooks a new file that is dated a week before the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    file_system, path = hadoop_path(spark, _table_path(folder, name))
-    if file_system.isFile(path):
-        # A stream takes no single file, but it takes a pattern that matches one.
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
-    return reader.parquet(_table_path(folder, name))
+    """The named table as a stream of files. The rows of a new published version all come anew."""
+    location = _locate(spark, folder, name)
+    file_system, path = hadoop_path(spark, location)
+    if file_system.isFile(path) or not location.endswith(".parquet"):
+        # A stream takes no single file, nor a folder that changes between its runs, but a pattern.
+        parent, _, last = location.rpartition("/")
+        location = f"{parent}/{{{last}}}"
+    return file_stream(spark, TABLES[name], batch_bytes).parquet(location)
