@@ -13,10 +13,19 @@ RAW_METADATA = f"""struct<
     version:array<struct<_version:string, date:{TEXT}>>
 >"""
 
+# A mark that is put into a document before parsing and taken out of its values afterwards. It
+# consists of rare characters that XML allows in names as well as in text.
+MARK = "\u02d1\u0387\u3005\u02d0"
+
+
+def value_of(parsed: Column) -> Column:
+    """A parsed attribute or text as it was written, but trimmed; null if it is missing or blank."""
+    return cleaned(F.replace(parsed, F.lit(MARK)))
+
 
 def text_of(element: Column) -> Column:
     """An element's trimmed text; null if it is missing or blank."""
-    return cleaned(F.array_join(element["_VALUE"], ""))
+    return value_of(F.array_join(element["_VALUE"], ""))
 
 
 def texts_of(elements: Column) -> Column:
@@ -30,7 +39,7 @@ def header_fields(header: Column) -> list[Column]:
         text_of(header["identifier"]).alias("oai_identifier"),
         text_of(header["datestamp"]).alias("datestamp"),
         texts_of(header["setSpec"]).alias("set_specs"),
-        cleaned(header["_status"]).eqNullSafe("deleted").alias("deleted"),
+        value_of(header["_status"]).eqNullSafe("deleted").alias("deleted"),
     ]
 
 
@@ -38,7 +47,7 @@ def raw_fields(metadata: Column) -> list[Column]:
     """The columns of parsed :data:`RAW_METADATA`."""
 
     def version(element: Column) -> Column:
-        label, date = cleaned(element["_version"]), text_of(element["date"])
+        label, date = value_of(element["_version"]), text_of(element["date"])
         return F.struct(label.alias("vno"), date.alias("vdate"))
 
     texts = ("title", "authors", "categories", "abstract")

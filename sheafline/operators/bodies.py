@@ -5,18 +5,22 @@ was read. None shuffles, so a response that is given twice is decoded twice: cal
 copies afterwards, when the rows are small.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.functions.elements import (
     HEADER,
+    MARK,
     RAW_METADATA,
     TEXT,
     header_fields,
     raw_fields,
     text_of,
+    value_of,
 )
-from sheafline.functions.text import cleaned, integer, or_empty_list, or_zero
+from sheafline.functions.text import integer, or_empty_list, or_zero
 from sheafline.operators.once import with_column_once
 from sheafline.protocol import (
     CHAIN,
@@ -65,6 +69,27 @@ _OPENS_WITH_ROOT = rf"\A{_AROUND_ROOT}<(?:[^\s<>/:!?]++:)?OAI-PMH[ \t\r\n/>]"
 _CLOSES_WITH_ROOT = rf"OAI-PMH(?:[ \t\r\n]*+|[^<]*/)>{_AROUND_ROOT}\z"
 _DECLARATION = r"\A(?:<\?xml[ \t\r\n][^>]*+>)?"
 
+# The end of markup that a piece of text follows which may be all white space.
+_BEFORE_BLANK = r">(?=(?:[ \t\r\n]++|&#\w++;)++<|<!\[)"
+
+
+def _marked(document: Column, schema: str, case_sensitive: bool) -> Column:
+    """The document with a mark wherever ``from_xml`` would misread it.
+
+    It drops a blank piece of text, such as the space between two comments. And unless the session
+    is case-sensitive, it takes ``<Title>`` for the schema's ``title``; marked, the name is unknown.
+    """
+    places = [_BEFORE_BLANK]
+    if not case_sensitive:
+        elements = "|".join(sorted({"OAI-PMH", *re.findall(r"\b([A-Za-z]+):", schema)}))
+        attributes = "|".join(sorted(set(re.findall(r"\b_([A-Za-z]+):", schema))))
+        for lead, names, end in (
+            (r"</?(?:[^\s<>/:]++:)?", elements, r"[\s/>]"),
+            (r"[\s:](?=\w++\s*+=)", attributes, r"[\s=]"),
+        ):
+            places.append(f"{lead}(?!(?:{names}){end})(?iu:{names})(?={end})")
+    return F.regexp_replace(document, "|".join(places), f"$0{MARK}")
+
 
 def parse_bodies(responses: DataFrame, *parts: str) -> DataFrame:
     """Parse each ``body`` once. Adds ``page_status``, ``error_code`` and ``document``.
@@ -79,13 +104,15 @@ def parse_bodies(responses: DataFrame, *parts: str) -> DataFrame:
     wrapped = F.concat(F.regexp_replace(body, _DECLARATION, "$0<wrapper>"), F.lit("</wrapper>"))
     root_type = f"struct<error:array<struct<_code:string>>, {', '.join(parts)}>"
     schema = f"`OAI-PMH` array<{root_type}>, _VALUE array<string>, _corrupt string"
-    parser = F.when(body.rlike(_OPENS_WITH_ROOT), F.from_xml(wrapped, schema, _XML_OPTIONS))
+    case_sensitive = responses.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
+    marked = _marked(wrapped, schema, case_sensitive)
+    parser = F.when(body.rlike(_OPENS_WITH_ROOT), F.from_xml(marked, schema, _XML_OPTIONS))
 
     wrapper = F.col("_wrapper")
     root = F.get(wrapper["OAI-PMH"], 0)
     well_formed = (
         wrapper["_corrupt"].isNull()
-        & wrapper["_VALUE"].isNull()
+        & text_of(wrapper).isNull()
         & (_count(wrapper["OAI-PMH"]) == 1)
         & body.rlike(_CLOSES_WITH_ROOT)
     )
@@ -97,7 +124,7 @@ def parse_bodies(responses: DataFrame, *parts: str) -> DataFrame:
     )
     parsed = with_column_once(responses, "_wrapper", parser)
     judged = with_column_once(parsed, "page_status", status)
-    first_code = cleaned(F.get(root["error"], 0)["_code"])
+    first_code = value_of(F.get(root["error"], 0)["_code"])
     return judged.withColumns(
         {
             "error_code": F.when(F.col("page_status") == "oai_error", first_code),
@@ -116,8 +143,8 @@ def page_summary() -> dict[str, Column]:
     return {
         "n_records": _count(F.col("document.ListRecords.record")),
         "next_token": text_of(token),
-        "list_cursor": integer(cleaned(token["_cursor"])),
-        "list_size": integer(cleaned(token["_completeListSize"])),
+        "list_cursor": integer(value_of(token["_cursor"])),
+        "list_size": integer(value_of(token["_completeListSize"])),
     }
 
 

@@ -1,5 +1,7 @@
 """Decoding XML bodies. The broken bodies here are made up for the tests."""
 
+import pytest
+
 from sheafline.operators import bodies
 from tests.support.compare import rows_of
 from tests.support.tables import frame, page_xml, record_xml, responses, sets_xml
@@ -98,3 +100,28 @@ def test_a_huge_page_is_decoded_whole(spark):
     records = decode(spark, bodies.extract_records, body)
     assert len(records) == 20_001
     assert records[0]["title"] == title.replace("&amp;", "&")
+
+
+def test_blank_pieces_between_markup_are_kept(spark):
+    titles = {
+        "a<!--c--> <!--c-->b": "a b",
+        "a<i>x</i> <i>y</i>b": "a b",
+        "a<i/>&#10;<i/><![CDATA[ ]]><i/>b": "a\n b",
+        "<![CDATA[<p> <b>]]><![CDATA[ ]]>c": "<p> <b> c",
+        " <!--c--> ": None,
+    }
+    body = page_xml("\n".join(record_xml("1", title=title) for title in titles))
+    records = decode(spark, bodies.extract_records, body)
+    assert [record["title"] for record in records] == list(titles.values())
+
+
+@pytest.mark.parametrize("case_sensitive", ["true", "false"])
+def test_names_in_another_case_are_unknown_in_any_session(spark, settings, case_sensitive):
+    body = """<OAI-PMH><Error code="x"/><ListRecords><Record/><o:RECORD></o:RECORD>
+        <record><header STATUS="deleted"/><metadata><eprintRaw>
+            <title>A Status = <![CDATA[<Title>]]></title><Title>other</Title>
+        </eprintRaw></metadata></record>
+    </ListRecords></OAI-PMH>"""
+    with settings({"spark.sql.caseSensitive": case_sensitive}):
+        (record,) = decode(spark, bodies.extract_records, body)
+    assert (record["title"], record["deleted"]) == ("A Status = <Title>", False)
