@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheafline.functions.progress import COMPLETE
 from sheafline.functions.times import day_of, is_later, utc_day
-from sheafline.operators.requests import with_run_settings
+from sheafline.operators.audits import verify_completions
 from sheafline.operators.selection import identified
 from sheafline.operators.skew import Ordering, highest, look_back, lookup, top_row
-from sheafline.protocol import CHAIN, RAW_FORMAT
+from sheafline.protocol import CHAIN
 
 # A block holds a record's deliveries among 16,384 consecutive ids.
 _DELIVERY_BLOCK_BITS = 14
 
+# How far back a run reaches that has no first day, and one that has no last day either.
+_NO_START, _NO_BOUNDS = 2**31 - 2, 2**31 - 1
+
 
 def _arrival_order(*keys: str) -> Ordering:
     return Ordering(keys, ["delivery_id"], [F.shiftright("delivery_id", _DELIVERY_BLOCK_BITS)])
@@ -87,9 +89,11 @@ def mirror_staleness(records: DataFrame, runs: DataFrame) -> DataFrame:
 def vanished_records(records: DataFrame, states: DataFrame, runs: DataFrame) -> DataFrame:
     """The records that a set of an endpoint stopped delivering without reporting them as deleted.
 
-    The proof is a complete chain of that set that should have brought the record again: its run
-    keeps records, began on a day after the last delivery, and asked for all changes since the
-    record's datestamp or earlier. ``missed_by`` is the run of that kind that asked furthest back.
+    The proof is a chain of that set that should have brought the record again. It is complete and
+    has really kept as many different records as it expected. Its run began on a day after the last
+    delivery and asked for all changes since the record's datestamp or earlier; for a record without
+    a datestamp it must have had no date bounds at all. ``missed_by`` is the run of that kind that
+    asked furthest back.
     """
     source = ["base_url", "set_spec"]
     delivered = identified(records).select(
@@ -105,7 +109,8 @@ def vanished_records(records: DataFrame, states: DataFrame, runs: DataFrame) ->
     last = top_row(located, [*source, "oai_identifier"], "delivery_id").where(~F.col("deleted"))
 
     # Chains and records are sorted into one sequence per set, newest first, and never paired.
-    events = last.unionByName(_open_ended_chains(states, runs), allowMissingColumns=True)
+    verified = verify_completions(states, records, runs).where("verified").select(*CHAIN)
+    events = last.unionByName(_open_ended_chains(verified, runs), allowMissingColumns=True)
     events = events.withColumns(
         {
             "age": -F.unix_date("day"),
@@ -117,7 +122,8 @@ def vanished_records(records: DataFrame, states: DataFrame, runs: DataFrame) ->
     newest_first = Ordering(source, ["age", "is_chain", "number"], [block])
     return (
         look_back(events, newest_first, later=highest(F.col("proof")))
-        .where(-F.unix_date("stamp_day") <= F.col("later.reach"))
+        .where(~F.col("is_chain"))
+        .where(F.coalesce(-F.unix_date("stamp_day"), F.lit(_NO_BOUNDS)) <= F.col("later.reach"))
         .select(
             *source,
             "oai_identifier",
@@ -127,18 +133,17 @@ def vanished_records(records: DataFrame, states: DataFrame, runs: DataFrame) ->
     )
 
 
-def _open_ended_chains(states: DataFrame, runs: DataFrame) -> DataFrame:
-    """The complete chains that kept all changes up to the ``day`` on which their run began.
+def _open_ended_chains(chains: DataFrame, runs: DataFrame) -> DataFrame:
+    """The chains that asked for all changes up to the ``day`` on which their run began.
 
     The ``reach`` of a chain's ``proof`` is the greater the further back it asked.
     """
-    complete = states.where(F.col("state") == COMPLETE).select(*CHAIN)
     day = utc_day("started_at")
-    reach = F.coalesce(-F.unix_date(day_of("from_date")), F.lit(2**31 - 1))
+    from_the_start = F.when(day_of("until_date").isNull(), _NO_BOUNDS).otherwise(_NO_START)
+    reach = F.coalesce(-F.unix_date(day_of("from_date")), from_the_start)
     proof = F.struct(reach.alias("reach"), "harvest_id")
     return (
-        with_run_settings(complete, runs)
-        .where(F.col("metadata_prefix") == RAW_FORMAT)
+        lookup(chains, runs, ["harvest_id"])
         .where(F.coalesce(day_of("until_date"), day) >= day)
         .select("base_url", "set_spec", day.alias("day"), proof.alias("proof"))
     )

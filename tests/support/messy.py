@@ -336,11 +336,16 @@ class _Maker:
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every input table."""
     make = _Maker(seed)
-    # A run that completes two sets late in the year but delivers nothing, so that records vanish.
+    # A late run that completes two sets with one record each, so that the others vanish.
     late, start = {"harvest_id": 50}, at(330 * 86_400)
     late_run = {**late, "base_url": "http://mirror1.example.org/oai2", "started_at": start}
     late_page = {**late, "page_seq": 0, "logged_at": start, "n_records": 1, "list_size": 1}
     late_pages = [{**late_page, "set_spec": spec, "page_status": "ok"} for spec in ("007", "")]
+    survivor = {**late, "page_seq": 0, "pos": 0, "fetched_at": start, "deleted": False}
+    survivors = [
+        {**survivor, "delivery_id": 10**9 + number, "set_spec": spec, "oai_identifier": "4"}
+        for number, spec in enumerate(("007", ""))
+    ]
     return {
         "harvest_runs": [*make.harvest_runs(), {**late_run, "from_date": "2024-03-01"}],
         "responses": make.responses(),
@@ -348,7 +353,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "request_queue": make.queue(with_response=False),
         "page_log": make.page_log() + late_pages,
         "fetch_attempts": make.fetch_attempts(),
-        "harvested_records": make.harvested_records(),
+        "harvested_records": make.harvested_records() + survivors,
         "stored_papers": make.stored_papers(),
         "set_status": [{**chain, "done": make.chance(0.7)} for chain in make.chains()],
         "set_updates": make.set_updates(),

@@ -36,6 +36,11 @@ def later_runs():
         "asked in full": {},
         "asked since its day": {"from_date": "2024-05-05"},
         "asked up to the start": {"until_date": "2024-06-02"},
+        "undated, asked in full": {},
+        "undated, asked since a day": {"from_date": "2000-01-01"},
+        "undated, asked up to a day": {"until_date": "2030-01-01"},
+        "got a page twice": {},
+        "lost a row": {},
         "asked since a later day": {"from_date": "2024-05-06"},
         "asked up to an earlier day": {"until_date": "2024-06-01"},
         "asked on the same day": {"started_at": at(60)},
@@ -48,21 +53,27 @@ def later_runs():
 
 
 def test_only_a_harvest_that_should_have_brought_a_record_proves_it_gone(spark, later_runs):
+    # What each later chain has kept, of the two records that it counted.
+    kept = {"delivered again": "12", "got a page twice": "22", "lost a row": "2"}
     runs, states, records = [{"harvest_id": 0, "base_url": URL, "started_at": at(0)}], [], []
     for run, (spec, settings) in enumerate(later_runs.items(), 1):
         runs.append({"harvest_id": run, "base_url": URL, "started_at": at(DAY_S), **settings})
-        states.append((run, spec, "short" if spec == "unfinished" else "complete"))
-        record = {"set_spec": spec, "oai_identifier": "1", "datestamp": "2024-05-05"}
-        record["deleted"] = spec == "reported as deleted"
-        records.append({**record, "delivery_id": run, "harvest_id": 0, "fetched_at": at(1)})
-        if spec == "delivered again":
-            again = {"delivery_id": 99, "harvest_id": run, "fetched_at": at(DAY_S)}
-            records.append({**record, **again})
+        states.append((run, spec, "short" if spec == "unfinished" else "complete", 2, 0))
+        record = {"set_spec": spec, "page_seq": 0, "deleted": spec == "reported as deleted"}
+        record["datestamp"] = None if spec.startswith("undated") else "2024-05-05"
+        for by, seconds, name in [(0, 1, "1"), *((run, DAY_S, n) for n in kept.get(spec, "23"))]:
+            delivery = {"delivery_id": len(records), "harvest_id": by, "fetched_at": at(seconds)}
+            records.append({**record, **delivery, "oai_identifier": name})
 
+    chain_columns = ["harvest_id", "set_spec", "state", "expected", "last_page_seq"]
     vanished = history.vanished_records(
         frame(spark, "harvested_records", records * 2),
-        spark.createDataFrame(states, "harvest_id bigint, set_spec string, state string"),
+        spark.createDataFrame(states, chain_columns),
         frame(spark, "harvest_runs", runs),
     )
-    found = sorted(vanished.select("missed_by", "set_spec").collect())
-    assert found == [(1, "asked in full"), (2, "asked since its day"), (3, "asked up to the start")]
+    assert sorted(vanished.select("missed_by", "set_spec").collect()) == [
+        (1, "asked in full"),
+        (2, "asked since its day"),
+        (3, "asked up to the start"),
+        (4, "undated, asked in full"),
+    ]
