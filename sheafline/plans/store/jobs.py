@@ -1,4 +1,7 @@
-"""Jobs that write the paper store. Each returns what it has written, as read back."""
+"""Jobs that write the paper store. Each returns what it has written, as read back.
+
+Beside the store lies ``deleted_papers``, so that no later merge revives a paper from an old record.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,22 +10,39 @@ from sheafline.functions.text import is_blank
 from sheafline.operators import bodies, store
 from sheafline.operators.papers import PAPER_CONTENT
 from sheafline.sources.documents import as_documents, read_documents
-from sheafline.sources.published import JSON_LINES, PARQUET_BY_SET, Outputs
+from sheafline.sources.published import JSON_LINES, PARQUET_BY_SET, Outputs, read_or_empty
 from sheafline.sources.scratch import materialize
 from sheafline.sources.tables import read_table
 
 
+def _delivered_deletions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The deletions alone among the harvested records, which spares shuffling all papers again."""
+    return store.newest_changes(read_table(spark, sf_dir, "harvested_records").where("deleted"))
+
+
+def _merged_tables(spark: SparkSession, sf_dir: str, changes: DataFrame, gone: DataFrame) -> dict:
+    """The folder's store after the changes, and its deletions with those among ``gone`` added."""
+    deletions = read_or_empty(spark, f"{sf_dir}/deleted_papers", store.DELETION_FIELDS)
+    stored = read_table(spark, sf_dir, "stored_papers")
+    merged = store.apply_changes(stored, store.not_outdated(changes, deletions))
+    return {
+        "stored_papers": (merged, PARQUET_BY_SET),
+        "deleted_papers": store.latest_deletions(gone, deletions),
+    }
+
+
 def load_paper_store(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the store from fetched XML, keeping the newest record of each paper and set.
 
-    Writes ``stored_papers``, with one folder per set, ``quarantined_bodies`` and
-    ``quarantined_records``.
+    Writes ``stored_papers``, with one folder per set, ``deleted_papers``, ``quarantined_bodies``
+    and ``quarantined_records``.
     """
     pages = bodies.parse_record_pages(read_table(spark, sf_dir, "responses"))
     sifted = materialize(store.sift_records(bodies.records_and_failures(pages)), "sifted-records")
     records = bodies.decoded_records(sifted)
     return Outputs(spark, output_dir, "load-paper-store").publish_all(
         stored_papers=(store.papers_of(records), PARQUET_BY_SET),
+        deleted_papers=store.latest_deletions(store.newest_changes(records.where("deleted"))),
         quarantined_bodies=bodies.failed_bodies(sifted),
         quarantined_records=records.where(F.col("oai_identifier").isNull()),
     )["stored_papers"]
@@ -31,25 +51,25 @@ def load_paper_store(spark: SparkSession, sf_dir: str, output_dir: str | None =
 def write_papers(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the store from the log of harvested records alone.
 
-    Writes ``stored_papers``, with one folder per set.
+    Writes ``stored_papers``, with one folder per set, and ``deleted_papers``.
     """
     changes = store.newest_changes(read_table(spark, sf_dir, "harvested_records"), "delivery_id")
-    papers = store.surviving_papers(changes).drop("delivery_id")
-    outputs = Outputs(spark, output_dir, "write-papers")
-    return outputs.publish("stored_papers", papers, PARQUET_BY_SET)
+    return Outputs(spark, output_dir, "write-papers").publish_all(
+        stored_papers=(store.surviving_papers(changes).drop("delivery_id"), PARQUET_BY_SET),
+        deleted_papers=store.latest_deletions(_delivered_deletions(spark, sf_dir)),
+    )["stored_papers"]
 
 
 def merge_paper_store(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert harvested records into the store. An older delivery never replaces a newer paper.
+    """Upsert harvested records into the store. An older delivery never undoes a newer one.
 
-    Writes ``stored_papers``, with one folder per set, and the ``quarantine`` of records that have
-    no identifier.
+    Writes ``stored_papers``, with one folder per set, ``deleted_papers``, and the ``quarantine`` of
+    records that have no identifier.
     """
     records = read_table(spark, sf_dir, "harvested_records")
     changes = store.newest_changes(records, "delivery_id")
-    merged = store.apply_changes(read_table(spark, sf_dir, "stored_papers"), changes)
     return Outputs(spark, output_dir, "merge-paper-store").publish_all(
-        stored_papers=(merged, PARQUET_BY_SET),
+        **_merged_tables(spark, sf_dir, changes, _delivered_deletions(spark, sf_dir)),
         quarantine=records.where(is_blank("oai_identifier")).distinct(),
     )["stored_papers"]
 
@@ -59,13 +79,13 @@ def merge_refetched_records(
 ) -> DataFrame:
     """Upsert the answers to single-record fetches into the store, in all sets of each paper.
 
-    Writes ``stored_papers``, with one folder per set.
+    Writes ``stored_papers``, with one folder per set, and ``deleted_papers``.
     """
     records = bodies.extract_single_records(read_table(spark, sf_dir, "responses"))
     stored = read_table(spark, sf_dir, "stored_papers")
     changes = store.refetched_changes(materialize(records, "single-records"), stored)
     outputs = Outputs(spark, output_dir, "merge-refetched-records")
-    return outputs.publish("stored_papers", store.apply_changes(stored, changes), PARQUET_BY_SET)
+    return outputs.publish_all(**_merged_tables(spark, sf_dir, changes, changes))["stored_papers"]
 
 
 def export_paper_documents(

@@ -119,6 +119,12 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).where(F.lit(False))
 
 
+def read_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The current version of a Parquet table, or no rows if it was never published."""
+    folder = current_folder(spark, table)
+    return spark.read.schema(schema).parquet(folder) if folder else empty_table(spark, schema)
+
+
 def side_by_side(spark: SparkSession, *writes: Callable[[], T]) -> list[T]:
     """Run independent writes at once, so that the small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(writes)) as pool:
@@ -148,9 +154,7 @@ class Outputs:
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """The named Parquet table as an earlier run has left it."""
-        if self.current_folder(name) is None:
-            return empty_table(self.spark, schema)
-        return read_published(self.spark, self.path(name), schema)
+        return read_or_empty(self.spark, self.path(name), schema)
 
     def publish(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Replace one table and return its rows as read back."""
