@@ -13,7 +13,7 @@ from sheafline.operators.catalogue import current_papers, primary_subject
 from sheafline.operators.graphs import connected_components, mark_squares, with_numbers
 from sheafline.operators.once import with_column_once
 from sheafline.operators.skew import lookup
-from sheafline.sources.scratch import Scratch
+from sheafline.sources.scratch import Scratch, materialize
 
 # How much a shared clue counts when an initial could stand for several given names.
 CLUE_WEIGHTS = {"affiliation": 4, "colleague": 2, "subject": 1}
@@ -103,12 +103,13 @@ def _profiles(mentions: DataFrame) -> DataFrame:
 def _clues(profiles: DataFrame) -> DataFrame:
     """One row per profile and hashed ``clue``.
 
-    Two profiles of a name share a ``colleague`` clue if some other name is on both teams, whatever
-    their size.
+    Two profiles of a name share a ``colleague`` clue if some other name is in both their
+    collaborations, whatever their size.
     """
     joint = profiles.where(F.col("team").isNotNull()).select(
-        "profile", *_NAME, F.xxhash64("short_name").alias("a"), F.col("team").alias("b")
+        "profile", *_NAME, "team", F.xxhash64("short_name").alias("a")
     )
+    joint = materialize(lookup(joint, _collaborations(joint), ["team"]), "collaborators")
     marked = lookup(mark_squares(joint.select("a", "b").distinct()), joint, ["a", "b"])
 
     def clues_of(rows: DataFrame, **columns: str) -> DataFrame:
@@ -118,8 +119,22 @@ def _clues(profiles: DataFrame) -> DataFrame:
         )
         return rows.select("profile", *_NAME, F.inline(F.array(*clues)).alias("kind", "clue"))
 
-    own = clues_of(profiles, subject="subject", affiliation="affiliation", colleague="team")
-    return own.where(F.col("clue").isNotNull()).union(clues_of(marked, colleague="mark"))
+    own = clues_of(profiles, subject="subject", affiliation="affiliation")
+    colleagues = clues_of(joint, colleague="b").union(clues_of(marked, colleague="mark"))
+    return own.where(F.col("clue").isNotNull()).union(colleagues)
+
+
+def _collaborations(members: DataFrame) -> DataFrame:
+    """The collaboration ``b`` of each ``team``, given the names ``a`` on it.
+
+    Teams with the same two most active names are one collaboration. Any two of them have a
+    colleague in common for each name that they share, so they need not be compared. The many nearly
+    equal teams of a large experiment thus cost no more than a few.
+    """
+    members = members.select("team", "a").distinct()
+    ranked = lookup(members, members.groupBy("a").count(), ["a"])
+    most_active = F.slice(F.sort_array(F.collect_list(F.struct("count", "a")), asc=False), 1, 2)
+    return ranked.groupBy("team").agg(F.xxhash64(most_active).alias("b"))
 
 
 def _spell_out_initials(profiles: DataFrame, clues: DataFrame) -> DataFrame:

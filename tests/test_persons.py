@@ -2,9 +2,11 @@
 
 from collections import defaultdict
 
+from sheafline.operators import persons
 from sheafline.operators.persons import identify_persons
+from sheafline.sources.scratch import materialize
 from tests.support.compare import rows_of
-from tests.support.tables import frame
+from tests.support.tables import frame, papers
 
 # The person meant by the first name of each byline, the paper's category, and the byline.
 BYLINES = [
@@ -77,3 +79,13 @@ def test_one_shared_colleague_counts_in_teams_of_any_size(spark):
         "optics": "cells#0",
         "stars": "stars#0",
     }
+
+
+def test_the_work_on_a_large_collaboration_grows_with_its_mentions(spark):
+    def n_clues(n_teams):
+        names = [f"Ann Name{number}" for number in range(300)]
+        teams = (names[:absent] + names[absent + 1 :] for absent in range(n_teams))
+        mentions = persons._mentions(frame(spark, "stored_papers", papers(*teams)))
+        return persons._clues(materialize(persons._profiles(mentions), "profiles")).count()
+
+    assert n_clues(100) <= 2.1 * n_clues(50) < 10 * 100 * 300
