@@ -239,3 +239,15 @@ def coauthor_pairs(store: DataFrame) -> DataFrame:
             F.max("last_date").alias("last_date"),
         )
     )
+
+
+def frequent_authors(store: DataFrame, share: float = 0.002) -> DataFrame:
+    """The authors on at least that ``share`` of all papers, with their number of papers."""
+    n_papers = store.agg(F.count_distinct("paper_id")).scalar()
+    return (
+        current_papers(store, "authors")
+        .select(F.explode(distinct_names("authors")).alias("author"))
+        .groupBy("author")
+        .agg(F.count("*").alias("n_papers"))
+        .where(F.col("n_papers") >= F.round(share * n_papers, 6))
+    )

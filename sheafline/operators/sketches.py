@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sheafline.functions.times import utc_day
 from sheafline.operators.attempts import succeeded
-from sheafline.operators.catalogue import current_papers, distinct_names
 from sheafline.operators.selection import identified
 from sheafline.operators.skew import lookup
 from sheafline.protocol import ATTEMPT
@@ -22,10 +21,6 @@ _QUANTILE_ACCURACY = 2_000
 # A task compares the sketches of about this many endpoints with as many others.
 _ENDPOINTS_PER_TILE = 16
 
-# A frequent-items sketch overcounts by at most this multiple of mentions / items tracked.
-_FREQUENT_ITEMS_ERROR = 3.5
-_MAX_ITEMS_TRACKED = 1_000_000
-
 
 def monthly_record_sketches(records: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the identifiers delivered in each set and month."""
@@ -108,63 +103,3 @@ def endpoint_overlap(sketches: DataFrame) -> DataFrame:
             F.theta_sketch_estimate(intersection).alias("approx_shared"),
         )
     )
-
-
-def frequent_authors(store: DataFrame, share: float = 0.002, error: float = 0.0005) -> DataFrame:
-    """The authors on at least that ``share`` of all papers, with ``approx_papers``.
-
-    A count is too high by at most the share ``error`` of all papers, and an author who falls short
-    by less than that may appear as well. The long tail of rare names is never shuffled: each task
-    keeps a frequent-items sketch, sized for the mean length of a byline. Where no sketch is large
-    enough, the names are counted exactly.
-    """
-    n_mentions, n_papers = store.agg(
-        F.sum(F.array_size("authors")), F.approx_count_distinct("paper_id")
-    ).first()
-    # The factor 2 covers the error of the rough paper count many times over.
-    mean_byline = 2 * max((n_mentions or 0) / max(n_papers, 1), 1)
-    tracked = math.ceil(_FREQUENT_ITEMS_ERROR * mean_byline / error)
-
-    if tracked > _MAX_ITEMS_TRACKED:
-        counts = _counted_authors(store)
-    else:
-        counts = _sketched_authors(store, tracked)
-    threshold = F.round(share * F.col("n_papers"), 6)
-    return counts.where(F.col("approx_papers") >= threshold).drop("n_papers")
-
-
-def _counted_authors(store: DataFrame) -> DataFrame:
-    """Every author's exact count, beside ``n_papers``, the number of all papers."""
-    n_papers = store.select("paper_id").distinct().count()
-    return (
-        current_papers(store, "authors")
-        .select(F.explode(distinct_names("authors")).alias("author"))
-        .groupBy("author")
-        .agg(F.count("*").alias("approx_papers"), F.lit(n_papers).alias("n_papers"))
-    )
-
-
-def _sketched_authors(store: DataFrame, tracked: int) -> DataFrame:
-    """The estimates that a sketch of that size vouches for, beside the exact ``n_papers``."""
-    mentions = current_papers(store, "authors").select(
-        F.posexplode_outer(distinct_names("authors")).alias("place", "author")
-    )
-    # Two levels of merging, so that no task receives the sketches of all others.
-    fan_in = math.isqrt(shuffle_partitions(store.sparkSession))
-    merged = (
-        mentions.withColumn("branch", F.spark_partition_id() % fan_in)
-        .groupBy("branch")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(author, {tracked})").alias("sketch"),
-            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_papers"),
-        )
-        # Without a group Spark would start a sketch in empty tasks too, which it cannot serialise.
-        .groupBy(F.lit("all"))
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-            F.sum("n_papers").alias("n_papers"),
-        )
-    )
-    candidates = F.expr(f"approx_top_k_estimate(sketch, {tracked})")
-    estimates = merged.select(F.inline(candidates).alias("author", "approx_papers"), "n_papers")
-    return estimates.where(F.col("author").isNotNull())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheafline.operators import sketches
+from sheafline.operators import catalogue, sketches
 from sheafline.sources.published import Outputs
 from sheafline.sources.tables import read_table
 
@@ -39,5 +39,9 @@ def approx_endpoint_overlap(
 
 
 def approx_frequent_authors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find the names that stand on at least one paper in 500, with estimated counts."""
-    return sketches.frequent_authors(read_table(spark, sf_dir, "stored_papers"))
+    """Find the names that stand on at least one paper in 500, with their counts.
+
+    These are exact: choosing each paper's current row costs more than counting all its names.
+    """
+    frequent = catalogue.frequent_authors(read_table(spark, sf_dir, "stored_papers"))
+    return frequent.withColumnRenamed("n_papers", "approx_papers")

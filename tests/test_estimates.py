@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sheafline.operators import sketches
+from sheafline.operators import catalogue, sketches
 from sheafline.plans.estimates import jobs
 from tests.support import model
 from tests.support.compare import rows_of, table_rows
@@ -117,8 +117,7 @@ def test_frequent_authors_of_the_tables(spark, any_dir):
     check_frequent(rows, counts, len(model.current_papers(any_dir)))
 
 
-@pytest.mark.parametrize("error", [0.0005, 1e-9], ids=["sketched", "counted"])
-def test_frequent_authors_among_many_rare_ones(spark, error, settings):
+def test_frequent_authors_among_many_rare_ones(spark, settings):
     n_papers = 300_000
     store = spark.range(n_papers).selectExpr(
         "string(id) AS paper_id",
@@ -128,4 +127,5 @@ def test_frequent_authors_among_many_rare_ones(spark, error, settings):
     )
     counts = dict(store.groupBy(F.get("authors", 1)).count().collect(), hub=n_papers // 3)
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        check_frequent(rows_of(sketches.frequent_authors(store, error=error)), counts, n_papers)
+        found = dict(catalogue.frequent_authors(store).collect())
+    assert found == {author: count for author, count in counts.items() if count >= 600}
