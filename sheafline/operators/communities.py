@@ -1,7 +1,9 @@
 """Research groups: communities of the co-author network with a high modularity.
 
-As in the Louvain method (Blondel et al., 2008), single authors change groups and whole groups
-merge, in turn. Both steps work on the links between authors and papers, in linear time.
+As in the Leiden method (Traag, Waltman and van Eck, 2019), single authors first gather in small
+groups, any group that is not connected is split, and then whole groups merge, level by level, until
+no merge gains anything. All steps work on the links between groups and papers, of which each level
+keeps only the papers that still lie between groups.
 
 A paper with k authors ties each pair of them with the weight 1/(k-1). An author's ties therefore
 add up to their number of joint papers, their ``degree``. A group's degrees make its ``volume``.
@@ -10,27 +12,39 @@ add up to their number of joint papers, their ``degree``. A group's degrees make
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheafline.operators.network import AuthorNetwork
+from sheafline.operators.graphs import connected_components
+from sheafline.operators.network import AuthorNetwork, component_labels
 from sheafline.operators.skew import lookup, top_row
 from sheafline.sources.scratch import Scratch
 
 
-def research_groups(network: AuthorNetwork, passes: int = 2, min_tie: float = 0.05) -> DataFrame:
+def research_groups(network: AuthorNetwork, min_tie: float = 0.05) -> DataFrame:
     """Each author's ``community``, named after its first author by name, and its size.
 
-    A group joins a larger one if the ties between them exceed chance by more than the share
-    ``min_tie`` of its own ties. Unlike modularity alone, that bar does not sink as the network
-    grows, so that groups stay tight in a large catalogue. More ``passes`` give coarser groups.
+    Every community is connected. A group joins a larger one if the ties between them exceed chance
+    by more than the share ``min_tie`` of its own ties, and in the result no two groups are tied
+    like that. Unlike modularity alone, that bar does not sink as the network grows, so that groups
+    stay tight in a large catalogue.
     """
     scratch = Scratch(network.authors.sparkSession, "communities")
     mentions = network.joint_mentions
     alone = mentions.groupBy("node").agg(F.count("*").alias("degree"), F.col("node").alias("group"))
-    members, all_ties = scratch.save(alone), mentions.count()
-    if all_ties:
-        members = scratch.save(_move_authors(mentions, members, all_ties))
-        for _ in range(passes):
-            members = scratch.save(_merge_groups(mentions, members, all_ties, min_tie, scratch))
-            members = scratch.save(_move_authors(mentions, members, all_ties))
+    members, all_ties = scratch.save(alone), max(mentions.count(), 1)
+
+    # The first move forms groups, and the second lets authors choose among them.
+    members = scratch.save(_move_authors(mentions, members, all_ties))
+    members = scratch.save(_move_authors(mentions, members, all_ties))
+    members = scratch.save(_connected_parts(mentions, members))
+
+    parties, volumes = _parties(mentions, members), _volumes(members)
+    while True:
+        parties = scratch.save(_between_groups(parties, volumes))
+        merges = connected_components(_best_merges(parties, all_ties, min_tie))
+        if merges.isEmpty():
+            break
+        members, parties = _renamed(members, merges), _renamed(parties, merges)
+        groups = parties.select("group", "former", "volume").distinct()
+        volumes = groups.groupBy("group").agg(F.sum("volume").alias("volume"))
     labels = members.select("node", F.col("group").alias("community"))
     return network.name_groups(labels, "community")
 
@@ -45,58 +59,73 @@ def _volumes(members: DataFrame) -> DataFrame:
 
 
 def _parties(mentions: DataFrame, members: DataFrame) -> DataFrame:
-    """Each group on each paper, with its volume and the number of its authors ``present``."""
-    present = (
-        lookup(mentions, members, ["node"])
-        .groupBy("paper", "n_authors", "group")
-        .agg(F.count("*").alias("present"))
-    )
-    return lookup(present, _volumes(members), ["group"])
-
-
-def _leaders(parties: DataFrame, all_ties: int) -> DataFrame:
-    """For each paper, the party that has most authors beyond what its volume would suggest."""
-    excess = F.col("present") - F.col("n_authors") * (F.col("volume") / all_ties)
-    return top_row(parties, ["paper"], excess, "group")
+    """Each group on each paper, with the number of its authors ``present``."""
+    by_party = lookup(mentions, members, ["node"]).groupBy("paper", "n_authors", "group")
+    return by_party.agg(F.count("*").alias("present"))
 
 
 def _move_authors(mentions: DataFrame, members: DataFrame, all_ties: int) -> DataFrame:
-    """Move each author to the group that leads most of their papers, weighed by its share there."""
-    leaders = _leaders(_parties(mentions, members), all_ties)
+    """Move each author to the group that leads most of their papers, weighed by its share there.
+
+    A paper is led by the party that has most authors beyond what its volume would suggest.
+    """
+    chance = F.col("volume") / all_ties
+    parties = lookup(_parties(mentions, members), _volumes(members), ["group"])
+    leaders = top_row(parties, ["paper"], F.col("present") - F.col("n_authors") * chance, "group")
     votes = (
         lookup(mentions.drop("n_authors"), leaders, ["paper"])
         .groupBy("node", "group", "volume")
         .agg(F.sum(_exact(F.col("present") / F.col("n_authors"))).alias("votes"))
     )
-    excess = F.col("votes") - F.col("degree") * (F.col("volume") / all_ties)
+    excess = F.col("votes") - F.col("degree") * chance
     ballots = lookup(votes, members.select("node", "degree"), ["node"])
     return top_row(ballots, ["node"], excess, "group").select("node", "degree", "group")
 
 
-def _merge_groups(
-    mentions: DataFrame, members: DataFrame, all_ties: int, min_tie: float, scratch: Scratch
-) -> DataFrame:
-    """Let each group join the larger one that it is tied to most, by papers that either leads."""
-    parties = _parties(mentions, members)
-    rank = F.struct("volume", "group")
-    leaders = _leaders(parties, all_ties).select(
-        "paper", rank.alias("leader"), F.col("present").alias("leading")
-    )
-    weight = F.col("present") * F.col("leading") / (F.col("n_authors") - 1)
-    ties = (
-        lookup(parties, leaders, ["paper"])
-        .where(rank != F.col("leader"))
-        .groupBy(F.least(rank, "leader").alias("small"), F.greatest(rank, "leader").alias("large"))
-        .agg(F.sum(_exact(weight)).alias("tie"))
-    )
-    gain = F.col("tie") / F.col("small.volume") - F.col("large.volume") / all_ties
-    merges = scratch.save(
-        ties.where(gain > min_tie)
-        .groupBy("small.group")
-        .agg(F.max_by("large.group", F.struct(gain, "large.group")).alias("target"))
+def _connected_parts(mentions: DataFrame, members: DataFrame) -> DataFrame:
+    """Make each part of a group that hangs together by its own papers a group by itself."""
+    inside = lookup(mentions, members, ["node"]).withColumn("paper", F.struct("paper", "group"))
+    parts = members.join(component_labels(inside), "node", "left")
+    return parts.select("node", "degree", F.coalesce("component", "node").alias("group"))
+
+
+def _between_groups(parties: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The parties of the papers that have several, one row each, with their groups' volumes."""
+    summed = parties.groupBy("paper", "n_authors", "group").agg(F.sum("present").alias("present"))
+    return lookup(summed.where(F.col("present") < F.col("n_authors")), volumes, ["group"])
+
+
+def _best_merges(parties: DataFrame, all_ties: int, min_tie: float) -> DataFrame:
+    """An edge from each group ``a`` to the larger group ``b`` that it gains most by joining.
+
+    To hold the share ``min_tie`` of another's ties, a group must hold that share of the co-authors
+    on one of its papers. Few on each paper do, so the parties of a large paper are never paired.
+    The small ties on such papers are looked up afterwards, for the pairs found.
+    """
+    rank, share = F.struct("volume", "group"), F.col("present") / (F.col("n_authors") - 1)
+    smaller = parties.select("paper", "n_authors", rank.alias("small"), "present")
+    larger = parties.select("paper", rank.alias("large"), share.alias("share"))
+    strong = lookup(smaller, larger.where(F.col("share") > min_tie), ["paper"])
+    strong = strong.where(F.col("small") < F.col("large"))
+
+    on_large_papers = smaller.where(1 / (F.col("n_authors") - 1) <= min_tie)
+    sought = lookup(on_large_papers, strong.select("small", "large").distinct(), ["small"])
+    weak = lookup(sought, larger.where(F.col("share") <= min_tie), ["paper", "large"])
+
+    tie = F.sum(_exact(F.col("present") * F.col("share")))
+    gain = tie / F.col("small.volume") - F.col("large.volume") / all_ties
+    return (
+        strong.unionByName(weak)
+        .groupBy("small", "large")
+        .agg(gain.alias("gain"))
+        .where(F.col("gain") > min_tie)
+        .groupBy(F.col("small.group").alias("a"))
+        .agg(F.max_by("large.group", F.struct("gain", "large.group")).alias("b"))
     )
-    # A second hop lets a group follow a target that is itself joining another.
-    for _ in range(2):
-        moved = lookup(members, merges, ["group"], "left")
-        members = moved.select("node", "degree", F.coalesce("target", "group").alias("group"))
-    return members
+
+
+def _renamed(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """Give the rows their ``group`` after the merges, beside the ``former`` one."""
+    merged = lookup(rows, merges.withColumnRenamed("node", "group"), ["group"], "left")
+    names = {"former": F.col("group"), "group": F.coalesce("component", "group")}
+    return merged.withColumns(names).drop("component")

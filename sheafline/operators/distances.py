@@ -7,6 +7,7 @@ part finishes it.
 """
 
 import itertools
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,24 +35,41 @@ def distances(network: AuthorNetwork, origin: str | None = None) -> DataFrame:
 
 
 def _search(mentions: DataFrame, start: DataFrame) -> DataFrame:
-    """The ``distance`` of each ``node`` that can be reached. A pass writes only its own ring."""
+    """The ``distance`` of each ``node`` that can be reached. A pass writes only its own ring.
+
+    Whenever the authors inside the ring hold half of the mentions, these are dropped.
+    """
     rings = Scratch(start.sparkSession, "distances")
     inner_ring = ring = rings.save(start.select("node", "n_papers", F.lit(0).alias("distance")))
-    with Relay(mentions) as relay:
+    n_mentions, n_finished = mentions.count(), _n_mentions(ring)
+    with ExitStack() as held:
+        relay = held.enter_context(Relay(mentions))
         for radius in itertools.count(1):
             neighbours = relay.send(ring, F.col("distance") + 1, at_paper=F.min, at_author=F.min)
             # A neighbour of this ring can only have been seen in this ring or the one inside it.
             new = neighbours.join(ring.union(inner_ring), "node", "left_anti")
             inner_ring, ring = ring, rings.save(new.withColumnRenamed("received", "distance"))
-            if ring.isEmpty():
+            if not (n_on_ring := _n_mentions(ring)):
                 return rings.read_all().drop("n_papers")
-            if radius % _RINGS_BETWEEN_CHECKS == 0:
+
+            is_deep = radius % _RINGS_BETWEEN_CHECKS == 0
+            if is_deep or 2 * n_finished >= n_mentions:
                 inside = rings.read_all().where(F.col("distance") < radius).drop("n_papers")
-                tails = _tails(lookup(mentions, inside, ["node"], "left_anti"), ring)
+                mentions = materialize(lookup(mentions, inside, ["node"], "left_anti"), "mentions")
+                held.close()
+                relay = held.enter_context(Relay(mentions))
+                n_mentions, n_finished = mentions.count(), 0
+            n_finished += n_on_ring
+            if is_deep:
+                tails = _tails(mentions, ring)
                 if tails.where(F.col("size") > _MAX_TAIL_MENTIONS).isEmpty():
                     return inside.union(_search_tails(tails, radius))
 
 
+def _n_mentions(authors: DataFrame) -> int:
+    return authors.agg(F.sum("n_papers")).first()[0] or 0
+
+
 def _tails(mentions: DataFrame, ring: DataFrame) -> DataFrame:
     """The mentions in each connected ``part`` that touches the ring, with the part's ``size``.
 

@@ -1,14 +1,12 @@
 """Graph algorithms that neither a long path nor a node with very many neighbours slows down."""
 
-from collections import defaultdict, deque
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from sheafline.operators.skew import lookup
 from sheafline.session import shuffle_partitions
@@ -155,30 +153,52 @@ def depths_from_start(links: DataFrame, scope: list[str]) -> DataFrame:
 
 
 def depths_in_small_graphs(links: DataFrame, scope: list[str]) -> DataFrame:
-    """:func:`depths_from_start` for graphs of which each is known to fit into a task's memory."""
+    """:func:`depths_from_start` for graphs of which each is known to fit into a task's memory.
+
+    A task searches many graphs at once, breadth first, with one array step for each depth.
+    """
     schema = links.select(*scope, "node", F.lit(None).cast("bigint").alias("depth")).schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def breadth_first(graph: Iterator[tuple]) -> dict[object, int]:
-        leaving = defaultdict(list)
-        for *_, via, node in graph:
-            leaving[via].append(node)
-        depths, waiting = {}, deque([None])
-        while waiting:
-            via = waiting.popleft()
-            for node in leaving[via]:
-                if node not in depths:
-                    depths[node] = depths.get(via, 0) + 1
-                    waiting.append(node)
-        return depths
-
-    # Most graphs have a few links, too few to be worth an Arrow batch of their own.
+    batches_per_chunk = _BATCHES_PER_CHUNK
+
+    def numbered(values: pa.ChunkedArray) -> np.ndarray:
+        """A number from 1 for each distinct value, and 0 for null."""
+        indices = values.combine_chunks().dictionary_encode().indices
+        return indices.fill_null(-1).to_numpy().astype(np.int64) + 1
+
+    def graph_numbers(chunk: pa.Table) -> np.ndarray:
+        changes = [np.diff(numbered(chunk[name]), prepend=-1) for name in scope]
+        return np.cumsum(np.any(changes, axis=0))
+
+    def breadth_first(chunk: pa.Table) -> pa.Table:
+        names = numbered(pa.chunked_array(chunk["via"].chunks + chunk["node"].chunks))
+        in_graph = np.tile(graph_numbers(chunk), 2) * (len(names) + 1) + names
+        via, node = np.unique(in_graph, return_inverse=True)[1].reshape(2, -1)
+        by_via = np.argsort(via)
+        first_link = np.searchsorted(via[by_via], np.arange(len(names) + 1))
+
+        depth_of_link, seen = np.zeros(len(chunk), np.int64), np.zeros(len(names), bool)
+        leaving, depth = np.flatnonzero(names[: len(chunk)] == 0), 0
+        while len(leaving := leaving[~seen[node[leaving]]]):
+            reached, by_link = np.unique(node[leaving], return_index=True)
+            depth += 1
+            seen[reached], depth_of_link[leaving[by_link]] = True, depth
+            sizes = first_link[reached + 1] - first_link[reached]
+            skipped = np.repeat(first_link[reached + 1] - np.cumsum(sizes), sizes)
+            leaving = by_via[skipped + np.arange(len(skipped))]
+        found = chunk.drop_columns("via").append_column("depth", [depth_of_link])
+        return found.filter(depth_of_link > 0)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        graphs = groupby(rows, lambda row: row[: len(scope)])
-        found = ((*name, *end) for name, graph in graphs for end in breadth_first(graph).items())
-        while chunk := list(islice(found, 10_000)):
-            yield pa.record_batch(list(zip(*chunk, strict=True)), arrow_schema)
+        unfinished = []
+        while more := list(islice(batches, batches_per_chunk)):
+            chunk = pa.Table.from_batches(unfinished + more)
+            # The last graph may go on in the next batch.
+            n_whole = int(graph_numbers(chunk).argmax())
+            if n_whole:
+                yield from breadth_first(chunk[:n_whole]).to_batches()
+            unfinished = chunk[n_whole:].to_batches()
+        if unfinished:
+            yield from breadth_first(pa.Table.from_batches(unfinished)).to_batches()
 
     return (
         links.select(*scope, "via", "node")

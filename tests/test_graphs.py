@@ -61,6 +61,13 @@ def test_a_long_chain_with_loops_and_detours_takes_few_passes(spark, monkeypatch
     assert len(passes) < 40
 
 
+def test_a_graph_may_span_several_chunks(spark, monkeypatch, settings):
+    monkeypatch.setattr(graphs, "_BATCHES_PER_CHUNK", 2)
+    paths = [(size, node or None, node + 1) for size in range(40) for node in range(size)]
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        check_depths(spark, paths)
+
+
 def test_many_small_graphs_are_searched_by_many_tasks(spark):
     links = spark.range(60_000).selectExpr(
         "id div 3 AS graph", "nullif(id % 3, 0) AS via", "id % 3 + 1 AS node"
@@ -153,6 +160,16 @@ def test_distances_whenever_the_tails_are_split_off(spark, tmp_path, monkeypatch
     assert_same_rows(jobs.collaboration_distance(spark, folder), expected)
 
 
+def test_later_rings_read_fewer_mentions(spark, tmp_path, monkeypatch):
+    held = []
+    monkeypatch.setattr(distances, "Relay", lambda rows: held.append(rows) or network.Relay(rows))
+    star = [["hub", f"guest {number}"] for number in range(100)]
+    folder = write_tables(tmp_path, stored_papers=papers(*star, ["hub", "a"], "ab", "bc", "cd"))
+    found = jobs.collaboration_distance(spark, folder)
+    assert_same_rows(found, model.collaboration_distance(folder))
+    assert held[-1].count() < held[0].count() / 10
+
+
 def test_distances_from_a_chosen_author(spark, tmp_path):
     folder = write_tables(tmp_path, stored_papers=papers("ab", "bc", "d"))
     found = dict(jobs.collaboration_distance(spark, folder, origin="c").collect())
@@ -191,18 +208,29 @@ def test_planted_groups_are_recovered(spark, tmp_path):
     assert found == {(group[0], len(group)): group for group in [*groups, ["alone"]]}
 
 
-def test_communities_are_modular_and_repeatable(spark, sample_dir, settings):
+def test_communities_are_final_connected_modular_and_repeatable(spark, sample_dir, settings):
     rows = rows_of(jobs.author_communities(spark, sample_dir))
     community = {row["author"]: row["community"] for row in rows}
     teams = model.teams_by_author(sample_dir)
+    sizes = {row["community"]: row["community_size"] for row in rows}
     assert len(rows) == len(teams)
 
-    inside, volumes = 0, Counter()
+    inside, volumes, between = 0, Counter(), Counter()
     for author, own in teams.items():
         for others in (team - {author} for team in own if len(team) > 1):
             volumes[community[author]] += 1
             inside += sum(community[other] == community[author] for other in others) / len(others)
+            for other in others:
+                between[community[author], community[other]] += 1 / len(others)
     ties = volumes.total()
+    for (small, large), tie in between.items():
+        if small != large and volumes[small] <= volumes[large]:
+            assert tie / volumes[small] - volumes[large] / ties <= 0.0501
+
+    def fellows(author):
+        return {a for team in teams[author] for a in team if community[a] == community[author]}
+
+    assert all(len(model.hops_from(name, fellows)) == size for name, size in sizes.items())
     assert inside / ties - sum((volume / ties) ** 2 for volume in volumes.values()) > 0.9
 
     with settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
