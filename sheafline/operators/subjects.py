@@ -1,19 +1,18 @@
-"""Predicting a paper's subject from its text."""
+"""Predicting a paper's subject from its text.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+The model is complement naive Bayes (Rennie et al., 2003), which needs a single pass over the text
+and does not favour the subjects that have most papers. It is a table with one weight per subject
+and word that occur together, so it takes any number of both.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.functions.text import terms
 from sheafline.operators.catalogue import current_papers, primary_subject
+from sheafline.operators.skew import lookup
 
-# The model has a weight per subject and hashed word. Many subjects get fewer buckets, so that it
-# never exceeds 128 MB, whatever the size of the catalogue.
-_MAX_WEIGHTS = 2**24
-_MAX_BUCKETS = 2**16
-_MAX_SUBJECTS = 2**14
+_SMOOTHING = 0.2
 
 
 def subject_examples(store: DataFrame) -> DataFrame:
@@ -27,29 +26,51 @@ def subject_examples(store: DataFrame) -> DataFrame:
     )
 
 
-def ranked_subjects(examples: DataFrame) -> list[str]:
-    """The subjects of labelled examples, the commonest first."""
-    counts = examples.groupBy("subject").count().orderBy(F.desc("count"), "subject")
-    subjects = [row["subject"] for row in counts.take(_MAX_SUBJECTS + 1)]
-    if len(subjects) > _MAX_SUBJECTS:
-        raise ValueError(f"Cannot learn more than {_MAX_SUBJECTS} subjects.")
-    return subjects
+def commonest_subject(examples: DataFrame) -> str | None:
+    """The subject with most examples, the first by name among equals; ``None`` without any."""
+    top = examples.groupBy("subject").count().orderBy(F.desc("count"), "subject").first()
+    return top and top["subject"]
+
 
+def _millionths(value: Column) -> Column:
+    """A logarithm as a whole number, whose sums do not depend on the order of the rows."""
+    return F.round(value * 1e6).cast("bigint")
 
-def train_subject_model(examples: DataFrame, subjects: list[str]) -> PipelineModel:
-    """A model that adds ``predicted_subject`` to rows with ``terms``.
 
-    It is complement naive Bayes (Rennie et al., 2003), which needs a single pass over the text and
-    does not favour the subjects that have most papers.
+def train_subject_model(examples: DataFrame) -> DataFrame:
+    """The model: a ``weight`` per ``term`` and ``subject``, beside the subject's ``base`` weight.
+
+    A subject scores by how unlikely a text is in all other subjects. That is its base for every
+    word of the text, plus the weight of each word that it has itself.
     """
-    buckets = min(_MAX_BUCKETS, _MAX_WEIGHTS // len(subjects))
-    labelled = StringIndexerModel.from_labels(subjects, "subject", "label").transform(examples)
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets),
-        NaiveBayes(modelType="complement", smoothing=0.2, rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_subject", labels=subjects),
-    ]
-    return Pipeline(stages=stages).fit(labelled)
+    uses = examples.select("subject", F.explode("terms").alias("term"))
+    counts = uses.groupBy("term", "subject").count()
+    by_term = counts.groupBy("term").agg(F.sum("count").alias("of_term"))
+    by_subject = counts.groupBy("subject").agg(F.sum("count").alias("of_subject"))
+    smoothed = F.col("of_term") + _SMOOTHING
+    of_all = by_term.agg(F.sum(smoothed)).scalar()
+    return lookup(lookup(counts, by_term, ["term"]), by_subject, ["subject"]).select(
+        "term",
+        "subject",
+        _millionths(F.log(smoothed / (smoothed - F.col("count")))).alias("weight"),
+        _millionths(F.log(of_all - F.col("of_subject"))).alias("base"),
+    )
+
+
+def with_predicted_subject(papers: DataFrame, model: DataFrame, otherwise: str | None) -> DataFrame:
+    """Replace each paper's ``terms`` by the best of the subjects that have any of them."""
+    size, term = F.size("terms").alias("size"), F.explode("terms").alias("term")
+    score = F.sum("weight") + F.max(F.col("size") * F.col("base"))
+    best = (
+        lookup(papers.select("paper_id", size, term), model, ["term"])
+        .groupBy("paper_id", "subject")
+        .agg(score.alias("score"))
+        .groupBy("paper_id")
+        .agg(F.min_by("subject", F.struct(-F.col("score"), "subject")).alias("predicted_subject"))
+    )
+    predicted = papers.drop("terms").join(best, "paper_id", "left")
+    fallback = F.lit(otherwise).cast("string")
+    return predicted.withColumn("predicted_subject", F.coalesce("predicted_subject", fallback))
 
 
 def accuracy_report(predictions: DataFrame, commonest: str | None) -> DataFrame:

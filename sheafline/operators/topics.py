@@ -1,102 +1,182 @@
-"""Topics of the catalogue, learnt from titles and abstracts without regard to categories."""
+"""Topics of the catalogue, learnt from titles and abstracts without regard to categories.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is smoothed probabilistic latent semantic analysis (Hofmann, 1999): a topic is a
+distribution over words, and a paper a mix of topics. Every word is hashed to one of a fixed number
+of *features*, and every pass of the training reads all papers, at any size of the catalogue.
+
+The task functions are closures, so that the executors need not import this package.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheafline.functions.text import terms
 from sheafline.operators.catalogue import current_papers
+from sheafline.operators.skew import lookup
 from sheafline.session import shuffle_partitions
 
-# The model has one weight per topic and word of the vocabulary, whatever the number of papers.
-_VOCABULARY_SIZE = 2**15
+# The model has at most one row per feature, which makes a megabyte per topic.
+_N_FEATURES = 2**18
 
-# A word says something about a topic if it is neither a one-off nor on every twentieth paper.
-_MIN_PAPERS = 2
-_MAX_SHARE = 0.05
-_ALWAYS_RARE = 20
+# What each topic is credited with in every feature, and in every paper, before anything is seen.
+_WORD_PRIOR, _MIX_PRIOR = 0.1, 0.1
+
+# A task fits the mixes of about this many entries at a time, in this many steps.
+_ENTRIES_AT_ONCE, _MIX_STEPS = 4096, 15
 
-# Priors below one half make online inference settle on its first guess.
-_PRIOR = 0.6
-_PAPERS_PER_PASS = 2_500
 _LABEL_WORDS = 8
 
+Batches = Iterator[pa.RecordBatch]
 
-def paper_terms(store: DataFrame) -> DataFrame:
-    """The ``terms`` of each current paper's whole title and abstract.
 
-    Inference is slow for the size of its input, so the papers are spread over all tasks.
-    """
+def paper_terms(store: DataFrame) -> DataFrame:
+    """The ``terms`` of each current paper's whole title and abstract."""
     papers = current_papers(store, "title", "abstract_text")
-    spread = papers.repartition(shuffle_partitions(store.sparkSession), F.xxhash64("paper_id"))
-    return spread.sortWithinPartitions("paper_id").select(
-        "paper_id", terms("title", "abstract_text").alias("terms")
-    )
+    return papers.select("paper_id", terms("title", "abstract_text").alias("terms"))
 
 
-def train_topic_model(papers: DataFrame, n_topics: int, passes: int = 20) -> PipelineModel:
-    """Latent Dirichlet allocation by online inference (Hoffman, Blei and Bach, 2010).
+def paper_features(papers: DataFrame) -> DataFrame:
+    """The ``entries`` of each paper with words: its features with their weights.
 
-    Each pass learns from a fresh share of the papers. In a large catalogue the shares add up to the
-    whole; a small one is read in full each time.
+    A feature weighs the less the more papers have it, and a one-off half, but none is dropped.
+    """
+    uses = papers.select("paper_id", F.explode("terms").alias("term"))
+    feature = F.pmod(F.hash("term"), F.lit(_N_FEATURES)).alias("feature")
+    counts = uses.groupBy("paper_id", feature).count()
+    spread = counts.groupBy("feature").agg(F.count("*").alias("n_papers"))
+    telling = F.log((papers.count() + 1) / F.col("n_papers")) * (1 - 0.5 / F.col("n_papers"))
+    entry = F.struct("feature", (F.log1p("count") * telling).cast("float").alias("weight"))
+    entries = F.sort_array(F.collect_list(entry)).alias("entries")
+    # Fitting is slow for the size of its input, so even few papers are spread over all tasks.
+    n_tasks = shuffle_partitions(papers.sparkSession)
+    weighted = lookup(counts, spread, ["feature"]).repartition(n_tasks, "paper_id")
+    return weighted.groupBy("paper_id").agg(entries)
+
+
+class TopicModel:
+    """For each of the sorted ``features``, its ``shares`` in all topics."""
+
+    def __init__(self, features: np.ndarray, credits: np.ndarray):
+        self.features = features
+        smoothed = credits + _WORD_PRIOR
+        self.shares = (smoothed / smoothed.sum(axis=0)).astype(np.float32)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``feature``, which is ``pmod(hash(word), 2^18)``, with its ``shares``."""
+        shares = pa.array(list(self.shares), pa.list_(pa.float32()))
+        return spark.createDataFrame(pa.table({"feature": self.features, "shares": shares}))
+
+    def mixer(self) -> Callable[[Batches], Iterator[tuple]]:
+        """A function that fits the mixes of papers, a few papers at a time.
+
+        It yields these papers, their mixes and, for each of their entries, its row in the model,
+        its weight divided among the topics, and its weighted log-likelihood.
+        """
+        known, shares = self.features, self.shares
+
+        def fit(papers: pa.RecordBatch) -> tuple:
+            features, weights = map(np.asarray, papers["entries"].flatten().flatten())
+            sizes = papers["entries"].value_lengths().to_numpy()
+            starts, rows = np.cumsum(sizes) - sizes, np.searchsorted(known, features)
+            own = joint = shares[rows]
+            for _ in range(_MIX_STEPS):
+                likelihoods = np.einsum("ij->i", joint)
+                credits = joint * (weights / likelihoods)[:, None]
+                mixes = np.add.reduceat(credits, starts) + _MIX_PRIOR
+                mixes /= mixes.sum(axis=1, keepdims=True)
+                joint = own * np.repeat(mixes, sizes, axis=0)
+            return papers, mixes, rows, credits, weights * np.log(likelihoods)
+
+        def fit_all(batches: Batches) -> Iterator[tuple]:
+            for batch in batches:
+                ends = np.cumsum(batch["entries"].value_lengths().to_numpy())
+                _, firsts, sizes = np.unique(ends // _ENTRIES_AT_ONCE, True, return_counts=True)
+                yield from map(fit, map(batch.slice, firsts, sizes))
+
+        return fit_all
+
+
+def _tally(papers: DataFrame, model: TopicModel) -> tuple[np.ndarray, float]:
+    """One pass over all papers: each feature's credit to each topic, and the log-likelihood."""
+    fit_all, (n_rows, n_topics) = model.mixer(), model.shares.shape
+    names = [f"sum_{number}" for number in range(n_topics + 1)]
+
+    def tally(batches: Batches) -> Batches:
+        sums = np.zeros((len(names), n_rows))
+        for _, _, rows, credits, log_likelihoods in fit_all(batches):
+            for total, values in zip(sums, [*credits.T, log_likelihoods], strict=True):
+                np.add.at(total, rows, values.astype(np.float64))
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([seen, *sums[:, seen]], ["row", *names])
+
+    partial = papers.mapInArrow(tally, "row bigint, " + ", ".join(f"{n} double" for n in names))
+    table = partial.groupBy("row").sum(*names).toArrow().sort_by("row").drop_columns("row")
+    sums = np.column_stack([column.to_numpy() for column in table.columns])
+    return sums[:, :-1], sums[:, -1].sum()
+
+
+def train_topic_model(papers: DataFrame, n_topics: int, tolerance: float = 0.01) -> TopicModel:
+    """Fit the model to :func:`paper_features` by expectation maximisation, from a random start.
+
+    It has converged when a pass adds less than the share ``tolerance`` to the gain in likelihood
+    that all passes have made.
     """
-    n_papers = papers.count()
-    most_papers = max(_MAX_SHARE * n_papers, _ALWAYS_RARE)
-    telling = (
-        papers.select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
+    used = papers.select(F.explode("entries.feature")).distinct()
+    features = np.sort(used.toArrow().column(0).to_numpy())
+    model = TopicModel(features, np.random.default_rng(1).gamma(10, size=(len(features), n_topics)))
+    likelihoods = []
+    while len(features):
+        credits, likelihood = _tally(papers, model)
+        model = TopicModel(features, credits)
+        likelihoods.append(likelihood)
+        # The first pass only learns how frequent the words are, which is no gain of the topics.
+        gains = np.diff(likelihoods[1:])
+        if len(gains) and gains[-1] <= tolerance * gains.sum():
+            break
+    return model
+
+
+def topic_mixes(papers: DataFrame, model: TopicModel) -> DataFrame:
+    """The ``topic_mix`` and ``main_topic`` of each of the :func:`paper_features`."""
+    fit_all = model.mixer()
+
+    def mix(batches: Batches) -> Batches:
+        for part, mixes, *_ in fit_all(batches):
+            exact = mixes / mixes.sum(axis=1, keepdims=True, dtype=np.float64)
+            columns = [part["paper_id"], mixes.argmax(axis=1).astype(np.int32), list(exact)]
+            yield pa.record_batch(columns, ["paper_id", "main_topic", "topic_mix"])
+
+    return papers.mapInArrow(mix, "paper_id string, main_topic int, topic_mix array<double>")
+
+
+def describe_topics(papers: DataFrame, mixes: DataFrame, n_topics: int) -> DataFrame:
+    """Each of the :func:`paper_terms` with its mix, and its main topic's share and typical words.
+
+    A word is typical if many papers of the topic have it and few others. A paper without words has
+    an even mix and no main topic.
+    """
+    mixed = papers.join(mixes, "paper_id", "left")
+    uses = mixed.select("main_topic", F.explode(F.array_distinct("terms")).alias("term"))
+    in_all_topics = F.sum("count").over(Window.partitionBy("term"))
+    best_first = Window.partitionBy("main_topic").orderBy(F.desc("typical"), "term")
+    words = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    labels = (
+        uses.groupBy("main_topic", "term")
         .count()
-        .where(F.col("count").between(_MIN_PAPERS, most_papers))
-        .orderBy(F.desc("count"), "term")
-    )
-    # Without any telling word, one that matches nothing leaves every paper without a topic.
-    vocabulary = [row["term"] for row in telling.take(_VOCABULARY_SIZE)] or [""]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    allocation = LDA(
-        k=n_topics,
-        maxIter=passes,
-        seed=1,
-        subsamplingRate=min(1.0, max(1 / passes, _PAPERS_PER_PASS / max(n_papers, 1))),
-        learningOffset=1.0,
-        docConcentration=[_PRIOR],
-        topicConcentration=_PRIOR,
-        optimizeDocConcentration=False,
+        .withColumn("typical", F.col("count") * F.log((papers.count() + 1) / in_all_topics))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= _LABEL_WORDS)
+        .groupBy("main_topic")
+        .agg(F.array_join(words, " ").alias("topic_words"))
     )
-    if n_papers == 0:
-        papers = papers.sparkSession.createDataFrame([([],)], "terms array<string>")
-    return PipelineModel([counter, allocation.fit(counter.transform(papers))])
-
-
-def topic_words(model: PipelineModel) -> list[list[str]]:
-    """The words that weigh most in each topic. They come from the model, one row per topic."""
-    counter, allocation = model.stages
-    vocabulary = counter.vocabulary
-    described = allocation.describeTopics(_LABEL_WORDS).collect()
-    return [[vocabulary[at] for at in row["termIndices"]] for row in sorted(described)]
-
-
-def topic_mixes(papers: DataFrame, model: PipelineModel) -> DataFrame:
-    """Each paper's ``topic_mix``, and its ``main_topic`` with that topic's share and words.
-
-    A paper without any word of the vocabulary has an even mix and no main topic.
-    """
-    words = topic_words(model)
-    labels = F.array(*(F.lit(" ".join(label)) for label in words))
-    mix = F.col("mix")
-    has_topic = F.array_max(mix) > 0
-    main_topic = F.when(has_topic, F.array_position(mix, F.array_max(mix)).cast("int") - 1)
-    even = F.array_repeat(F.lit(1 / len(words)), len(words))
-    return (
-        model.transform(papers)
-        .select("paper_id", vector_to_array(F.col("topicDistribution")).alias("mix"))
-        .select(
-            "paper_id",
-            main_topic.alias("main_topic"),
-            F.get(mix, main_topic).alias("main_share"),
-            F.get(labels, main_topic).alias("topic_words"),
-            F.when(has_topic, mix).otherwise(even).alias("topic_mix"),
-        )
+    return lookup(mixed.drop("terms"), labels, ["main_topic"], "left").select(
+        "paper_id",
+        "main_topic",
+        F.get("topic_mix", "main_topic").alias("main_share"),
+        "topic_words",
+        F.coalesce("topic_mix", F.array_repeat(F.lit(1 / n_topics), n_topics)).alias("topic_mix"),
     )
