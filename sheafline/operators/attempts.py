@@ -27,9 +27,10 @@ HEALTH_SUMS = ("n_attempts", "n_ok", "n_throttled", "n_transport_errors", "n_tim
 
 
 def attempt_order() -> Ordering:
-    """The order in which a run's one client made its tries, in blocks of an hour."""
+    """The order in which a run's one client made its tries, in blocks of hours and seconds."""
     in_time = ["started_at", "set_spec", "page_seq", "attempt"]
-    return Ordering(["harvest_id"], in_time, [time_slot("started_at", 3600)])
+    blocks = [time_slot("started_at", seconds) for seconds in (3600, 1)]
+    return Ordering(["harvest_id"], in_time, blocks)
 
 
 def succeeded() -> Column:

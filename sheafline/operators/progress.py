@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sheafline.functions import progress as rule
 from sheafline.functions.text import empty_to_null, or_zero
-from sheafline.operators.skew import Ordering, earliest, highest, latest, look_back, top_row, total
+from sheafline.operators.skew import Ordering, earliest, latest, look_back, top_row, total
 from sheafline.protocol import CHAIN, PAGE
 
 RULE_INPUTS = ("n_records", "next_token", "list_cursor", "list_size")
@@ -87,10 +87,14 @@ def walk(
     )
 
 
+def rule_inputs(repaired: bool) -> tuple[str, ...]:
+    """The columns of a page that the strict or the repaired rule reads."""
+    return (*RULE_INPUTS, "page_status", "error_code") if repaired else RULE_INPUTS
+
+
 def walk_log(page_log: DataFrame, *, repaired: bool = False) -> DataFrame:
     """:func:`walk` over a page log, which may hold a page several times."""
-    inputs = (*RULE_INPUTS, "page_status", "error_code") if repaired else RULE_INPUTS
-    return walk(distinct_pages(page_log, *inputs), repaired=repaired)
+    return walk(distinct_pages(page_log, *rule_inputs(repaired)), repaired=repaired)
 
 
 def ends_chain(outcome: str = "outcome") -> Column:
@@ -100,9 +104,14 @@ def ends_chain(outcome: str = "outcome") -> Column:
 
 def until_end(walked: DataFrame) -> DataFrame:
     """The walked pages up to and including the one that ends their chain."""
-    by_place = Ordering(CHAIN, ["place"], [F.shiftright("place", _PAGE_BLOCK_BITS)])
-    marked = look_back(walked, by_place, ended=highest(ends_chain()))
-    return marked.where(~F.col("ended").eqNullSafe(True)).drop("ended")
+    place = F.col("place")
+    last_place = F.coalesce(F.min(F.when(ends_chain(), place)), F.max(place)).alias("last_place")
+    # Each block of a chain gets its own copy of the end, so that a long chain is never gathered.
+    blocks = F.explode(F.sequence(F.lit(0), F.shiftright("last_place", _PAGE_BLOCK_BITS)))
+    ends = walked.groupBy(*CHAIN).agg(last_place).withColumn("block", blocks)
+    in_blocks = walked.withColumn("block", F.shiftright(place, _PAGE_BLOCK_BITS))
+    bounded = in_blocks.join(ends, [*CHAIN, "block"]).where(place <= F.col("last_place"))
+    return bounded.drop("block", "last_place")
 
 
 def page_outcomes(page_log: DataFrame, *, repaired: bool = False) -> DataFrame:

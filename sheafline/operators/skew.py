@@ -82,10 +82,10 @@ def look_back(rows: DataFrame, ordering: Ordering, **folds: Fold) -> DataFrame:
     folds = {**folds, "_rows_before": total(F.lit(1))}
     blocks = {f"_block_{level}": block for level, block in enumerate(ordering.blocks)}
     values = {f"_own_{name}": fold.value for name, fold in folds.items()}
-    # Spark infers this filter for the summaries alone. Stated for all, it lets both share a scan.
-    for column in (*ordering.keys, *ordering.by):
-        rows = rows.where(F.col(column).isNotNull())
     staged = rows.withColumns({**blocks, **values})
+    # Spark infers this filter for the summaries alone. Stated for all, it lets both share a scan.
+    for column in (*ordering.keys, *ordering.by, *list(blocks)[:-1]):
+        staged = staged.where(F.col(column).isNotNull())
     folded = _fold_blocks(staged, [*ordering.keys, *blocks], ordering.by, len(blocks), folds)
     return folded.drop("_rows_before", *blocks, *values)
 
