@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.functions.progress import COMPLETE
-from sheafline.functions.text import is_blank
-from sheafline.operators import bodies, progress
-from sheafline.operators.requests import as_requests
-from sheafline.operators.skew import lookup
+from sheafline.functions.text import is_blank, or_zero
+from sheafline.operators import bodies, envelopes, progress
+from sheafline.operators.requests import as_requests, with_run_settings
+from sheafline.operators.sieve import Sieve
+from sheafline.operators.skew import look_back, lookup, total
 from sheafline.protocol import CHAIN, LIST_RECORDS, LIST_SETS, PAGE
+from sheafline.sources.scratch import materialize
+
+# As a page number or response id, this puts a row before all real ones.
+_FIRST = -(2**63)
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -51,19 +56,26 @@ def with_run_verdict(states: DataFrame) -> DataFrame:
     return lookup(states, runs, ["harvest_id"])
 
 
-def answered_requests(responses: DataFrame, pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each record page up to its chain's end, as the request row that it answers plus its ``body``.
-
-    ``pages`` are the summaries of the responses, and both must be distinct. The chains are walked
-    on the summaries alone, and the bodies join in at the end. Unknown runs give nothing.
-    """
-    carried = progress.until_end(_walk_responses(pages)).select(
+def _carried_states(walked: DataFrame) -> DataFrame:
+    """The token and the counters that the request for each page carried, up to its chain's end."""
+    return progress.until_end(walked).select(
         "response_id",
-        *CHAIN,
+        *PAGE,
         "resume_before.*",
         F.col("seen_before").alias("current_size"),
         F.col("expected_before").alias("complete_size"),
     )
+
+
+def answered_requests(
+    responses: DataFrame, pages: DataFrame, runs: DataFrame, *, repaired: bool = False
+) -> DataFrame:
+    """Each record page up to its chain's end, as the request row that it answers plus its ``body``.
+
+    ``pages`` are the summaries of the responses, and both must be distinct. The chains are walked
+    on the summaries alone, and the bodies join in at the end. Unknown runs give nothing.
+    """
+    carried = _carried_states(_walk_responses(pages, repaired=repaired))
     settings = runs.select("harvest_id", "base_url", "from_date", "until_date")
     fetched = bodies.with_verb(responses, LIST_RECORDS).select(
         "response_id", "metadata_prefix", "body"
@@ -71,3 +83,66 @@ def answered_requests(responses: DataFrame, pages: DataFrame, runs: DataFrame) -
     # The bodies stream past a hash table of the small rows. They are never sorted or broadcast.
     requests = lookup(carried, settings, ["harvest_id"]).hint("shuffle_hash")
     return as_requests(requests.join(fetched, "response_id"), LIST_RECORDS)
+
+
+def restored_requests(
+    wanted: DataFrame, page_log: DataFrame, responses: DataFrame, runs: DataFrame
+) -> DataFrame:
+    """The request row for each ``wanted`` page, with the state that the pages before it left.
+
+    A chain's pages are its logged ones or, if it has none, its responses. A page of an unknown run,
+    or one that comes after its chain's end, gives no row.
+    """
+    chains, chain = Sieve(wanted.select(F.struct(*CHAIN))), F.struct(*CHAIN)
+    logged = progress.distinct_pages(chains.suspects(page_log, chain), *progress.RULE_INPUTS)
+    fetched = bodies.summarize_pages(chains.suspects(responses, chain).where(~is_blank("set_spec")))
+    fetched = lookup(fetched.distinct(), logged.select(*CHAIN).distinct(), CHAIN, "left_anti")
+
+    # A wanted page has no size, so it leaves the state as it finds it.
+    pages = wanted.select(*PAGE, F.lit(_FIRST).alias("response_id"))
+    for real in (logged.withColumn("response_id", F.lit(0)), fetched):
+        pages = pages.unionByName(real, allowMissingColumns=True)
+    walked = progress.walk(materialize(pages, "chain-pages"), progress.response_order())
+    carried = _carried_states(walked).where(F.col("response_id") == _FIRST).drop("response_id")
+    return as_requests(with_run_settings(carried, runs), LIST_RECORDS)
+
+
+def flags_after(chains: DataFrame, judged: DataFrame) -> DataFrame:
+    """The flag of each of the chains: done if one of the judged pages completed it."""
+    completed = judged.where(F.col("outcome") == COMPLETE).select(*CHAIN, F.lit(True))
+    writes = chains.select(*CHAIN, F.lit(False).alias("done")).union(completed)
+    return writes.groupBy(*CHAIN).agg(F.bool_or("done").alias("done"))
+
+
+def request_history(work: DataFrame, responses: DataFrame, ended: DataFrame) -> DataFrame:
+    """The lines of the fetcher's work lists, numbered in each chain by the pages that caused them.
+
+    A line's ``message_id`` is the id of that page's response, and null for a first request. The
+    last request of a chain that is not among those ``ended`` is ``waiting``.
+    """
+    reason = F.coalesce(F.get_json_object("payload", "$.reason"), F.lit("first"))
+    requests = envelopes.unpack(work.drop("request_type")).select(
+        *CHAIN,
+        reason.alias("reason"),
+        F.col("message_id").alias("response_id"),
+        "token",
+        *envelopes.carried_sizes(),
+        "url",
+    )
+    placed = lookup(requests, responses.select("response_id", "page_seq"), ["response_id"], "left")
+    placed = materialize(placed.fillna(_FIRST, ["page_seq", "response_id"]), "placed-requests")
+    numbered = look_back(placed, progress.response_order(), request_no=total(F.lit(1)))
+
+    sizes = placed.groupBy(*CHAIN).count().join(ended, list(CHAIN), "left_anti")
+    request_no = or_zero("request_no")
+    return lookup(numbered, sizes, CHAIN, "left").select(
+        *CHAIN,
+        request_no.alias("request_no"),
+        "reason",
+        F.when(request_no > 0, F.col("response_id")).alias("response_id"),
+        "token",
+        "current_size",
+        "complete_size",
+        "url",
+        F.col("count").eqNullSafe(request_no + 1).alias("waiting"),
+    )

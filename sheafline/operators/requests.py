@@ -99,7 +99,7 @@ def with_params(specs: DataFrame) -> DataFrame:
 
 
 def dispatch(messages: DataFrame) -> DataFrame:
-    """Check each queued request and render its URL. A message that fails keeps its ``payload``."""
+    """Check each queued request and render its URL, beside its ``payload``."""
     status = (
         F.when(~F.col("readable"), UNREADABLE)
         .when(F.col("stray_keys"), "unknown_parameter")
@@ -115,7 +115,7 @@ def dispatch(messages: DataFrame) -> DataFrame:
             "status",
             F.when(ready, F.col("request_type")).alias("request_type"),
             F.when(ready, request_url()).alias("url"),
-            F.when(~ready, F.col("payload")).alias("payload"),
+            "payload",
         )
         .distinct()
     )

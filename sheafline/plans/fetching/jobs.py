@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.functions.urls import request_url
-from sheafline.operators import attempts, envelopes, requests
-from sheafline.plans.inputs import read_chain_states, read_flags, read_registered_chains
+from sheafline.operators import attempts, envelopes, harvest, requests
+from sheafline.plans.inputs import read_chain_states, read_flags, read_queue, read_registered_chains
 from sheafline.protocol import CHAIN, PAGE
 from sheafline.sources.published import JSON_LINES, Outputs
-from sheafline.sources.queues import read_envelope_files
+from sheafline.sources.queues import read_envelope_files, read_envelope_queue
 from sheafline.sources.scratch import materialize
 from sheafline.sources.tables import read_distinct, read_table
 
@@ -61,16 +61,23 @@ def next_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def dispatch_requests(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def dispatch_requests(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    *,
+    envelope_dir: str | None = None,
+) -> DataFrame:
     """Check each queued request and render the URL to fetch.
 
     Writes the ``work_list`` for the fetcher and the ``quarantine`` of messages that are not ready.
+    An ``envelope_dir``, such as the ``requests`` of another job, is read in place of the queue.
     """
-    checked = requests.dispatch(read_table(spark, sf_dir, "request_queue"))
+    checked = requests.dispatch(read_queue(spark, sf_dir, "request_queue", envelope_dir))
     checked = materialize(checked, "checked-requests")
     ready = F.col("status") == requests.READY
     Outputs(spark, output_dir, "dispatch-requests").publish_all(
-        work_list=(checked.where(ready).drop("status", "payload"), JSON_LINES),
+        work_list=(checked.where(ready).drop("status"), JSON_LINES),
         quarantine=checked.where(~ready).drop("request_type", "url"),
     )
     return checked.drop("payload")
@@ -102,7 +109,8 @@ def prune_request_queue(
 def resolve_attempts(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Settle each request from its logged tries and say whether it is parsed or queued again.
 
-    Writes ``requeue``, the requests whose last try ended in a transport error.
+    Writes ``requeue``, the requests whose last try ended in a transport error. The job
+    ``requeue_failed_requests`` makes them fetchable again.
     """
     resolved = attempts.resolve_attempts(read_table(spark, sf_dir, "fetch_attempts"))
     resolved = materialize(resolved.drop("retries"), "resolved-requests")
@@ -111,6 +119,32 @@ def resolve_attempts(spark: SparkSession, sf_dir: str, output_dir: str | None =
     return resolved
 
 
+def requeue_failed_requests(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Queue each request that ended in a transport error again, with its token and its counters.
+
+    Writes the envelopes as ``requests`` and dispatches them to a ``work_list``, which is returned.
+    """
+    resolved = attempts.resolve_attempts(read_table(spark, sf_dir, "fetch_attempts"))
+    failed = materialize(resolved.where(F.col("next_step") == "requeue").select(*PAGE), "failed")
+    tables = (read_table(spark, sf_dir, name) for name in ("page_log", "responses", "harvest_runs"))
+    restored = harvest.restored_requests(failed, *tables)
+
+    outputs = Outputs(spark, output_dir, "requeue-failed-requests")
+    outputs.publish("requests", envelopes.pack(restored, *PAGE), JSON_LINES)
+    dispatched = requests.dispatch(read_envelope_queue(spark, outputs.path("requests")))
+    work = outputs.publish("work_list", dispatched.drop("status"), JSON_LINES)
+    return envelopes.unpack(work.drop("request_type")).select(
+        "harvest_id",
+        F.get_json_object("payload", "$.set_spec").alias("set_spec"),
+        F.get_json_object("payload", "$.page_seq").cast("bigint").alias("page_seq"),
+        "token",
+        *envelopes.carried_sizes(),
+        "url",
+    )
+
+
 def fetch_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give the total and the worst fetch time of each chain, retries and back-off included."""
     resolved = attempts.resolve_attempts(read_table(spark, sf_dir, "fetch_attempts"))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from sheafline.operators import bodies, envelopes, harvest, parser, progress, requests, status
 from sheafline.operators.page_order import page_depths
-from sheafline.plans.inputs import read_chain_states
+from sheafline.plans.handover import publish_response_envelopes
+from sheafline.plans.inputs import read_chain_states, read_queue
 from sheafline.protocol import CHAIN
-from sheafline.sources.published import JSON_LINES, JSON_LINES_BY_SET, Outputs
+from sheafline.sources.published import JSON_LINES, Outputs
 from sheafline.sources.scratch import materialize
-from sheafline.sources.tables import read_distinct, read_table
+from sheafline.sources.tables import read_table
 
 _SELECTION = ("metadata_prefix", "from_date", "until_date")
 
@@ -57,18 +58,16 @@ def harvest_run(
     )
 
 
-def enqueue_responses(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def enqueue_responses(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, repaired: bool = False
+) -> DataFrame:
     """Wrap each fetched record page, with the state that its request carried, for the parser.
 
     Writes ``envelopes``, with one folder per set, and returns them as read back.
     """
-    responses = read_distinct(spark, sf_dir, "responses")
-    pages = materialize(bodies.summarize_pages(responses), "page-summaries")
-    runs = read_table(spark, sf_dir, "harvest_runs")
-    answered = harvest.answered_requests(responses, pages, runs)
-    packed = envelopes.pack(answered, "response_id", *CHAIN)
-    outputs = Outputs(spark, output_dir, "enqueue-responses")
-    queued = outputs.publish("envelopes", packed, JSON_LINES_BY_SET)
+    table = Outputs(spark, output_dir, "enqueue-responses").path("envelopes")
+    inputs = (read_table(spark, sf_dir, name) for name in ("responses", "harvest_runs"))
+    queued = publish_response_envelopes(*inputs, table, repaired=repaired)
     return (
         envelopes.parse_referrers(queued, F.col("referrer"))
         .withColumns(envelopes.typed_leaves())
@@ -83,13 +82,22 @@ def enqueue_responses(spark: SparkSession, sf_dir: str, output_dir: str | None =
     )
 
 
-def parse_and_advance(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def parse_and_advance(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    *,
+    repaired: bool = False,
+    envelope_dir: str | None = None,
+) -> DataFrame:
     """Judge each queued response, then mark its set done or queue its next request.
 
     Upserts ``set_status`` in the output folder, and writes ``requests``, ``drift`` and the
-    ``quarantine`` of unreadable messages.
+    ``quarantine`` of unreadable messages. An ``envelope_dir``, such as the table that
+    ``enqueue_responses`` writes, is read in place of the parser's queue.
     """
-    judged = parser.judge_messages(read_table(spark, sf_dir, "parser_queue"))
+    messages = read_queue(spark, sf_dir, "parser_queue", envelope_dir)
+    judged = parser.judge_messages(messages, repaired=repaired)
     judged = materialize(judged.distinct(), "judged-messages")
     outputs = Outputs(spark, output_dir, "parse-and-advance")
     earlier_flags = outputs.read_or_empty("set_status", status.FLAG_FIELDS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sheafline.operators import progress, status
+from sheafline.sources.queues import read_envelope_queue
 from sheafline.sources.tables import read_table
 
 
@@ -30,3 +31,10 @@ def read_chain_states(spark: SparkSession, folder: str, *, repaired: bool = Fals
     """The state of each chain that has logged pages or a done flag."""
     logged = read_logged_states(spark, folder, repaired=repaired)
     return progress.with_pending(logged, read_registered_chains(spark, folder))
+
+
+def read_queue(spark: SparkSession, folder: str, name: str, envelope_dir: str | None) -> DataFrame:
+    """The messages of the named queue, or else the envelopes that another job has written."""
+    if envelope_dir is None:
+        return read_table(spark, folder, name)
+    return read_envelope_queue(spark, envelope_dir)

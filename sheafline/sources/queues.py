@@ -7,6 +7,7 @@ has one envelope per line, which is what the jobs hand to the workers.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheafline.sources.published import current_folder, read_published
 from sheafline.sources.schemas import MESSAGE_FIELDS
 
 
@@ -22,3 +23,25 @@ def read_envelope_files(spark: SparkSession, folder: str, *tags: str) -> DataFra
         return lines
     found = F.from_json("payload", ", ".join(f"{tag} string" for tag in tags))
     return lines.select(*(found[tag].try_cast("bigint").alias(tag) for tag in tags), "payload")
+
+
+def read_envelope_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The envelopes of a published table, or of a plain folder of files, as queued messages.
+
+    A message takes its id from the message, response or user request that the envelope names. The
+    first request of a set stems from none of these and has no id.
+    """
+    origins = ("message_id", "response_id", "spec_id")
+    files = current_folder(spark, folder) or folder
+    return read_envelope_files(spark, files, "harvest_id", *origins).select(
+        F.coalesce(*origins).alias("message_id"),
+        "harvest_id",
+        F.lit(None).cast("timestamp").alias("queued_at"),
+        "payload",
+    )
+
+
+def read_work_list(spark: SparkSession, table: str) -> DataFrame:
+    """A published work list: what to fetch, and the envelope to hand back with each answer."""
+    fields = "message_id bigint, harvest_id bigint, request_type string, url string, payload string"
+    return read_published(spark, table, fields, "json")

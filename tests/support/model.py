@@ -461,6 +461,60 @@ def enqueue_responses(folder):
             chain.take(body.summary())
 
 
+def sent_request(request, chain):
+    """What a request that carries the chain's state shows in a work list."""
+    return {
+        **only(request, "harvest_id", "set_spec"),
+        "token": chain.token,
+        "current_size": chain.seen,
+        "complete_size": -1 if chain.expected is None else chain.expected,
+        "url": url({**request, "token": chain.token}),
+    }
+
+
+def harvest_cycle(folder):
+    pages = {page[0]["response_id"]: page for page in fetched(folder, "ListRecords")}
+    queued = defaultdict(list)
+    for row in enqueue_responses(folder):
+        queued[row["harvest_id"], row["set_spec"]].append(row)
+    for seed in bootstrap_harvest(folder):
+        made, ended = [("first", None, sent_request(seed, Chain()))], False
+        for row in queued[seed["harvest_id"], seed["set_spec"]]:
+            response, body = pages[row["response_id"]]
+            expected = None if row["complete_size"] == -1 else row["complete_size"]
+            chain = Chain(row["current_size"], expected, row["token"])
+            chain.take(body.summary())
+            ended |= chain.ended
+            if not chain.ended:
+                made.append((chain.state, row["response_id"], sent_request(seed | response, chain)))
+        for number, (reason, response_id, request) in enumerate(made):
+            cause = {"request_no": number, "reason": reason, "response_id": response_id}
+            yield {**request, **cause, "waiting": number == len(made) - 1 and not ended}
+
+
+def requeue_failed_requests(folder):
+    statuses, logged, answered = defaultdict(dict), defaultdict(list), defaultdict(list)
+    for row in table_rows(folder, "fetch_attempts"):
+        if 1 <= row["attempt"] <= 5:
+            request = row["harvest_id"], row["set_spec"], row["page_seq"]
+            statuses[request][row["attempt"]] = row["http_status"]
+    for page in distinct(folder, "page_log", "harvest_id", "set_spec", "page_seq"):
+        logged[page["harvest_id"], page["set_spec"]].append(page)
+    for response, body in fetched(folder, "ListRecords"):
+        if clean(response["set_spec"]):
+            answered[response["harvest_id"], response["set_spec"]].append(response | body.summary())
+
+    runs = runs_by_id(folder)
+    for (run, spec, number), tries in statuses.items():
+        if run in runs and tries.get(5, 0) is None and 200 not in tries.values():
+            chain = Chain()
+            for page in logged[run, spec] or answered[run, spec]:
+                if page["page_seq"] < number and not chain.ended:
+                    chain.take(page)
+            if not chain.ended:
+                yield {**sent_request({**runs[run], "set_spec": spec}, chain), "page_seq": number}
+
+
 def user_requests(folder):
     for spec in table_rows(folder, "request_specs"):
         request = dict.fromkeys(PARAMETERS.values(), "")
@@ -637,17 +691,33 @@ def as_paper(record, paper, spec):
     }
 
 
-def load_paper_store(folder):
-    winners = {
+def winning_records(folder):
+    return {
         (paper_id(record["oai_identifier"]), record["set_spec"]): record
         for record in sorted(extract_records(folder), key=newest_last)
         if record["oai_identifier"]
         and clean(record["set_spec"])
         and (record["deleted"] or record["has_metadata"])
     }
+
+
+def load_paper_store(folder):
+    winners = winning_records(folder)
     return [as_paper(record, *key) for key, record in winners.items() if not record["deleted"]]
 
 
+def landed_store(folder):
+    """The store after all responses have come through the landing folder."""
+    rows = table_rows(folder, "stored_papers")
+    store = {(row["paper_id"], row["set_spec"]): {**row, "response_id": None} for row in rows}
+    for key, record in winning_records(folder).items():
+        if recency(store.get(key, {}).get("publish_date")) <= newest_last(record)[0]:
+            store.pop(key, None)
+            if not record["deleted"]:
+                store[key] = {**as_paper(record, *key), "response_id": record["response_id"]}
+    return store.values()
+
+
 def merge_refetched_records(folder):
     rows = table_rows(folder, "stored_papers")
     stored = {(row["paper_id"], row["set_spec"]): row for row in rows}
