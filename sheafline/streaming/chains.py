@@ -16,34 +16,42 @@ from sheafline.sources.published import side_by_side
 from sheafline.streaming import tables
 from sheafline.streaming.runtime import cached, runs_of
 
-_INPUTS = (*PAGE, *progress.RULE_INPUTS)
+_INPUTS = (*PAGE, *progress.rule_inputs(repaired=True))
 _VERDICT = ("outcome", "seen", "expected")
 
 
-def judge_batch(folder: str, page_log: DataFrame, batch_id: int) -> None:
+def judge_batch(folder: str, page_log: DataFrame, batch_id: int, *, repaired: bool) -> None:
     """Judge the pages that a batch of log lines makes ready, and store those that must wait.
 
     Only the state of earlier batches is read, so a batch that is run again gives the same rows.
     """
     spark, in_play = page_log.sparkSession, runs_of(page_log)
     heads, early_pages = tables.heads(folder), tables.early_pages(folder)
+    all_heads = heads.read(spark, before=batch_id)
     advanced = advance_chains(
-        progress.distinct_pages(page_log, *progress.RULE_INPUTS),
-        heads.read(spark, before=batch_id).where(in_play),
+        page_log.select(*_INPUTS).distinct(),
+        all_heads.where(in_play),
         early_pages.read(spark, before=batch_id).where(in_play),
+        repaired=repaired,
     )
+
+    def still_waiting(stored: DataFrame) -> DataFrame:
+        return _beyond_heads(stored, all_heads).select(*_INPUTS)
+
     with cached(advanced) as pages:
-        judged = pages.where("ready").select(*PAGE, *_VERDICT)
+        judged = pages.where("ready").select(*PAGE, *_VERDICT, "current_size")
         early = pages.where(~F.col("ready") & ~F.col("stored")).select(*_INPUTS)
         side_by_side(
             spark,
-            lambda: tables.outcomes(folder).append(judged, batch_id),
+            lambda: tables.outcomes(folder).append(judged.drop("current_size"), batch_id),
             lambda: heads.upsert(heads.fold(judged), batch_id),
-            lambda: early_pages.append(early, batch_id),
+            lambda: early_pages.upsert(early, batch_id, still_waiting),
         )
 
 
-def advance_chains(arrived: DataFrame, heads: DataFrame, early_pages: DataFrame) -> DataFrame:
+def advance_chains(
+    arrived: DataFrame, heads: DataFrame, early_pages: DataFrame, *, repaired: bool
+) -> DataFrame:
     """Walk each chain on from its head, the last page judged so far.
 
     A page is ``ready``, and has its outcome, once no page before it is missing. Early pages are
@@ -60,13 +68,14 @@ def advance_chains(arrived: DataFrame, heads: DataFrame, early_pages: DataFrame)
         .agg(F.bool_or("stored").alias("stored"))
     )
 
-    walked = progress.walk(pages, start=(or_zero("head_seen"), F.col("head_expected")))
+    start = or_zero("head_seen"), F.col("head_expected")
+    walked = progress.walk(pages, repaired=repaired, start=start)
     walked = walked.withColumn("ready", F.col("page_seq") - F.col("due") == F.col("place") - 1)
     ended = highest(F.col("ready") & progress.ends_chain())
     return (
         look_back(walked, progress.page_order(), ended=ended)
         .where(~F.col("ended").eqNullSafe(True))
-        .select(*_INPUTS, *_VERDICT, "ready", "stored")
+        .select(*_INPUTS, *_VERDICT, "current_size", "ready", "stored")
     )
 
 
@@ -75,7 +84,7 @@ def _beyond_heads(pages: DataFrame, heads: DataFrame) -> DataFrame:
     states = heads.select(
         *CHAIN,
         (F.col("page_seq") + 1).alias("due"),
-        F.col("seen").alias("head_seen"),
+        F.col("current_size").alias("head_seen"),
         F.col("expected").alias("head_expected"),
         progress.ends_chain().alias("over"),
     )

@@ -2,13 +2,18 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheafline.operators.sieve import Sieve
 from sheafline.session import changed_settings, is_local, shuffle_partitions
+from sheafline.sources.published import empty_table
 
 # State is kept on disk, since a stream for which nothing is too late can forget nothing.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -18,13 +23,8 @@ _ROCKSDB_SETTINGS = {
 }
 
 
-def first_arrivals(
-    stream: DataFrame, key: Sequence[str], event_time: str, horizon: str | None = None
-) -> DataFrame:
-    """Each row of a stream once, in whichever batches its copies come. The state holds only keys.
-
-    By default every key is kept for good. With a ``horizon`` such as ``"30 days"``, a watermark
-    lets keys go once the event time is that far ahead, and drops the rows that come later still.
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each small row of a stream once, however late its copies come. The state holds only keys.
 
     A streaming ``dropDuplicates`` shuffles before it drops anything, so one task would receive all
     copies of a row. Dropping them within each Arrow batch first thins out such a flood where it is
@@ -38,20 +38,41 @@ def first_arrivals(
             firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
             yield batch.take(firsts.combine_chunks())
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if horizon is None:
-        return thinned.dropDuplicates(key)
-    return thinned.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(key)
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+
+
+def first_ids(stream: DataFrame, row_id: str) -> DataFrame:
+    """:func:`first_arrivals` for a stream of files with large rows: each id with its ``file``."""
+    file = F.col("_metadata.file_path").alias("file")
+    return first_arrivals(stream.select(row_id, file), [row_id])
+
+
+def rows_with_ids(batch: DataFrame, row_id: str, schema: str) -> DataFrame:
+    """The rows for a batch of :func:`first_ids`, read from that batch's files.
+
+    Nearly all rows there are wanted. Only those that may be copies are shuffled to find out.
+    """
+    spark, key = batch.sparkSession, F.col(row_id)
+    files = [unquote(file) for (file,) in batch.select("file").distinct().collect()]
+    rows = spark.read.schema(schema).parquet(*files) if files else empty_table(spark, schema)
+    copies = rows.groupBy(row_id).count().join(batch, row_id, "left")
+    doubtful = Sieve(copies.where((F.col("count") > 1) | F.col("file").isNull()).select(row_id))
+    checked = doubtful.suspects(rows, key).dropDuplicates([row_id]).join(batch, row_id, "left_semi")
+    return doubtful.others(rows, key).unionByName(checked)
 
 
 def runs_of(batch: DataFrame) -> Column:
-    """A filter for the range of runs that a batch touches.
+    """A filter for the ranges of runs that a batch touches.
 
-    Run ids rise with time and Spark hands the range to the scan, so that the stored state of runs
-    that are long over is skipped.
+    Run ids rise with time and Spark hands the ranges to the scan, so that the stored state of runs
+    that are long over is skipped, also of those between a late row's run and the present ones.
     """
-    first, last = batch.agg(F.min("harvest_id"), F.max("harvest_id")).first()
-    return F.col("harvest_id").between(F.lit(first), F.lit(last))
+    run = F.col("harvest_id")
+    (newest,) = batch.agg(F.max(run)).first()
+    # Four ranges for each doubling of the age make at most 256.
+    age = F.floor(4 * F.log2(F.lit(newest).cast("double") - run + 1))
+    ranges = batch.groupBy(age).agg(F.min(run), F.max(run)).collect()
+    return reduce(or_, (run.between(first, last) for _, first, last in ranges), F.lit(False))
 
 
 @contextmanager
@@ -82,7 +103,9 @@ def drain(stream: DataFrame, write: Callable[[DataFrame, int], None], folder: st
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """RocksDB unless the session names a state store, and locally at most one store per core."""
     settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_ROCKSDB_SETTINGS)
+    # By default Spark looks up each file of a batch in a task of its own.
+    cores = spark.sparkContext.defaultParallelism
+    settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
     if is_local(spark):
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
+        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), cores))
     return settings
