@@ -5,7 +5,7 @@ import datetime
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from sheafline.registry import Job, all_jobs
 from sheafline.session import build_session
@@ -43,11 +43,11 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
             command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job. Its result is published as ``OUTPUT/result``, or else its first rows shown."""
     parser = argparse.ArgumentParser(prog="sheafline")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         _add_job(commands, name, job)
 
     options = vars(parser.parse_args(arguments))

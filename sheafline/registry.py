@@ -6,6 +6,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -34,7 +35,7 @@ def sql_definition(job: Job) -> str | None:
     It lies beside the job as ``NAME.sql``. The shared views that it names in a ``-- uses:`` line
     are put in front of it.
     """
-    source = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    source = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     if not source.is_file():
         return None
     query = source.read_text(encoding="utf-8")

@@ -9,8 +9,6 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from sheafline.sources.schemas import TABLES
-
 
 def rows_of(frame: DataFrame) -> list[dict]:
     """A DataFrame's rows as dictionaries, with times in UTC whatever the machine's zone."""
@@ -25,11 +23,9 @@ def table_rows(folder: str, name: str) -> list[dict]:
 def run_sql(query: str, folder: str) -> list[dict]:
     """The result of a DuckDB query over the input tables in a folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).to_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).to_view(path.stem)
         return database.sql(query).to_arrow_table().to_pylist()
 
 
