@@ -91,12 +91,12 @@ def _fold(settled: _State, candidate: _State) -> None:
 
 def _merge_states(root: _State, alpha: float) -> list[_State]:
     """Merge the prefix tree in place, best supported states first, and list what is left of it."""
-    settled = [root]
+    settled, is_settled = [root], {root}
     while fringe := [
         (parent, label, child)
         for parent in settled
         for label, child in parent.arcs.items()
-        if child not in settled
+        if child not in is_settled
     ]:
         parent, label, candidate = max(fringe, key=lambda arc: arc[2].support)
         nearest_first = sorted(settled, key=lambda state: _distance(state, candidate))
@@ -109,6 +109,7 @@ def _merge_states(root: _State, alpha: float) -> list[_State]:
                 break
         else:
             settled.append(candidate)
+            is_settled.add(candidate)
     return settled
 
 

@@ -4,7 +4,7 @@ If two sets are similar enough, then under *any* order of all shingles the first
 prefix, have a shingle in common with the prefix of the other. Candidates come from the prefixes
 under the rarest-first order, and must then meet under every further order before they are verified.
 
-Only the groups that links form are wanted, so no two sets are compared once they are known to be
+Where only the groups that links form are wanted, no two sets are compared once they are known to be
 connected. A group of near copies is first tied together through a few pivots, at linear cost.
 What then remains between different groups is searched in full, in tiles of bounded size.
 """
@@ -31,6 +31,7 @@ from sheafline.llm.words import (
     split_words,
 )
 from sheafline.operators.graphs import connected_components
+from sheafline.operators.once import with_column_once
 from sheafline.operators.sieve import Sieve
 from sheafline.operators.skew import lookup
 from sheafline.sources.scratch import Scratch, materialize
@@ -135,6 +136,14 @@ def _shingle_sets(docs: DataFrame, copies: DataFrame, similarity: Similarity) ->
     return sets.withColumnRenamed("key", "node")
 
 
+def _prefix_entries(sets: DataFrame, group: Column) -> DataFrame:
+    """An ``entry`` for each ``token`` of each first prefix, with the ``rest`` of shingles."""
+    rest = (F.col("n_shared") - F.col("at")).alias("rest")
+    entry = F.struct("node", "n_shingles", "n_shared", "bitmap", group.alias("group"), rest)
+    exploded = sets.select("*", F.posexplode("prefix_0").alias("at", "token"))
+    return exploded.select("token", "rarity", entry.alias("entry"))
+
+
 def _may_link(similarity: Similarity) -> Column:
     """Whether the prefix entries ``a`` and ``b`` of one shingle leave room for a new link.
 
@@ -211,11 +220,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     candidates = with_both(pairs, *similarity.prefixes)
     for prefix in similarity.prefixes:
         candidates = candidates.where(F.arrays_overlap(a[prefix], b[prefix]))
-    overlap = F.size(F.array_intersect(a["shared"], b["shared"]))
+    whole = with_both(candidates.select("a", "b"), "n_shingles", "shared")
+    overlap, sizes = F.col("overlap"), (a["n_shingles"], b["n_shingles"])
     return (
-        with_both(candidates.select("a", "b"), "n_shingles", "shared")
-        .where(similarity.is_reached(overlap, a["n_shingles"], b["n_shingles"]))
-        .select("a", "b")
+        with_column_once(whole, "overlap", F.size(F.array_intersect(a["shared"], b["shared"])))
+        .where(similarity.is_reached(overlap, *sizes))
+        .select("a", "b", (overlap / (sum(sizes) - overlap)).alias("jaccard"))
     )
 
 
@@ -228,19 +238,13 @@ def _linked_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
         links.save(_verified(pairs, sets, similarity))
         return scratch.save(connected_components(links.read_all()))
 
-    def entries_of(grouped: DataFrame) -> DataFrame:
-        group = F.coalesce("component", "node").alias("group")
-        rest = (F.col("n_shared") - F.col("at")).alias("rest")
-        about = ["node", "n_shingles", "n_shared", "bitmap", group, rest]
-        exploded = grouped.select("*", F.posexplode("prefix_0").alias("at", "token"))
-        return exploded.select("token", "rarity", F.struct(*about).alias("entry"))
-
     # The first pivots have the fewest rare shingles, as the original of a group of copies has.
-    entries, rank = entries_of(sets.withColumn("component", F.col("node"))), F.col("rarity")
+    entries, rank = _prefix_entries(sets, F.col("node")), F.col("rarity")
     work_before = float("inf")
     while True:
         groups = merged_by(_pivot_pairs(entries, rank, similarity))
-        entries = entries_of(sets.join(groups, "node", "left"))
+        grouped = sets.join(groups, "node", "left")
+        entries = _prefix_entries(grouped, F.coalesce("component", "node"))
         tokens = scratch.save(_open_tokens(entries))
         entries = Sieve(tokens.select("token")).suspects(entries, F.col("token"))
         entries = lookup(entries, tokens, ["token"])
@@ -253,8 +257,8 @@ def _linked_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
         work_before, rank = work, F.xxhash64("entry.node", "token", F.lit(work))
 
 
-def _group_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row its ``key``, ``n_shingles``, and the ``first`` key and ``size`` of its group."""
+def _copies_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
+    """Each row's ``key`` and ``node``, each node's copies and ``first`` key, and its set."""
     size = F.octet_length(whole_text()).alias("n_bytes")
     members = docs.select(document_key().alias("key"), _text_digest().alias("node"), size)
     members = materialize(members, "text-digests")
@@ -263,8 +267,12 @@ def _group_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("n_copies"), F.min(nulls_last).alias("first")
     )
     copies = materialize(copies, "distinct-texts")
-    sets = materialize(_shingle_sets(docs, copies, similarity), "shingle-sets")
+    return members, copies, materialize(_shingle_sets(docs, copies, similarity), "shingle-sets")
+
 
+def _group_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each row its ``key``, ``n_shingles``, and the ``first`` key and ``size`` of its group."""
+    members, copies, sets = _copies_and_sets(docs, similarity)
     nodes = (
         copies.join(sets.select("node", "n_shingles"), "node")
         .join(_linked_groups(sets, similarity), "node", "left")
@@ -300,6 +308,24 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     )
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Every link between two different texts once, as ``doc_id``, ``other_id`` and ``jaccard``.
+
+    The smallest id stands for all exact copies of a text. Odd rows count as in
+    :func:`similar_groups`, which is the better choice where near copies are many: here each two of
+    them that link make a row.
+    """
+    _, copies, sets = _copies_and_sets(docs, similarity)
+    entries = _prefix_entries(sets, F.col("node"))
+    entries = lookup(entries, materialize(_open_tokens(entries), "shared-tokens"), ["token"])
+    links = _verified(_remaining_pairs(entries, similarity), sets, similarity)
+    for end in "ab":
+        ids = copies.select(F.col("node").alias(end), F.col("first.key.doc_id").alias(f"id_{end}"))
+        links = lookup(links, ids, [end])
+    ids = F.sort_array(F.array("id_a", "id_b"))
+    return links.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each of the :func:`similar_groups`, the row with the smallest id, with all its columns.
 

@@ -1,11 +1,12 @@
 """The Jaccard join and the removal of repeated passages against brute force."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from sheafline.llm import jaccard, repeats
-from sheafline.llm.jaccard import Similarity, similar_groups
+from sheafline.llm.jaccard import Similarity, similar_groups, similar_pairs
 from sheafline.llm.substrings import remove_repeated_passages
 from tests.llm import plain
 from tests.llm.corpus import edited, frame, prose
@@ -55,6 +56,18 @@ def test_a_large_group_of_near_copies_is_never_paired_in_full(spark, monkeypatch
     assert sum(n_verified) < 6 * len(copies)
 
 
+def test_every_link_between_different_texts_is_a_pair(spark):
+    texts = list(dict.fromkeys(edited(prose(90, n % 3), n % 4, n) for n in range(90)))
+    sets = [set(plain.windows(text.split(), 5)) for text in texts]
+    expected = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(range(len(texts)), 2)
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    ]
+    docs = frame(spark, enumerate([*texts, *texts, None, ""]))
+    assert_same_rows(similar_pairs(docs).collect(), expected)
+
+
 @pytest.mark.parametrize("window", [1, 6])
 def test_repeated_windows_across_many_blocks(spark, monkeypatch, window):
     monkeypatch.setattr(repeats, "_BLOCK_BYTES", 2000)

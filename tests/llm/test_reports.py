@@ -3,10 +3,13 @@
 import zlib
 from collections import Counter
 
+import pytest
+
 from sheafline.llm import jobs
+from sheafline.registry import sql_definition
 from tests.llm import plain
 from tests.llm.corpus import read_rows
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, run_sql
 
 
 def texts_in(folder):
@@ -90,3 +93,12 @@ def test_tokens(spark, any_corpus):
         digests = plain.sha256(" ".join(map(str, ids))), plain.sha256(text or "")
         expected.append((number, len(ids), *digests))
     assert_begins_with(jobs.token_report(spark, any_corpus).collect(), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.archive_pages, jobs.near_duplicate_groups, jobs.repeated_passage_report],
+    ids=lambda job: job.__name__,
+)
+def test_report_agrees_with_its_sql(spark, job, sample_dir):
+    assert_same_rows(job(spark, sample_dir), run_sql(sql_definition(job), sample_dir))
