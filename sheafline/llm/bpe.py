@@ -4,7 +4,6 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +23,11 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # a digit or a stop. The second kind of cut serves scripts that are written without spaces.
 _SAFE_CUT = re.compile(r"\S(?=[ \t\r\n])|[A-Za-zぁ-ゖ一-龥](?=[0-9,.、。，])")
 
-# Unicode's white space. A run of it this long could exhaust the stack of tiktoken's matcher.
+# Unicode's white space. A long run of it could exhaust the stack of tiktoken's matcher, so the match
+# that it makes is found here and handed over whole.
 _SPACE = r"[^\S\x1c-\x1f]"
 _LONG_SPACE = re.compile(rf"(?<!{_SPACE})({_SPACE}{{4096,}}(?={_SPACE}|\Z))")
+_ONE_MATCH = r"(?s).+"
 
 
 class Tokenizer:
@@ -43,19 +44,14 @@ class Tokenizer:
             entries = (line.split() for line in lines if line.strip())
             self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._piece_chars = piece_chars
+        self._encodings: dict[str, tiktoken.Encoding] = {}
 
-    def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding(
-            "local", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
-        )
-
-    @cached_property
-    def _splitting(self) -> tiktoken.Encoding:
-        return self._encoding(SPLIT_PATTERN)
-
-    @cached_property
-    def _single_match(self) -> tiktoken.Encoding:
-        return self._encoding(r"(?s).+")
+    def _encoding(self, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+        if pattern not in self._encodings:
+            self._encodings[pattern] = tiktoken.Encoding(
+                "local", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+            )
+        return self._encodings[pattern]
 
     def pieces(self, text: str) -> Iterator[str]:
         """The text in pieces that end where a match of the split pattern ends in any case."""
@@ -71,14 +67,14 @@ class Tokenizer:
         for piece in self.pieces(text):
             parts = _LONG_SPACE.split(piece) if len(piece) > 2 * self._piece_chars else [piece]
             for number, part in enumerate(parts):
-                encoding = self._single_match if number % 2 else self._splitting
+                encoding = self._encoding(_ONE_MATCH if number % 2 else SPLIT_PATTERN)
                 ids.append(encoding.encode_to_numpy(part, disallowed_special=()))
         return np.concatenate(ids).view(np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes | None:
         """The raw bytes of the tokens, or None if one of them is not in the vocabulary."""
         try:
-            return self._splitting.decode_bytes(ids.tolist())
+            return self._encoding().decode_bytes(ids.tolist())
         except (KeyError, OverflowError):
             return None
 

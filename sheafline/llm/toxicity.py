@@ -82,8 +82,8 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's ``toxicity``, from 0 to 1, and its matched ``abusive_clauses``.
 
-    Only the text is looked at, and nothing is shuffled. A null or empty text, like any without
-    abuse, gets the model's lowest score. Null ids and repeated rows stay as they are, and columns
+    Only the text is looked at, and nothing is shuffled. A null or empty text gets the same score as
+    any other without abuse. Null ids and repeated rows stay as they are, and columns
     named like the new ones are replaced.
     """
     lexicon, grammar = Lexicon(model.insults), ClauseGrammar()
