@@ -23,8 +23,8 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # a digit or a stop. The second kind of cut serves scripts that are written without spaces.
 _SAFE_CUT = re.compile(r"\S(?=[ \t\r\n])|[A-Za-zぁ-ゖ一-龥](?=[0-9,.、。，])")
 
-# Unicode's white space. A long run of it could exhaust the stack of tiktoken's matcher, so the match
-# that it makes is found here and handed over whole.
+# Unicode's white space. A long run of it could exhaust the stack of tiktoken's matcher, so the
+# match that it makes is found here and handed over whole.
 _SPACE = r"[^\S\x1c-\x1f]"
 _LONG_SPACE = re.compile(rf"(?<!{_SPACE})({_SPACE}{{4096,}}(?={_SPACE}|\Z))")
 _ONE_MATCH = r"(?s).+"
