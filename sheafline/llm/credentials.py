@@ -39,9 +39,11 @@ _BASE62 = string.ascii_letters + string.digits
 # Publicly documented key formats, as their prefix, the alphabet of the rest and its length.
 PUBLIC_FORMATS = {
     "aws_session_key": ("ASIA", string.ascii_uppercase + "234567", 16),
+    "base64_key": ("", _BASE62 + "+/", 40),
     "github_token": ("ghp_", _BASE62, 36),
     "gitlab_token": ("glpat-", _BASE62 + "_-", 20),
     "google_api_key": ("AIza", _BASE62 + "_-", 35),
+    "hex_key": ("", string.digits + "ABCDEF", 40),
     "npm_token": ("npm_", _BASE62, 36),
     "stripe_key": ("sk_live_", _BASE62, 24),
 }
