@@ -6,10 +6,10 @@ Values are form-encoded. One that is too long for a folder name goes on in folde
 ``~``. From response 100,000 on, the files lie in one subfolder per 100,000 ids, so that no folder
 is too large for one task to list.
 
-Executors list, read and write the files through Arrow's file systems. Spark's own file sources skip
-empty files, although an empty body is a response too, and they gather the names of all files in one
-process, so only the stream uses one. The task functions are closures, so that they travel with
-their tasks and the executors need not import this package.
+Executors list, read and write the files through Arrow's file systems. Spark's own file sources will
+not do here: they skip empty files, although an empty body is a response too, and they gather the
+names of all files in one process. The task functions are closures, so that they travel with their
+tasks and the executors need not import this package.
 """
 
 import uuid
@@ -17,13 +17,13 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.functions.text import empty_to_null, null_to_empty
 from sheafline.session import hadoop_path, shuffle_partitions
-from sheafline.sources.tables import file_stream
 
 _TEXT_FOLDERS = ("verb", "metadata_prefix", "set_spec")
 _IDS_PER_FOLDER = 100_000
@@ -60,44 +60,28 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+def read_responses(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
     """One row per landed file: the request that its path names, and its content as ``body``.
 
-    A folder in which nothing has landed yet need not exist.
+    Files whose ``response_id`` is among the ``known`` responses are not opened. A folder in which
+    nothing has landed yet need not exist.
     """
-    uri = _arrow_uri(spark, folder)
-    return _as_responses(_read_files(_list_files(spark, uri), uri))
-
-
-def stream_responses(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
-    """:func:`read_responses` as a stream. An empty file starts a batch but gives no row."""
-    fields = "path string, modificationTime timestamp, length bigint, content binary"
-    options = {"pathGlobFilter": "*.xml", "recursiveFileLookup": True}
-    files = file_stream(spark, fields, batch_bytes).load(folder, "binaryFile", **options)
-    return _as_responses(files.where(F.col("path").rlike(_FILE_NAME)))
-
-
-def empty_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of :func:`read_responses` that the stream leaves out, from a listing alone."""
-    files = _list_files(spark, _arrow_uri(spark, folder)).where(F.col("size") == 0)
-    return _as_responses(files.withColumn("content", F.lit("")))
 
+    def named(name: str) -> Column:
+        value = F.regexp_extract(F.replace("path", F.lit("/~")), f"/{name}=([^/]*)/", 1)
+        return empty_to_null(F.try_url_decode(value))
 
-def _list_files(spark: SparkSession, uri: str) -> DataFrame:
-    top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size")
+    uri = _arrow_uri(spark, folder)
+    top = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(True)).toDF("path", "is_folder")
     runs = _descend(top, uri, levels=1)
     sets = _descend(runs, uri, levels=len(_TEXT_FOLDERS))
     files_and_subfolders = _descend(sets, uri, levels=1)
-    return _descend(files_and_subfolders, uri).where(F.col("path").rlike(_FILE_NAME))
-
-
-def _as_responses(files: DataFrame) -> DataFrame:
-    def named(name: str) -> Column:
-        value = F.regexp_extract(F.replace("path", F.lit("/~")), f".*/{name}=([^/]*)/", 1)
-        return empty_to_null(F.try_url_decode(value))
-
-    return files.select(
-        F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint").alias("response_id"),
+    files = _descend(files_and_subfolders, uri).where(F.col("path").rlike(_FILE_NAME))
+    response_id = F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint")
+    if known is not None:
+        files = files.join(known, response_id == known["response_id"], "left_anti")
+    return _read_files(files, uri).select(
+        response_id.alias("response_id"),
         named("harvest_id").try_cast("bigint").alias("harvest_id"),
         *(named(name).alias(name) for name in _TEXT_FOLDERS),
         F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint").alias("page_seq"),
@@ -131,30 +115,27 @@ def _spread(entries: DataFrame) -> DataFrame:
 
 
 def _descend(entries: DataFrame, uri: str, levels: int | None = None) -> DataFrame:
-    """Replace each folder by what lies so many levels below it, or else by all its files.
-
-    An entry has a ``path`` and a ``size``, which is null for a folder.
-    """
+    """Replace each folder by what lies so many levels below it, or else by all its files."""
 
     def list_folders(batches: Batches) -> Batches:
         file_system, root = fs.FileSystem.from_uri(uri)
 
-        def below(path: str, depth: int) -> Iterator[tuple[str, int | None]]:
+        def below(path: str, depth: int) -> Iterator[tuple[str, bool]]:
             selector = fs.FileSelector(root + path, allow_not_found=True)
             for child in file_system.get_file_info(selector):
                 if child.is_file or depth == levels:
-                    yield f"{path}/{child.base_name}", child.size if child.is_file else None
+                    yield f"{path}/{child.base_name}", not child.is_file
                 else:
                     yield from below(f"{path}/{child.base_name}", depth + 1)
 
         for batch in batches:
-            yield batch.filter(batch["size"].is_valid())
-            folders = batch.filter(batch["size"].is_null())["path"].to_pylist()
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            folders = batch.filter(batch["is_folder"])["path"].to_pylist()
             found = (entry for path in folders for entry in below(path, 1))
             while chunk := list(islice(found, 10_000)):
                 yield pa.record_batch(list(zip(*chunk, strict=True)), batch.schema)
 
-    return _spread(entries).mapInArrow(list_folders, "path string, size bigint")
+    return _spread(entries).mapInArrow(list_folders, "path string, is_folder boolean")
 
 
 def _read_files(files: DataFrame, uri: str) -> DataFrame:

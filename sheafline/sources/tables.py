@@ -35,7 +35,9 @@ def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) ->
     return without_copies(rows.select(*dict.fromkeys([row_id, *(columns or rows.columns)])), row_id)
 
 
-def file_stream(spark: SparkSession, schema: str, batch_bytes: int | None) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, schema: StructType | str, batch_bytes: int | None
+) -> DataStreamReader:
     """A reader that takes every new file, however old, in batches of about ``batch_bytes``."""
     batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # By default Spark overlooks a new file that is dated a week before the newest one it has seen.
