@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from sheafline.operators.network import AuthorNetwork, Relay
 from sheafline.sources.scratch import Scratch
 
+# Each pass names the state twice, so the plan doubles with every pass that is not saved.
+_PASSES_PER_SAVE = 2
+
 
 def author_rank(
     network: AuthorNetwork, damping: float = 0.85, tolerance: float = 4e-4
@@ -25,19 +28,19 @@ def author_rank(
     change = (1 - damping) + damping * F.col("received") - score
     state = network.authors.withColumns({"score": F.lit(1.0), "earlier": F.lit(1.0)})
     with Relay(network.mentions) as relay:
-        for stretch, momentum in _chebyshev_weights(damping):
+        for number, (stretch, momentum) in enumerate(_chebyshev_weights(damping), 1):
             inflow = relay.send(state, score / F.col("n_papers"), at_paper=F.avg, at_author=F.sum)
-            state = scratch.save(
-                state.join(inflow, ["node", "n_papers"]).select(
-                    "node",
-                    "n_papers",
-                    (earlier + momentum * (score + stretch * change - earlier)).alias("score"),
-                    score.alias("earlier"),
-                    change.alias("change"),
-                )
+            state = state.join(inflow, ["node", "n_papers"]).select(
+                "node",
+                "n_papers",
+                (earlier + momentum * (score + stretch * change - earlier)).alias("score"),
+                score.alias("earlier"),
+                change.alias("change"),
             )
-            if state.where(F.abs("change") > tolerance * (1 - damping)).isEmpty():
-                break
+            if number % _PASSES_PER_SAVE == 0:
+                state = scratch.save(state)
+                if state.where(F.abs("change") > tolerance * (1 - damping)).isEmpty():
+                    break
     settled = state.select("node", (earlier + F.col("change")).alias("score"))
     return network.authors.join(settled, "node").select("author", "n_papers", "score")
 
