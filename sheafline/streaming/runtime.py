@@ -47,14 +47,16 @@ def first_ids(stream: DataFrame, row_id: str) -> DataFrame:
     return first_arrivals(stream.select(row_id, file), [row_id])
 
 
-def rows_with_ids(batch: DataFrame, row_id: str, schema: str) -> DataFrame:
+def rows_with_ids(batch: DataFrame, row_id: str, schema: str, streamed: Column) -> DataFrame:
     """The rows for a batch of :func:`first_ids`, read from that batch's files.
 
-    Nearly all rows there are wanted. Only those that may be copies are shuffled to find out.
+    Nearly all rows there that meet the stream's own filter, ``streamed``, are wanted. Only those
+    that may be copies are shuffled to find out.
     """
     spark, key = batch.sparkSession, F.col(row_id)
     files = [unquote(file) for (file,) in batch.select("file").distinct().collect()]
     rows = spark.read.schema(schema).parquet(*files) if files else empty_table(spark, schema)
+    rows = rows.where(streamed)
     copies = rows.groupBy(row_id).count().join(batch, row_id, "left")
     doubtful = Sieve(copies.where((F.col("count") > 1) | F.col("file").isNull()).select(row_id))
     checked = doubtful.suspects(rows, key).dropDuplicates([row_id]).join(batch, row_id, "left_semi")
