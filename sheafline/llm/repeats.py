@@ -1,9 +1,9 @@
 """Counting a hash per word of a whole corpus, and telling each text which of its hashes repeat.
 
 A row per hash would shuffle many times the corpus. Here each *block* of texts sends its distinct
-hashes as one packed parcel per hash *bucket*, about nine bytes a hash. A bucket adds up its parcels
-and answers each block with the hashes that occur more than once. What is needed to trace an answer
-back to texts, the block's *ledger*, travels along unopened.
+hashes in parcels to their *buckets*, at about nine bytes a hash. A bucket adds them up and answers
+for those that occur more than once. What is needed to trace an answer back to texts, the block's
+*ledger*, waits for the answers at the block's home station.
 
 A block has a bounded size, and the buckets grow in number with the corpus. A hash that is in every
 text reaches its bucket once per block.
@@ -11,7 +11,6 @@ text reaches its bucket once per block.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sheafline.llm.words import offsets_of, owners, portions, run_starts
+from sheafline.llm.parcels import PARCEL_FIELDS, Route, as_records, pack, unpack, with_rows
+from sheafline.llm.words import mix, offsets_of, owners, portions, run_starts
 from sheafline.session import shuffle_partitions
 
 # Bytes of text per block, and per bucket on average. Either makes about a million hashes.
@@ -67,75 +67,62 @@ def find_repeats(
     ``n_bytes`` is the size of the column ``text``, and decides only on the number of buckets.
     """
     n_partitions = shuffle_partitions(texts.sparkSession)
-    n_buckets = max(n_bytes // _BLOCK_BYTES, 2 * n_partitions)
+    n_buckets = n_partitions * max(round(n_bytes / _BLOCK_BYTES / n_partitions), 1)
+    route = Route(n_buckets, width=7)
     key_type = texts.schema["key"].dataType.simpleString()
     mail = StructType.fromDDL(
-        "bucket bigint, block bigint, hashes binary, entries binary, "
-        f"keys array<{key_type}>, n_items array<bigint>"
+        f"{PARCEL_FIELDS}, task int, block int, keys array<{key_type}>, n_items array<bigint>, "
+        "followers binary"
     )
     summary = StructType.fromDDL(f"key {key_type}, {summary_schema}")
     mail_schema, result_schema = to_arrow_schema(mail), to_arrow_schema(summary)
 
+    def home(tasks: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        return mix(_joined(tasks, blocks)) % np.uint64(n_buckets)
+
     def send_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << 32)
-        for batch in batches:
-            for rows in portions(batch["text"], _BLOCK_BYTES):
-                keys, block = batch["key"][rows], batch["text"][rows]
-                prints = [fingerprint(block[part]) for part in portions(block)]
-                parcels = _parcels(next(numbers), keys, prints, n_buckets)
-                yield pa.RecordBatch.from_pylist(list(parcels), mail_schema)
-
-    def count_hashes(bucket: pa.Table) -> pa.Table:
-        is_parcel = bucket["keys"].is_null()
-        answers = list(_answers(bucket.filter(is_parcel).to_pylist()))
-        ledgers = bucket.filter(bucket["keys"].is_valid())
-        return pa.concat_tables([pa.Table.from_pylist(answers, bucket.schema), ledgers])
-
-    def trace_back(block: pa.Table) -> pa.Table:
-        (ledger,) = block.filter(block["keys"].is_valid()).to_pylist()
-        repeats = _repeats(ledger, block.filter(block["keys"].is_null()).to_pylist())
-        return pa.table({"key": ledger["keys"], **summarize(repeats)}, result_schema)
+        task = TaskContext.get().partitionId()
+        blocks = (batch[at] for batch in batches for at in portions(batch["text"], _BLOCK_BYTES))
+        for number, block in enumerate(blocks):
+            prints = [fingerprint(block["text"][at]) for at in portions(block["text"])]
+            ledger, records = _distinct_hashes(task, number, prints, n_buckets)
+            station = int(home(np.array([task]), np.array([number]))[0])
+            ledger |= {"station": station, "keys": block["key"].to_pylist()}
+            yield pa.RecordBatch.from_pylist([ledger, *route.send(records, station)], mail_schema)
+
+    def count_hashes(bucket: int, records: np.ndarray, ledgers: pa.Table) -> pa.Table:
+        _, places, tasks, blocks, highs, lows, counts = records
+        _, which = np.unique(_joined(highs, lows), return_inverse=True)
+        totals = np.minimum(np.bincount(which, counts), 2**32 - 1)
+        numbers, homes = np.cumsum(totals > 1), home(tasks, blocks)
+        answers = as_records(homes, places, tasks, blocks, bucket, numbers[which], totals[which])
+        return with_rows(ledgers, route.send(answers[:, answers[-1] > 1], bucket))
+
+    def trace_back(_: int, answers: np.ndarray, ledgers: pa.Table) -> pa.Table:
+        rows = (
+            {"key": ledger["keys"], **summarize(_repeats(ledger, answers))}
+            for ledger in ledgers.to_pylist()
+        )
+        return pa.concat_tables(pa.table(columns, result_schema) for columns in rows)
 
     # Sorted, a task that is run again forms the same blocks, in whatever order its rows arrive.
-    return (
-        texts.select("key", "text")
-        .sortWithinPartitions("key")
-        .mapInArrow(send_hashes, mail)
-        .repartition(n_partitions, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(count_hashes, mail)
-        .repartition(n_partitions, "block")
-        .groupBy("block")
-        .applyInArrow(trace_back, summary)
-    )
-
-
-def _pack(places: np.ndarray, *columns: np.ndarray) -> bytes:
-    """Rising places and other small numbers, laid out so that the shuffle compresses them well.
+    sent = texts.select("key", "text").sortWithinPartitions("key").mapInArrow(send_hashes, mail)
+    return route.deliver(route.deliver(sent, count_hashes, mail), trace_back, summary)
 
-    The places are stored as their gaps, and all lowest bytes come before all second bytes.
-    """
-    numbers = np.concatenate([np.diff(places, prepend=0), *columns]).astype("<u4")
-    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
 
+def _joined(highs: np.ndarray, lows: np.ndarray) -> np.ndarray:
+    return highs.astype(np.uint64) << np.uint64(32) | lows.astype(np.uint64)
 
-def _unpack(rows: list[dict], n_columns: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``entries`` of these rows side by side, and the offsets at which each row's begin."""
-    tables = [np.empty((n_columns, 0), np.int64)]
-    for row in rows:
-        numbers = np.frombuffer(row["entries"], np.uint8).reshape(4, -1).T.copy().view("<u4")
-        tables.append(numbers.reshape(n_columns, -1).astype(np.int64))
-        tables[-1][0] = np.cumsum(tables[-1][0])
-    return np.hstack(tables), np.cumsum([table.shape[1] for table in tables])
 
+def _distinct_hashes(
+    task: int, block: int, prints: list[Fingerprints], n_buckets: int
+) -> tuple[dict, np.ndarray]:
+    """A block's ledger, and a record with the first place and the count of each distinct hash.
 
-def _parcels(
-    block: int, keys: pa.Array, prints: list[Fingerprints], n_buckets: int
-) -> Iterator[dict]:
-    """A block's ledger, and per bucket its distinct hashes with one place and the count of each."""
+    The ledger lists the other places, the followers, each with that first place as its leader.
+    """
     hashes = np.concatenate([part.hashes for part in prints])
     buckets = np.concatenate([part.routes for part in prints]) % np.uint64(n_buckets)
-    buckets = buckets.astype(np.min_scalar_type(n_buckets))
 
     by_hash = np.argsort(hashes)
     firsts = run_starts(hashes[by_hash], buckets[by_hash])
@@ -145,60 +132,36 @@ def _parcels(
     )
     counts = np.bincount(leaders, minlength=len(hashes))
 
-    followers = np.flatnonzero(counts == 0)
-    yield {
-        "bucket": hash((block, n_buckets)) % n_buckets,
+    sent, followers = np.flatnonzero(counts), np.flatnonzero(counts == 0)
+    ledger = {
+        "task": task,
         "block": block,
-        "entries": _pack(followers, followers - leaders[followers]),
-        "keys": keys.to_pylist(),
         "n_items": np.concatenate([part.n_items for part in prints]),
+        "n_records": len(followers),
+        "followers": pack(as_records(followers - leaders[followers], followers)),
     }
-    sent = np.flatnonzero(counts)
-    sent = sent[np.argsort(buckets[sent], kind="stable")]
-    for start, end in pairwise([*run_starts(buckets[sent]), len(sent)]):
-        places = sent[start:end]
-        yield {
-            "bucket": int(buckets[places[0]]),
-            "block": block,
-            "hashes": hashes[places].astype("<u8").tobytes(),
-            "entries": _pack(places, counts[places]),
-        }
-
-
-def _answers(parcels: list[dict]) -> Iterator[dict]:
-    """For each parcel of a bucket: place, number in the bucket and total of its repeated hashes."""
-    (places, counts), offsets = _unpack(parcels, 2)
-    hashes = np.frombuffer(b"".join(parcel["hashes"] for parcel in parcels), "<u8")
-    _, which = np.unique(hashes, return_inverse=True)
-    totals = np.minimum(np.bincount(which, counts), 2**32 - 1).astype(np.int64)
-    numbers = np.cumsum(totals > 1)
-    repeated = np.flatnonzero(totals[which] > 1)
-    bounds = pairwise(np.searchsorted(repeated, offsets))
-    for parcel, (start, end) in zip(parcels, bounds, strict=True):
-        if start < end:
-            own = repeated[start:end]
-            entries = _pack(places[own], numbers[which[own]], totals[which[own]])
-            yield {"bucket": parcel["bucket"], "block": parcel["block"], "entries": entries}
-
-
-def _repeats(ledger: dict, answers: list[dict]) -> Repeats:
+    halves = hashes[sent] >> np.uint64(32), hashes[sent]
+    return ledger, as_records(buckets[sent], sent, task, block, *halves, counts[sent])
+
+
+def _repeats(ledger: dict, answers: np.ndarray) -> Repeats:
     """Spread the answers to a block over all its items, also those that it sent only once."""
+    _, places, tasks, blocks, buckets, numbers, totals = answers
+    own = np.flatnonzero((tasks == ledger["task"]) & (blocks == ledger["block"]))
     n_items = np.array(ledger["n_items"], np.int64)
     item_offsets = offsets_of(n_items)
-    (places, numbers, totals), offsets = _unpack(answers, 3)
-    buckets = np.array([answer["bucket"] for answer in answers], np.int64)[owners(offsets)]
 
     answer_of = np.full(item_offsets[-1], -1)
-    answer_of[places] = np.arange(len(places))
-    (followers, distances), _ = _unpack([ledger], 2)
+    answer_of[places[own]] = own
+    distances, followers = unpack(ledger["followers"], 2, ledger["n_records"])
     answer_of[followers] = answer_of[followers - distances]
 
     repeated = np.flatnonzero(answer_of >= 0)
-    by_text = np.searchsorted(repeated, item_offsets)
+    by_text, answer = np.searchsorted(repeated, item_offsets), answer_of[repeated]
     return Repeats(
         n_items,
         by_text,
         places=repeated - item_offsets[owners(by_text)],
-        numbers=(buckets << 32 | numbers)[answer_of[repeated]],
-        counts=totals[answer_of[repeated]],
+        numbers=_joined(buckets[answer], numbers[answer]).view(np.int64),
+        counts=totals[answer].astype(np.int64),
     )

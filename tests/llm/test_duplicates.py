@@ -3,11 +3,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from sheafline.llm import jaccard, repeats
+from sheafline.llm import jaccard, parcels, repeats
 from sheafline.llm.jaccard import Similarity, similar_groups, similar_pairs
-from sheafline.llm.substrings import remove_repeated_passages
+from sheafline.llm.substrings import remove_repeated_passages, repeated_intervals
 from tests.llm import plain
 from tests.llm.corpus import edited, frame, prose
 from tests.support.compare import assert_same_rows
@@ -68,9 +69,10 @@ def test_every_link_between_different_texts_is_a_pair(spark):
     assert_same_rows(similar_pairs(docs).collect(), expected)
 
 
-@pytest.mark.parametrize("window", [1, 6])
-def test_repeated_windows_across_many_blocks(spark, monkeypatch, window):
-    monkeypatch.setattr(repeats, "_BLOCK_BYTES", 2000)
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 1024), (6, 4)], ids=["one hop", "three hops"])
+def test_repeated_windows_across_many_blocks(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(repeats, "_BLOCK_BYTES", 800)
+    monkeypatch.setattr(parcels, "_FAN_OUT", fan_out)
     chance, passages = random.Random(8), [prose(size, size) for size in range(3, 15)]
     texts = [
         "\n".join(chance.choice([chance.choice(passages), f"own{n}-{at}"]) for at in range(n % 9))
@@ -82,6 +84,21 @@ def test_repeated_windows_across_many_blocks(spark, monkeypatch, window):
     assert_same_rows(found, plain.without_repeats(rows, window))
 
 
+def test_a_sender_makes_few_parcels_for_millions_of_stations():
+    route, chance = parcels.Route(12_000_000, width=2), np.random.default_rng(1)
+    records = parcels.as_records(chance.integers(route.n_stations, size=10**6), np.arange(10**6))
+    rows = route.send(records, sender=77)
+    assert len(rows) <= 1024
+    opened = np.hstack([parcels.unpack(row["parcel"], 2, row["n_records"]) for row in rows])
+    assert (opened[:, np.argsort(opened[1])] == records).all()
+
+
+def test_hashes_are_shuffled_once_each_way_in_a_small_corpus(spark):
+    found = repeated_intervals(frame(spark, [(1, "a a")]), window=1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("FlatMapGroupsInArrow")[2].count("Exchange") == 2
+
+
 def test_touching_windows_merge_and_the_rest_keeps_its_spacing(spark):
     docs = frame(spark, enumerate([" x\ta b c d\ny  z a b", "a b", "c d"]))
     row = remove_repeated_passages(docs, window=2).where("doc_id = 0").first()
