@@ -24,7 +24,8 @@ from sheafline.session import shuffle_partitions
 
 PARCEL_FIELDS = "station int, n_records int, parcel binary"
 
-_FAN_OUT = 1024
+# A parcel then holds over a hundred of a million records, and two hops reach 67 million stations.
+_FAN_OUT = 8192
 
 
 @dataclass(frozen=True)

@@ -88,7 +88,7 @@ def test_a_sender_makes_few_parcels_for_millions_of_stations():
     route, chance = parcels.Route(12_000_000, width=2), np.random.default_rng(1)
     records = parcels.as_records(chance.integers(route.n_stations, size=10**6), np.arange(10**6))
     rows = route.send(records, sender=77)
-    assert len(rows) <= 1024
+    assert len(rows) <= parcels._FAN_OUT
     opened = np.hstack([parcels.unpack(row["parcel"], 2, row["n_records"]) for row in rows])
     assert (opened[:, np.argsort(opened[1])] == records).all()
 
