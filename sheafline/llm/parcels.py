@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from sheafline.llm.words import run_starts
-from sheafline.session import shuffle_partitions
 
 PARCEL_FIELDS = "station int, n_records int, parcel binary"
 
@@ -30,13 +29,14 @@ _FAN_OUT = 8192
 
 @dataclass(frozen=True)
 class Route:
-    """The way of records of ``width`` numbers to ``n_stations`` stations.
+    """The way of records of ``width`` numbers to ``n_stations`` stations, served by ``n_tasks``.
 
     A row without a parcel stays with its station, and is handed over together with its records.
     """
 
     n_stations: int
     width: int
+    n_tasks: int
 
     def _spans(self) -> list[int]:
         """For each hop, among how many neighbouring stations it leaves a record."""
@@ -77,7 +77,7 @@ class Route:
             return receive(key[0].as_py(), records, group.filter(group["parcel"].is_null()))
 
         # Stations are few per task and of equal size, so they are dealt in turn and not by hash.
-        dealt = rows.repartitionById(shuffle_partitions(rows.sparkSession), "station")
+        dealt = rows.repartitionById(self.n_tasks, "station")
         return dealt.groupBy("station").applyInArrow(open_parcels, schema)
 
 

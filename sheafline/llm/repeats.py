@@ -68,7 +68,7 @@ def find_repeats(
     """
     n_partitions = shuffle_partitions(texts.sparkSession)
     n_buckets = n_partitions * max(round(n_bytes / _BLOCK_BYTES / n_partitions), 1)
-    route = Route(n_buckets, width=7)
+    route = Route(n_buckets, width=7, n_tasks=n_partitions)
     key_type = texts.schema["key"].dataType.simpleString()
     mail = StructType.fromDDL(
         f"{PARCEL_FIELDS}, task int, block int, keys array<{key_type}>, n_items array<bigint>, "

@@ -85,7 +85,7 @@ def test_repeated_windows_across_many_blocks(spark, monkeypatch, window, fan_out
 
 
 def test_a_sender_makes_few_parcels_for_millions_of_stations():
-    route, chance = parcels.Route(12_000_000, width=2), np.random.default_rng(1)
+    route, chance = parcels.Route(12_000_000, width=2, n_tasks=8), np.random.default_rng(1)
     records = parcels.as_records(chance.integers(route.n_stations, size=10**6), np.arange(10**6))
     rows = route.send(records, sender=77)
     assert len(rows) <= parcels._FAN_OUT
