@@ -20,12 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sheafline.llm.parcels import PARCEL_FIELDS, Route, as_records, pack, unpack, with_rows
-from sheafline.llm.words import mix, offsets_of, owners, portions, run_starts
+from sheafline.llm.words import offsets_of, owners, portions, run_starts
 from sheafline.session import shuffle_partitions
 
 # Bytes of text per block, and per bucket on average. Either makes about a million hashes.
 _BLOCK_BYTES = 8 * 2**20
 
+_GOLDEN_SECTION = (5**0.5 - 1) / 2
+
 
 @dataclass(frozen=True)
 class Fingerprints:
@@ -78,7 +80,8 @@ def find_repeats(
     mail_schema, result_schema = to_arrow_schema(mail), to_arrow_schema(summary)
 
     def home(tasks: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        return mix(_joined(tasks, blocks)) % np.uint64(n_buckets)
+        """Neighbouring tasks get neighbouring homes, and a task's blocks lie far apart."""
+        return (tasks + (blocks * _GOLDEN_SECTION * n_buckets).astype(np.int64)) % n_buckets
 
     def send_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
