@@ -1,11 +1,12 @@
 """Finding benchmark items in training texts, by rare n-gram seeds and Smith-Waterman alignment."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafline.llm.frames import attach, document_key, keyed, over_texts, valid_text
@@ -65,6 +66,10 @@ def find_leaks(
     half an item word for word, or all of it with every third word changed. A longer item scores in
     full at ``full_words`` words, and an alignment must be worth ``min_words`` words or the item.
 
+    Of a long item, the excerpt around the seed is aligned, with at least twice ``full_words`` on
+    either side, so that a seed costs the same however long its item is. Alignments of one item that
+    overlap in the text make one leak, which has the best of their scores.
+
     The benchmark has ``item_id`` and ``text`` and may be of any size. Items with the same words
     count as the one with the smallest id, and those shorter than a seed, or null, are never found.
     """
@@ -79,13 +84,14 @@ def find_leaks(
 
     def align_passages(texts: pa.Array, candidates: pa.Array) -> list:
         leaks = []
-        for text, items in zip(hash_words(texts), candidates.to_pylist(), strict=True):
-            found = []
-            for item_id, words, tiles in map(dict.values, items):
+        for text, excerpts in zip(hash_words(texts), candidates.to_pylist(), strict=True):
+            by_item = defaultdict(list)
+            for item, item_id, words, tiles in map(dict.values, excerpts):
                 points, *span = _best_alignment(np.array(words), text.values.to_numpy(), tiles)
                 score = min(points / (_MATCH * min(len(words), full_words)), 1.0)
                 if score >= min_score and points >= _MATCH * min(len(words), min_words):
-                    found.append((score, item_id, *span))
+                    by_item[item].append((score, item_id, *span))
+            found = map(_best_leak, by_item.values())
             leaks.append(sorted(found, key=lambda leak: (-leak[0], leak[1] or 0, leak[2])))
         return leaks
 
@@ -99,23 +105,59 @@ def find_leaks(
         .withColumn("item", F.xxhash64("words")),
         "benchmark-items",
     )
-    seeds = materialize(_rare_seeds(items, texts, seed_words), "benchmark-seeds")
+    part_words = 2 * max(full_words, min_words)
+    excerpts, seeds = _in_excerpts(items, _rare_seeds(items, texts, seed_words), part_words)
+    seeds = materialize(seeds, "benchmark-seeds")
 
     places = texts.select("key", F.posexplode(grams).alias("at", "gram"))
     hits = lookup(Sieve(seeds.select("gram")).suspects(places, F.col("gram")), seeds, ["gram"])
     tile = F.floor((F.col("at") - F.col("item_at")) / F.col("n_words"))
-    pairs = hits.groupBy("key", "item").agg(F.collect_set(tile).alias("tiles"))
+    pairs = hits.groupBy("key", "item", "part").agg(F.collect_set(tile).alias("tiles"))
     candidates = materialize(
-        lookup(pairs, items, ["item"])
+        lookup(pairs, excerpts, ["item", "part"])
         .groupBy("key")
-        .agg(F.collect_list(F.struct("item_id", "words", "tiles")).alias("items")),
+        .agg(F.collect_list(F.struct("item", "item_id", "words", "tiles")).alias("excerpts")),
         "leak-candidates",
     )
-    leaks = over_texts(align_passages, _LEAKS)("text", "items")
+    leaks = over_texts(align_passages, _LEAKS)("text", "excerpts")
     aligned = with_column_once(attach(texts, candidates, "inner"), "leaks", leaks)
     return aligned.where(F.size("leaks") > 0).select("key", "leaks").distinct()
 
 
+def _in_excerpts(items: DataFrame, seeds: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Cut the items into parts of ``size`` words. An excerpt is a ``part`` with its neighbours.
+
+    Returns the ``words`` of each excerpt, and the seeds with their place in theirs and its length.
+    """
+
+    def bounds(n_words: Column) -> tuple[Column, Column]:
+        start = F.greatest((F.col("part") - 1) * size, F.lit(0))
+        return start, F.least((F.col("part") + 2) * size, n_words) - start
+
+    def part_of(place: Column) -> Column:
+        return F.floor(place / size).cast("int")
+
+    each_part = F.explode(F.sequence(F.lit(0), part_of(F.size("words")))).alias("part")
+    parts = items.select("item", "item_id", "words", each_part)
+    start, length = bounds(F.size("words"))
+    excerpts = parts.withColumn("words", F.slice("words", start + 1, length))
+
+    seeds = seeds.withColumn("part", part_of(F.col("item_at")))
+    start, length = bounds(F.col("n_words"))
+    return excerpts, seeds.withColumns({"item_at": F.col("item_at") - start, "n_words": length})
+
+
+def _best_leak(alignments: list[tuple]) -> tuple:
+    """Join the alignments of one item that overlap, and take the best, longest and first."""
+    leaks = []
+    for score, item_id, start, end in sorted(alignments, key=lambda found: found[2:]):
+        if leaks and start < leaks[-1][3]:
+            score_before, _, start, end_before = leaks.pop()
+            score, end = max(score, score_before), max(end, end_before)
+        leaks.append((score, item_id, start, end))
+    return max(leaks, key=lambda leak: (leak[0], leak[3] - leak[2]))
+
+
 def _best_alignment(item: np.ndarray, text: np.ndarray, tiles: list[int]) -> tuple[int, int, int]:
     """Align an item with the passage around each tile, a stretch in which it may start."""
     best, size = (0, 0, 0), len(item)

@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sheafline.llm import decontamination
 from sheafline.llm.decontamination import align, flag_contaminated
 from tests.llm import plain
 from tests.llm.corpus import edited, frame, prose
@@ -35,3 +36,33 @@ def test_edited_copies_are_found_and_stock_phrases_are_not(spark):
     assert [[leak.item_id for leak in row.leaks] for row in rows] == expected
     assert rows[30].leaks == [(1.0, 30, 200, 242)]
     assert all(0.6 < row.leaks[0].score < 1 for row in rows[:30])
+
+
+def test_any_stretch_of_a_very_long_item_is_found(spark):
+    item = prose(60_000, "book").split()
+    stretches = [(0, 90), (130, 190), (300, 340), (31_000, 36_000), (59_950, 60_000)]
+    passages = [" ".join(item[first:end]) for first, end in stretches]
+    passages += [edited(" ".join(item[20_100:20_200]), 15, 0), " ".join(item[500:530])]
+    docs = [(n, "zulu " * 20 + text + " zulu" * 20) for n, text in enumerate(passages)]
+
+    benchmark = frame(spark, [(7, " ".join(item))], "benchmark")
+    rows = flag_contaminated(frame(spark, docs), benchmark).orderBy("doc_id").collect()
+    *verbatim, reworded, too_short = (row.leaks for row in rows)
+    sizes = [end - first for first, end in stretches]
+    assert verbatim == [[(min(size / 80, 1.0), 7, 20, 20 + size)] for size in sizes]
+    assert [leak.item_id for leak in reworded] == [7]
+    assert too_short == []
+
+
+def test_a_seed_lies_in_a_bounded_excerpt_with_room_on_both_sides(spark):
+    n_words, size = 95, 10
+    items = spark.createDataFrame([(1, 1, list(range(n_words)))], ["item", "item_id", "words"])
+    places = [(at, 1, at, n_words) for at in range(n_words)]
+    seeds = spark.createDataFrame(places, ["gram", "item", "item_at", "n_words"])
+    excerpts, seeds = decontamination._in_excerpts(items, seeds, size)
+    rows = seeds.join(excerpts, ["item", "part"]).collect()
+    assert sorted(row.gram for row in rows) == list(range(n_words))
+    for row in rows:
+        assert row.words[row.item_at] == row.gram
+        assert len(row.words) == row.n_words <= 3 * size
+        assert {max(row.gram - size, 0), min(row.gram + size, n_words - 1)} <= set(row.words)
