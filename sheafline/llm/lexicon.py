@@ -37,10 +37,6 @@ _STEM_LENGTHS = range(4, 9)
 # An insult is at least this many times as frequent in toxic texts as in clean ones.
 _MIN_RATE_RATIO = 8
 
-# The most patterns, and words of toxic texts with such a pattern, that the selection looks at.
-_MAX_CANDIDATES = 5000
-_MAX_OCCURRENCES = 1_000_000
-
 # Each insult found in a text leaves this share of the text's label to be explained by others.
 _UNEXPLAINED = 0.6
 
@@ -85,18 +81,19 @@ def _patterns(word: Column) -> Column:
     return F.array_compact(F.array(word, *stems))
 
 
-def learn_insults(examples: DataFrame) -> dict[str, float]:
+def learn_insults(examples: DataFrame, max_patterns: int, max_uses: int) -> dict[str, float]:
     """Patterns that mark the ``toxic`` ones among numbered ``example`` texts, with their weights.
 
     Spark counts all patterns and tests which are significantly more frequent in toxic texts. From
     those, a greedy cover keeps the ones that explain a text which better ones leave unexplained, so
-    that innocent words which only accompany insults, as in copies of one text, drop out.
+    that innocent words which only accompany insults, as in copies of one text, drop out. The cover
+    sees the ``max_patterns`` most significant patterns, and ``max_uses`` of them in toxic texts.
     """
     words = F.array_distinct(over_texts(_word_lists, "array<string>")("text"))
     uses = examples.select("example", "toxic", F.explode(words).alias("word"))
     counts = [F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")]
     vocabulary = materialize(uses.groupBy("word").agg(*counts), "toxicity-words")
-    candidates = _significant_patterns(vocabulary)
+    candidates = _significant_patterns(vocabulary, max_patterns)
     if not candidates:
         return {}
 
@@ -108,7 +105,7 @@ def learn_insults(examples: DataFrame) -> dict[str, float]:
         .join(F.broadcast(numbers), "pattern")
         .select("example", F.xxhash64("example", "word").alias("use"), "number")
         .orderBy("example", "use", "number")
-        .limit(_MAX_OCCURRENCES)
+        .limit(max_uses)
         .toArrow()
     )
     weights = np.array(list(candidates.values()))
@@ -116,7 +113,7 @@ def learn_insults(examples: DataFrame) -> dict[str, float]:
     return {pattern: candidates[pattern] for number, pattern in numbered if number in chosen}
 
 
-def _significant_patterns(vocabulary: DataFrame) -> dict[str, float]:
+def _significant_patterns(vocabulary: DataFrame, max_patterns: int) -> dict[str, float]:
     """The patterns that pass a G-test, corrected for their number, with a weight from 0.5 to 1."""
     all_toxic, all_clean, n_words = vocabulary.agg(
         F.sum("n_toxic"), F.sum("n_clean"), F.count("*")
@@ -138,7 +135,7 @@ def _significant_patterns(vocabulary: DataFrame) -> dict[str, float]:
         .where((ratio >= _MIN_RATE_RATIO) & (evidence >= math.log(n_words)))
         # Among equals the narrowest pattern comes first, and so is chosen.
         .orderBy(-evidence, F.col("pattern").endswith("*"), -F.length("pattern"), "pattern")
-        .limit(_MAX_CANDIDATES)
+        .limit(max_patterns)
         .select("pattern", ratio / (ratio + _MIN_RATE_RATIO))
     )
     return dict(rows.collect())

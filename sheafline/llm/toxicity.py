@@ -101,12 +101,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, scored(valid_text()))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 30_000,
+    max_patterns: int = 5000,
+    max_uses: int = 1_000_000,
+) -> ToxicityModel:
     """Learn insults, the weights of their contexts and the curve from ``labels.toxic``, 0 or 1.
 
     At most ``max_examples`` labels are used: those whose ``doc_id`` has the lowest hash. Null ids
     and labels are skipped. Copies of a text count once, as toxic if any is labelled so. Without
     labels of both kinds the result is the default model.
+
+    Insults are chosen among the ``max_patterns`` words and stems that mark toxic examples most
+    clearly, by at most ``max_uses`` of their uses there: those in the texts with the lowest hash.
+    These bounds concern the fitting alone; scoring reads every word of every text.
     """
     known = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id"), "doc_id", "semi")
     sample = (
@@ -126,7 +136,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000)
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
 
-    insults = learn_insults(examples)
+    insults = learn_insults(examples, max_patterns, max_uses)
     lexicon, grammar = Lexicon(insults), ClauseGrammar()
 
     def measure(texts: pa.Array) -> list:

@@ -50,6 +50,14 @@ def test_stems_and_the_weight_of_negation_are_learnt(spark):
     assert scores[plain] > 0.9 > 0.5 > scores[negated]
 
 
+def test_the_clearest_insults_are_learnt_within_the_bound(spark):
+    insults = {0: "grb", 1: "grb", 2: "hxx"}
+    docs = [(n, f"{prose(30, n)} {insults.get(n % 15, '')}") for n in range(600)]
+    labels = frame(spark, [(n, int(n % 15 in insults)) for n in range(600)], "labels")
+    assert set(fit_toxicity(frame(spark, docs), labels).insults) == {"grb", "hxx"}
+    assert set(fit_toxicity(frame(spark, docs), labels, max_patterns=1).insults) == {"grb"}
+
+
 def test_held_out_documents_are_told_apart(spark, sample_dir):
     folder = sample_dir.replace("sf0.01", "sf0.1")
     labels = dict(read_rows(folder, "labels", "doc_id", "toxic"))
