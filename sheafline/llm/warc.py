@@ -190,7 +190,7 @@ def _record_row(uri: str, record: Record) -> dict:
         "record_id": record.fields["warc-record-id"],
         "refers_to_record": record.fields.get("warc-refers-to"),
         "page_id": int(page_id) if page_id else None,
-        "url": record.fields.get("warc-target-uri"),
+        "url": record.url,
         "date": record.fields["warc-date"],
         "payload": record.payload,
     }

@@ -15,6 +15,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _VERSION = b"WARC/1."
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _READ_BYTES = 2**14
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[ \t]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 # Deflate copies data that it cannot compress, such as an archive in a payload, in blocks of at most
 # this size. So members that follow each other for longer are not inside another member.
@@ -36,10 +38,27 @@ class Record:
 
     @property
     def payload(self) -> bytes:
-        """The block without the HTTP headers, if it has any."""
-        if self.fields.get("content-type", "").startswith("application/http"):
-            return self.block.partition(_BLANK_LINE)[2]
-        return self.block
+        """The block without the headers and chunk marks of HTTP, if it has any."""
+        if not self.fields.get("content-type", "").startswith("application/http"):
+            return self.block
+        headers, _, body = self.block.partition(_BLANK_LINE)
+        return _joined_chunks(body) if _CHUNKED.search(headers) else body
+
+    @property
+    def url(self) -> str | None:
+        """The address of the page, without the angle brackets that WARC 1.0 puts around it."""
+        url = self.fields.get("warc-target-uri")
+        return url[1:-1] if url and url[0] + url[-1] == "<>" else url
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The data of a chunked body, as far as it goes. One that a crawler has joined stays whole."""
+    chunks, at = [], 0
+    while mark := _CHUNK_SIZE.match(body, at):
+        end = mark.end() + int(mark[1], 16)
+        chunks.append(body[mark.end() : end])
+        at = end + len(b"\r\n")
+    return b"".join(chunks) if chunks else body
 
 
 def encode_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from sheafline.llm.warc import read_archives, write_archives
-from sheafline.llm.warc_format import DamagedArchive, encode_record, records_starting_in
+from sheafline.llm.warc_format import DamagedArchive, Record, encode_record, records_starting_in
 from tests.llm.corpus import frame, prose
 from tests.support.compare import assert_same_rows
 
@@ -53,6 +53,22 @@ def test_damage_anywhere_is_noticed(place):
         names_in(bytes(archive), 20_000)
 
 
+@pytest.mark.parametrize(
+    ("header", "body", "payload"),
+    [
+        (b"Transfer-Encoding: chunked", b"2\r\nab\r\n4;x=y\r\nc\r\nd\r\n0\r\n\r\n", b"abc\r\nd"),
+        (b"transfer-encoding:Chunked", b"2\r\nab\r\nFF\r\ncut off", b"abcut off"),
+        (b"Transfer-Encoding: chunked", b"0\r\n\r\n", b""),
+        (b"Transfer-Encoding: chunked", b"<p>joined</p>", b"<p>joined</p>"),
+        (b"X-Former-Transfer-Encoding: chunked", b"2\r\nab", b"2\r\nab"),
+    ],
+)
+def test_responses_as_other_crawlers_record_them(header, body, payload):
+    fields = {"content-type": "application/http", "warc-target-uri": "<http://example.org/>"}
+    record = Record(0, 0, fields, b"HTTP/1.1 200 OK\r\n" + header + b"\r\n\r\n" + body)
+    assert (record.url, record.payload) == ("http://example.org/", payload)
+
+
 def test_pages_survive_the_round_trip_in_small_ranges(spark, tmp_path):
     pages = [(n, prose(n, n), f"http://example.org/{n}") for n in range(150)]
     folder = tmp_path / "crawl é"
