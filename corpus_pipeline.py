@@ -18,7 +18,7 @@ from sheafline.llm.frames import read_corpus_table
 from sheafline.llm.jaccard import Similarity, drop_near_duplicates
 from sheafline.llm.jobs import credential_formats, toxicity_model
 from sheafline.llm.toxicity import score_toxicity
-from sheafline.sources.scratch import materialize
+from sheafline.sources.published import Outputs, versions, write_version
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +62,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read back."""
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back.
+
+    Every stage publishes a table under its name, in ``output_dir`` or else in a scratch folder, and
+    the tables of one run share a version number. With ``resume``, no new run is begun: the latest
+    one that finished a stage goes on from there.
+    """
+    outputs = Outputs(spark, output_dir, "corpus")
+    tables = [outputs.path(name) for name, _ in STAGES]
+    n_runs = max(versions(spark, tables[0]), default=-1) + 1
+    number = n_runs - 1 if resume and n_runs else n_runs
+
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for table, (_, stage) in zip(tables, STAGES, strict=True):
+        written = versions(spark, table, only=number).get(number)
+        written = written or write_version(stage(spark, docs, sf_dir), table, number)
+        docs = spark.read.parquet(written)
     return docs

@@ -1,6 +1,7 @@
 """The stages one after the other. The abuse and the password here are made up for the test."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -50,6 +51,25 @@ def test_an_empty_corpus_stays_empty(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
 
 
+def test_a_stopped_run_resumes_with_its_own_tables(spark, tmp_path, monkeypatch):
+    def appending(word):
+        return lambda _, docs, __: docs.withColumn("text", F.concat("text", F.lit(word)))
+
+    def stop(*_):
+        raise InterruptedError
+
+    def run(first, second, **options):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run(spark, folder, str(tmp_path / "out"), **options).first().text
+
+    folder = write_corpus(tmp_path, documents=[(1, "")])
+    assert run(appending("a"), appending("b"), resume=True) == "ab"
+    with pytest.raises(InterruptedError):
+        run(appending("c"), stop)
+    assert run(stop, appending("d"), resume=True) == "cd"
+    assert run(stop, stop, resume=True) == "cd"
+
+
 def test_the_length_follows_only_a_masked_text(spark):
     docs = frame(spark, enumerate(["token=made-up-secret", "clean", None]))
     masked = corpus_pipeline.mask_secrets(spark, docs.withColumn("n_chars", F.lit(99)), "unused")
