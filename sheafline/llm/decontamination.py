@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafline.llm.frames import attach, document_key, keyed, over_texts, valid_text
-from sheafline.llm.words import as_lists, gram_lists, plain_words, portions
+from sheafline.llm.words import as_lists, gram_lists, offsets_of, plain_words, portions
 from sheafline.operators.once import with_column_once
 from sheafline.operators.sieve import Sieve
 from sheafline.operators.skew import lookup
@@ -50,6 +50,31 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return *divmod(int(best[end]), unit), end
 
 
+def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that :func:`align` cannot exceed, from the words and word pairs that the two share.
+
+    A word that the passage lacks costs a penalty. So do two neighbours that it has, but nowhere
+    side by side. The best stretch of the item under these gains bounds every alignment.
+    """
+
+    def pairs(words: np.ndarray) -> np.ndarray:
+        return 31 * words[:-1] + words[1:]
+
+    penalty, present = max(_MISMATCH, _GAP), _among(item, passage)
+    apart = present[:-1] & present[1:] & ~_among(pairs(item), pairs(passage))
+    gains = np.where(present, _MATCH, penalty)
+    gains[1:] += penalty * apart
+    totals = offsets_of(gains)
+    # The first word of an alignment does not pay for being apart from the one before it.
+    return int((totals - np.minimum.accumulate(totals)).max()) - penalty
+
+
+def _among(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
+    """``np.isin`` at a fraction of its cost for short arrays."""
+    pool = np.sort(pool)
+    return pool.searchsorted(values, "right") > pool.searchsorted(values)
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -85,11 +110,12 @@ def find_leaks(
     def align_passages(texts: pa.Array, candidates: pa.Array) -> list:
         leaks = []
         for text, excerpts in zip(hash_words(texts), candidates.to_pylist(), strict=True):
-            by_item = defaultdict(list)
+            hashes, by_item = text.values.to_numpy(), defaultdict(list)
             for item, item_id, words, tiles in map(dict.values, excerpts):
-                points, *span = _best_alignment(np.array(words), text.values.to_numpy(), tiles)
-                score = min(points / (_MATCH * min(len(words), full_words)), 1.0)
-                if score >= min_score and points >= _MATCH * min(len(words), min_words):
+                perfect, least = (_MATCH * min(len(words), n) for n in (full_words, min_words))
+                needed = max(math.floor(min_score * perfect), least)
+                points, *span = _best_alignment(np.array(words), hashes, tiles, needed)
+                if points >= least and (score := min(points / perfect, 1.0)) >= min_score:
                     by_item[item].append((score, item_id, *span))
             found = map(_best_leak, by_item.values())
             leaks.append(sorted(found, key=lambda leak: (-leak[0], leak[1] or 0, leak[2])))
@@ -158,12 +184,20 @@ def _best_leak(alignments: list[tuple]) -> tuple:
     return max(leaks, key=lambda leak: (leak[0], leak[3] - leak[2]))
 
 
-def _best_alignment(item: np.ndarray, text: np.ndarray, tiles: list[int]) -> tuple[int, int, int]:
-    """Align an item with the passage around each tile, a stretch in which it may start."""
+def _best_alignment(
+    item: np.ndarray, text: np.ndarray, tiles: list[int], needed: int
+) -> tuple[int, int, int]:
+    """Align an item with the passage around each tile, a stretch in which it may start.
+
+    A passage is passed over if it can neither reach the ``needed`` score nor beat an earlier one.
+    """
     best, size = (0, 0, 0), len(item)
     for tile in sorted(tiles):
         first = max(tile * size - size // 2, 0)
-        points, start, end = align(item, text[first : (tile + 2) * size + size // 2])
+        passage = text[first : (tile + 2) * size + size // 2]
+        if score_ceiling(item, passage) < max(needed, best[0] + 1):
+            continue
+        points, start, end = align(item, passage)
         if points > best[0]:
             best = points, first + start, first + end
     return best

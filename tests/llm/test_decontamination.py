@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sheafline.llm import decontamination
-from sheafline.llm.decontamination import align, flag_contaminated
+from sheafline.llm.decontamination import align, flag_contaminated, score_ceiling
 from tests.llm import plain
 from tests.llm.corpus import edited, frame, prose
 
@@ -20,6 +20,18 @@ def test_alignment_equals_the_cell_by_cell_one(item, passage):
     assert score == plain.alignment_score(item, passage[start:end])
 
 
+@given(st.lists(st.integers(0, 7), max_size=20), st.lists(st.integers(0, 5), max_size=20))
+@settings(deadline=None, database=None, max_examples=1000)
+def test_no_alignment_exceeds_the_ceiling(item, passage):
+    assert plain.alignment_score(item, passage) <= score_ceiling(np.array(item), np.array(passage))
+
+
+def test_the_ceiling_rules_out_a_seed_met_by_chance():
+    item, passage = np.split(np.random.default_rng(0).zipf(1.2, 240), [60])
+    passage[90:93] = item[30:33]
+    assert score_ceiling(item, passage) < len(item) < score_ceiling(item, item)
+
+
 def test_edited_copies_are_found_and_stock_phrases_are_not(spark):
     stock = "which of the following statements is true"
     items = [f"{stock} {prose(35, f'item {number}')}" for number in range(40)]
