@@ -12,6 +12,19 @@ from sheafline.llm.words import portions
 from sheafline.operators.sieve import Sieve
 from sheafline.operators.skew import lookup
 
+# Texts go to Python in batches of this size. A task holds several copies of one outside the heap.
+BATCH_BYTES = 8 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to :data:`BATCH_BYTES`, unless it names a size itself.
+
+    The setting has to stay, since Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` in the folder."""
@@ -37,6 +50,7 @@ def document_key() -> Column:
 
 def over_texts(compute: Callable[..., pa.Array | list], result_type: str) -> Callable[..., Column]:
     """A column function whose first argument is a text, run on Arrow arrays of bounded size."""
+    bound_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

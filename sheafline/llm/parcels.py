@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from sheafline.llm.words import run_starts
+from sheafline.llm.words import offsets_of, run_starts
 
 PARCEL_FIELDS = "station int, n_records int, parcel binary"
 
@@ -69,12 +69,18 @@ class Route:
     def _forwarder(self, hop: int) -> Callable:
         return lambda station, records, kept: with_rows(kept, self.send(records, station, hop))
 
+    def _records_in(self, rows: pa.Table) -> np.ndarray:
+        parcels = rows.select(["parcel", "n_records"]).drop_null().to_pylist()
+        bounds = offsets_of([row["n_records"] for row in parcels])
+        records = np.empty((self.width, bounds[-1]), np.uint32)
+        for row, (start, end) in zip(parcels, pairwise(bounds), strict=True):
+            records[:, start:end] = unpack(row["parcel"], self.width, row["n_records"])
+        return records
+
     def _gather(self, rows: DataFrame, receive: Callable, schema: StructType) -> DataFrame:
         def open_parcels(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-            parcels = group.select(["parcel", "n_records"]).drop_null().to_pylist()
-            parts = [unpack(row["parcel"], self.width, row["n_records"]) for row in parcels]
-            records = np.hstack([np.empty((self.width, 0), np.uint32), *parts])
-            return receive(key[0].as_py(), records, group.filter(group["parcel"].is_null()))
+            staying = group.filter(group["parcel"].is_null())
+            return receive(key[0].as_py(), self._records_in(group), staying)
 
         # Stations are few per task and of equal size, so they are dealt in turn and not by hash.
         dealt = rows.repartitionById(self.n_tasks, "station")

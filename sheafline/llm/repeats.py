@@ -9,7 +9,7 @@ A block has a bounded size, and the buckets grow in number with the corpus. A ha
 text reaches its bucket once per block.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sheafline.llm.frames import BATCH_BYTES, bound_batches
 from sheafline.llm.parcels import PARCEL_FIELDS, Route, as_records, pack, unpack, with_rows
 from sheafline.llm.words import offsets_of, owners, portions, run_starts
 from sheafline.session import shuffle_partitions
 
 # Bytes of text per block, and per bucket on average. Either makes about a million hashes.
-_BLOCK_BYTES = 8 * 2**20
+_BLOCK_BYTES = BATCH_BYTES
 
 _GOLDEN_SECTION = (5**0.5 - 1) / 2
 
@@ -68,6 +69,7 @@ def find_repeats(
 
     ``n_bytes`` is the size of the column ``text``, and decides only on the number of buckets.
     """
+    bound_batches(texts.sparkSession)
     n_partitions = shuffle_partitions(texts.sparkSession)
     n_buckets = n_partitions * max(round(n_bytes / _BLOCK_BYTES / n_partitions), 1)
     route = Route(n_buckets, width=7, n_tasks=n_partitions)
@@ -83,23 +85,23 @@ def find_repeats(
         """Neighbouring tasks get neighbouring homes, and a task's blocks lie far apart."""
         return (tasks + (blocks * _GOLDEN_SECTION * n_buckets).astype(np.int64)) % n_buckets
 
+    def send_block(task: int, number: int, block: pa.RecordBatch) -> pa.RecordBatch:
+        prints = (fingerprint(block["text"][at]) for at in portions(block["text"]))
+        ledger, records = _distinct_hashes(task, number, prints, n_buckets)
+        station = int(home(np.array([task]), np.array([number]))[0])
+        ledger |= {"station": station, "keys": block["key"].to_pylist()}
+        return pa.RecordBatch.from_pylist([ledger, *route.send(records, station)], mail_schema)
+
     def send_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         blocks = (batch[at] for batch in batches for at in portions(batch["text"], _BLOCK_BYTES))
-        for number, block in enumerate(blocks):
-            prints = [fingerprint(block["text"][at]) for at in portions(block["text"])]
-            ledger, records = _distinct_hashes(task, number, prints, n_buckets)
-            station = int(home(np.array([task]), np.array([number]))[0])
-            ledger |= {"station": station, "keys": block["key"].to_pylist()}
-            yield pa.RecordBatch.from_pylist([ledger, *route.send(records, station)], mail_schema)
+        return (send_block(task, number, block) for number, block in enumerate(blocks))
 
     def count_hashes(bucket: int, records: np.ndarray, ledgers: pa.Table) -> pa.Table:
-        _, places, tasks, blocks, highs, lows, counts = records
-        _, which = np.unique(_joined(highs, lows), return_inverse=True)
-        totals = np.minimum(np.bincount(which, counts), 2**32 - 1)
-        numbers, homes = np.cumsum(totals > 1), home(tasks, blocks)
-        answers = as_records(homes, places, tasks, blocks, bucket, numbers[which], totals[which])
-        return with_rows(ledgers, route.send(answers[:, answers[-1] > 1], bucket))
+        repeated, numbers, totals = _add_up(_joined(*records[4:6]), counts=records[6])
+        places, tasks, blocks = records[1:4, repeated]
+        answers = as_records(home(tasks, blocks), places, tasks, blocks, bucket, numbers, totals)
+        return with_rows(ledgers, route.send(answers, bucket))
 
     def trace_back(_: int, answers: np.ndarray, ledgers: pa.Table) -> pa.Table:
         rows = (
@@ -117,34 +119,50 @@ def _joined(highs: np.ndarray, lows: np.ndarray) -> np.ndarray:
     return highs.astype(np.uint64) << np.uint64(32) | lows.astype(np.uint64)
 
 
-def _distinct_hashes(
-    task: int, block: int, prints: list[Fingerprints], n_buckets: int
-) -> tuple[dict, np.ndarray]:
-    """A block's ledger, and a record with the first place and the count of each distinct hash.
+def _add_up(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which of a bucket's hashes occur more than once in all, and the number and total of each."""
+    which = np.unique(hashes, return_inverse=True)[1]
+    totals = np.minimum(np.bincount(which, counts), 2**32 - 1).astype(np.uint32)
+    numbers, repeated = np.cumsum(totals > 1, dtype=np.uint32), totals[which] > 1
+    return repeated, numbers[which[repeated]], totals[which[repeated]]
 
-    The ledger lists the other places, the followers, each with that first place as its leader.
-    """
-    hashes = np.concatenate([part.hashes for part in prints])
-    buckets = np.concatenate([part.routes for part in prints]) % np.uint64(n_buckets)
 
-    by_hash = np.argsort(hashes)
+def _leaders(hashes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """For each place, the first one that has the same hash and bucket."""
+    by_hash = np.argsort(hashes).astype(np.uint32)
     firsts = run_starts(hashes[by_hash], buckets[by_hash])
     leaders = np.empty_like(by_hash)
     leaders[by_hash] = np.repeat(
         np.minimum.reduceat(by_hash, firsts), np.diff(firsts, append=len(hashes))
     )
-    counts = np.bincount(leaders, minlength=len(hashes))
+    return leaders
+
+
+def _distinct_hashes(
+    task: int, block: int, prints: Iterable[Fingerprints], n_buckets: int
+) -> tuple[dict, np.ndarray]:
+    """A block's ledger, and a record with the first place and the count of each distinct hash.
+
+    The ledger lists the other places, the followers, each with that first place as its leader.
+    """
+    parts = (
+        (part.n_items, part.hashes, (part.routes % np.uint64(n_buckets)).astype(np.uint32))
+        for part in prints
+    )
+    n_items, hashes, buckets = map(np.concatenate, zip(*parts))
+    leaders = _leaders(hashes, buckets)
+    counts = np.bincount(leaders, minlength=len(hashes)).astype(np.uint32)
 
-    sent, followers = np.flatnonzero(counts), np.flatnonzero(counts == 0)
+    sent, followers = np.flatnonzero(counts).astype(np.uint32), np.flatnonzero(counts == 0)
     ledger = {
         "task": task,
         "block": block,
-        "n_items": np.concatenate([part.n_items for part in prints]),
+        "n_items": n_items,
         "n_records": len(followers),
         "followers": pack(as_records(followers - leaders[followers], followers)),
     }
-    halves = hashes[sent] >> np.uint64(32), hashes[sent]
-    return ledger, as_records(buckets[sent], sent, task, block, *halves, counts[sent])
+    lows, highs = hashes[sent].astype("<u8", copy=False).view("<u4").reshape(-1, 2).T
+    return ledger, as_records(buckets[sent], sent, task, block, highs, lows, counts[sent])
 
 
 def _repeats(ledger: dict, answers: np.ndarray) -> Repeats:
