@@ -132,7 +132,8 @@ def find_leaks(
         "benchmark-items",
     )
     part_words = 2 * max(full_words, min_words)
-    excerpts, seeds = _in_excerpts(items, _rare_seeds(items, texts, seed_words), part_words)
+    seeds = _rare_seeds(items, texts, seed_words, min_words)
+    excerpts, seeds = _in_excerpts(items, seeds, part_words)
     seeds = materialize(seeds, "benchmark-seeds")
 
     places = texts.select("key", F.posexplode(grams).alias("at", "gram"))
@@ -212,8 +213,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": [_ANY_WORD], "count": [len(hashes)]})
 
 
-def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int) -> DataFrame:
-    """The rare n-grams of each item, with their places in it.
+def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+    """The rare n-grams of each item, and the rarest in any ``min_words`` words, with their places.
 
     Rarity is judged by the frequencies of the single words in the whole corpus. The frequency of
     the n-gram itself would hide exactly those items that have leaked most often.
@@ -234,11 +235,16 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int) -> DataFram
     )
     sharing = grams.groupBy("gram").agg((F.count_distinct("item") > _MAX_ITEMS).alias("is_stock"))
     rank = F.percent_rank().over(in_item.orderBy("is_stock", "log_chance"))
+    rarity, reach = F.struct("is_stock", "log_chance"), max(min_words - seed_words, 0)
+    rarest_ahead = F.min(rarity).over(in_item.orderBy("item_at").rowsBetween(0, reach))
+    # An n-gram is the rarest of some stretch if it equals the highest minimum of those it lies in.
+    is_rarest = rarity == F.max("rarest").over(in_item.orderBy("item_at").rowsBetween(-reach, 0))
     is_rare = ~F.col("is_stock") & (F.col("log_chance") <= math.log(_MAX_CHANCE))
     return (
         lookup(grams, sharing, ["gram"])
         .join(chances, ["item", "item_at"])
-        .withColumn("is_seed", is_rare | (rank <= _MIN_SEED_SHARE))
+        .withColumn("rarest", rarest_ahead)
+        .withColumn("is_seed", is_rare | is_rarest | (rank <= _MIN_SEED_SHARE))
         .where("is_seed")
         .select("gram", "item", "item_at", "n_words")
     )

@@ -12,6 +12,13 @@ from tests.llm.corpus import edited, frame, prose
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14)
 
 
+def leaks_of(spark, passages, items):
+    """The leaks of each passage, which stands after 20 words that no item has."""
+    docs = [(n, "zulu " * 20 + text + " zulu" * 20) for n, text in enumerate(passages)]
+    rows = flag_contaminated(frame(spark, docs), frame(spark, enumerate(items), "benchmark"))
+    return [row.leaks for row in rows.orderBy("doc_id").collect()]
+
+
 @given(SEQUENCES, SEQUENCES)
 @settings(deadline=None, database=None, max_examples=300)
 def test_alignment_equals_the_cell_by_cell_one(item, passage):
@@ -66,6 +73,12 @@ def test_any_stretch_of_a_very_long_item_is_found(spark):
     assert too_short == []
 
 
+def test_a_passage_that_many_items_share_is_found(spark):
+    passage = prose(100, "passage")
+    items = [f"{passage} {prose(60, number)}" for number in range(21)]
+    assert leaks_of(spark, [passage], items) == [[(1.0, number, 20, 120) for number in range(21)]]
+
+
 def test_a_seed_lies_in_a_bounded_excerpt_with_room_on_both_sides(spark):
     n_words, size = 95, 10
     items = spark.createDataFrame([(1, 1, list(range(n_words)))], ["item", "item_id", "words"])
