@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafline.llm.frames import attach, document_key, keyed, over_texts, valid_text
-from sheafline.llm.words import as_lists, gram_lists, offsets_of, plain_words, portions
+from sheafline.llm.words import as_lists, gram_lists, offsets_of, plain_words, portions, run_starts
 from sheafline.operators.once import with_column_once
 from sheafline.operators.sieve import Sieve
 from sheafline.operators.skew import lookup
@@ -69,6 +69,28 @@ def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
     return int((totals - np.minimum.accumulate(totals)).max()) - penalty
 
 
+def longest_quote(item: np.ndarray, own: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+    """The exact common run with most ``own`` words: their number, and its span in the passage."""
+    rows, columns = np.nonzero(item[:, None] == passage)
+    if not len(rows):
+        return 0, 0, 0
+    order = np.argsort(columns - rows, kind="stable")
+    rows, columns = rows[order], columns[order]
+    starts = run_starts(columns - rows, rows - np.arange(len(rows)))
+    n_own = np.add.reduceat(own[rows].astype(np.int64), starts)
+    best = n_own.argmax()
+    start, size = columns[starts[best]], np.diff(starts, append=len(rows))[best]
+    return int(n_own[best]), int(start), int(start + size)
+
+
+def _own_words(n_words: int, shared_at: np.ndarray, width: int, passage_words: float) -> np.ndarray:
+    """Which words lie in no stock phrase: a stretch of shared runs too short to be a passage."""
+    own = np.ones(n_words, bool)
+    own[np.minimum(shared_at[:, None] + np.arange(width), n_words - 1)] = False
+    sizes = np.diff(run_starts(own), append=n_words)
+    return own | np.repeat(sizes >= passage_words, sizes)
+
+
 def _among(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
     """``np.isin`` at a fraction of its cost for short arrays."""
     pool = np.sort(pool)
@@ -82,6 +104,7 @@ def find_leaks(
     seed_words: int = 3,
     min_words: int = 8,
     full_words: int = 80,
+    quote_words: int = 13,
 ) -> DataFrame:
     """The ``leaks`` of each document that has any, best first, by :func:`document_key`.
 
@@ -91,6 +114,10 @@ def find_leaks(
     half an item word for word, or all of it with every third word changed. A longer item scores in
     full at ``full_words`` words, and an alignment must be worth ``min_words`` words or the item.
 
+    A quote of ``quote_words`` words in a row is a leak too, whatever its score. Stock phrases do
+    not count towards it. They are stretches of ``min_words`` or more that many items share, and
+    that are shorter than ``min_score`` times ``full_words``.
+
     Of a long item, the excerpt around the seed is aligned, with at least twice ``full_words`` on
     either side, so that a seed costs the same however long its item is. Alignments of one item that
     overlap in the text make one leak, which has the best of their scores.
@@ -107,26 +134,41 @@ def find_leaks(
         words = plain_words(texts)
         return gram_lists(words, words.hashes(), seed_words)
 
+    def hash_phrases(texts: pa.Array) -> pa.Array:
+        words = plain_words(texts)
+        return gram_lists(words, words.hashes(), min_words)
+
     def align_passages(texts: pa.Array, candidates: pa.Array) -> list:
         leaks = []
         for text, excerpts in zip(hash_words(texts), candidates.to_pylist(), strict=True):
             hashes, by_item = text.values.to_numpy(), defaultdict(list)
-            for item, item_id, words, tiles in map(dict.values, excerpts):
+            for item, item_id, words, shared_at, tiles in map(dict.values, excerpts):
+                words = np.array(words)
                 perfect, least = (_MATCH * min(len(words), n) for n in (full_words, min_words))
                 needed = max(math.floor(min_score * perfect), least)
-                points, *span = _best_alignment(np.array(words), hashes, tiles, needed)
+                points, *span = _best_alignment(words, hashes, tiles, needed)
                 if points >= least and (score := min(points / perfect, 1.0)) >= min_score:
                     by_item[item].append((score, item_id, *span))
+                    continue
+                for first, passage in _passages(hashes, tiles, len(words)):
+                    if _may_quote(words, passage, quote_words):
+                        shared = np.array(shared_at, np.int64)
+                        own = _own_words(len(words), shared, min_words, min_score * full_words)
+                        n_own, start, end = longest_quote(words, own, passage)
+                        if n_own >= quote_words:
+                            score = min(_MATCH * (end - start) / perfect, 1.0)
+                            by_item[item].append((score, item_id, first + start, first + end))
             found = map(_best_leak, by_item.values())
             leaks.append(sorted(found, key=lambda leak: (-leak[0], leak[1] or 0, leak[2])))
         return leaks
 
-    words, grams = (over_texts(f, "array<bigint>")("text") for f in (hash_words, hash_grams))
+    hashers = hash_words, hash_grams, hash_phrases
+    words, grams, phrases = (over_texts(f, "array<bigint>")("text") for f in hashers)
     texts = docs.select(document_key().alias("key"), valid_text().alias("text"))
     items = materialize(
         benchmark.select("item_id", valid_text().alias("text"))
-        .select("item_id", words.alias("words"), grams.alias("grams"))
-        .groupBy("words", "grams")
+        .select("item_id", words.alias("words"), grams.alias("grams"), phrases.alias("phrases"))
+        .groupBy("words", "grams", "phrases")
         .agg(F.min("item_id").cast("bigint").alias("item_id"))
         .withColumn("item", F.xxhash64("words")),
         "benchmark-items",
@@ -134,16 +176,18 @@ def find_leaks(
     part_words = 2 * max(full_words, min_words)
     seeds = _rare_seeds(items, texts, seed_words, min_words)
     excerpts, seeds = _in_excerpts(items, seeds, part_words)
+    excerpts = materialize(_with_shared_places(excerpts, items), "benchmark-excerpts")
     seeds = materialize(seeds, "benchmark-seeds")
 
     places = texts.select("key", F.posexplode(grams).alias("at", "gram"))
     hits = lookup(Sieve(seeds.select("gram")).suspects(places, F.col("gram")), seeds, ["gram"])
     tile = F.floor((F.col("at") - F.col("item_at")) / F.col("n_words"))
     pairs = hits.groupBy("key", "item", "part").agg(F.collect_set(tile).alias("tiles"))
+    excerpt = F.struct("item", "item_id", "words", "shared_at", "tiles")
     candidates = materialize(
         lookup(pairs, excerpts, ["item", "part"])
         .groupBy("key")
-        .agg(F.collect_list(F.struct("item", "item_id", "words", "tiles")).alias("excerpts")),
+        .agg(F.collect_list(excerpt).alias("excerpts")),
         "leak-candidates",
     )
     leaks = over_texts(align_passages, _LEAKS)("text", "excerpts")
@@ -167,13 +211,36 @@ def _in_excerpts(items: DataFrame, seeds: DataFrame, size: int) -> tuple[DataFra
     each_part = F.explode(F.sequence(F.lit(0), part_of(F.size("words")))).alias("part")
     parts = items.select("item", "item_id", "words", each_part)
     start, length = bounds(F.size("words"))
-    excerpts = parts.withColumn("words", F.slice("words", start + 1, length))
+    excerpts = parts.withColumns({"words": F.slice("words", start + 1, length), "start": start})
 
     seeds = seeds.withColumn("part", part_of(F.col("item_at")))
     start, length = bounds(F.col("n_words"))
     return excerpts, seeds.withColumns({"item_at": F.col("item_at") - start, "n_words": length})
 
 
+def _with_shared_places(excerpts: DataFrame, items: DataFrame) -> DataFrame:
+    """Add ``shared_at``, the places in each excerpt of the ``phrases`` that many items have."""
+    uses = items.select("item", F.posexplode("phrases").alias("item_at", "phrase"))
+    spread = uses.groupBy("phrase").agg(F.count_distinct("item").alias("n_items"))
+    shared = lookup(uses, spread.where(F.col("n_items") > _MAX_ITEMS), ["phrase"])
+    by_item = shared.groupBy("item").agg(F.collect_list("item_at").alias("shared_at"))
+    places = F.transform(F.coalesce("shared_at", F.array()), lambda at: at - F.col("start"))
+    inside = F.filter(places, lambda at: (at >= 0) & (at < F.size("words")))
+    return lookup(excerpts, by_item, ["item"], "left").withColumn("shared_at", inside)
+
+
+def _passages(text: np.ndarray, tiles: list[int], size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The start and the words of the passage around each tile of ``size`` words."""
+    for tile in sorted(tiles):
+        first = max(tile * size - size // 2, 0)
+        yield first, text[first : (tile + 2) * size + size // 2]
+
+
+def _may_quote(item: np.ndarray, passage: np.ndarray, n_words: int) -> bool:
+    """Whether the passage has so many consecutive words of the item, in whatever order."""
+    return b"\1" * n_words in _among(item, passage).tobytes()
+
+
 def _best_leak(alignments: list[tuple]) -> tuple:
     """Join the alignments of one item that overlap, and take the best, longest and first."""
     leaks = []
@@ -192,10 +259,8 @@ def _best_alignment(
 
     A passage is passed over if it can neither reach the ``needed`` score nor beat an earlier one.
     """
-    best, size = (0, 0, 0), len(item)
-    for tile in sorted(tiles):
-        first = max(tile * size - size // 2, 0)
-        passage = text[first : (tile + 2) * size + size // 2]
+    best = 0, 0, 0
+    for first, passage in _passages(text, tiles, len(item)):
         if score_ceiling(item, passage) < max(needed, best[0] + 1):
             continue
         points, start, end = align(item, passage)

@@ -59,9 +59,9 @@ def test_edited_copies_are_found_and_stock_phrases_are_not(spark):
 
 def test_any_stretch_of_a_very_long_item_is_found(spark):
     item = prose(60_000, "book").split()
-    stretches = [(0, 90), (130, 190), (300, 340), (31_000, 36_000), (59_950, 60_000)]
+    stretches = [(0, 90), (130, 190), (300, 340), (31_000, 36_000), (59_950, 60_000), (500, 530)]
     passages = [" ".join(item[first:end]) for first, end in stretches]
-    passages += [edited(" ".join(item[20_100:20_200]), 15, 0), " ".join(item[500:530])]
+    passages += [edited(" ".join(item[20_100:20_200]), 15, 0), " ".join(item[500:512])]
     docs = [(n, "zulu " * 20 + text + " zulu" * 20) for n, text in enumerate(passages)]
 
     benchmark = frame(spark, [(7, " ".join(item))], "benchmark")
@@ -79,6 +79,22 @@ def test_a_passage_that_many_items_share_is_found(spark):
     assert leaks_of(spark, [passage], items) == [[(1.0, number, 20, 120) for number in range(21)]]
 
 
+def test_a_long_quote_is_a_leak_unless_it_is_a_stock_phrase(spark):
+    short, long, shared = (prose(size, size).split() for size in (59, 120, 100))
+    stock = prose(20, "instructions")
+    items = [" ".join(short), " ".join(long)]
+    items += [f"{stock} {prose(60, f'question {n}')} {' '.join(shared)}" for n in range(21)]
+    quotes = short[5:34], long[40:79], long[-13:], long[-12:], items[2].split()[:25], shared[9:29]
+    assert leaks_of(spark, map(" ".join, quotes), items) == [
+        [(29 / 59, 0, 20, 49)],
+        [(39 / 80, 1, 20, 59)],
+        [(13 / 80, 1, 20, 33)],
+        [],
+        [],
+        [(20 / 80, number, 20, 40) for number in range(2, 23)],
+    ]
+
+
 def test_a_seed_lies_in_a_bounded_excerpt_with_room_on_both_sides(spark):
     n_words, size = 95, 10
     items = spark.createDataFrame([(1, 1, list(range(n_words)))], ["item", "item_id", "words"])
