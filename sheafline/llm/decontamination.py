@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate, cycle, islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafline.llm.frames import attach, document_key, keyed, over_texts, valid_text
-from sheafline.llm.words import as_lists, gram_lists, offsets_of, plain_words, portions, run_starts
+from sheafline.llm.words import (
+    BASES,
+    Words,
+    as_lists,
+    gram_lists,
+    offsets_of,
+    plain_words,
+    portions,
+    run_starts,
+)
 from sheafline.operators.once import with_column_once
 from sheafline.operators.sieve import Sieve
 from sheafline.operators.skew import lookup
@@ -25,9 +35,16 @@ _MAX_CHANCE, _MAX_ITEMS = 1e-7, 20
 # This share of an item's n-grams, the rarest, are seeds in any case.
 _MIN_SEED_SHARE = 1 / 3
 
+# In so many words of an item, some seed outlasts the change of every second or third word.
+_PHASE_WORDS = 40
+
+# The highest bits of an n-gram's hash are its slot. A bit for each slot makes 4 MB.
+_SLOT_BITS = 25
+
 # Stands among the word hashes for all words together.
 _ANY_WORD = 0
 
+_GRAMS = "array<struct<at: bigint, shape: bigint, gram: bigint>>"
 _LEAKS = "array<struct<score: double, item_id: bigint, first_word: bigint, end_word: bigint>>"
 
 
@@ -114,6 +131,10 @@ def find_leaks(
     half an item word for word, or all of it with every third word changed. A longer item scores in
     full at ``full_words`` words, and an alignment must be worth ``min_words`` words or the item.
 
+    Such a run, a seed, may skip one word between neighbours, in the text, in the item or in both.
+    Any ``min_words`` unchanged words of an item hold a seed, and so does a whole copy with every
+    third word changed, inserted or left out. A copy that keeps no seed is not found.
+
     A quote of ``quote_words`` words in a row is a leak too, whatever its score. Stock phrases do
     not count towards it. They are stretches of ``min_words`` or more that many items share, and
     that are shorter than ``min_score`` times ``full_words``.
@@ -125,14 +146,17 @@ def find_leaks(
     The benchmark has ``item_id`` and ``text`` and may be of any size. Items with the same words
     count as the one with the smallest id, and those shorter than a seed, or null, are never found.
     """
+    shapes = _shapes(seed_words)
 
     def hash_words(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
         return as_lists(words.offsets, words.hashes())
 
     def hash_grams(texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
-        return gram_lists(words, words.hashes(), seed_words)
+        return _grams(plain_words(texts), shapes)
+
+    def likely_seeds(texts: pa.Array) -> pa.Array:
+        return _grams(plain_words(texts), shapes, slots.value)
 
     def hash_phrases(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
@@ -162,8 +186,8 @@ def find_leaks(
             leaks.append(sorted(found, key=lambda leak: (-leak[0], leak[1] or 0, leak[2])))
         return leaks
 
-    hashers = hash_words, hash_grams, hash_phrases
-    words, grams, phrases = (over_texts(f, "array<bigint>")("text") for f in hashers)
+    words, phrases = (over_texts(f, "array<bigint>")("text") for f in (hash_words, hash_phrases))
+    grams = over_texts(hash_grams, _GRAMS)("text")
     texts = docs.select(document_key().alias("key"), valid_text().alias("text"))
     items = materialize(
         benchmark.select("item_id", valid_text().alias("text"))
@@ -174,12 +198,13 @@ def find_leaks(
         "benchmark-items",
     )
     part_words = 2 * max(full_words, min_words)
-    seeds = _rare_seeds(items, texts, seed_words, min_words)
+    seeds = _rare_seeds(items, texts, shapes, min_words)
     excerpts, seeds = _in_excerpts(items, seeds, part_words)
     excerpts = materialize(_with_shared_places(excerpts, items), "benchmark-excerpts")
     seeds = materialize(seeds, "benchmark-seeds")
 
-    places = texts.select("key", F.posexplode(grams).alias("at", "gram"))
+    slots = docs.sparkSession.sparkContext.broadcast(_seed_slots(seeds))
+    places = texts.select("key", F.inline(over_texts(likely_seeds, _GRAMS)("text")))
     hits = lookup(Sieve(seeds.select("gram")).suspects(places, F.col("gram")), seeds, ["gram"])
     tile = F.floor((F.col("at") - F.col("item_at")) / F.col("n_words"))
     pairs = hits.groupBy("key", "item", "part").agg(F.collect_set(tile).alias("tiles"))
@@ -232,8 +257,8 @@ def _with_shared_places(excerpts: DataFrame, items: DataFrame) -> DataFrame:
 def _passages(text: np.ndarray, tiles: list[int], size: int) -> Iterator[tuple[int, np.ndarray]]:
     """The start and the words of the passage around each tile of ``size`` words."""
     for tile in sorted(tiles):
-        first = max(tile * size - size // 2, 0)
-        yield first, text[first : (tile + 2) * size + size // 2]
+        first = max((tile - 1) * size, 0)
+        yield first, text[first : (tile + 3) * size]
 
 
 def _may_quote(item: np.ndarray, passage: np.ndarray, n_words: int) -> bool:
@@ -278,7 +303,51 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": [_ANY_WORD], "count": [len(hashes)]})
 
 
-def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+def _shapes(seed_words: int) -> list[tuple[int, ...]]:
+    """The places of an n-gram's words: first in a row, then without every third or second word."""
+    steps = (islice(cycle(pair), seed_words - 1) for pair in product((1, 2), repeat=2))
+    return sorted({tuple(accumulate(step, initial=0)) for step in steps})
+
+
+def _grams(words: Words, shapes: list[tuple], slots: np.ndarray | None = None) -> pa.ListArray:
+    """Each text's n-grams of all shapes, or only those whose bit is set in ``slots``.
+
+    The same words have the same hash in every shape, so a word in between may be changed, inserted
+    or left out.
+    """
+    hashes, found = words.hashes(), []
+    for number, shape in enumerate(shapes):
+        grams = np.zeros(max(len(hashes) - shape[-1], 0), np.uint64)
+        for place in shape:
+            grams += hashes[place : place + len(grams)]
+            grams *= np.uint64(BASES[0])
+        starts = np.arange(len(grams))
+        if slots is not None:
+            slot = (grams >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+            starts = np.flatnonzero(slots.take(slot >> 3) >> (slot.astype(np.uint8) & 7) & 1)
+        texts = words.offsets.searchsorted(starts, "right") - 1
+        rows = texts, starts - words.offsets[texts], number, grams[starts].view(np.int64)
+        inside = starts + shape[-1] < words.offsets[texts + 1]
+        found.append(np.stack(np.broadcast_arrays(*rows))[:, inside])
+    found = np.hstack(found)
+    texts, *fields = found[:, np.argsort(found[0], kind="stable")]
+    offsets = texts.searchsorted(np.arange(len(words.offsets)))
+    return as_lists(offsets, pa.StructArray.from_arrays(fields, ["at", "shape", "gram"]))
+
+
+def _seed_slots(seeds: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with every seed's slot, which keeps most n-grams in their task."""
+    slot = F.shiftrightunsigned("gram", 64 - _SLOT_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+    taken = seeds.groupBy(F.shiftright(slot, 6)).agg(F.bit_or(bit)).toArrow()
+    slots = np.zeros(2**_SLOT_BITS // 64, "<i8")
+    slots[taken[0].to_numpy()] = taken[1].to_numpy()
+    return slots.view(np.uint8)
+
+
+def _rare_seeds(
+    items: DataFrame, texts: DataFrame, shapes: list[tuple], min_words: int
+) -> DataFrame:
     """The rare n-grams of each item, and the rarest in any ``min_words`` words, with their places.
 
     Rarity is judged by the frequencies of the single words in the whole corpus. The frequency of
@@ -291,25 +360,42 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int, min_words:
     counts = materialize(by_word.agg(F.sum("count").alias("count")), "word-counts")
     n_words = counts.where(F.col("word") == _ANY_WORD).agg(F.sum("count")).first()[0] or 0
 
-    in_item = Window.partitionBy("item")
+    in_item = Window.partitionBy("item").orderBy("item_at")
     log_share = F.log((F.coalesce("count", F.lit(0)) + 1) / (n_words + 1))
-    log_chance = F.sum(log_share).over(in_item.orderBy("item_at").rowsBetween(0, seed_words - 1))
-    chances = lookup(uses, counts, ["word"], "left").withColumn("log_chance", log_chance)
+    by_shape = (sum(F.lead("log_share", at).over(in_item) for at in shape) for shape in shapes)
+    chances = (
+        lookup(uses, counts, ["word"], "left")
+        .withColumn("log_share", log_share)
+        .select("item", "item_at", F.array(*by_shape).alias("by_shape"))
+    )
     grams = items.select(
-        "item", F.size("words").alias("n_words"), F.posexplode("grams").alias("item_at", "gram")
+        "item",
+        F.size("words").alias("n_words"),
+        F.inline("grams").alias("item_at", "shape", "gram"),
     )
     sharing = grams.groupBy("gram").agg((F.count_distinct("item") > _MAX_ITEMS).alias("is_stock"))
-    rank = F.percent_rank().over(in_item.orderBy("is_stock", "log_chance"))
-    rarity, reach = F.struct("is_stock", "log_chance"), max(min_words - seed_words, 0)
-    rarest_ahead = F.min(rarity).over(in_item.orderBy("item_at").rowsBetween(0, reach))
+
+    alike = Window.partitionBy("item", "shape")
+    rarity, reach = F.struct("is_stock", "log_chance"), max(min_words - len(shapes[0]), 0)
+    rarest_ahead = F.min(rarity).over(alike.orderBy("item_at").rowsBetween(0, reach))
     # An n-gram is the rarest of some stretch if it equals the highest minimum of those it lies in.
-    is_rarest = rarity == F.max("rarest").over(in_item.orderBy("item_at").rowsBetween(-reach, 0))
+    is_rarest = rarity == F.max("rarest").over(alike.orderBy("item_at").rowsBetween(-reach, 0))
+    rank = F.percent_rank().over(alike.orderBy(rarity))
+    is_needed = (F.col("shape") == 0) & (is_rarest | (rank <= _MIN_SEED_SHARE))
+    # Edits of every second or third word spare a shape only at every second or third place.
+    stretch = F.floor(F.col("item_at") / _PHASE_WORDS)
+    for period in (2, 3):
+        in_phase = Window.partitionBy("item", "shape", stretch, F.col("item_at") % period)
+        spared = [n for n, shape in enumerate(shapes) if len({i % period for i in shape}) < period]
+        is_needed |= F.col("shape").isin(spared) & (rarity == F.min(rarity).over(in_phase))
     is_rare = ~F.col("is_stock") & (F.col("log_chance") <= math.log(_MAX_CHANCE))
     return (
         lookup(grams, sharing, ["gram"])
         .join(chances, ["item", "item_at"])
+        .repartition("item")
+        .withColumn("log_chance", F.get("by_shape", "shape"))
         .withColumn("rarest", rarest_ahead)
-        .withColumn("is_seed", is_rare | is_rarest | (rank <= _MIN_SEED_SHARE))
+        .withColumn("is_seed", is_rare | is_needed)
         .where("is_seed")
         .select("gram", "item", "item_at", "n_words")
     )

@@ -95,6 +95,22 @@ def test_a_long_quote_is_a_leak_unless_it_is_a_stock_phrase(spark):
     ]
 
 
+def test_copies_without_three_unchanged_words_in_a_row_are_found(spark):
+    def reworded(item, period, phase, pattern):
+        words = enumerate(item.split())
+        return " ".join(pattern.format(w) if at % period == phase else w for at, w in words)
+
+    # The words of the second item are so common in these texts that none of its n-grams is rare.
+    items = [prose(60, "rare"), prose(30, "common")]
+    filler = " ".join(f"{word} zulu zulu zulu " * 300 for word in items[1].split())
+    patterns = (3, "other"), (3, ""), (2, "{} other"), (1, "{} other")
+    edits = [(period, phase, pattern) for period, pattern in patterns for phase in range(period)]
+    copies = [reworded(item, *edit) for item in items for edit in edits]
+    found = leaks_of(spark, [*copies, filler], items)
+    expected = [[0]] * len(edits) + [[1]] * len(edits) + [[]]
+    assert [[leak.item_id for leak in leaks] for leaks in found] == expected
+
+
 def test_a_seed_lies_in_a_bounded_excerpt_with_room_on_both_sides(spark):
     n_words, size = 95, 10
     items = spark.createDataFrame([(1, 1, list(range(n_words)))], ["item", "item_id", "words"])
