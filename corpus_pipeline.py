@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sheafline.llm.bpe import Tokenizer, encode_texts
 from sheafline.llm.credentials import redact_secrets
 from sheafline.llm.decontamination import drop_contaminated
-from sheafline.llm.frames import read_corpus_table
+from sheafline.llm.frames import read_corpus_table, whole_text
 from sheafline.llm.jaccard import Similarity, drop_near_duplicates
 from sheafline.llm.jobs import credential_formats, toxicity_model
 from sheafline.llm.toxicity import score_toxicity
@@ -49,8 +49,18 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``, which decode to it byte for byte."""
-    return encode_texts(docs, Tokenizer()).drop("text")
+    """Replace each text by its ``token_ids`` and ``n_tokens``, and decode the ids again.
+
+    ``round_trip`` says whether they give the text back byte for byte, as they do for valid UTF-8.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    encoded = encode_texts(rows, Tokenizer(), decode_again=True)
+    round_trip = F.col("decoded") == whole_text().cast("binary")
+    results = {"token_ids": F.col("token_ids"), "n_tokens": F.col("n_tokens")}
+    results["round_trip"] = round_trip
+    kept = [name for name in docs.drop("text").columns if name.lower() not in results]
+    columns = {name: F.col("row")[name] for name in kept} | results
+    return encoded.select(*(column.alias(name) for name, column in columns.items()))
 
 
 STAGES = [

@@ -70,6 +70,16 @@ def test_a_stopped_run_resumes_with_its_own_tables(spark, tmp_path, monkeypatch)
     assert run(stop, stop, resume=True) == "cd"
 
 
+def test_the_tokens_are_decoded_and_compared_with_the_text(spark):
+    # The last text is made up for the test, with a byte that is no UTF-8.
+    texts = ["Grüße,\n 世界".encode(), b"", None, b"bro\xffken"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text binary")
+    docs = docs.withColumns({"text": F.col("text").cast("string"), "decoded": F.lit("own")})
+    rows = corpus_pipeline.tokenize(spark, docs, "unused").orderBy("doc_id").collect()
+    assert [row.round_trip for row in rows] == [True, True, True, False]
+    assert {row.decoded for row in rows} == {"own"}
+
+
 def test_the_length_follows_only_a_masked_text(spark):
     docs = frame(spark, enumerate(["token=made-up-secret", "clean", None]))
     masked = corpus_pipeline.mask_secrets(spark, docs.withColumn("n_chars", F.lit(99)), "unused")
