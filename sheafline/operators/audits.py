@@ -51,7 +51,7 @@ def page_gaps(page_log: DataFrame) -> DataFrame:
     pages = distinct_pages(page_log.where(F.col("page_seq") >= 0))
     first_missing = F.coalesce("previous", F.lit(-1)) + 1
     return (
-        look_back(pages, page_order(), previous=highest(F.col("page_seq")))
+        look_back(pages, page_order(page_log), previous=highest(F.col("page_seq")))
         .where(first_missing < F.col("page_seq"))
         .select(
             *CHAIN,
@@ -67,7 +67,7 @@ def retry_episodes(page_log: DataFrame) -> DataFrame:
     pages = distinct_pages(page_log, "logged_at", "page_status", "list_size")
     retry = rule.advertised_size().isNull()
     # A stretch and the page that ends it have the same number of sized pages before them.
-    numbered = look_back(pages, page_order(), episode=total(F.when(~retry, 1)))
+    numbered = look_back(pages, page_order(page_log), episode=total(F.when(~retry, 1)))
     return (
         numbered.groupBy(*CHAIN, "episode")
         .agg(
@@ -95,7 +95,7 @@ def token_lifetimes(page_log: DataFrame, runs: DataFrame) -> DataFrame:
     )
     issued = latest(F.when(rule.advances(), F.struct("next_token", "logged_at")))
     uses = (
-        look_back(pages, page_order(), issued=issued)
+        look_back(pages, page_order(page_log), issued=issued)
         .withColumn("age_s", F.floor(millis_between("issued.logged_at", "logged_at") / 1000))
         .where((F.col("request_token") == F.col("issued.next_token")) & (F.col("age_s") >= 0))
     )

@@ -19,16 +19,30 @@ RULE_INPUTS = ("n_records", "next_token", "list_cursor", "list_size")
 _PAGE_BLOCK_BITS = 12
 _RESPONSE_BLOCK_BITS = 16
 
+# One task meets a summary of each block of a chain, and never more than this many.
+_MAX_PAGE_BLOCKS = 4096
 
-def page_order() -> Ordering:
-    """The order of logged pages, whose numbers are unique within a chain."""
+
+def dense_page_order() -> Ordering:
+    """The order of pages whose numbers are unique within a chain and known to lie close."""
     return Ordering(CHAIN, ["page_seq"], [F.shiftright("page_seq", _PAGE_BLOCK_BITS)])
 
 
+def page_order(page_log: DataFrame) -> Ordering:
+    """The order of these logged pages, whose numbers are unique within a chain.
+
+    While all numbers lie in a narrow range, stretches of numbers make the blocks at no cost. In a
+    wide range each page might have a block of its own, so the chains are cut at quantiles instead.
+    """
+    (block,) = dense_page_order().blocks
+    (span,) = page_log.agg(F.max(block) - F.min(block)).first()
+    return dense_page_order() if (span or 0) < _MAX_PAGE_BLOCKS else Ordering(CHAIN, ["page_seq"])
+
+
 def response_order() -> Ordering:
     """The order of fetched responses, any number of which may claim the same page number."""
     within_page = F.struct("page_seq", F.shiftright("response_id", _RESPONSE_BLOCK_BITS))
-    return Ordering(CHAIN, ["page_seq", "response_id"], [*page_order().blocks, within_page])
+    return Ordering(CHAIN, ["page_seq", "response_id"], [*dense_page_order().blocks, within_page])
 
 
 def distinct_pages(page_log: DataFrame, *columns: str) -> DataFrame:
@@ -38,7 +52,7 @@ def distinct_pages(page_log: DataFrame, *columns: str) -> DataFrame:
 
 def walk(
     pages: DataFrame,
-    ordering: Ordering | None = None,
+    ordering: Ordering,
     *,
     repaired: bool = False,
     start: tuple[Column, Column] | None = None,
@@ -64,7 +78,7 @@ def walk(
     )
     pages = look_back(
         pages,
-        ordering or page_order(),
+        ordering,
         place=total(F.lit(1)),
         seen_before=total(F.when(counts_on, F.col("n_records"))),
         expected_before=earliest(size),
@@ -94,7 +108,8 @@ def rule_inputs(repaired: bool) -> tuple[str, ...]:
 
 def walk_log(page_log: DataFrame, *, repaired: bool = False) -> DataFrame:
     """:func:`walk` over a page log, which may hold a page several times."""
-    return walk(distinct_pages(page_log, *rule_inputs(repaired)), repaired=repaired)
+    pages = distinct_pages(page_log, *rule_inputs(repaired))
+    return walk(pages, page_order(page_log), repaired=repaired)
 
 
 def ends_chain(outcome: str = "outcome") -> Column:
@@ -166,13 +181,13 @@ def running_progress(page_log: DataFrame) -> DataFrame:
 
     Only the pages that advertise the chain's first size are ``counted``.
     """
-    size = rule.advertised_size()
+    size, ordering = rule.advertised_size(), page_order(page_log)
     pages = distinct_pages(page_log, "n_records", "list_size")
-    sized = look_back(pages, page_order(), expected=earliest(size))
+    sized = look_back(pages, ordering, expected=earliest(size))
     sized = sized.withColumn("expected", F.coalesce("expected", size))
     counted = (size == F.col("expected")).eqNullSafe(True)
     records = F.when(counted, or_zero("n_records")).otherwise(0)
-    return look_back(sized, page_order(), seen=total(records)).select(
+    return look_back(sized, ordering, seen=total(records)).select(
         *PAGE, "expected", counted.alias("counted"), (or_zero("seen") + records).alias("seen")
     )
 
@@ -181,7 +196,7 @@ def size_drift(page_log: DataFrame) -> DataFrame:
     """Every page that advertises another size than its chain's first."""
     sized = distinct_pages(page_log.where(F.col("list_size") != 0), "list_size")
     return (
-        look_back(sized, page_order(), expected=earliest(F.col("list_size")))
+        look_back(sized, page_order(page_log), expected=earliest(F.col("list_size")))
         .where(F.col("list_size") != F.col("expected"))
         .select(*PAGE, "expected", "list_size")
         .withColumn("size_change", F.try_subtract("list_size", "expected"))

@@ -7,6 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafline.session import shuffle_partitions
+from sheafline.sources.scratch import materialize
+
+# Spark numbers the rows of each task from that task's number times two to this power.
+_TASK_BITS = 33
+
+# A block between two quantiles has at most 4,096 rows.
+_QUANTILE_BLOCK_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -64,12 +71,29 @@ class Ordering:
     """Rows in sequence within their keys, and how to cut a long sequence into blocks.
 
     ``by`` must be unique within a key, and none of these columns may be null. ``blocks`` go from
-    coarse to fine; read as a tuple, they must never decrease along the sequence.
+    coarse to fine; read as a tuple, they must never decrease along the sequence. If they are
+    ``None``, the rows are cut at their quantiles. That costs a sort and a written table, but
+    gives even blocks however the values are spread.
     """
 
     keys: Sequence[str]
     by: Sequence[str]
-    blocks: Sequence[Column]
+    blocks: Sequence[Column] | None = None
+
+
+def in_sequence(rows: DataFrame, *order: str) -> DataFrame:
+    """The rows with a number ``_seq`` that rises, with gaps, in that order. Nulls come first.
+
+    Spark deals the rows to its tasks by sampled quantiles, so that a hot key is sorted by many. The
+    result is saved, since another sample would give other numbers.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranged.withColumn("_seq", F.monotonically_increasing_id()), "in-sequence")
+
+
+def quantile_blocks() -> list[Column]:
+    """The coarse and the fine block of a row of :func:`in_sequence`."""
+    return [F.shiftright("_seq", bits) for bits in (_TASK_BITS, _QUANTILE_BLOCK_BITS)]
 
 
 def look_back(rows: DataFrame, ordering: Ordering, **folds: Fold) -> DataFrame:
@@ -79,6 +103,11 @@ def look_back(rows: DataFrame, ordering: Ordering, **folds: Fold) -> DataFrame:
     would sort a whole key in one task. Here each block has its own window, and one summary row per
     block carries the folds on to later blocks. A key that fits one block carries nothing.
     """
+    if ordering.blocks is None:
+        numbered = in_sequence(rows, *ordering.keys, *ordering.by)
+        by_quantile = Ordering(ordering.keys, ["_seq"], quantile_blocks())
+        return look_back(numbered, by_quantile, **folds).drop("_seq")
+
     folds = {**folds, "_rows_before": total(F.lit(1))}
     blocks = {f"_block_{level}": block for level, block in enumerate(ordering.blocks)}
     values = {f"_own_{name}": fold.value for name, fold in folds.items()}

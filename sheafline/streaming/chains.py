@@ -69,11 +69,12 @@ def advance_chains(
     )
 
     start = or_zero("head_seen"), F.col("head_expected")
-    walked = progress.walk(pages, repaired=repaired, start=start)
+    ordering = progress.dense_page_order()
+    walked = progress.walk(pages, ordering, repaired=repaired, start=start)
     walked = walked.withColumn("ready", F.col("page_seq") - F.col("due") == F.col("place") - 1)
     ended = highest(F.col("ready") & progress.ends_chain())
     return (
-        look_back(walked, progress.page_order(), ended=ended)
+        look_back(walked, ordering, ended=ended)
         .where(~F.col("ended").eqNullSafe(True))
         .select(*_INPUTS, *_VERDICT, "current_size", "ready", "stored")
     )
