@@ -6,10 +6,13 @@ from sheafline.llm import jobs
 REPORTS = (
     jobs.archive_pages,
     jobs.contamination_report,
+    jobs.conversation_report,
     jobs.license_report,
     jobs.near_duplicate_groups,
+    jobs.piece_report,
     jobs.quality_report,
     jobs.repeated_passage_report,
+    jobs.search_report,
     jobs.secret_report,
     jobs.shard_documents,
     jobs.token_report,

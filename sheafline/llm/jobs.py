@@ -1,21 +1,25 @@
 """Each operator applied to a folder of tables, with a compact report as its result.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html). Reports give digests in place of long values, so
-that two runs can be compared cheaply.
+(item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text).
+Reports give digests in place of long values, so that two runs can be compared cheaply.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafline.llm import bpe, credentials, quality, sharding, toxicity, warc
+from sheafline.llm import bpe, credentials, pieces, quality, search, sharding, toxicity, warc
 from sheafline.llm.automata import Automaton
+from sheafline.llm.conversations import Repair, repair_conversations
 from sheafline.llm.decontamination import flag_contaminated
+from sheafline.llm.digests import sha256_of_lines, sha256_of_numbers
 from sheafline.llm.frames import read_corpus_table
 from sheafline.llm.jaccard import Similarity, similar_groups
 from sheafline.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from sheafline.llm.licenses import scan_licenses
 from sheafline.llm.substrings import remove_repeated_passages
+from sheafline.operators.skew import lookup
+from sheafline.sources.published import publish
 from sheafline.sources.scratch import scratch_folder
 
 
@@ -168,3 +172,51 @@ def token_report(spark: SparkSession, input_dir: str, *, rank_file: str | None =
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def search_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, n_hits: int = 50
+) -> DataFrame:
+    """The documents that match each benchmark item best, by BM25 with k1 = 2 and b = 0.5.
+
+    The index stays in the output folder as ``search_index``, for further searches.
+    """
+    docs, items = (read_corpus_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+    index = search.build_index(docs, output_dir and f"{output_dir}/search_index")
+    return search.search(index, items, n_hits, search.Bm25(k1_tenths=20, b_percent=50))
+
+
+def piece_report(
+    spark: SparkSession, input_dir: str, *, model_file: str | None = None
+) -> DataFrame:
+    """The number of SentencePiece ids in each document, with digests of ids, text and spans."""
+    docs = read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")
+    return pieces.encode_texts(docs, pieces.PieceModel(model_file), decode_again=True).select(
+        "doc_id",
+        "n_tokens",
+        sha256_of_numbers("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        sha256_of_numbers("token_bounds").alias("bounds_sha256"),
+    )
+
+
+def conversation_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The faults and the cheapest repair of each conversation.
+
+    The repaired turns go to the output folder, if there is one, as ``conversations``.
+    """
+    repair = repair_conversations(read_corpus_table(spark, input_dir, "conversations"))
+    if output_dir:
+        repair = Repair(publish(repair.turns, f"{output_dir}/conversations"), repair.audits)
+    return audits_with_digests(repair)
+
+
+def audits_with_digests(repair: Repair) -> DataFrame:
+    """The audits, each with the SHA-256 of its repaired turns as lines of ``role:text``."""
+    line = F.concat_ws(":", "role", "text").alias("line")
+    digests = sha256_of_lines(repair.turns.select("conv_id", "turn", line), "conv_id", "turn")
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    audits = lookup(repair.audits, digests, ["conv_id"], "left")
+    return audits.select(*repair.audits.columns, digest)

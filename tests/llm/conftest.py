@@ -40,8 +40,22 @@ def odd_corpus(tmp_path_factory):
         (None, "\r\n\r\nWARC/1.1\r\n", None),
         (8, long, "http://example.org/long"),
     ]
+    # These chat turns are made up.
+    conversations = [
+        *[(1, 0, "user", "Hello?")] * 3,
+        (1, 0, "assistant", "Hello"),
+        (1, 0, "user", "Also me."),
+        (1, 7, "assistant", long + "!\x0b\n"),
+        *[(2, None, None, None)] * 2,
+        (3, None, "assistant", "Alone."),
+        *[(None, turn, role, "Again.") for turn, role in enumerate(["system", "user", "user"])],
+        (4, -5, "tool", "Result."),
+        (4, 2**40, "", "é"),
+        (4, 2**41, "system", " \t"),
+    ]
     return write_corpus(
         tmp_path_factory.mktemp("odd-corpus"),
+        conversations=conversations,
         documents=documents,
         pages=pages,
         labels=[(None, 1), (1, None), (4, 0), (4, 0), (6, 0), (11, 1), (999, 1)],

@@ -16,6 +16,12 @@ SCHEMAS = {
     "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "pages": {"page_id": pa.int64(), "html": pa.string(), "url": pa.string()},
+    "conversations": {
+        "conv_id": pa.int64(),
+        "turn": pa.int64(),
+        "role": pa.string(),
+        "text": pa.string(),
+    },
 }
 
 
