@@ -40,10 +40,21 @@ _FAILURE = ("verb", "page_status", "error_code", "body")
 
 _SKIPPED = "struct<_unread:string>"
 _TOKEN = "resumptionToken:struct<_VALUE:array<string>, _cursor:string, _completeListSize:string>"
-_RECORD = f"struct<header:{HEADER}, metadata:struct<{RAW_FORMAT}:{RAW_METADATA}>>"
+
+
+def _metadata(raw_format: str, content: str) -> str:
+    if not re.fullmatch(r"[^\W\d_][\w.-]*", raw_format):
+        raise ValueError(f"{raw_format!r} cannot be the name of a metadata format's element.")
+    return f"metadata:struct<`{raw_format}`:{content}>"
+
+
+def full_record(raw_format: str) -> str:
+    """The type of a record with its header and the element of the raw format, by that name."""
+    return f"struct<header:{HEADER}, {_metadata(raw_format, RAW_METADATA)}>"
 
 
 def record_list(record: str) -> str:
+    """The part of a document that is a record page, with records of that type."""
     return f"ListRecords:struct<record:array<{record}>, {_TOKEN}>"
 
 
@@ -52,9 +63,6 @@ SET_LIST = f"ListSets:struct<set:array<struct<setSpec:{TEXT}, setName:{TEXT}>>>"
 IDENTIFIER_LIST = f"ListIdentifiers:struct<header:array<{HEADER}>>"
 RECORD_COUNT = record_list(_SKIPPED)
 RECORD_HEADERS = record_list(f"struct<header:{HEADER}>")
-RECORD_FORMATS = record_list(f"struct<metadata:struct<{RAW_FORMAT}:{_SKIPPED}>>")
-FULL_RECORDS = record_list(_RECORD)
-SINGLE_RECORD = f"GetRecord:struct<record:array<{_RECORD}>>"
 
 _XML_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -65,29 +73,36 @@ _XML_OPTIONS = {
 
 # What XML allows around the root: white space, processing instructions and comments.
 _AROUND_ROOT = r"(?s:[ \t\r\n]++|<\?.*?\?>|<!--.*?-->)*+"
-_OPENS_WITH_ROOT = rf"\A{_AROUND_ROOT}<(?:[^\s<>/:!?]++:)?OAI-PMH[ \t\r\n/>]"
+OPENS_WITH_ROOT = rf"\A{_AROUND_ROOT}<(?:[^\s<>/:!?]++:)?OAI-PMH[ \t\r\n/>]"
 _CLOSES_WITH_ROOT = rf"OAI-PMH(?:[ \t\r\n]*+|[^<]*/)>{_AROUND_ROOT}\z"
 _DECLARATION = r"\A(?:<\?xml[ \t\r\n][^>]*+>)?"
 
 # The end of markup that a piece of text follows which may be all white space.
 _BEFORE_BLANK = r">(?=(?:[ \t\r\n]++|&#\w++;)++<|<!\[)"
 
+# Text that more markup follows within its element. Without it, blank pieces are trimmed off anyway.
+_MIXED_CONTENT = r">(?:(?<=\]\]>)\s*+<[^/]|\s*+[^<\s][^<>]*+(?:>|<[^/]))"
+
 
-def _marked(document: Column, schema: str, case_sensitive: bool) -> Column:
-    """The document with a mark wherever ``from_xml`` would misread it.
+def _marked(document: Column, body: Column, schema: str, case_sensitive: bool) -> Column:
+    """The document around a body, with a mark wherever ``from_xml`` would misread it.
 
     It drops a blank piece of text, such as the space between two comments. And unless the session
     is case-sensitive, it takes ``<Title>`` for the schema's ``title``; marked, the name is unknown.
     """
+    if case_sensitive:
+        with_marks = F.regexp_replace(document, _BEFORE_BLANK, f"$0{MARK}")
+        return F.when(body.rlike(_MIXED_CONTENT), with_marks).otherwise(document)
+
     places = [_BEFORE_BLANK]
-    if not case_sensitive:
-        elements = "|".join(sorted({"OAI-PMH", *re.findall(r"\b([A-Za-z]+):", schema)}))
-        attributes = "|".join(sorted(set(re.findall(r"\b_([A-Za-z]+):", schema))))
-        for lead, names, end in (
-            (r"</?(?:[^\s<>/:]++:)?", elements, r"[\s/>]"),
-            (r"[\s:](?=\w++\s*+=)", attributes, r"[\s=]"),
-        ):
-            places.append(f"{lead}(?!(?:{names}){end})(?iu:{names})(?={end})")
+    quoted = map(re.escape, re.findall(r"`([^`]+)`", schema))
+    elements = "|".join(sorted({*quoted, *re.findall(r"\b([A-Za-z]+):", schema)}))
+    attributes = "|".join(sorted(set(re.findall(r"\b_([A-Za-z]+):", schema))))
+    for lead, names, end in (
+        (r"</?(?:[^\s<>/:]++:)?", elements, r"[\s/>]"),
+        (r"[\s:](?=\w++\s*+=)", attributes, r"[\s=]"),
+    ):
+        places.append(f"{lead}(?!(?:{names}){end})(?iu:{names})(?={end})")
     return F.regexp_replace(document, "|".join(places), f"$0{MARK}")
 
 
@@ -105,8 +120,8 @@ def parse_bodies(responses: DataFrame, *parts: str) -> DataFrame:
     root_type = f"struct<error:array<struct<_code:string>>, {', '.join(parts)}>"
     schema = f"`OAI-PMH` array<{root_type}>, _VALUE array<string>, _corrupt string"
     case_sensitive = responses.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
-    marked = _marked(wrapped, schema, case_sensitive)
-    parser = F.when(body.rlike(_OPENS_WITH_ROOT), F.from_xml(marked, schema, _XML_OPTIONS))
+    marked = _marked(wrapped, body, schema, case_sensitive)
+    parser = F.when(body.rlike(OPENS_WITH_ROOT), F.from_xml(marked, schema, _XML_OPTIONS))
 
     wrapper = F.col("_wrapper")
     root = F.get(wrapper["OAI-PMH"], 0)
@@ -204,9 +219,10 @@ def summarize_pages(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_record_pages(responses: DataFrame) -> DataFrame:
+def parse_record_pages(responses: DataFrame, raw_format: str = RAW_FORMAT) -> DataFrame:
     """The record pages, parsed in full for :func:`flatten_records` and :func:`failed_bodies`."""
-    return keep_failed_bodies(parse_bodies(with_verb(responses, LIST_RECORDS), FULL_RECORDS))
+    pages = with_verb(responses, LIST_RECORDS)
+    return keep_failed_bodies(parse_bodies(pages, record_list(full_record(raw_format))))
 
 
 def flatten_records(parsed: DataFrame, verb: str = LIST_RECORDS) -> DataFrame:
@@ -233,7 +249,8 @@ def decoded_records(rows: DataFrame) -> DataFrame:
 
 def flat_records(records: DataFrame, *kept: str) -> DataFrame:
     """Spread each parsed ``record`` over columns, beside its place and the columns ``kept``."""
-    metadata = F.col("record.metadata")[RAW_FORMAT]
+    (raw_format,) = records.schema["record"].dataType["metadata"].dataType.names
+    metadata = F.col("record.metadata")[raw_format]
     return records.select(
         "response_id",
         "pos",
@@ -245,14 +262,15 @@ def flat_records(records: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def extract_records(responses: DataFrame) -> DataFrame:
+def extract_records(responses: DataFrame, raw_format: str = RAW_FORMAT) -> DataFrame:
     """One flat row per record of each record page."""
-    return flatten_records(parse_record_pages(responses))
+    return flatten_records(parse_record_pages(responses, raw_format))
 
 
-def extract_single_records(responses: DataFrame) -> DataFrame:
+def extract_single_records(responses: DataFrame, raw_format: str = RAW_FORMAT) -> DataFrame:
     """One flat row per record that was fetched by its identifier."""
-    parsed = parse_bodies(with_verb(responses, GET_RECORD), SINGLE_RECORD)
+    answer = f"{GET_RECORD}:struct<record:array<{full_record(raw_format)}>>"
+    parsed = parse_bodies(with_verb(responses, GET_RECORD), answer)
     return flatten_records(parsed, GET_RECORD)
 
 
@@ -270,12 +288,12 @@ def extract_headers(responses: DataFrame) -> DataFrame:
     )
 
 
-def count_metadata(responses: DataFrame) -> DataFrame:
+def count_metadata(responses: DataFrame, raw_format: str = RAW_FORMAT) -> DataFrame:
     """Add ``n_records`` and ``n_with_metadata``, the number of those that hold raw metadata."""
     records = F.col("document.ListRecords.record")
-    full = F.filter(records, lambda record: record["metadata"][RAW_FORMAT].isNotNull())
+    full = F.filter(records, lambda record: record["metadata"][raw_format].isNotNull())
     return (
-        parse_bodies(responses, RECORD_FORMATS)
+        parse_bodies(responses, record_list(f"struct<{_metadata(raw_format, _SKIPPED)}>"))
         .withColumns({"n_records": _count(records), "n_with_metadata": _count(full)})
         .drop("document")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.operators import bodies
-from sheafline.protocol import LIST_RECORDS, PAGE
+from sheafline.protocol import LIST_RECORDS, PAGE, RAW_FORMAT
 
 # A record ends at the next record tag, and tags inside comments and CDATA do not count. No part of
 # the pattern backtracks, so a page is read in linear time.
@@ -18,7 +18,7 @@ _CONTENT = rf"(?:[^<]++|{_OPAQUE}|<(?!/?{_NAME}))*+"
 _RECORD_OR_OPAQUE = rf"(?s){_OPAQUE}|(<{_NAME}{_CONTENT}(?:</{_NAME}\s*+>)?)"
 
 
-def salvage_records(responses: DataFrame) -> DataFrame:
+def salvage_records(responses: DataFrame, raw_format: str = RAW_FORMAT) -> DataFrame:
     """One flat row per record of a malformed page that is well-formed by itself and identified.
 
     ``pos`` counts all records that begin on the page, the lost ones too.
@@ -33,6 +33,6 @@ def salvage_records(responses: DataFrame) -> DataFrame:
         .select("response_id", *PAGE, F.posexplode(pieces).alias("pos", "piece"))
         .withColumn("body", own_page)
     )
-    parsed = bodies.parse_bodies(alone, bodies.FULL_RECORDS)
+    parsed = bodies.parse_bodies(alone, bodies.record_list(bodies.full_record(raw_format)))
     records = parsed.withColumn("record", F.explode("document.ListRecords.record"))
     return bodies.flat_records(records).where(F.col("oai_identifier").isNotNull())

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.functions.sets import belongs_to
@@ -36,13 +36,15 @@ def filter_datestamp(
 
     Either bound may be left out. A record whose datestamp is no date never matches.
     """
+    dated = records.withColumn("stamp_day", day_of("datestamp"))
+    return dated.where(within_days(from_date, until_date))
+
+
+def within_days(from_date: datetime.date | None, until_date: datetime.date | None) -> Column:
+    """Whether there is a ``stamp_day`` and it lies within the inclusive bounds, if any."""
     day = F.col("stamp_day")
-    selected = records.withColumn("stamp_day", day_of("datestamp")).where(day.isNotNull())
-    if from_date is not None:
-        selected = selected.where(day >= from_date)
-    if until_date is not None:
-        selected = selected.where(day <= until_date)
-    return selected
+    within = day.isNotNull() if from_date is None else day >= from_date
+    return within if until_date is None else within & (day <= until_date)
 
 
 def get_records(records: DataFrame, wanted: DataFrame) -> DataFrame:

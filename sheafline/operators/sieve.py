@@ -1,5 +1,9 @@
 """Keeping large rows out of a shuffle that only few of them need."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +61,16 @@ def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
     counts = rows.where(key.isNotNull()).groupBy(row_id).count()
     repeated = Sieve(counts.where(F.col("count") > 1).select(row_id))
     return repeated.others(rows, key).union(repeated.suspects(rows, key).dropDuplicates([row_id]))
+
+
+def thinned_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key and Arrow batch, which thins out a flood of copies where it is read."""
+    key = list(key)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", [np.arange(batch.num_rows)])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
+            yield batch.take(firsts.combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema)

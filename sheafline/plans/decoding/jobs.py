@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.functions.text import empty_to_null
-from sheafline.operators import bodies, crosswalk, envelopes, salvage, selection
+from sheafline.operators import bodies, crosswalk, envelopes, fields, salvage, selection
 from sheafline.operators.sieve import without_copies
-from sheafline.protocol import CHAIN, LIST_RECORDS, PAGE
+from sheafline.protocol import CHAIN, LIST_RECORDS, METADATA_FORMATS, PAGE, RAW_FORMAT
 from sheafline.sources import landing
-from sheafline.sources.published import JSON_LINES, Layout, Outputs
+from sheafline.sources.archive import add_to_archive
+from sheafline.sources.arrivals import instalments
+from sheafline.sources.published import JSON_LINES, Layout, Outputs, current_version, extend
 from sheafline.sources.queues import read_dump
 from sheafline.sources.tables import read_distinct, read_table
 
@@ -19,22 +21,44 @@ def read_responses(
     output_dir: str | None = None,
     *,
     landing_dir: str | None = None,
+    list_all: bool = False,
 ) -> DataFrame:
     """Ingest a landing folder with one file per body, and give each file's size and SHA-256.
 
-    Writes the compact table ``responses``, from the files alone. Unless a fetcher's ``landing_dir``
-    is given, the stored responses are first landed in the folder ``landing``.
+    Adds the files that are new since the last run to the compact table ``responses``. ``arrivals``
+    remembers how each folder stood, so that only changed ones are listed, unless ``list_all`` is
+    set. Without a fetcher's ``landing_dir``, the stored responses are first landed in ``landing``.
     """
     outputs = Outputs(spark, output_dir, "read-responses")
     if landing_dir is None:
         landing_dir = outputs.path("landing")
         landing.land_responses(read_distinct(spark, sf_dir, "responses"), landing_dir)
-    ingested = outputs.publish("responses", landing.read_responses(spark, landing_dir))
-    return ingested.withColumns(
+    table = outputs.path("responses")
+    ingested = current_version(spark, table)
+    for number, new in instalments(spark, landing_dir, outputs.path("arrivals"), list_all):
+        if ingested is None or ingested.note.get("instalment") != number:
+            base = ingested if number else None
+            ingested = extend(new, table, base, instalment=number, distinct=True)
+    return ingested.read(spark).withColumns(
         {"body_bytes": F.octet_length("body").cast("bigint"), "body_sha256": F.sha2("body", 256)}
     ).drop("body")
 
 
+def archive_responses(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, n_buckets: int | None = None
+) -> DataFrame:
+    """Add a log of responses to an archive that holds each once, and total that by run and verb.
+
+    Extends ``responses``, which is bucketed by id. With the output folder as their input, the other
+    jobs read it without looking for copies, however many the logs had.
+    """
+    table = Outputs(spark, output_dir, "archive-responses").path("responses")
+    logged = read_table(spark, sf_dir, "responses")
+    n_bytes = F.sum(F.octet_length("body")).alias("body_bytes")
+    archived = add_to_archive(logged, table, "response_id", n_buckets)
+    return archived.groupBy("harvest_id", "verb").agg(F.count("*").alias("n_responses"), n_bytes)
+
+
 def read_envelopes(
     spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, dump_dir: str | None = None
 ) -> DataFrame:
@@ -77,10 +101,23 @@ def extract_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bodies.extract_sets(read_table(spark, sf_dir, "responses")).distinct()
 
 
-def extract_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+def extract_records(spark: SparkSession, sf_dir: str, *, raw_format: str = RAW_FORMAT) -> DataFrame:
     """Decode record pages into one flat row per record."""
     # Records are nearly as large as their bodies, so here the copies are dropped before decoding.
-    return bodies.extract_records(read_distinct(spark, sf_dir, "responses", "verb", *PAGE, "body"))
+    responses = read_distinct(spark, sf_dir, "responses", "verb", *PAGE, "body")
+    return bodies.extract_records(responses, raw_format)
+
+
+def profile_record_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List every XML field that each endpoint delivers, and how often it is there or blank.
+
+    This shows what a fixed record schema loses. It covers record pages and single-record fetches.
+    """
+    pages, singles = (
+        read_distinct(spark, sf_dir, name, "harvest_id", "verb", "body")
+        for name in ("responses", "record_responses")
+    )
+    return fields.profile_fields(pages.union(singles), read_table(spark, sf_dir, "harvest_runs"))
 
 
 def crosswalk_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,9 +126,9 @@ def crosswalk_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return crosswalk.crosswalk_records(responses)
 
 
-def salvage_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+def salvage_records(spark: SparkSession, sf_dir: str, *, raw_format: str = RAW_FORMAT) -> DataFrame:
     """Recover the sound records of the pages that are cut off or ill-escaped."""
-    return salvage.salvage_records(read_table(spark, sf_dir, "responses"))
+    return salvage.salvage_records(read_table(spark, sf_dir, "responses"), raw_format)
 
 
 def summarize_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,7 +141,9 @@ def list_identifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bodies.extract_headers(read_table(spark, sf_dir, "responses")).distinct()
 
 
-def filter_format(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def filter_format(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, raw_format: str = RAW_FORMAT
+) -> DataFrame:
     """Sort record pages by requested format and count which of their records hold full metadata.
 
     Writes ``record_pages``, with one folder per format.
@@ -112,8 +151,8 @@ def filter_format(spark: SparkSession, sf_dir: str, output_dir: str | None = Non
     pages = bodies.with_verb(read_distinct(spark, sf_dir, "responses"), LIST_RECORDS)
     by_format = Layout("parquet", "metadata_prefix", "format", rebalance=False)
     kept = Outputs(spark, output_dir, "filter-format").publish(
-        "record_pages", selection.filter_format(pages), by_format
+        "record_pages", selection.filter_format(pages, *METADATA_FORMATS, raw_format), by_format
     )
-    return bodies.count_metadata(kept).select(
+    return bodies.count_metadata(kept, raw_format).select(
         "response_id", *CHAIN, "metadata_prefix", "n_records", "n_with_metadata"
     )

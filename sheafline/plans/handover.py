@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from sheafline.operators import bodies, envelopes, harvest
-from sheafline.operators.sieve import without_copies
 from sheafline.operators.skew import lookup
 from sheafline.protocol import CHAIN
 from sheafline.sources.published import JSON_LINES_BY_SET, publish
@@ -18,10 +17,12 @@ def publish_response_envelopes(
     repaired: bool = False,
     chains: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish an envelope for each record page, of all chains or of these, and read them back."""
-    pages = materialize(bodies.summarize_pages(responses).distinct(), "page-summaries")
+    """Publish an envelope for each record page, of all chains or of these, and read them back.
+
+    No response may be given twice.
+    """
+    pages = materialize(bodies.summarize_pages(responses), "page-summaries")
     if chains is not None:
         pages = lookup(pages, chains, CHAIN, "left_semi")
-    distinct = without_copies(responses, "response_id")
-    answered = harvest.answered_requests(distinct, pages, runs, repaired=repaired)
+    answered = harvest.answered_requests(responses, pages, runs, repaired=repaired)
     return publish(envelopes.pack(answered, "response_id", *CHAIN), table, JSON_LINES_BY_SET)

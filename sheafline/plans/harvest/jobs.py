@@ -13,7 +13,7 @@ from sheafline.plans.inputs import read_chain_states, read_queue
 from sheafline.protocol import CHAIN
 from sheafline.sources.published import JSON_LINES, Outputs
 from sheafline.sources.scratch import materialize
-from sheafline.sources.tables import read_table
+from sheafline.sources.tables import read_distinct, read_table
 
 _SELECTION = ("metadata_prefix", "from_date", "until_date")
 
@@ -66,8 +66,9 @@ def enqueue_responses(
     Writes ``envelopes``, with one folder per set, and returns them as read back.
     """
     table = Outputs(spark, output_dir, "enqueue-responses").path("envelopes")
-    inputs = (read_table(spark, sf_dir, name) for name in ("responses", "harvest_runs"))
-    queued = publish_response_envelopes(*inputs, table, repaired=repaired)
+    responses = read_distinct(spark, sf_dir, "responses")
+    runs = read_table(spark, sf_dir, "harvest_runs")
+    queued = publish_response_envelopes(responses, runs, table, repaired=repaired)
     return (
         envelopes.parse_referrers(queued, F.col("referrer"))
         .withColumns(envelopes.typed_leaves())

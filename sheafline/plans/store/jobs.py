@@ -1,16 +1,29 @@
 """Jobs that write the paper store. Each returns what it has written, as read back.
 
 Beside the store lies ``deleted_papers``, so that no later merge revives a paper from an old record.
+A merge whose output folder is its input folder writes only the sets that it has changes for. With
+``rewrite`` it writes all, after which the store needs none of its earlier versions.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.functions.text import is_blank
 from sheafline.operators import bodies, store
 from sheafline.operators.papers import PAPER_CONTENT
+from sheafline.protocol import RAW_FORMAT
+from sheafline.session import full_uri
 from sheafline.sources.documents import as_documents, read_documents
-from sheafline.sources.published import JSON_LINES, PARQUET_BY_SET, Outputs, read_or_empty
+from sheafline.sources.published import (
+    JSON_LINES,
+    PARQUET_BY_SET,
+    Outputs,
+    read_or_empty,
+    side_by_side,
+)
+from sheafline.sources.revisions import Revision, touched_folders
 from sheafline.sources.scratch import materialize
 from sheafline.sources.tables import read_table
 
@@ -20,29 +33,44 @@ def _delivered_deletions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.newest_changes(read_table(spark, sf_dir, "harvested_records").where("deleted"))
 
 
-def _merged_tables(spark: SparkSession, sf_dir: str, changes: DataFrame, gone: DataFrame) -> dict:
-    """The folder's store after the changes, and its deletions with those among ``gone`` added."""
-    deletions = read_or_empty(spark, f"{sf_dir}/deleted_papers", store.DELETION_FIELDS)
-    stored = read_table(spark, sf_dir, "stored_papers")
-    merged = store.apply_changes(stored, store.not_outdated(changes, deletions))
-    return {
-        "stored_papers": (merged, PARQUET_BY_SET),
-        "deleted_papers": store.latest_deletions(gone, deletions),
-    }
+def _merge(
+    sf_dir: str, outputs: Outputs, changes: DataFrame, gone: DataFrame, rewrite: bool
+) -> DataFrame:
+    """Publish the folder's store after the changes, and its deletions with those among ``gone``."""
+    spark = outputs.spark
+    in_place = not rewrite and full_uri(spark, sf_dir) == full_uri(spark, outputs.folder)
 
+    def revision(name: str, whole: DataFrame, cause: DataFrame) -> Revision:
+        touched = touched_folders(cause, PARQUET_BY_SET) if in_place else None
+        return Revision(whole, outputs.path(name), PARQUET_BY_SET, touched)
 
-def load_paper_store(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    deletions = read_or_empty(spark, f"{sf_dir}/deleted_papers", store.DELETION_FIELDS)
+    papers = revision("stored_papers", read_table(spark, sf_dir, "stored_papers"), changes)
+    deleted = revision("deleted_papers", deletions, gone)
+    in_force = store.not_outdated(changes, revision("deleted_papers", deletions, changes).rows)
+    merged, _ = side_by_side(
+        spark,
+        partial(papers.publish, store.apply_changes(papers.rows, in_force)),
+        partial(deleted.publish, store.latest_deletions(gone, deleted.rows)),
+    )
+    return merged.unionByName(papers.untouched.withColumn("action", F.lit("kept")))
+
+
+def load_paper_store(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, raw_format: str = RAW_FORMAT
+) -> DataFrame:
     """Build the store from fetched XML, keeping the newest record of each paper and set.
 
     Writes ``stored_papers``, with one folder per set, ``deleted_papers``, ``quarantined_bodies``
     and ``quarantined_records``.
     """
-    pages = bodies.parse_record_pages(read_table(spark, sf_dir, "responses"))
+    pages = bodies.parse_record_pages(read_table(spark, sf_dir, "responses"), raw_format)
     sifted = materialize(store.sift_records(bodies.records_and_failures(pages)), "sifted-records")
     records = bodies.decoded_records(sifted)
+    deletions = store.latest_deletions(store.newest_changes(records.where("deleted")))
     return Outputs(spark, output_dir, "load-paper-store").publish_all(
         stored_papers=(store.papers_of(records), PARQUET_BY_SET),
-        deleted_papers=store.latest_deletions(store.newest_changes(records.where("deleted"))),
+        deleted_papers=(deletions, PARQUET_BY_SET),
         quarantined_bodies=bodies.failed_bodies(sifted),
         quarantined_records=records.where(F.col("oai_identifier").isNull()),
     )["stored_papers"]
@@ -54,13 +82,16 @@ def write_papers(spark: SparkSession, sf_dir: str, output_dir: str | None = None
     Writes ``stored_papers``, with one folder per set, and ``deleted_papers``.
     """
     changes = store.newest_changes(read_table(spark, sf_dir, "harvested_records"), "delivery_id")
+    deletions = store.latest_deletions(_delivered_deletions(spark, sf_dir))
     return Outputs(spark, output_dir, "write-papers").publish_all(
         stored_papers=(store.surviving_papers(changes).drop("delivery_id"), PARQUET_BY_SET),
-        deleted_papers=store.latest_deletions(_delivered_deletions(spark, sf_dir)),
+        deleted_papers=(deletions, PARQUET_BY_SET),
     )["stored_papers"]
 
 
-def merge_paper_store(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_paper_store(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, rewrite: bool = False
+) -> DataFrame:
     """Upsert harvested records into the store. An older delivery never undoes a newer one.
 
     Writes ``stored_papers``, with one folder per set, ``deleted_papers``, and the ``quarantine`` of
@@ -68,24 +99,33 @@ def merge_paper_store(spark: SparkSession, sf_dir: str, output_dir: str | None =
     """
     records = read_table(spark, sf_dir, "harvested_records")
     changes = store.newest_changes(records, "delivery_id")
-    return Outputs(spark, output_dir, "merge-paper-store").publish_all(
-        **_merged_tables(spark, sf_dir, changes, _delivered_deletions(spark, sf_dir)),
-        quarantine=records.where(is_blank("oai_identifier")).distinct(),
-    )["stored_papers"]
+    outputs = Outputs(spark, output_dir, "merge-paper-store")
+    nameless = records.where(is_blank("oai_identifier")).distinct()
+    merged, _ = side_by_side(
+        spark,
+        partial(_merge, sf_dir, outputs, changes, _delivered_deletions(spark, sf_dir), rewrite),
+        partial(outputs.publish, "quarantine", nameless),
+    )
+    return merged
 
 
 def merge_refetched_records(
-    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    *,
+    raw_format: str = RAW_FORMAT,
+    rewrite: bool = False,
 ) -> DataFrame:
     """Upsert the answers to single-record fetches into the store, in all sets of each paper.
 
     Writes ``stored_papers``, with one folder per set, and ``deleted_papers``.
     """
-    records = bodies.extract_single_records(read_table(spark, sf_dir, "responses"))
+    records = bodies.extract_single_records(read_table(spark, sf_dir, "responses"), raw_format)
     stored = read_table(spark, sf_dir, "stored_papers")
     changes = store.refetched_changes(materialize(records, "single-records"), stored)
     outputs = Outputs(spark, output_dir, "merge-refetched-records")
-    return outputs.publish_all(**_merged_tables(spark, sf_dir, changes, changes))["stored_papers"]
+    return _merge(sf_dir, outputs, changes, changes.where("deleted"), rewrite)
 
 
 def export_paper_documents(

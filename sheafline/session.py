@@ -63,3 +63,15 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     """The Hadoop file system on which Spark finds a path, and the path as Hadoop takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a file or a folder there."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.exists(located)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as Spark resolves it, with its scheme and authority."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()

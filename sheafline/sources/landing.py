@@ -12,6 +12,7 @@ names of all files in one process. The task functions are closures, so that they
 tasks and the executors need not import this package.
 """
 
+import time
 import uuid
 from collections.abc import Iterator
 from itertools import islice
@@ -21,15 +22,26 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sheafline.functions.text import empty_to_null, null_to_empty
-from sheafline.session import hadoop_path, shuffle_partitions
+from sheafline.session import full_uri, shuffle_partitions
 
 _TEXT_FOLDERS = ("verb", "metadata_prefix", "set_spec")
 _IDS_PER_FOLDER = 100_000
 _FILE_NAME = r"/(-?[0-9]+)-(-?[0-9]+)\.xml\z"
 _BATCH_BYTES = 32 * 2**20
 
+# The file systems on which a folder's time changes whenever an entry is added to it.
+_DATED_FOLDERS = ("local", "hdfs")
+
+# The longest tick, in nanoseconds, of a file system's clock with and without fractions of a second.
+_FINE_TICK, _COARSE_TICK = 50 * 10**6, 2 * 10**9
+
+# A file has a name. A folder has none, and once it is listed it may have the time it was modified.
+ENTRY_FIELDS = "folder string, name string, modified bigint, is_listed boolean"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -60,28 +72,44 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def read_responses(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One row per landed file: the request that its path names, and its content as ``body``.
 
-    Files whose ``response_id`` is among the ``known`` responses are not opened. A folder in which
-    nothing has landed yet need not exist.
+    A folder in which nothing has landed yet need not exist. To take only the files that are new
+    since an earlier call, see :mod:`sheafline.sources.arrivals`.
     """
+    return read_entries(list_entries(spark, folder), folder)
+
+
+def list_entries(spark: SparkSession, folder: str, positions: DataFrame | None = None) -> DataFrame:
+    """The folders below a landing folder and their files, with the :data:`ENTRY_FIELDS`.
+
+    ``positions`` tells for each ``folder`` that was listed before when it had been ``modified``. If
+    that is still so, it is left out with its files, at the cost of one look at its time.
+    """
+    uri = _arrow_uri(spark, folder)
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS folder", "bigint(NULL) AS modified")
+    unlisted = ("folder", "string(NULL) AS name", "modified", "false AS is_listed")
+    entries = _descend((top if positions is None else positions).selectExpr(*unlisted), uri, 1)
+    if positions is not None:
+        known = positions.select(F.col("folder").alias("known"))
+        has_position = (F.col("folder") == F.col("known")) & ~F.col("is_listed")
+        entries = entries.join(known, has_position, "left_anti")
+    sets = _descend(entries, uri, levels=len(_TEXT_FOLDERS))
+    return _descend(_descend(sets, uri, levels=1), uri)
+
+
+def read_entries(entries: DataFrame, folder: str) -> DataFrame:
+    """The responses in the files among these :func:`list_entries`."""
 
     def named(name: str) -> Column:
         value = F.regexp_extract(F.replace("path", F.lit("/~")), f"/{name}=([^/]*)/", 1)
         return empty_to_null(F.try_url_decode(value))
 
-    uri = _arrow_uri(spark, folder)
-    top = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(True)).toDF("path", "is_folder")
-    runs = _descend(top, uri, levels=1)
-    sets = _descend(runs, uri, levels=len(_TEXT_FOLDERS))
-    files_and_subfolders = _descend(sets, uri, levels=1)
-    files = _descend(files_and_subfolders, uri).where(F.col("path").rlike(_FILE_NAME))
-    response_id = F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint")
-    if known is not None:
-        files = files.join(known, response_id == known["response_id"], "left_anti")
-    return _read_files(files, uri).select(
-        response_id.alias("response_id"),
+    paths = entries.select(F.concat("folder", F.lit("/"), "name").alias("path"))
+    files = paths.where(F.col("path").rlike(_FILE_NAME))
+    return _read_files(files, _arrow_uri(entries.sparkSession, folder)).select(
+        F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint").alias("response_id"),
         named("harvest_id").try_cast("bigint").alias("harvest_id"),
         *(named(name).alias(name) for name in _TEXT_FOLDERS),
         F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint").alias("page_seq"),
@@ -91,8 +119,7 @@ def read_responses(spark: SparkSession, folder: str, known: DataFrame | None = N
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
     """The folder as Spark resolves it, so that a bare path never means an executor's own disk."""
-    file_system, path = hadoop_path(spark, folder)
-    return file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+    return full_uri(spark, folder).replace("s3a://", "s3://", 1)
 
 
 def _landing_path() -> Column:
@@ -110,32 +137,50 @@ def _landing_path() -> Column:
     )
 
 
-def _spread(entries: DataFrame) -> DataFrame:
-    return entries.repartition(shuffle_partitions(entries.sparkSession), "path")
+def _spread(entries: DataFrame, *key: str) -> DataFrame:
+    return entries.repartition(shuffle_partitions(entries.sparkSession), *key)
 
 
 def _descend(entries: DataFrame, uri: str, levels: int | None = None) -> DataFrame:
-    """Replace each folder by what lies so many levels below it, or else by all its files."""
+    """List each folder that is not listed yet and has changed, so many levels deep or else all."""
 
     def list_folders(batches: Batches) -> Batches:
         file_system, root = fs.FileSystem.from_uri(uri)
 
-        def below(path: str, depth: int) -> Iterator[tuple[str, bool]]:
-            selector = fs.FileSelector(root + path, allow_not_found=True)
+        def time_of(folder: str) -> int | None:
+            """When a folder last changed; None unless any further change will give another time."""
+            if file_system.type_name not in _DATED_FOLDERS:
+                return None
+            now, modified = time.time_ns(), file_system.get_file_info(root + folder).mtime_ns
+            if not modified:
+                return None
+            tick = _FINE_TICK if modified % 10**9 else _COARSE_TICK
+            return modified if now - modified > tick else None
+
+        def below(folder: str, depth: int, saved: int | None = None) -> Iterator[tuple]:
+            # The time is taken first, so that a file which lands during the listing changes it.
+            modified = time_of(folder)
+            if modified is not None and modified == saved:
+                return
+            yield folder, None, modified, True
+            selector = fs.FileSelector(root + folder, allow_not_found=True)
             for child in file_system.get_file_info(selector):
-                if child.is_file or depth == levels:
-                    yield f"{path}/{child.base_name}", not child.is_file
+                if child.is_file:
+                    yield folder, child.base_name, None, True
+                elif depth == levels:
+                    yield f"{folder}/{child.base_name}", None, None, False
                 else:
-                    yield from below(f"{path}/{child.base_name}", depth + 1)
+                    yield from below(f"{folder}/{child.base_name}", depth + 1)
 
         for batch in batches:
-            yield batch.filter(pc.invert(batch["is_folder"]))
-            folders = batch.filter(batch["is_folder"])["path"].to_pylist()
-            found = (entry for path in folders for entry in below(path, 1))
+            yield batch.filter(batch["is_listed"]).cast(schema)
+            waiting = batch.filter(pc.invert(batch["is_listed"])).to_pylist()
+            found = (entry for row in waiting for entry in below(row["folder"], 1, row["modified"]))
             while chunk := list(islice(found, 10_000)):
-                yield pa.record_batch(list(zip(*chunk, strict=True)), batch.schema)
+                yield pa.record_batch(list(zip(*chunk, strict=True)), schema)
 
-    return _spread(entries).mapInArrow(list_folders, "path string, is_folder boolean")
+    schema = to_arrow_schema(StructType.fromDDL(ENTRY_FIELDS))
+    return _spread(entries, "folder", "name").mapInArrow(list_folders, ENTRY_FIELDS)
 
 
 def _read_files(files: DataFrame, uri: str) -> DataFrame:
@@ -153,4 +198,4 @@ def _read_files(files: DataFrame, uri: str) -> DataFrame:
                     yield pa.record_batch({"path": batch["path"][start:end], "content": contents})
                     contents, held, start = [], 0, end
 
-    return _spread(files).mapInArrow(read, "path string, content binary")
+    return _spread(files, "path").mapInArrow(read, "path string, content binary")

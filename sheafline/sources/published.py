@@ -4,13 +4,19 @@ Every write goes to a new folder ``TABLE/vNUMBER-ID``, which counts once Spark h
 ``_SUCCESS`` marker there. The table is its highest such version. A stopped job therefore leaves
 nothing half-written in view, the old version stays readable until the new one is whole, and a rerun
 replaces its earlier output. Nothing is ever overwritten or deleted.
+
+A version that changes only some of a table need not write the rest again. It has a *note* that
+lists the table's ``parts``, which may be folders of earlier versions.
 """
 
+import json
 import logging
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import closing
+from dataclasses import dataclass, field
 from functools import partial
 from typing import TypeVar
 
@@ -20,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheafline.session import hadoop_path
+from sheafline.session import hadoop_path, path_exists
 from sheafline.sources.scratch import scratch_folder
 
 T = TypeVar("T")
@@ -30,6 +36,8 @@ log = logging.getLogger(__name__)
 # Keeps the microseconds, which JSON timestamps lose by default.
 _JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
+_NOTE = "_note.json"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -37,13 +45,16 @@ class Layout:
 
     The folders are named ``LABEL=VALUE``, and the column itself stays in the files. To
     ``rebalance`` costs a shuffle, but gathers each small folder in one file while a large one is
-    still written by many tasks. It is not worth it for a handful of folders.
+    still written by many tasks. It is not worth it for a handful of folders. The rows of a file
+    are ``sorted_by`` these columns, and the writer gets the ``options``.
     """
 
     file_format: str = "parquet"
     folder_column: str | None = None
     folder_label: str | None = None
     rebalance: bool = True
+    sorted_by: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 PARQUET = Layout()
@@ -57,47 +68,147 @@ def folder_name(value: Column) -> Column:
     return F.when(value.rlike(r"\A[!-~]{1,80}\z"), value).otherwise(F.sha2(value, 256))
 
 
+@dataclass(frozen=True)
+class Version:
+    """A whole version of a table: its folder and its note, which is empty if it has none."""
+
+    folder: str
+    note: Mapping = field(default_factory=dict)
+
+    @property
+    def number(self) -> int:
+        """Its place among the versions of its table, from 0."""
+        return int(self.folder.rpartition("/v")[2].partition("-")[0])
+
+    @property
+    def table(self) -> str:
+        """The folder of all versions."""
+        return self.folder.rpartition("/")[0]
+
+    @property
+    def name(self) -> str:
+        """The name of its own folder."""
+        return self.folder.rpartition("/")[2]
+
+    @property
+    def parts(self) -> list[str]:
+        """The folders, below the table's, that hold its rows. These must not be expired."""
+        return self.note.get("parts") or [self.name]
+
+    def read(
+        self,
+        spark: SparkSession,
+        schema: StructType | str | None = None,
+        file_format: str = "parquet",
+        parts: Iterable[str] | None = None,
+    ) -> DataFrame:
+        """Its rows, or only those of some of its parts."""
+        chosen = self.parts if parts is None else parts
+        paths = [f"{self.table}/{_literal_path(part)}" for part in chosen]
+        if not paths:
+            return empty_table(spark, schema)
+        # So the LABEL=VALUE folders of several versions are taken for partitions of one table.
+        spanning = {"basePath": self.table, "ignoreInvalidPartitionPaths": "true"}
+        return spark.read.load(paths, file_format, schema, **(spanning if self.note else {}))
+
+
+def _literal_path(path: str) -> str:
+    """The pattern that matches this path alone. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def versions(spark: SparkSession, table: str, only: int | None = None) -> dict[int, str]:
     """The folder of each whole version of a table, or of ``only`` that one, by version number."""
     number = "*" if only is None else f"{only:010d}"
     file_system, pattern = hadoop_path(spark, f"{table}/v{number}-*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     folders = sorted(marker.getPath().getParent().toString() for marker in markers)
-    return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
+    return {Version(folder).number: folder for folder in folders}
+
+
+def current_version(spark: SparkSession, table: str) -> Version | None:
+    """The highest whole version, if there is any. No version below it is looked into."""
+    file_system, pattern = hadoop_path(spark, f"{table}/v[0-9]*-*")
+    by_name = file_system.globStatus(pattern) or []
+    for at in reversed(range(len(by_name))):
+        folder = by_name[at].getPath().toString()
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return Version(folder, _read_note(spark, folder))
+    return None
+
+
+def _read_note(spark: SparkSession, folder: str) -> dict:
+    file_system, path = hadoop_path(spark, f"{folder}/{_NOTE}")
+    if not file_system.exists(path):
+        return {}
+    with closing(file_system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
 
 
 def current_folder(spark: SparkSession, table: str) -> str | None:
-    """The folder that holds the table now; ``None`` before its first whole version."""
-    whole = versions(spark, table)
-    return whole[max(whole)] if whole else None
+    """The folder of the current version; ``None`` before the first. See also its ``parts``."""
+    version = current_version(spark, table)
+    return version and version.folder
 
 
-def _next_number(spark: SparkSession, table: str) -> int:
-    return max(versions(spark, table), default=-1) + 1
+def next_number(spark: SparkSession, table: str) -> int:
+    """The number after that of the current version."""
+    version = current_version(spark, table)
+    return version.number + 1 if version else 0
 
 
-def _new_folder(table: str, number: int) -> str:
-    return f"{table}/v{number:010d}-{uuid.uuid4().hex}"
+def new_version(table: str, number: int) -> Version:
+    """A folder of its own for a version that is yet to be written."""
+    return Version(f"{table}/v{number:010d}-{uuid.uuid4().hex}")
 
 
-def write_version(rows: DataFrame, table: str, number: int, layout: Layout = PARQUET) -> str:
-    """Write the rows as that version of the table and return its folder."""
-    folder = _new_folder(table, number)
+def write_files(rows: DataFrame, folder: str, layout: Layout, whole: bool = False) -> None:
+    """Write the rows to a new folder. Unless it is ``whole`` then, it waits for :func:`seal`."""
     labels = [layout.folder_label] if layout.folder_column else []
     if labels:
         rows = rows.withColumn(layout.folder_label, folder_name(F.col(layout.folder_column)))
         rows = rows.hint("rebalance", *labels) if layout.rebalance else rows
-    writer = rows.write.partitionBy(labels)
-    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if layout.sorted_by:
+        rows = rows.sortWithinPartitions(*labels, *layout.sorted_by)
+    writer = rows.write.partitionBy(labels).options(**layout.options)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", whole)
     writer.format(layout.file_format).option("timestampFormat", _JSON_TIME).save(folder)
+
+
+def seal(spark: SparkSession, version: Version, **note: object) -> Version:
+    """Give a written version its note, and only then the marker by which it counts."""
+    file_system, marker = hadoop_path(spark, f"{version.folder}/_SUCCESS")
+    if note:
+        _, path = hadoop_path(spark, f"{version.folder}/{_NOTE}")
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(json.dumps(note, indent=1).encode())
+    file_system.createNewFile(marker)
+    log.info("Published %s", version.folder)
+    return Version(version.folder, note)
+
+
+def write_version(rows: DataFrame, table: str, number: int, layout: Layout = PARQUET) -> str:
+    """Write the rows as that version of the table and return its folder."""
+    folder = new_version(table, number).folder
+    write_files(rows, folder, layout, whole=True)
     log.info("Published %s", folder)
     return folder
 
 
+def extend(
+    rows: DataFrame, table: str, base: Version | None, layout: Layout = PARQUET, **note: object
+) -> Version:
+    """Publish the rows together with those of the version ``base``, which stay where they are."""
+    spark = rows.sparkSession
+    version = new_version(table, next_number(spark, table))
+    write_files(rows, version.folder, layout)
+    return seal(spark, version, parts=[*(base.parts if base else []), version.name], **note)
+
+
 def publish(rows: DataFrame, table: str, layout: Layout = PARQUET) -> DataFrame:
     """Replace the table with the rows and return them as read back from it."""
     spark = rows.sparkSession
-    folder = write_version(rows, table, _next_number(spark, table), layout)
+    folder = write_version(rows, table, next_number(spark, table), layout)
     return spark.read.load(folder, layout.file_format, rows.schema).select(*rows.columns)
 
 
@@ -108,10 +219,10 @@ def read_published(
     file_format: str = "parquet",
 ) -> DataFrame:
     """The current version of a table."""
-    folder = current_folder(spark, table)
-    if folder is None:
+    version = current_version(spark, table)
+    if version is None:
         raise FileNotFoundError(f"No whole version of {table} has been published.")
-    return spark.read.load(folder, file_format, schema)
+    return version.read(spark, schema, file_format)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -121,8 +232,9 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def read_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The current version of a Parquet table, or no rows if it was never published."""
-    folder = current_folder(spark, table)
-    return spark.read.schema(schema).parquet(folder) if folder else empty_table(spark, schema)
+    version = current_version(spark, table)
+    rows = version.read(spark, schema) if version else empty_table(spark, schema)
+    return rows.select(*StructType.fromDDL(schema).names)
 
 
 def side_by_side(spark: SparkSession, *writes: Callable[[], T]) -> list[T]:
@@ -171,8 +283,6 @@ class Outputs:
     def publish_model(self, name: str, model: MLWritable) -> None:
         """Replace a saved model. Load it from the table's :func:`current_folder`."""
         table = self.path(name)
-        folder = _new_folder(table, _next_number(self.spark, table))
-        model.save(folder)
-        file_system, marker = hadoop_path(self.spark, f"{folder}/_SUCCESS")
-        file_system.createNewFile(marker)
-        log.info("Published %s", folder)
+        version = new_version(table, next_number(self.spark, table))
+        model.save(version.folder)
+        seal(self.spark, version)

@@ -28,6 +28,11 @@ TABLES = {
         response_id bigint, harvest_id bigint, verb string, metadata_prefix string,
         set_spec string, page_seq bigint, request_token string, fetched_at timestamp, body string
     """,
+    # Log of the answers to single-record fetches. Its ids are counted apart from those above.
+    "record_responses": """
+        response_id bigint, harvest_id bigint, verb string, metadata_prefix string,
+        oai_identifier string, fetched_at timestamp, body string
+    """,
     # Logs of the envelopes that wait for the parser and for the fetcher.
     "parser_queue": MESSAGE_FIELDS,
     "request_queue": MESSAGE_FIELDS,
@@ -65,6 +70,7 @@ TABLES = {
 # The logs with large rows, and the id that the copies of a row have in common.
 LOG_IDS = {
     "responses": "response_id",
+    "record_responses": "response_id",
     "parser_queue": "message_id",
     "request_queue": "message_id",
     "harvested_records": "delivery_id",

@@ -6,33 +6,60 @@ one's input and a store can be merged in place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from sheafline.operators.sieve import without_copies
 from sheafline.session import hadoop_path
-from sheafline.sources.published import current_folder
+from sheafline.sources.published import current_version
 from sheafline.sources.schemas import LOG_IDS, TABLES
 
 # By default a micro-batch takes this much input, so that a large backlog is worked off in steps.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 ALL_AT_ONCE = 2**62
 
-
-def _locate(spark: SparkSession, folder: str, name: str) -> str:
-    return current_folder(spark, f"{folder}/{name}") or f"{folder}/{name}.parquet"
+# So many repeated ids may be broadcast, which takes about 100 MB.
+_MAX_BROADCAST_IDS = 2**21
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named table as it is now."""
     schema = StructType.fromDDL(TABLES[name])
-    return spark.read.schema(schema).parquet(_locate(spark, folder, name)).select(*schema.names)
+    if version := current_version(spark, f"{folder}/{name}"):
+        return version.read(spark, schema).select(*schema.names)
+    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").select(*schema.names)
+
+
+def has_no_copies(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the named log was published by a job that adds each row once."""
+    version = current_version(spark, f"{folder}/{name}")
+    return bool(version and version.note.get("distinct"))
 
 
 def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
-    """Each row of a log with large rows once, with the named columns or else all."""
+    """Each row of a log with large rows once, with the named columns or else all.
+
+    The large columns are scanned once and not shuffled. An archive has no copies to begin with. In
+    a plain log they are found from the ids alone, and then passed over by their places in the
+    files. Only if millions of ids repeat there do their rows meet in a shuffle.
+    """
     rows, row_id = read_table(spark, folder, name), LOG_IDS[name]
-    return without_copies(rows.select(*dict.fromkeys([row_id, *(columns or rows.columns)])), row_id)
+    columns = list(dict.fromkeys([row_id, *(columns or rows.columns)]))
+    if has_no_copies(spark, folder, name):
+        return rows.select(*columns)
+
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    placed = rows.select(*columns, place.alias("_place"))
+    repeated = (
+        placed.groupBy(F.col(row_id).alias("_id"))
+        .agg(F.min("_place").alias("_kept"), F.count(row_id).alias("_n_copies"))
+        .where(F.col("_n_copies") > 1)
+    )
+    if repeated.count() > _MAX_BROADCAST_IDS:
+        return without_copies(rows.select(*columns), row_id)
+    is_surplus = (F.col(row_id) == F.col("_id")) & (F.col("_place") != F.col("_kept"))
+    return placed.join(F.broadcast(repeated), is_surplus, "left_anti").drop("_place")
 
 
 def file_stream(
@@ -48,11 +75,12 @@ def file_stream(
 def stream_table(
     spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The named table as a stream of files. The rows of a new published version all come anew."""
-    location = _locate(spark, folder, name)
+    """The named table as a stream of files. Rows that a new version writes again come anew."""
+    # A stream takes no single file, nor a folder that changes between its runs, but a pattern.
+    location = f"{folder}/{name}.parquet"
     file_system, path = hadoop_path(spark, location)
-    if file_system.isFile(path) or not location.endswith(".parquet"):
-        # A stream takes no single file, nor a folder that changes between its runs, but a pattern.
-        parent, _, last = location.rpartition("/")
-        location = f"{parent}/{{{last}}}"
+    if version := current_version(spark, f"{folder}/{name}"):
+        location = f"{version.table}/{{{','.join(version.parts)}}}"
+    elif file_system.isFile(path):
+        location = f"{folder}/{{{name}.parquet}}"
     return file_stream(spark, TABLES[name], batch_bytes).parquet(location)

@@ -2,18 +2,19 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sheafline.operators.sieve import Sieve
-from sheafline.session import changed_settings, is_local, shuffle_partitions
-from sheafline.sources.published import empty_table
+from sheafline.operators.sieve import thinned_out
+from sheafline.session import changed_settings, is_local, path_exists, shuffle_partitions
+
+# Whoever fills an input folder puts a file of this name there when nothing more will come.
+CLOSED_MARKER = "_CLOSED"
 
 # State is kept on disk, since a stream for which nothing is too late can forget nothing.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -23,44 +24,30 @@ _ROCKSDB_SETTINGS = {
 }
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each small row of a stream once, however late its copies come. The state holds only keys.
+@dataclass(frozen=True)
+class Watch:
+    """How long a stream runs.
 
-    A streaming ``dropDuplicates`` shuffles before it drops anything, so one task would receive all
-    copies of a row. Dropping them within each Arrow batch first thins out such a flood where it is
-    read.
+    Without ``poll_seconds`` it takes what is there and stops. Otherwise it looks for more that
+    often, until its ``input_dir`` is closed and drained, or until it is drained and ``is_done``.
     """
-    key = list(key)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("row", [np.arange(batch.num_rows)])
-            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
-            yield batch.take(firsts.combine_chunks())
+    input_dir: str | None = None
+    poll_seconds: float | None = None
+    is_done: Callable[[], bool] = lambda: False
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+    def is_closed(self, spark: SparkSession) -> bool:
+        """Whether what is there now is all that the stream has to take."""
+        return self.poll_seconds is None or path_exists(spark, f"{self.input_dir}/{CLOSED_MARKER}")
 
 
-def first_ids(stream: DataFrame, row_id: str) -> DataFrame:
-    """:func:`first_arrivals` for a stream of files with large rows: each id with its ``file``."""
-    file = F.col("_metadata.file_path").alias("file")
-    return first_arrivals(stream.select(row_id, file), [row_id])
-
-
-def rows_with_ids(batch: DataFrame, row_id: str, schema: str, streamed: Column) -> DataFrame:
-    """The rows for a batch of :func:`first_ids`, read from that batch's files.
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row of a stream once, however late its copies come. The state holds only keys.
 
-    Nearly all rows there that meet the stream's own filter, ``streamed``, are wanted. Only those
-    that may be copies are shuffled to find out.
+    A streaming ``dropDuplicates`` shuffles before it drops anything, so one task would receive all
+    copies of a row if they were not thinned out first.
     """
-    spark, key = batch.sparkSession, F.col(row_id)
-    files = [unquote(file) for (file,) in batch.select("file").distinct().collect()]
-    rows = spark.read.schema(schema).parquet(*files) if files else empty_table(spark, schema)
-    rows = rows.where(streamed)
-    copies = rows.groupBy(row_id).count().join(batch, row_id, "left")
-    doubtful = Sieve(copies.where((F.col("count") > 1) | F.col("file").isNull()).select(row_id))
-    checked = doubtful.suspects(rows, key).dropDuplicates([row_id]).join(batch, row_id, "left_semi")
-    return doubtful.others(rows, key).unionByName(checked)
+    return thinned_out(stream, key).dropDuplicates(list(key))
 
 
 def runs_of(batch: DataFrame) -> Column:
@@ -86,22 +73,44 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def drain(stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str) -> None:
-    """Hand each batch to ``write``, from the folder's checkpoint on, until the input is drained.
+def drain(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str, watch: Watch = Watch()
+) -> None:
+    """Hand each batch to ``write``, from the folder's checkpoint on, as long as the watch lasts.
 
     After a stop, ``write`` may be given its last batch again.
     """
-    spark = stream.sparkSession
-    writer = stream.writeStream.foreachBatch(write).trigger(availableNow=True)
+    run(stream.sparkSession, stream.writeStream.foreachBatch(write), folder, watch)
+
+
+def run(spark: SparkSession, writer: DataStreamWriter, folder: str, watch: Watch) -> None:
+    """Start a stream from the folder's checkpoint, and return when the watch is over."""
+    if watch.poll_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{round(1000 * watch.poll_seconds)} milliseconds")
     # A stream takes its own copy of the settings when it starts.
     with changed_settings(spark, _stream_settings(spark)):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
-        query.awaitTermination()
+        if watch.poll_seconds is None:
+            query.awaitTermination()
+        else:
+            _follow(spark, query, watch)
     finally:
         query.stop()
 
 
+def _follow(spark: SparkSession, query: StreamingQuery, watch: Watch) -> None:
+    while query.isActive and not watch.is_closed(spark):
+        query.processAllAvailable()
+        if watch.is_done():
+            break
+    # The first wait may end with a look at the input that began before its last file came.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """RocksDB unless the session names a state store, and locally at most one store per core."""
     settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_ROCKSDB_SETTINGS)

@@ -346,7 +346,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         {**survivor, "delivery_id": 10**9 + number, "set_spec": spec, "oai_identifier": "4"}
         for number, spec in enumerate(("007", ""))
     ]
-    return {
+    tables = {
         "harvest_runs": [*make.harvest_runs(), {**late_run, "from_date": "2024-03-01"}],
         "responses": make.responses(),
         "parser_queue": make.queue(with_response=True),
@@ -362,3 +362,5 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             {"lookup_id": number, "oai_identifier": make.pick(IDENTIFIERS)} for number in range(15)
         ],
     }
+    singles = [row for row in make.responses() if row["verb"] == "GetRecord"]
+    return {**tables, "record_responses": singles}

@@ -8,7 +8,7 @@ import datetime
 import hashlib
 import json
 import re
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from urllib.parse import quote_plus
 from xml.etree import ElementTree
 
@@ -692,9 +692,13 @@ def as_paper(record, paper, spec):
 
 
 def winning_records(folder):
+    return winners_among(extract_records(folder))
+
+
+def winners_among(records):
     return {
         (paper_id(record["oai_identifier"]), record["set_spec"]): record
-        for record in sorted(extract_records(folder), key=newest_last)
+        for record in sorted(records, key=newest_last)
         if record["oai_identifier"]
         and clean(record["set_spec"])
         and (record["deleted"] or record["has_metadata"])
@@ -718,6 +722,65 @@ def landed_store(folder):
     return store.values()
 
 
+def stream_publish_sets(folder):
+    outcomes = {row["message_id"]: row["outcome"] for row in parse_and_advance(folder)}
+    chains = defaultdict(list)
+    for ids, request, body in queued_responses(folder):
+        if request and request["verb"] == "ListRecords" and clean(request["set_spec"]):
+            chains[ids["harvest_id"], request["set_spec"]].append((ids["message_id"], body))
+    for (run, spec), pages in chains.items():
+        records = []
+        for number, body in sorted(pages, key=lambda page: page[0]):
+            place = {"response_id": number, "harvest_id": run, "set_spec": spec, "page_seq": None}
+            if outcomes[number] in ("continue", "short", "complete"):
+                elements = enumerate(body.all("ListRecords/record"))
+                records += [flat_record(place, pos, element) for pos, element in elements]
+            if outcomes[number] in ("complete", "drift"):
+                break
+        for key, record in winners_among(records if outcomes[number] == "complete" else []).items():
+            if not record["deleted"]:
+                ids = {"completed_by": number, "message_id": record["response_id"]}
+                yield {"harvest_id": run, **ids, **as_paper(record, *key)}
+
+
+def fields_below(element, path=""):
+    """The path and value of every element and attribute below one, and whether it is blank."""
+    for child in element:
+        own = path + child.tag.rpartition("}")[2]
+        value = clean((child.text or "") + "".join(inner.tail or "" for inner in child))
+        yield own, value, value is None and len(child) == 0
+        for name, text in child.items():
+            yield f"{own}/@{name.rpartition('}')[2]}", clean(text), clean(text) is None
+        yield from fields_below(child, f"{own}/")
+
+
+def profile_record_fields(folder):
+    endpoints = {run["harvest_id"]: run["base_url"] for run in table_rows(folder, "harvest_runs")}
+    records = [
+        (endpoints[row["harvest_id"]], record)
+        for table in ("responses", "record_responses")
+        for row in distinct(folder, table, "response_id")
+        if row["harvest_id"] in endpoints and row["verb"] in ("ListRecords", "GetRecord")
+        for record in Body(row["body"]).all(f"{row['verb']}/record")
+    ]
+    totals, uses = Counter(endpoint for endpoint, _ in records), defaultdict(list)
+    for number, (endpoint, record) in enumerate(records):
+        for path, value, is_blank in fields_below(record):
+            uses[endpoint, path].append((number, value, is_blank))
+    for (endpoint, path), found in uses.items():
+        numbers, values, blanks = zip(*found, strict=True)
+        yield {
+            "base_url": endpoint,
+            "path": path,
+            "n_records": len(set(numbers)),
+            "record_share": len(set(numbers)) / totals[endpoint],
+            "n_occurrences": len(found),
+            "n_blank": sum(blanks),
+            "max_per_record": max(Counter(numbers).values()),
+            "n_distinct": len(set(values) - {None}),
+        }
+
+
 def merge_refetched_records(folder):
     rows = table_rows(folder, "stored_papers")
     stored = {(row["paper_id"], row["set_spec"]): row for row in rows}

@@ -1,5 +1,7 @@
 """Decoding XML bodies. The broken bodies here are made up for the tests."""
 
+from functools import partial
+
 import pytest
 
 from sheafline.operators import bodies
@@ -109,7 +111,12 @@ def test_blank_pieces_between_markup_are_kept(spark):
         "a<i/>&#10;<i/><![CDATA[ ]]><i/>b": "a\n b",
         "<![CDATA[<p> <b>]]><![CDATA[ ]]>c": "<p> <b> c",
         " <!--c--> ": None,
+        "><?p?> <?p?>>": "> >",
+        "<![CDATA[<>]]><i/> <i/>b": "<> b",
     }
+    pages = [page_xml(record_xml("1", title=title)) for title in titles]
+    alone = decode(spark, bodies.extract_records, *pages)
+    assert [record["title"] for record in alone] == list(titles.values())
     body = page_xml("\n".join(record_xml("1", title=title) for title in titles))
     records = decode(spark, bodies.extract_records, body)
     assert [record["title"] for record in records] == list(titles.values())
@@ -125,3 +132,14 @@ def test_names_in_another_case_are_unknown_in_any_session(spark, settings, case_
     with settings({"spark.sql.caseSensitive": case_sensitive}):
         (record,) = decode(spark, bodies.extract_records, body)
     assert (record["title"], record["deleted"]) == ("A Status = <Title>", False)
+
+
+@pytest.mark.parametrize("case_sensitive", ["true", "false"])
+def test_the_raw_format_may_have_another_name(spark, settings, case_sensitive):
+    names = ["my-Raw.2", "MY-RAW.2", "eprintRaw"]
+    body = page_xml("".join(record_xml("1").replace("eprintRaw", name) for name in names))
+    with settings({"spark.sql.caseSensitive": case_sensitive}):
+        records = decode(spark, partial(bodies.extract_records, raw_format="my-Raw.2"), body)
+    assert [record["title"] for record in records] == ["T", None, None]
+    with pytest.raises(ValueError, match="cannot be the name"):
+        bodies.full_record("a`b")
