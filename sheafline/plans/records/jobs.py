@@ -1,4 +1,8 @@
-"""Jobs on the log of harvested records."""
+"""Jobs on the log of harvested records.
+
+A selection scans the whole log, unless it is given the output folder of :func:`index_records` as
+its ``index_dir``. It then reads little more than what it returns, as of the last indexing.
+"""
 
 import datetime
 
@@ -6,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.operators import history, papers, quality, selection
+from sheafline.operators.skew import top_row
 from sheafline.protocol import CHAIN
-from sheafline.sources.published import Outputs
+from sheafline.sources.published import Outputs, output_folder
+from sheafline.sources.record_index import RecordIndex
 from sheafline.sources.scratch import materialize
 from sheafline.sources.tables import read_distinct, read_table
 
@@ -23,10 +29,50 @@ def _deliveries(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     return read_distinct(spark, sf_dir, "harvested_records", "oai_identifier", "deleted", *columns)
 
 
-def filter_set(spark: SparkSession, sf_dir: str, *, set_spec: str = "lumic") -> DataFrame:
+def index_records(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Index the records by day, identifier and set, and show what each set holds.
+
+    Adds the deliveries that they lack to ``records_by_month`` and ``records_by_set``.
+    """
+    index = RecordIndex(spark, output_folder(spark, output_dir, "index-records"))
+    index.add(read_distinct(spark, sf_dir, "harvested_records"))
+    return index.memberships().groupBy(F.col("member_of").alias("set_spec")).agg(
+        F.count("*").alias("n_deliveries"),
+        F.min("stamp_day").alias("first_day"),
+        F.max("stamp_day").alias("last_day"),
+    )
+
+
+def select_records(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    set_spec: str = "lumic",
+    from_date: datetime.date | None = datetime.date(2024, 1, 1),
+    until_date: datetime.date | None = None,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """Answer a selective harvest from the index: each record of a set that changed within dates.
+
+    A record comes once, as its newest such delivery. Without an index, one is built first.
+    """
+    index = RecordIndex(spark, output_folder(spark, index_dir, "select-records"))
+    if index_dir is None:
+        index.add(read_distinct(spark, sf_dir, "harvested_records"))
+    members = selection.identified(index.of_set(set_spec))
+    selected = members.where(selection.within_days(from_date, until_date))
+    headers = selected.select("oai_identifier", "delivery_id", "stamp_day", "deleted", "title")
+    return top_row(headers, ["oai_identifier"], "stamp_day", "delivery_id")
+
+
+def filter_set(
+    spark: SparkSession, sf_dir: str, *, set_spec: str = "lumic", index_dir: str | None = None
+) -> DataFrame:
     """Select the records that belong to a set or to any set below it."""
-    selected = selection.filter_set(_records(spark, sf_dir), set_spec)
-    return selected.select(*_DELIVERY, "datestamp", "set_specs", "deleted", "title").distinct()
+    columns = (*_DELIVERY, "datestamp", "set_specs", "deleted", "title")
+    if index_dir:
+        return RecordIndex(spark, index_dir).of_set(set_spec).select(*columns)
+    return selection.filter_set(_records(spark, sf_dir), set_spec).select(*columns).distinct()
 
 
 def filter_datestamp(
@@ -35,17 +81,23 @@ def filter_datestamp(
     *,
     from_date: datetime.date | None = datetime.date(2024, 3, 1),
     until_date: datetime.date | None = datetime.date(2024, 9, 30),
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Select the records last changed within a range of days. ``None`` leaves a bound open."""
+    columns = (*_DELIVERY, "stamp_day", "deleted", "title")
+    if index_dir:
+        return RecordIndex(spark, index_dir).of_days(from_date, until_date).select(*columns)
     selected = selection.filter_datestamp(_records(spark, sf_dir), from_date, until_date)
-    return selected.select(*_DELIVERY, "stamp_day", "deleted", "title").distinct()
+    return selected.select(*columns).distinct()
 
 
-def get_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+def get_records(spark: SparkSession, sf_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Look up every delivery of the records that users have asked for."""
-    fields = ("datestamp", "deleted", "title", "authors", "categories", "abstract")
-    records = _records(spark, sf_dir).select(*_DELIVERY, *fields)
-    return selection.get_records(records, read_table(spark, sf_dir, "record_lookups"))
+    columns = (*_DELIVERY, "datestamp", "deleted", "title", "authors", "categories", "abstract")
+    wanted = read_table(spark, sf_dir, "record_lookups")
+    if index_dir:
+        return RecordIndex(spark, index_dir).of_identifiers(wanted).select(*columns)
+    return selection.get_records(_records(spark, sf_dir).select(*columns), wanted)
 
 
 def build_papers(spark: SparkSession, sf_dir: str) -> DataFrame:
