@@ -1,14 +1,16 @@
 """Research groups: communities of the co-author network with a high modularity.
 
-As in the Leiden method (Traag, Waltman and van Eck, 2019), single authors first gather in small
-groups, any group that is not connected is split, and then whole groups merge, level by level, until
-no merge gains anything. All steps work on the links between groups and papers, of which each level
-keeps only the papers that still lie between groups.
+As in the Leiden method (Traag, Waltman and van Eck, 2019), single authors first move between groups
+for as long as that gains. Any group that is not connected is split, and then whole groups merge,
+level by level, until no merge gains anything. All steps work on the links between groups and
+papers, of which each level keeps only the papers that still lie between groups.
 
 A paper with k authors ties each pair of them with the weight 1/(k-1). An author's ties therefore
 add up to their number of joint papers, their ``degree``. A group's degrees make its ``volume``.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,33 +20,44 @@ from sheafline.operators.skew import lookup, top_row
 from sheafline.sources.scratch import Scratch
 
 
-def research_groups(network: AuthorNetwork, min_tie: float = 0.05) -> DataFrame:
+def research_groups(
+    network: AuthorNetwork, min_tie: float = 0.05, min_gain: float = 0.001
+) -> DataFrame:
     """Each author's ``community``, named after its first author by name, and its size.
 
     Every community is connected. A group joins a larger one if the ties between them exceed chance
     by more than the share ``min_tie`` of its own ties, and in the result no two groups are tied
     like that. Unlike modularity alone, that bar does not sink as the network grows, so that groups
     stay tight in a large catalogue.
+
+    Before that, single authors move until a pass adds no more than ``min_gain`` to the modularity.
     """
     scratch = Scratch(network.authors.sparkSession, "communities")
     mentions = network.joint_mentions
     alone = mentions.groupBy("node").agg(F.count("*").alias("degree"), F.col("node").alias("group"))
     members, all_ties = scratch.save(alone), max(mentions.count(), 1)
 
-    # The first move forms groups, and the second lets authors choose among them.
-    members = scratch.save(_move_authors(mentions, members, all_ties))
-    members = scratch.save(_move_authors(mentions, members, all_ties))
+    modularity = -math.inf
+    while True:
+        moved = scratch.save(_move_authors(mentions, members, all_ties))
+        reached = _modularity(mentions, moved, all_ties)
+        if reached <= modularity + min_gain:
+            break
+        members, modularity = moved, reached
     members = scratch.save(_connected_parts(mentions, members))
 
+    # The merges are applied to the groups alone, and handed down to the authors once.
     parties, volumes = _parties(mentions, members), _volumes(members)
+    fates = volumes.select("group", F.col("group").alias("origin"))
     while True:
         parties = scratch.save(_between_groups(parties, volumes))
         merges = connected_components(_best_merges(parties, all_ties, min_tie))
         if merges.isEmpty():
             break
-        members, parties = _renamed(members, merges), _renamed(parties, merges)
+        fates, parties = _renamed(fates, merges), _renamed(parties, merges)
         groups = parties.select("group", "former", "volume").distinct()
         volumes = groups.groupBy("group").agg(F.sum("volume").alias("volume"))
+    members = lookup(members.withColumnRenamed("group", "origin"), fates, ["origin"])
     labels = members.select("node", F.col("group").alias("community"))
     return network.name_groups(labels, "community")
 
@@ -64,6 +77,15 @@ def _parties(mentions: DataFrame, members: DataFrame) -> DataFrame:
     return by_party.agg(F.count("*").alias("present"))
 
 
+def _modularity(mentions: DataFrame, members: DataFrame, all_ties: int) -> float:
+    """The share of all ties that lie within groups, less the share that chance would put there."""
+    present, volume = F.col("present"), F.col("volume").cast("decimal(18,0)")
+    inside = F.sum(_exact(present * (present - 1) / (F.col("n_authors") - 1)))
+    squares = _volumes(members).agg(F.sum(volume * volume)).scalar()
+    within, by_chance = _parties(mentions, members).agg(inside).select("*", squares).first()
+    return float(within or 0) / all_ties - float(by_chance or 0) / all_ties**2
+
+
 def _move_authors(mentions: DataFrame, members: DataFrame, all_ties: int) -> DataFrame:
     """Move each author to the group that leads most of their papers, weighed by its share there.
 

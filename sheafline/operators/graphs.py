@@ -98,40 +98,78 @@ def _lowest_in_reach(edges: DataFrame) -> DataFrame:
     )
 
 
+def single_bit(place: Column) -> Column:
+    """The 64-bit number in which only the bit at that place is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+
+
 def mark_squares(edges: DataFrame) -> DataFrame:
-    """Give marks to the distinct edges ``(a, b)`` of a two-sided graph that lie on a cycle of four.
+    """Give marks to the edges of a two-sided graph that lie on a cycle of four.
 
-    Two edges of a node have a ``mark``, a 64-bit hash, in common if their other ends share a second
-    neighbour. Each cycle is sought only from its corner with most neighbours (Chiba and Nishizeki,
-    1985). An edge thus costs the degree of its smaller end, and the lesser neighbours of a hub are
-    never paired with each other.
+    The nodes of one side come in bundles of up to 64. A row joins the node ``a`` to those nodes of
+    the bundle ``b`` that its ``bits`` name, and no two rows have the same ``a`` and ``b``. Each
+    bundle belongs to a ``family``, within which no cycle is sought.
+
+    The result has ``a``, ``b``, ``bits`` and ``mark``, a 64-bit hash. Two edges of a node have one
+    in common if their other ends share a second neighbour, and every marked edge is such an edge.
+    Each cycle is sought only from its corner with most neighbours (Chiba and Nishizeki, 1985). A
+    row thus costs the degree of its smaller end, and the lesser neighbours of a hub are never
+    paired with each other.
     """
 
-    def corner(side: str) -> Column:
+    def corner(side: str, family: str) -> Column:
         fields = {"degree": F.col(f"degree_{side}"), "side": F.lit(side), "name": F.col(side)}
+        fields["family"] = F.col(family)
         return F.struct(*(value.alias(name) for name, value in fields.items())).alias(side)
 
     ranked = edges
     for side in "ab":
         degrees = edges.groupBy(side).agg(F.count("*").alias(f"degree_{side}"))
         ranked = lookup(ranked, degrees.where(F.col(f"degree_{side}") > 1), [side])
-    ranked = materialize(ranked.select(corner("a"), corner("b")), "ranked-edges")
-
-    upward = ranked.select(F.least("a", "b").alias("middle"), F.greatest("a", "b").alias("top"))
-    onward = ranked.toDF("middle", "far").union(ranked.select("b", "a"))
-    halves = lookup(onward, upward, ["middle"]).where(F.col("far") < F.col("top"))
-    closed = halves.groupBy("top", "far").count().where(F.col("count") > 1)
-    on_squares = lookup(halves, closed, ["top", "far"], "left_semi").select(
-        "middle",
-        F.explode(F.array("top", "far")).alias("end"),
-        F.xxhash64("top", "far").alias("mark"),
+    ranked = ranked.select(corner("a", family="a"), corner("b", family="family"), "bits")
+    ranked = materialize(ranked, "ranked-edges")
+
+    upward = ranked.select(F.least("a", "b"), F.greatest("a", "b"), "bits")
+    onward = ranked.toDF("middle", "far", "far_bits").union(ranked.select("b", "a", "bits"))
+    halves = lookup(onward, upward.toDF("middle", "top", "top_bits"), ["middle"]).where(
+        (F.col("far") < F.col("top")) & (F.col("far.family") != F.col("top.family"))
     )
+    in_bundle, common = F.col("middle.side") == "b", F.col("top_bits").bitwiseAND(F.col("far_bits"))
+    halves = halves.where(~in_bundle | (common != 0))
+    has_two = (F.min("middle.family") < F.max("middle.family")).alias("has_two")
+    closed = halves.groupBy("top", "far").agg(has_two).where("has_two")
+    halves = materialize(lookup(halves, closed, ["top", "far"], "left_semi"), "half-squares")
+
+    on_squares = halves.where(in_bundle).withColumns({"top_bits": common, "far_bits": common})
+    on_squares = on_squares.unionByName(_between_bundles(halves.where(~in_bundle)))
+
+    def edge(end: str) -> Column:
+        outer, middle = F.col(f"{end}.name"), F.col("middle.name")
+        return F.struct(
+            F.when(in_bundle, outer).otherwise(middle).alias("a"),
+            F.when(in_bundle, middle).otherwise(outer).alias("b"),
+            F.col(f"{end}_bits").alias("bits"),
+        )
+
+    mark = F.xxhash64("top", "far").alias("mark")
+    return on_squares.select(F.inline(F.array(edge("top"), edge("far"))), mark)
 
-    def name_on(side: str) -> Column:
-        own = F.when(F.col("middle.side") == side, F.col("middle")).otherwise(F.col("end"))
-        return own["name"].alias(side)
 
-    return on_squares.select(name_on("a"), name_on("b"), "mark")
+def _between_bundles(halves: DataFrame) -> DataFrame:
+    """Of the paths between two bundles, the bits whose nodes a second ``middle`` joins as well."""
+    all_bits = F.transform(F.sequence(F.lit(0), F.lit(63)), single_bit)
+    own_bits = F.filter(all_bits, lambda bit: bit.bitwiseAND(F.col("top_bits")) != 0)
+    of_node = Window.partitionBy("top", "far", "top_bits")
+    before = of_node.orderBy("middle").rowsBetween(Window.unboundedPreceding, -1)
+    far_bits = F.col("far_bits")
+    return (
+        halves.withColumn("top_bits", F.explode(own_bits))
+        .withColumn("again", far_bits.bitwiseAND(F.bit_or(far_bits).over(before)))
+        .withColumn("far_bits", far_bits.bitwiseAND(F.bit_or("again").over(of_node)))
+        .where(far_bits != 0)
+        .groupBy("top", "far", "middle")
+        .agg(*(F.bit_or(name).alias(name) for name in ("top_bits", "far_bits")))
+    )
 
 
 def depths_from_start(links: DataFrame, scope: list[str]) -> DataFrame:

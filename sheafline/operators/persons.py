@@ -4,13 +4,13 @@ Mentions that nothing tells apart make one *profile*. The profiles of a name are
 pairs: each has clues, and they meet by being grouped on a clue, however common the name is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafline.functions import names
 from sheafline.functions.text import non_blank
 from sheafline.operators.catalogue import current_papers, primary_subject
-from sheafline.operators.graphs import connected_components, mark_squares, with_numbers
+from sheafline.operators.graphs import connected_components, mark_squares, single_bit, with_numbers
 from sheafline.operators.once import with_column_once
 from sheafline.operators.skew import lookup
 from sheafline.sources.scratch import Scratch, materialize
@@ -20,6 +20,9 @@ CLUE_WEIGHTS = {"affiliation": 4, "colleague": 2, "subject": 1}
 
 _NAME = ["short_name", "given"]
 
+# The teams of a large family are put into bundles in lots of about this size.
+_LOT_TEAMS = 4096
+
 
 def identify_persons(store: DataFrame) -> DataFrame:
     """One row per author mention in the current papers, with ``person_id`` and ``person_name``.
@@ -103,14 +106,16 @@ def _profiles(mentions: DataFrame) -> DataFrame:
 def _clues(profiles: DataFrame) -> DataFrame:
     """One row per profile and hashed ``clue``.
 
-    Two profiles of a name share a ``colleague`` clue if some other name is in both their
-    collaborations, whatever their size.
+    Two profiles of a name share a ``colleague`` clue if some other name is on both their teams,
+    whatever their size.
     """
     joint = profiles.where(F.col("team").isNotNull()).select(
         "profile", *_NAME, "team", F.xxhash64("short_name").alias("a")
     )
-    joint = materialize(lookup(joint, _collaborations(joint), ["team"]), "collaborators")
-    marked = lookup(mark_squares(joint.select("a", "b").distinct()), joint, ["a", "b"])
+    joint = materialize(lookup(joint, _bundles(joint), ["team"]), "collaborators")
+    edges = joint.groupBy("a", "b", "family").agg(F.bit_or("bit").alias("bits"))
+    marked = lookup(mark_squares(edges), joint, ["a", "b"])
+    marked = marked.where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
 
     def clues_of(rows: DataFrame, **columns: str) -> DataFrame:
         clues = (
@@ -120,21 +125,27 @@ def _clues(profiles: DataFrame) -> DataFrame:
         return rows.select("profile", *_NAME, F.inline(F.array(*clues)).alias("kind", "clue"))
 
     own = clues_of(profiles, subject="subject", affiliation="affiliation")
-    colleagues = clues_of(joint, colleague="b").union(clues_of(marked, colleague="mark"))
+    colleagues = clues_of(joint, colleague="family").union(clues_of(marked, colleague="mark"))
     return own.where(F.col("clue").isNotNull()).union(colleagues)
 
 
-def _collaborations(members: DataFrame) -> DataFrame:
-    """The collaboration ``b`` of each ``team``, given the names ``a`` on it.
+def _bundles(members: DataFrame) -> DataFrame:
+    """The ``family``, bundle ``b`` and ``bit`` of each ``team``, given the names ``a`` on it.
 
-    Teams with the same two most active names are one collaboration. Any two of them have a
-    colleague in common for each name that they share, so they need not be compared. The many nearly
-    equal teams of a large experiment thus cost no more than a few.
+    Teams with the same two most active names are one family. Any two of them have a colleague in
+    common for each name that they share, so they need not be compared. With other teams they are
+    compared 64 at a time. The many nearly equal teams of a large experiment thus cost little.
     """
     members = members.select("team", "a").distinct()
     ranked = lookup(members, members.groupBy("a").count(), ["a"])
     most_active = F.slice(F.sort_array(F.collect_list(F.struct("count", "a")), asc=False), 1, 2)
-    return ranked.groupBy("team").agg(F.xxhash64(most_active).alias("b"))
+    teams = ranked.groupBy("team").agg(F.xxhash64(most_active).alias("family"))
+
+    lot = F.pmod("team", F.ceil(F.col("count") / _LOT_TEAMS))
+    place = F.row_number().over(Window.partitionBy("family", lot).orderBy("team")) - 1
+    placed = lookup(teams, teams.groupBy("family").count(), ["family"]).withColumn("place", place)
+    bundle = F.xxhash64("family", lot, F.shiftright("place", 6)).alias("b")
+    return placed.select("team", "family", bundle, single_bit(F.col("place") % 64).alias("bit"))
 
 
 def _spell_out_initials(profiles: DataFrame, clues: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sheafline.operators import distances, graphs, network
+from sheafline.operators import communities, distances, graphs, network
 from sheafline.plans.network import jobs
 from sheafline.sources.scratch import Scratch
 from tests.support import model
@@ -113,26 +113,53 @@ def test_components_that_span_many_chunks(spark, monkeypatch, settings, passes,
     assert 3 < len(passes) < 20
 
 
-def test_marks_tell_exactly_which_neighbours_share_another(spark):
-    # The same names stand on both sides, and the low numbers are hubs.
-    chance, numbers = random.Random(13), [str(number) for number in range(120)]
-    weights = [1 / (place + 1) for place in range(120)]
-    edges = {tuple(chance.choices(numbers, weights, k=2)) for _ in range(700)}
-    marks = defaultdict(set)
-    for a, b, mark in graphs.mark_squares(spark.createDataFrame([*edges], ["a", "b"])).collect():
-        marks[a, b].add(mark)
-
+def hub_edges():
+    """The same names stand on both sides, and the low numbers are hubs."""
+    chance, weights = random.Random(13), [1 / (place + 1) for place in range(120)]
     members = defaultdict(set)
-    for a, b in edges:
+    for a, b in (chance.choices(range(120), weights, k=2) for _ in range(700)):
         members[b].add(a)
+    return members
+
+
+def marks_of(spark, members, bundle_size, family_size):
+    """The marks of each edge, if so many neighbouring numbers make a bundle and a family."""
+    edges = spark.createDataFrame([(a, b) for b in members for a in members[b]], ["a", "node"])
+    bundled = edges.groupBy(
+        "a", F.expr(f"node div {bundle_size} AS b"), F.expr(f"node div {family_size} AS family")
+    ).agg(F.bit_or(graphs.single_bit(F.col("node") % bundle_size)).alias("bits"))
+    marks = defaultdict(set)
+    for a, b, bits, mark in graphs.mark_squares(bundled).collect():
+        for place in range(bundle_size):
+            if bits >> place & 1:
+                marks[a, b * bundle_size + place].add(mark)
+    return marks
+
+
+def test_marks_tell_exactly_which_neighbours_share_another(spark):
+    members = hub_edges()
+    marks = marks_of(spark, members, bundle_size=1, family_size=1)
     for one, other in itertools.combinations(members, 2):
         shared = members[one] & members[other]
         assert all(bool(marks[a, one] & marks[a, other]) == (len(shared) > 1) for a in shared)
 
 
+@pytest.mark.parametrize(("bundle_size", "family_size"), [(5, 15), (64, 64)])
+def test_bundles_neither_hide_a_square_nor_feign_one(spark, bundle_size, family_size):
+    members, on_squares = hub_edges(), set()
+    marks = marks_of(spark, members, bundle_size, family_size)
+    for one, other in itertools.permutations(members, 2):
+        shared = members[one] & members[other]
+        if len(shared) > 1 and one // family_size != other // family_size:
+            assert all(marks[a, one] & marks[a, other] for a in shared)
+            on_squares |= {(a, one) for a in shared}
+    assert set(marks) == on_squares
+
+
 def test_two_hubs_with_the_same_neighbours_get_one_mark_per_edge(spark):
     edges = spark.range(200_000).selectExpr("string(id % 2) AS a", "string(id div 2) AS b")
-    assert graphs.mark_squares(edges).count() == 200_000
+    alone = edges.selectExpr("*", "b AS family", "1L AS bits")
+    assert graphs.mark_squares(alone).count() == 200_000
 
 
 def test_numbers_stay_unique_when_hashes_collide(spark, monkeypatch):
@@ -208,6 +235,19 @@ def test_planted_groups_are_recovered(spark, tmp_path):
     assert found == {(group[0], len(group)): group for group in [*groups, ["alone"]]}
 
 
+def test_authors_move_for_as_long_as_that_gains(spark, sample_dir, monkeypatch):
+    modularity, reached = communities._modularity, []
+
+    def recorded(*arguments):
+        reached.append(modularity(*arguments))
+        return reached[-1]
+
+    monkeypatch.setattr(communities, "_modularity", recorded)
+    jobs.author_communities(spark, sample_dir)
+    *gains, last = (after - before for before, after in itertools.pairwise(reached))
+    assert min(gains) > 0.001 >= last
+
+
 def test_communities_are_final_connected_modular_and_repeatable(spark, sample_dir, settings):
     rows = rows_of(jobs.author_communities(spark, sample_dir))
     community = {row["author"]: row["community"] for row in rows}

@@ -89,3 +89,24 @@ def test_the_work_on_a_large_collaboration_grows_with_its_mentions(spark):
         return persons._clues(materialize(persons._profiles(mentions), "profiles")).count()
 
     assert n_clues(100) <= 2.1 * n_clues(50) < 10 * 100 * 300
+
+
+def test_a_colleague_of_a_colleague_joins_no_namesakes(spark):
+    leaders = ["Ada Alm", "Bo Birk"]
+    bylines = [
+        ("physics", ["Wei Wang (Oslo)", *leaders]),
+        ("biology", ["Wei Wang (Lima)", "Yan Yew"]),
+        ("physics", [*leaders, "Yan Yew"]),
+        *(("physics", [*leaders, f"Ann Name{number}"]) for number in range(3)),
+    ]
+
+    def n_wangs(*further):
+        store = [
+            {"paper_id": str(number), "set_spec": "a", "categories": [subject], "authors": authors}
+            for number, (subject, authors) in enumerate([*bylines, *further])
+        ]
+        mentions = identify_persons(frame(spark, "stored_papers", store))
+        return mentions.where("person_name = 'Wei Wang'").select("person_id").distinct().count()
+
+    assert n_wangs() == 2
+    assert n_wangs(("physics", ["Wei Wang", *leaders, "Yan Yew"])) == 1
