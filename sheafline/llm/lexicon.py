@@ -9,28 +9,78 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafline.llm.frames import over_texts
-from sheafline.llm.transducers import HARM, INSULT, INTENT, NEGATOR, REPORT, TARGET, WORD
+from sheafline.llm.transducers import (
+    DOOM,
+    HARM,
+    INSULT,
+    INTENT,
+    NEGATOR,
+    PERSON,
+    REPORT,
+    VICTIM,
+    WORD,
+    YOU,
+)
 from sheafline.llm.words import as_lists, plain_words
+from sheafline.operators.skew import lookup, top_row
 from sheafline.sources.scratch import materialize
 
 # The grammar's own words in English, German, French and Spanish. "t" is what is left of "n't".
-_GRAMMAR_WORDS = {
-    TARGET: "you your yourself he him she her they them du dich dir euch tu toi vous te usted eres",
-    NEGATOR: "not no never nobody t nicht kein keine nie niemals pas jamais nunca",
-    REPORT: "said says called calls wrote told claimed quoted sagte nannte dit dijo llamó",
-    INTENT: "will ll gonna going shall should deserve deserves werde vais voy",
-    HARM: "kill murder hurt stab shoot strangle die töten umbringen tuer matar",
+# Those under WORD are frequent ones, which only tell the language of a clause.
+GRAMMAR_WORDS = {
+    "en": {
+        WORD: "a an and are i in is it of the this to we",
+        YOU: "you yourself",
+        VICTIM: "him her",
+        PERSON: "your he she they them",
+        NEGATOR: "not no never nobody t",
+        REPORT: "said says called calls wrote told claimed quoted",
+        INTENT: "will ll gonna going shall should deserve deserves",
+        HARM: "kill murder hurt stab shoot strangle",
+        DOOM: "die",
+    },
+    "de": {
+        WORD: "bist das der die ein eine ich in ist und wir zu",
+        YOU: "du",
+        VICTIM: "dich euch ihn",
+        PERSON: "dir er",
+        NEGATOR: "nicht kein keine nie niemals",
+        REPORT: "sagt sagte nannte schrieb",
+        INTENT: "werde werden wirst will sollst",
+        HARM: "töten umbringen erschießen erwürgen",
+        DOOM: "sterben verrecken",
+    },
+    "fr": {
+        WORD: "a de es est et je la le les ne un une",
+        YOU: "tu toi",
+        VICTIM: "te vous",
+        NEGATOR: "pas jamais",
+        REPORT: "dit écrit",
+        INTENT: "vais vas allons",
+        HARM: "tuer étrangler",
+        DOOM: "mourir crever",
+    },
+    "es": {
+        WORD: "a de el es la los que un una y yo",
+        YOU: "tú usted eres",
+        VICTIM: "te",
+        NEGATOR: "no nunca",
+        REPORT: "dice dijo llamó",
+        INTENT: "voy vas vamos",
+        HARM: "matar estrangular",
+        DOOM: "morir",
+    },
 }
 
 # Insults that count before any label has been seen.
-_COMMON_INSULTS = "asshole bastard cretin dumbass idiot idiota idiots imbecile moron morons stupid"
+COMMON_INSULTS = "asshole bastard cretin dumbass idiot idiota idiots imbecile moron morons stupid"
 
-# How surely a word of these kinds is abuse. Verbs of harm have many innocent uses.
-_WEIGHTS = {INSULT: 0.9, HARM: 0.4}
+# How surely a built-in insult, or a threat, is abuse.
+BUILT_IN_WEIGHT = 0.9
 
 _STEM_LENGTHS = range(4, 9)
 
@@ -47,24 +97,37 @@ def _stems(words: pa.Array) -> Iterator[pa.Array]:
 
 
 class Lexicon:
-    """The symbol and weight of every word: the built-in ones, and ``insults`` by pattern."""
+    """What every word is to the grammar: the built-in ones, and ``insults`` by pattern."""
 
     def __init__(self, insults: Mapping[str, float]):
-        entries = {word: (INSULT, _WEIGHTS[INSULT]) for word in _COMMON_INSULTS.split()}
-        entries |= {pattern: (INSULT, weight) for pattern, weight in insults.items()}
-        for symbol, words in _GRAMMAR_WORDS.items():
-            entries |= dict.fromkeys(words.split(), (symbol, _WEIGHTS.get(symbol, 0.0)))
+        languages = [
+            {word: symbol for symbol, words in language.items() for word in words.split()}
+            for language in GRAMMAR_WORDS.values()
+        ]
+        own_words = {word: BUILT_IN_WEIGHT for language in languages for word in language}
+        entries = dict.fromkeys(COMMON_INSULTS.split(), BUILT_IN_WEIGHT) | {**insults} | own_words
         self._words = pa.array(entries, pa.large_string())
         stems = [pattern[:-1] if pattern.endswith("*") else None for pattern in entries]
         self._stems = pa.array(stems, pa.large_string())
-        self._symbols, self._weights = map(np.array, zip(*entries.values(), (WORD, 0.0)))
 
-    def classify(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol and weight of each word, by the word itself or else its longest stem."""
+        # The last entry stands for all other words.
+        self.weights = np.array([*entries.values(), 0.0])
+        anywhere = {word: WORD if word in own_words else INSULT for word in entries} | {"": WORD}
+        self._is_known = np.array([[word in known for known in languages] for word in anywhere])
+        self._symbols = np.array(
+            [[known.get(word, symbol) for known in languages] for word, symbol in anywhere.items()]
+        )
+        self.may_be_abuse = np.isin(self._symbols, (INSULT, HARM, DOOM)).any(axis=1)
+
+    def entries_of(self, words: pa.Array) -> np.ndarray:
+        """The number of each word's entry: that of the word itself or else of its longest stem."""
         by_stem = [pc.index_in(stems, self._stems) for stems in _stems(words)]
-        entry = pc.coalesce(pc.index_in(words, self._words), *reversed(by_stem))
-        entry = entry.fill_null(-1).to_numpy()
-        return self._symbols[entry], self._weights[entry]
+        entries = pc.coalesce(pc.index_in(words, self._words), *reversed(by_stem))
+        return entries.fill_null(-1).to_numpy()
+
+    def symbols_of(self, clause: np.ndarray) -> list[int]:
+        """A clause's entries as symbols, in the first of the languages that know most of them."""
+        return self._symbols[clause, self._is_known[clause].sum(axis=0).argmax()].tolist()
 
 
 def _word_lists(texts: pa.Array) -> pa.Array:
@@ -81,46 +144,45 @@ def _patterns(word: Column) -> Column:
     return F.array_compact(F.array(word, *stems))
 
 
-def learn_insults(examples: DataFrame, max_patterns: int, max_uses: int) -> dict[str, float]:
+def learn_insults(examples: DataFrame) -> dict[str, float]:
     """Patterns that mark the ``toxic`` ones among numbered ``example`` texts, with their weights.
 
-    Spark counts all patterns and tests which are significantly more frequent in toxic texts. From
-    those, a greedy cover keeps the ones that explain a text which better ones leave unexplained, so
-    that innocent words which only accompany insults, as in copies of one text, drop out. The cover
-    sees the ``max_patterns`` most significant patterns, and ``max_uses`` of them in toxic texts.
+    All patterns are counted and tested for being significantly more frequent in toxic texts, and
+    each word goes with the strongest that it matches. In each toxic text these words then explain
+    the label, strongest first and each a share of what is left. A pattern is kept if it explains
+    one label's worth in all, so that innocent words which only accompany insults drop out. For the
+    same reason there are at most 2.5 patterns per toxic text.
     """
     words = F.array_distinct(over_texts(_word_lists, "array<string>")("text"))
-    uses = examples.select("example", "toxic", F.explode(words).alias("word"))
+    uses = examples.select("example", "toxic", F.explode_outer(words).alias("word")).dropna()
     counts = [F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")]
     vocabulary = materialize(uses.groupBy("word").agg(*counts), "toxicity-words")
-    candidates = _significant_patterns(vocabulary, max_patterns)
-    if not candidates:
+    totals = vocabulary.agg(F.sum("n_toxic"), F.sum("n_clean"), F.count("*")).first()
+    if not all(totals):
         return {}
 
-    numbered = list(enumerate(candidates))
-    numbers = examples.sparkSession.createDataFrame(numbered, "number int, pattern string")
-    occurrences = (
-        uses.where("toxic")
-        .withColumn("pattern", F.explode(_patterns(F.col("word"))))
-        .join(F.broadcast(numbers), "pattern")
-        .select("example", F.xxhash64("example", "word").alias("use"), "number")
-        .orderBy("example", "use", "number")
-        .limit(max_uses)
-        .toArrow()
+    matches = vocabulary.withColumn("pattern", F.explode(_patterns(F.col("word"))))
+    significant = materialize(_significant_patterns(matches, *totals), "toxicity-patterns")
+    toxic_words = matches.where(F.col("n_toxic") > 0).select("word", "pattern")
+    marked = top_row(lookup(toxic_words, significant, ["pattern"]), ["word"], "strength")
+
+    n_stronger = F.row_number().over(Window.partitionBy("example").orderBy(F.desc("strength"))) - 1
+    explains = (F.pow(_UNEXPLAINED, n_stronger) * F.col("weight") ** 4).cast("decimal(12,9)")
+    chosen = (
+        lookup(uses.where("toxic"), marked, ["word"])
+        .withColumn("explains", explains)
+        .groupBy("pattern", "weight")
+        .agg(F.sum("explains").alias("explains"))
+        .where(F.col("explains") >= 1)
     )
-    weights = np.array(list(candidates.values()))
-    chosen = _greedy_cover(*(column.to_numpy() for column in occurrences.columns), weights)
-    return {pattern: candidates[pattern] for number, pattern in numbered if number in chosen}
+    return dict(sorted(chosen.select("pattern", "weight").collect()))
 
 
-def _significant_patterns(vocabulary: DataFrame, max_patterns: int) -> dict[str, float]:
+def _significant_patterns(
+    matches: DataFrame, all_toxic: int, all_clean: int, n_words: int
+) -> DataFrame:
     """The patterns that pass a G-test, corrected for their number, with a weight from 0.5 to 1."""
-    all_toxic, all_clean, n_words = vocabulary.agg(
-        F.sum("n_toxic"), F.sum("n_clean"), F.count("*")
-    ).first()
-    if not all_toxic or not all_clean:
-        return {}
-    toxic, clean = F.col("n_toxic"), F.col("n_clean")
+    toxic, clean, pattern = F.col("n_toxic"), F.col("n_clean"), F.col("pattern")
 
     def log_likelihood(count: Column, total: int) -> Column:
         expected = (toxic + clean) * total / (all_toxic + all_clean)
@@ -128,33 +190,12 @@ def _significant_patterns(vocabulary: DataFrame, max_patterns: int) -> dict[str,
 
     evidence = log_likelihood(toxic, all_toxic) + log_likelihood(clean, all_clean)
     ratio = toxic / (clean + 0.5) * (all_clean / all_toxic)
-    rows = (
-        vocabulary.withColumn("pattern", F.explode(_patterns(F.col("word"))))
-        .groupBy("pattern")
+    weight = ratio / (ratio + _MIN_RATE_RATIO)
+    # Among equals the narrowest pattern is the strongest.
+    strength = F.struct(toxic * weight**4, ~pattern.endswith("*"), F.length(pattern), pattern)
+    return (
+        matches.groupBy(pattern)
         .agg(F.sum(toxic).alias("n_toxic"), F.sum(clean).alias("n_clean"))
         .where((ratio >= _MIN_RATE_RATIO) & (evidence >= math.log(n_words)))
-        # Among equals the narrowest pattern comes first, and so is chosen.
-        .orderBy(-evidence, F.col("pattern").endswith("*"), -F.length("pattern"), "pattern")
-        .limit(max_patterns)
-        .select("pattern", ratio / (ratio + _MIN_RATE_RATIO))
+        .select(pattern, weight.alias("weight"), strength.alias("strength"))
     )
-    return dict(rows.collect())
-
-
-def _greedy_cover(
-    examples: np.ndarray, uses: np.ndarray, patterns: np.ndarray, weights: np.ndarray
-) -> set[int]:
-    """Choose patterns while the best of them explains at least one text's worth of labels."""
-    _, examples = np.unique(examples, return_inverse=True)
-    _, uses = np.unique(uses, return_inverse=True)
-    unexplained, is_free, chosen = np.ones(len(examples)), np.ones(len(uses), bool), set()
-    while True:
-        explains = np.bincount(patterns, unexplained[examples] * is_free[uses], len(weights))
-        gains = explains * weights**4
-        best = int(gains.argmax())
-        if gains[best] < 1:
-            return chosen
-        chosen.add(best)
-        covered = (patterns == best) & is_free[uses]
-        np.multiply.at(unexplained, examples[covered], _UNEXPLAINED)
-        is_free[uses[covered]] = False

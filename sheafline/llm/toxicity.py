@@ -1,8 +1,9 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
-A lexicon turns the words of a clause into symbols, and the composed transducers weigh each abuse by
-its context: "you are an idiot" counts for far more than "he said I am not an idiot". The weights of
-all matched clauses, absolute and per word, give the score of the text through a logistic curve.
+A lexicon turns the words of a clause into the symbols of its language, and the composed transducers
+weigh each abuse by its context: "you are an idiot" counts for far more than "he said I am not an
+idiot". The score of a text is a logistic curve of three terms: the weight of all matched clauses,
+that weight per word, and the gravest single abuse, which no length of text dilutes.
 """
 
 from collections.abc import Iterator, Mapping
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sheafline.llm.frames import over_texts, valid_text, with_fields
 from sheafline.llm.lexicon import Lexicon, learn_insults
-from sheafline.llm.transducers import HARM, INSULT, PRIOR_FACTORS, ClauseGrammar
+from sheafline.llm.transducers import PRIOR_FACTORS, ClauseGrammar
 from sheafline.llm.words import Words, plain_words
 from sheafline.sources.scratch import materialize
 
@@ -24,11 +25,11 @@ _ENDS_CLAUSE = bytes(byte in b".!?;\n" for byte in range(256))
 # Row w tells which factors the weight w holds.
 _FACTORS_IN = np.arange(2 ** len(PRIOR_FACTORS))[:, None] >> np.arange(len(PRIOR_FACTORS)) & 1
 
-# The logistic curve before fitting: its bias, and its slopes for amount and density of abuse.
-_PRIOR_CURVE = (-4.0, 6.0, 2.0)
+# The logistic curve before fitting: its bias, and its slopes for amount, density and gravity.
+_PRIOR_CURVE = (-4.0, 6.0, 2.0, 12.0)
 
 # How far fitting is expected to move the logarithm of a factor, and a parameter of the curve.
-_FACTOR_SPREAD, _CURVE_SPREAD = 0.5, 5.0
+_FACTOR_SPREAD, _CURVE_SPREAD = 0.25, 5.0
 
 _CLAUSES = "array<struct<first_word: bigint, end_word: bigint, weight: double>>"
 
@@ -39,40 +40,47 @@ class ToxicityModel:
 
     insults: Mapping[str, float] = field(default_factory=dict)
     factors: Mapping[str, float] = field(default_factory=PRIOR_FACTORS.copy)
-    curve: tuple[float, float, float] = _PRIOR_CURVE
+    curve: tuple[float, float, float, float] = _PRIOR_CURVE
 
 
 def _matched_clauses(
     words: Words, lexicon: Lexicon, grammar: ClauseGrammar
-) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """Each abusive clause: its text, first and end word, and its mass of abuse by weight.
+) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
+    """Each abusive clause: its text, first and end word, and by weight its abuse and the gravest.
 
     A word that is repeated in the same clause and context counts once.
     """
     encoded = words.strings().dictionary_encode()
     terms = encoded.indices.to_numpy()
-    symbol_of, strength_of = lexicon.classify(encoded.dictionary)
-    symbols = symbol_of[terms]
+    entry_of = lexicon.entries_of(encoded.dictionary)
 
     stops = np.flatnonzero(np.frombuffer(words.data.translate(_ENDS_CLAUSE), bool))
     bounds = np.concatenate(([0], np.searchsorted(words.starts, stops)))
-    triggers = np.flatnonzero((symbols == INSULT) | (symbols == HARM))
+    triggers = np.flatnonzero(lexicon.may_be_abuse[entry_of][terms])
     # The grammar accepts no clause without one of these words, so the others need not be read.
     for clause in np.unique(np.searchsorted(bounds, triggers, "right")):
         first, end = bounds[clause - 1 : clause + 1]
-        matches = grammar.matches(symbols[first:end].tolist())
-        masses = np.zeros(len(_FACTORS_IN))
+        matches = grammar.matches(lexicon.symbols_of(entry_of[terms[first:end]]))
+        masses, peaks = np.zeros((2, len(_FACTORS_IN)))
         for term, weight in {(terms[first + place], weight) for place, weight in matches}:
-            masses[weight] += strength_of[term]
+            strength = lexicon.weights[entry_of[term]]
+            masses[weight], peaks[weight] = masses[weight] + strength, max(peaks[weight], strength)
         if matches:
             text = np.searchsorted(words.offsets, first, "right") - 1
-            yield text, first - words.offsets[text], end - words.offsets[text], masses
+            yield text, first - words.offsets[text], end - words.offsets[text], masses, peaks
 
 
-def _log_odds(curve: np.ndarray, abuse: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """The amount levels off beyond two insults, and the density beyond one in 200 words."""
-    amount, density = abuse / (abuse + 2), abuse / (abuse + (n_words + 1) / 200)
-    return curve[0] + curve[1] * amount + curve[2] * density
+def _log_odds(
+    curve: np.ndarray, abuse: np.ndarray, gravest: np.ndarray, n_words: np.ndarray
+) -> np.ndarray:
+    """The amount levels off beyond two insults, and the density beyond one in 200 words.
+
+    A text counts 100 words longer than it is, so that a trace of abuse in a short one is not dense.
+    Gravity is what context has added to one abuse beyond the weight that a bare word can have.
+    """
+    amount, density = abuse / (abuse + 2), abuse / (abuse + (n_words + 100) / 200)
+    gravity = 1 - 1 / np.maximum(gravest, 1)
+    return curve[0] + curve[1] * amount + curve[2] * density + curve[3] * gravity
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -91,32 +99,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: pa.Array) -> list:
         words = plain_words(texts)
-        clauses = [[] for _ in range(len(texts))]
-        for text, first, end, masses in _matched_clauses(words, lexicon, grammar):
+        clauses, gravest = [[] for _ in range(len(texts))], np.zeros(len(texts))
+        for text, first, end, masses, peaks in _matched_clauses(words, lexicon, grammar):
             clauses[text].append((first, end, round(masses @ values, 9)))
+            gravest[text] = max(gravest[text], (peaks * values).max())
         abuse = np.array([sum(weight for *_, weight in found) for found in clauses])
-        return list(zip(_logistic(_log_odds(model.curve, abuse, words.counts)), clauses))
+        return list(zip(_logistic(_log_odds(model.curve, abuse, gravest, words.counts)), clauses))
 
     scored = over_texts(score, f"toxicity double, abusive_clauses {_CLAUSES}")
     return with_fields(docs, scored(valid_text()))
 
 
-def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 30_000,
-    max_patterns: int = 5000,
-    max_uses: int = 1_000_000,
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
     """Learn insults, the weights of their contexts and the curve from ``labels.toxic``, 0 or 1.
 
     At most ``max_examples`` labels are used: those whose ``doc_id`` has the lowest hash. Null ids
     and labels are skipped. Copies of a text count once, as toxic if any is labelled so. Without
     labels of both kinds the result is the default model.
-
-    Insults are chosen among the ``max_patterns`` words and stems that mark toxic examples most
-    clearly, by at most ``max_uses`` of their uses there: those in the texts with the lowest hash.
-    These bounds concern the fitting alone; scoring reads every word of every text.
     """
     known = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id"), "doc_id", "semi")
     sample = (
@@ -136,31 +135,36 @@ def fit_toxicity(
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
 
-    insults = learn_insults(examples, max_patterns, max_uses)
+    insults = learn_insults(examples)
     lexicon, grammar = Lexicon(insults), ClauseGrammar()
 
     def measure(texts: pa.Array) -> list:
-        words, totals = plain_words(texts), np.zeros((len(texts), len(_FACTORS_IN)))
-        for text, _, _, masses in _matched_clauses(words, lexicon, grammar):
+        words = plain_words(texts)
+        totals, gravest = np.zeros((2, len(texts), len(_FACTORS_IN)))
+        for text, _, _, masses, peaks in _matched_clauses(words, lexicon, grammar):
             totals[text] += masses
-        return list(np.column_stack((words.counts, totals)))
+            gravest[text] = np.maximum(gravest[text], peaks)
+        return list(np.column_stack((words.counts, totals, gravest)))
 
     measures = over_texts(measure, "array<double>")("text").alias("measures")
     table = examples.select("example", "toxic", measures).toArrow().sort_by("example")
-    measured, toxic = np.array(table["measures"].to_pylist()), table["toxic"].to_numpy()
-    factors, curve = _fit_weights(measured[:, 1:], measured[:, 0], toxic)
+    measured, toxic = np.stack(table["measures"].to_numpy()), table["toxic"].to_numpy()
+    factors, curve = _fit_weights(*np.hsplit(measured[:, 1:], 2), measured[:, 0], toxic)
     return ToxicityModel(insults, dict(zip(PRIOR_FACTORS, factors, strict=True)), tuple(curve))
 
 
-def _fit_weights(masses: np.ndarray, n_words: np.ndarray, toxic: np.ndarray) -> tuple[list, list]:
+def _fit_weights(
+    masses: np.ndarray, peaks: np.ndarray, n_words: np.ndarray, toxic: np.ndarray
+) -> tuple[list, list]:
     """The most probable factors and curve under normal priors, by damped Gauss-Newton steps."""
     n_factors = len(PRIOR_FACTORS)
     prior = np.concatenate((np.log(list(PRIOR_FACTORS.values())), _PRIOR_CURVE))
     precision = np.repeat([_FACTOR_SPREAD, _CURVE_SPREAD], [n_factors, len(_PRIOR_CURVE)]) ** -2
 
     def log_odds(parameters: np.ndarray) -> np.ndarray:
-        abuse = masses @ np.exp(_FACTORS_IN @ parameters[:n_factors])
-        return _log_odds(parameters[n_factors:], abuse, n_words)
+        values = np.exp(_FACTORS_IN @ parameters[:n_factors])
+        gravest = (peaks * values).max(axis=1)
+        return _log_odds(parameters[n_factors:], masses @ values, gravest, n_words)
 
     parameters, nudge = prior, 1e-6
     for _ in range(200):

@@ -9,16 +9,22 @@ from collections.abc import Callable, Hashable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-# The symbols. ABUSE is written by the transducers only, and END closes every clause.
-SYMBOLS = WORD, INSULT, HARM, INTENT, TARGET, NEGATOR, REPORT, ABUSE, END = range(9)
+# The symbols. HARM is done to someone, while DOOM befalls its subject. YOU is the addressee in any
+# case, VICTIM a pronoun that can only be an object, and PERSON any other. ABUSE is written by the
+# transducers only, and END closes every clause.
+SYMBOLS = range(12)
+WORD, INSULT, HARM, DOOM, INTENT, YOU, VICTIM, PERSON, NEGATOR, REPORT, ABUSE, END = SYMBOLS
 
 # Each factor with its value before fitting. In a weight it is the bit at its place here.
-PRIOR_FACTORS = {"threat": 2.0, "negated": 0.25, "reported": 0.3, "targeted": 2.0}
+PRIOR_FACTORS = {"threat": 2.0, "negated": 0.03, "reported": 0.05, "targeted": 2.0}
 _THREAT, _NEGATED, _REPORTED, _TARGETED = (1 << place for place in range(len(PRIOR_FACTORS)))
 
 # An intent, a negation or a target bears on this many following words.
 _REACH = 4
 
+# The two halves of a threat, in the order in which they come.
+_THREATS = {(HARM, YOU), (HARM, VICTIM), (VICTIM, HARM), (YOU, DOOM)}
+
 
 class Transducer(NamedTuple):
     """A deterministic machine: ``step(state, symbol)`` gives the next state, output and weight."""
@@ -47,11 +53,19 @@ def _insult(state: None, symbol: int) -> tuple[None, int, int]:
     return state, ABUSE if symbol == INSULT else symbol, 0
 
 
-def _threat(intent: int, symbol: int) -> tuple[int, int, int]:
-    """A verb of harm is abuse where it is intended: "will hurt", but not "it hurt"."""
-    if symbol == HARM and intent:
-        return 0, ABUSE, _THREAT
-    return _count_down(intent, symbol == INTENT), symbol, 0
+def _threat(state: tuple[int, int], symbol: int) -> tuple[tuple[int, int], int, int]:
+    """Harm is abuse where it is intended for a person: "will hurt you", but not "will hurt sales".
+
+    The state is the remaining reach of an intent, and the half of a threat that has been seen: a
+    verb that waits for its object, or a person who stands within the intent or just before it.
+    """
+    intent, seen = state
+    if intent and (seen, symbol) in _THREATS:
+        return (0, WORD), ABUSE, _THREAT | _TARGETED
+    remaining = _count_down(intent, symbol == INTENT or bool(intent) and symbol == HARM)
+    if symbol in (YOU, VICTIM, HARM):
+        return (remaining, symbol), symbol, 0
+    return (remaining, seen if remaining and seen != HARM else WORD), symbol, 0
 
 
 def _negation(scope: int, symbol: int) -> tuple[int, int, int]:
@@ -74,9 +88,10 @@ def _target(state: tuple[int, int], symbol: int) -> tuple[tuple[int, int], int,
     last, remaining = state
     if last == END:
         return state, symbol, _TARGETED * (symbol == END)
-    if symbol not in (TARGET, ABUSE):
+    kind = PERSON if symbol in (YOU, VICTIM) else symbol
+    if kind not in (PERSON, ABUSE):
         return (last, remaining - 1) if remaining > 1 else (WORD, 0), symbol, 0
-    return (END, 0) if remaining and symbol != last else (symbol, _REACH), symbol, 0
+    return (END, 0) if remaining and kind != last else (kind, _REACH), symbol, 0
 
 
 class ClauseGrammar:
@@ -85,7 +100,7 @@ class ClauseGrammar:
     def __init__(self):
         parts = [
             Transducer(None, _insult),
-            Transducer(0, _threat),
+            Transducer((0, WORD), _threat),
             Transducer(0, _negation),
             Transducer(False, _reported_speech),
             Transducer((WORD, 0), _target),

@@ -1,11 +1,14 @@
 """The clause grammar and what is learnt for it. The abuse here is made up for the tests."""
 
 import random
+from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from sheafline.llm import jobs
 from sheafline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from tests.llm import clauses
 from tests.llm.corpus import frame, prose, read_rows, write_corpus
 
 
@@ -50,12 +53,57 @@ def test_stems_and_the_weight_of_negation_are_learnt(spark):
     assert scores[plain] > 0.9 > 0.5 > scores[negated]
 
 
-def test_the_clearest_insults_are_learnt_within_the_bound(spark):
-    insults = {0: "grb", 1: "grb", 2: "hxx"}
-    docs = [(n, f"{prose(30, n)} {insults.get(n % 15, '')}") for n in range(600)]
-    labels = frame(spark, [(n, int(n % 15 in insults)) for n in range(600)], "labels")
-    assert set(fit_toxicity(frame(spark, docs), labels).insults) == {"grb", "hxx"}
-    assert set(fit_toxicity(frame(spark, docs), labels, max_patterns=1).insults) == {"grb"}
+def test_any_number_of_insults_is_learnt(spark):
+    insults = ["".join(letters) for letters in product("bcdfghjklmnpqrstvw", repeat=3)]
+    toxic = [insult + "." * n_stops for insult in insults for n_stops in range(4)]
+    texts = [*toxic, *(prose(120, number) for number in range(3000))]
+    labels = frame(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], "labels")
+    assert list(fit_toxicity(frame(spark, enumerate(texts)), labels).insults) == insults
+
+
+def test_words_that_only_accompany_insults_are_not_learnt(spark):
+    insults = [f"gr{letter}" for letter in "bcdfghjk"]
+    toxic = [" ".join([*insults, "innocent" * (number < 15)]) for number in range(60)]
+    docs = [(n, f"{prose(30, n)} {ending}") for n, ending in enumerate(toxic + [""] * 540)]
+    labels = frame(spark, [(n, int(n < len(toxic))) for n, _ in docs], "labels")
+    assert list(fit_toxicity(frame(spark, docs), labels).insults) == insults
+
+
+def test_context_decides_under_the_fitted_model(spark, sample_dir):
+    filler = prose(315, "filler")
+    toxic = [
+        "You are an idiot.",
+        "You deserve to die.",
+        "Ich werde dich töten.",
+        "Je vais te tuer.",
+        "Te voy a matar.",
+        f"{filler}. I will kill you.",
+        f"{filler}. We are going to strangle him! {filler}",
+    ]
+    harmless = [
+        "Ich werde dir die Datei schicken.",
+        "Ich will die Datei.",
+        "The battery will die soon.",
+        "You should kill the process.",
+        "She will shoot the scene with you.",
+        "He said you are an idiot.",
+        "You are not an idiot.",
+        "Du bist kein Idiot.",
+        "No eres un idiota.",
+        "I will never hurt you.",
+    ]
+    model = jobs.toxicity_model(spark, sample_dir.replace("sf0.01", "sf0.1"))
+    scores = scores_of(spark, model, *toxic, *harmless)
+    assert [text for text, score in scores.items() if (score >= 0.5) != (text in toxic)] == []
+
+
+def test_scores_equal_those_of_patterns_on_each_clause(spark):
+    words = "you him he not said will kill die idiot moron werde dich töten ich the x x x x , . !"
+    chance, model = random.Random(1), ToxicityModel(insults={"grob*": 0.7, "moron": 0.6})
+    vocabulary = [*words.split(), "grobber", "Grobnik"]
+    texts = [" ".join(chance.choices(vocabulary, k=size % 40)) for size in range(3000)]
+    expected = {text: clauses.score(text, model) for text in texts}
+    assert scores_of(spark, model, *texts) == pytest.approx(expected)
 
 
 def test_held_out_documents_are_told_apart(spark, sample_dir):
