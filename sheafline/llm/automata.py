@@ -11,7 +11,7 @@ Each state also counts the characters themselves, which decide on merges and on
 import math
 import string
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Container, Iterable, Iterator, Sequence
 
 # Characters that formats tend to allow or forbid together. Any other is a class of its own.
 _CLASSES = (
@@ -146,6 +146,40 @@ class Automaton:
             total += bits
         return total
 
+    def best_spans(
+        self,
+        text: str,
+        starts: Container[int],
+        ends: Container[int],
+        baseline: Sequence[float],
+        min_length: int,
+    ) -> Iterator[tuple[int, int, float]]:
+        """For each of the ``ends``, the start whose span is likeliest, that end, and its evidence.
+
+        The evidence is the span's log likelihood less what the ``baseline`` gains along it. All
+        starts are followed in one pass. Once two are ``min_length`` old and in the same state, only
+        the better goes on, so that the pass takes linear time.
+        """
+        # By state, and by start as long as that is recent: the evidence so far, and the start.
+        threads: dict[tuple, tuple[float, int]] = {}
+        for at, character in enumerate([*text, None]):
+            if at in ends:
+                finished = [
+                    (total + self._arcs[state][_END][1], start)
+                    for (state, recent), (total, start) in threads.items()
+                    if recent is None and _END in self._arcs[state]
+                ]
+                if finished:
+                    total, start = max(finished)
+                    yield start, at, total - baseline[at]
+            if at in starts:
+                threads[0, at] = baseline[at], at
+            waiting, threads = threads, {}
+            for (state, _), (total, start) in waiting.items():
+                if arc := self._arcs[state].get(character):
+                    key = arc[0], start if at + 1 - start < min_length else None
+                    threads[key] = max(threads.get(key, (-math.inf,)), (total + arc[1], start))
+
 
 def _bits(state: _State, character: str) -> float:
     """The log chance of a character, where its unseen classmates get a share too."""

@@ -5,7 +5,7 @@ import random
 import re
 import string
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,10 @@ RULES = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 
-# Anything that could be a key made by a machine.
-_CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+# Anything that could be a key made by a machine, or hold one between its separators.
+MIN_KEY_CHARS = 16
+_CANDIDATE = rf"[A-Za-z0-9+/_-]{{{MIN_KEY_CHARS},}}={{0,2}}"
+_SEPARATORS = "+/_-="
 
 # The same, narrowed to what is not one plain word. It only tells which texts to look at.
 _UNUSUAL = "|".join(
@@ -66,11 +68,14 @@ def specimens(n_each: int = 300) -> list[tuple[str, str]]:
     ]
 
 
-def credentials_in(docs: DataFrame, max_examples: int = 2000) -> list[tuple[str, str]]:
+def credentials_in(
+    docs: DataFrame, max_examples: int = 2000, max_chars: int | None = 256
+) -> list[tuple[str, str]]:
     """Secrets that the rules find in a corpus, labelled ``like_KIND``, as examples to learn from.
 
-    Only those count that look made by a machine: 16 to 128 characters with letters and digits. Of
-    the distinct ones, the ``max_examples`` with the lowest hash are returned.
+    Only those count that look made by a machine: 16 or more characters with letters and digits. Of
+    the distinct ones, the ``max_examples`` with the lowest hash are returned. Together with
+    ``max_chars``, the length of the longest, that bounds the sample; ``None`` takes any length.
     """
 
     def labelled_secrets(texts: pa.Array) -> list:
@@ -82,9 +87,9 @@ def credentials_in(docs: DataFrame, max_examples: int = 2000) -> list[tuple[str,
 
     secrets = over_texts(labelled_secrets, "array<struct<label: string, value: string>>")
     examples = (
-        docs.select(F.inline(secrets(valid_text())))
+        docs.select(F.inline_outer(secrets(valid_text())))
         .where(F.col("value").rlike(f"^(?=.*[0-9])(?=.*[A-Za-z]){_CANDIDATE}$"))
-        .where(F.length("value") <= 128)
+        .where(F.lit(True) if max_chars is None else F.length("value") <= max_chars)
         .distinct()
     )
     chosen = examples.orderBy(F.xxhash64("value"), "value", "label").limit(max_examples)
@@ -112,22 +117,51 @@ def _by_rule(text: str) -> list[tuple]:
     ]
 
 
-def _harmless_log_likelihood(value: str) -> float:
-    total = 0.0
+def harmless_log_likelihoods(value: str) -> list[float]:
+    """The binary log likelihood, as a harmless string, of each prefix from the empty one on."""
+    opening = math.log2((1 - _RUN_GOES_ON) / (len(_KINDS) - 1) / _RUN_GOES_ON)
+    steps = [0.0] * len(value)
     for kind, n_characters in _KINDS.items():
-        for run in re.findall(f"{kind}+", value):
-            total += math.log2((1 - _RUN_GOES_ON) / (len(_KINDS) - 1) / _RUN_GOES_ON)
-            total += len(run) * math.log2(_RUN_GOES_ON / n_characters)
-    return total
+        for run in re.finditer(f"{kind}+", value):
+            steps[run.start() : run.end()] = [math.log2(_RUN_GOES_ON / n_characters)] * len(run[0])
+            steps[run.start()] += opening
+    return list(accumulate(steps, initial=0.0))
+
+
+def keys_in(value: str, formats: Mapping[str, Automaton], min_bits: float) -> list[tuple]:
+    """The label, start, end and evidence of the key that a run is, or else of those that it holds.
+
+    Within a run, a key begins after a separator or at the start, and ends likewise. Such spans
+    that overlap are joined, under the label and the evidence of the best.
+    """
+    baseline = harmless_log_likelihoods(value)
+    whole = [(own.log_likelihood(value) - baseline[-1], label) for label, own in formats.items()]
+    bits, label = max(whole, default=(-math.inf, None))
+    if bits >= min_bits:
+        return [(label, 0, len(value), bits)]
+
+    cuts = [at for at, character in enumerate(value) if character in _SEPARATORS]
+    starts, ends = {0, *(at + 1 for at in cuts)}, {*cuts, len(value)}
+    spans = sorted(
+        (start, end, bits, label)
+        for label, own in (formats.items() if cuts else ())
+        for start, end, bits in own.best_spans(value, starts, ends, baseline, MIN_KEY_CHARS)
+        if bits >= min_bits
+    )
+    joined = []
+    for start, end, *best in spans:
+        if joined and start < joined[-1][1]:
+            start, end_before, best_before = joined.pop()
+            end, best = max(end, end_before), max(best, best_before)
+        joined.append((start, end, best))
+    return [(label, start, end, bits) for start, end, (bits, label) in joined]
 
 
 def _by_format(text: str, formats: Mapping[str, Automaton], min_bits: float) -> Iterator[tuple]:
     for match in re.finditer(_CANDIDATE, text):
-        value = match[0]
-        if formats and not (value.isalpha() and value[1:].islower()):
-            bits, label = max((formats[name].log_likelihood(value), name) for name in formats)
-            if bits > -math.inf and (bits := bits - _harmless_log_likelihood(value)) >= min_bits:
-                yield label, *match.span(), round(bits, 6)
+        if not (match[0].isalpha() and match[0][1:].islower()):
+            for label, start, end, bits in keys_in(match[0], formats, min_bits):
+                yield label, match.start() + start, match.start() + end, round(bits, 6)
 
 
 def _secrets(texts: pa.Array, formats: Mapping[str, Automaton], min_bits: float) -> Iterator[tuple]:
@@ -149,7 +183,8 @@ def scan_secrets(
     First come the matches of the :data:`RULES`, leftmost and without overlap within a kind. Then
     every run of 16 or more key characters that is not one plain word is scored by all ``formats``.
     It is added under the label of the best if no rule covers it and its ``evidence``, the log ratio
-    of that likelihood to the likelihood as a harmless string, reaches ``min_bits``.
+    of that likelihood to the likelihood as a harmless string, reaches ``min_bits``. If it does not,
+    the stretches between its separators are scored, which finds keys in paths and after prefixes.
 
     Spans are sorted by start; on a tie the rules come first, in their order. A null or empty text
     has none. Nothing is shuffled, null ids and repeated rows stay as they are, and a column named

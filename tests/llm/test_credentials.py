@@ -77,3 +77,54 @@ def test_overlapping_secrets_get_one_mask(spark, formats):
     texts = [f"é token='{'a1' * 12}.x' and {token}", "clean", None]
     rows = credentials.redact_secrets(frame(spark, enumerate(texts)), formats).orderBy("doc_id")
     assert [row.text for row in rows.collect()] == ["é token='<SECRET>' and <SECRET>", *texts[1:]]
+
+
+@pytest.mark.parametrize(
+    "setting", ["https://example.org/hook/{}", "KEY_{}", "/srv/api/v2/{}/status", "deploy-{}-prod"]
+)
+def test_keys_in_paths_and_after_prefixes_are_masked(spark, formats, setting):
+    shapes = credentials.PUBLIC_FORMATS.values()
+    keys = [key(*shape, f"embedded {seed}") for shape in shapes for seed in range(50)]
+    docs = frame(spark, [(number, setting.format(value)) for number, value in enumerate(keys)])
+    before, after = setting.split("{}")
+    rows = credentials.redact_secrets(docs, formats).collect()
+    parts = [row.text.split("<SECRET>") for row in rows if "<SECRET>" in row.text]
+    n_whole = sum(before.startswith(left) and after.endswith(rest[0]) for left, *rest in parts)
+    assert n_whole >= 0.9 * len(keys)
+
+
+def test_long_harmless_paths_and_names_stay_clean(spark, formats):
+    harmless = [
+        "https://example.org/docs/2024/getting-started-with-the-command-line",
+        "src/main/java/org/example/AbstractSingletonProxyFactoryBean",
+        "MAXIMUM_NUMBER_OF_OPEN_CONNECTIONS_PER_HOST backup_2024-06-01_120000_final",
+        "/reports/ASIANPACIFICAMERICANS/index part-00017-000000000000012345",
+    ]
+    rows = credentials.scan_secrets(frame(spark, enumerate(harmless)), formats).collect()
+    assert [row.secrets for row in rows] == [[]] * len(harmless)
+
+
+def test_one_pass_finds_the_best_of_all_spans(formats):
+    chance = random.Random(0)
+    pieces = [key(*shape, seed) for shape in credentials.PUBLIC_FORMATS.values() for seed in "ab"]
+    for _ in range(60):
+        chosen = chance.choices([*pieces, *["path", "KEY", "7", ""] * 4], k=5)
+        value = "".join(piece + chance.choice("/_-+") for piece in chosen)
+        ends = [at for at, character in enumerate(value) if not character.isalnum()]
+        starts = [0, *(at + 1 for at in ends)]
+        baseline = credentials.harmless_log_likelihoods(value)
+        for automaton in formats.values():
+            expected = {}
+            for start, end in ((a, b) for a in starts for b in ends if b - a >= 16):
+                bits = automaton.log_likelihood(value[start:end]) - baseline[end] + baseline[start]
+                if bits > expected.get(end, -math.inf):
+                    expected[end] = bits
+            found = automaton.best_spans(value, starts, ends, baseline, 16)
+            assert {end: bits for _, end, bits in found} == pytest.approx(expected)
+
+
+def test_credentials_of_any_length_can_be_learnt_from(spark):
+    long = key("long_", string.ascii_letters + string.digits, 1000, 0)
+    docs = frame(spark, [(1, f"token = {long}")])
+    assert credentials.credentials_in(docs) == []
+    assert credentials.credentials_in(docs, max_chars=None) == [("like_assign", long)]
