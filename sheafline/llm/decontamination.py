@@ -1,223 +1,186 @@
-"""Finding benchmark items in training texts, by rare n-gram seeds and Smith-Waterman alignment."""
+"""Finding benchmark items in training texts, by rare n-gram seeds and Smith-Waterman alignment.
+
+The n-grams of the texts are joined to the items' seeds. Each brings a few bytes on its neighbouring
+words, by which most meetings by chance are dismissed before any text has moved. What is left is one
+row per text, item and passage, with the words of that passage only. No row grows with the
+benchmark, and a long text is aligned by as many tasks as it has passages.
+"""
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import accumulate, cycle, islice, product
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from sheafline.llm import seeds as seeding
+from sheafline.llm.alignment import MATCH, align, longest_quote, may_quote, score_ceiling
 from sheafline.llm.frames import attach, document_key, keyed, over_texts, valid_text
-from sheafline.llm.words import (
-    BASES,
-    Words,
-    as_lists,
-    gram_lists,
-    offsets_of,
-    plain_words,
-    portions,
-    run_starts,
-)
+from sheafline.llm.seeds import GRAMS, grams_of, words_to_match
+from sheafline.llm.words import as_lists, gram_lists, run_starts
 from sheafline.operators.once import with_column_once
 from sheafline.operators.sieve import Sieve
-from sheafline.operators.skew import lookup
+from sheafline.operators.skew import lookup, top_row
 from sheafline.sources.scratch import materialize
 
-# The score of an alignment: for an equal word, a changed word, and a word inserted or left out.
-_MATCH, _MISMATCH, _GAP = 2, -1, -1
-
-# A seed is rare if its words would meet by chance less often than this, and few items have it.
-_MAX_CHANCE, _MAX_ITEMS = 1e-7, 20
+# A seed is followed up if this many of the sixteen words around it match as well.
+_MIN_NEIGHBOURS = 4
 
-# This share of an item's n-grams, the rarest, are seeds in any case.
-_MIN_SEED_SHARE = 1 / 3
+_LEAK = ("score", "item_id", "first_word", "end_word")
+_ALIGNMENT = pa.struct({"score": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 
-# In so many words of an item, some seed outlasts the change of every second or third word.
-_PHASE_WORDS = 40
 
-# The highest bits of an n-gram's hash are its slot. A bit for each slot makes 4 MB.
-_SLOT_BITS = 25
+@dataclass(frozen=True)
+class LeakRules:
+    """What counts as the leak of a benchmark item.
 
-# Stands among the word hashes for all words together.
-_ANY_WORD = 0
-
-_GRAMS = "array<struct<at: bigint, shape: bigint, gram: bigint>>"
-_LEAKS = "array<struct<score: double, item_id: bigint, first_word: bigint, end_word: bigint>>"
+    Words are compared in lower case and without punctuation. In a script without spaces, such as
+    Chinese, Japanese or Thai, each letter is a word. A leak's score is that of its alignment as a
+    share of a perfect copy's, so ``min_score`` 0.5 takes half an item word for word, or all of it
+    with every third word changed. A longer item scores in full at ``full_words`` words, and an
+    alignment must be worth ``min_words`` words or else the whole item, be that a single word.
 
+    A quote of ``quote_words`` words in a row is a leak too, whatever its score. Stock phrases do
+    not count towards it. They are stretches of ``min_words`` or more that over ``max_items`` items
+    share, and that are shorter than ``min_score`` times ``full_words``. With ``max_items=None``
+    there are none, and every such quote is a leak.
+
+    Only the passages around a seed, a rare run of ``seed_words`` words, are aligned. It may skip
+    one word between neighbours, in the text, in the item or in both. Any ``min_words`` unchanged
+    words that are no stock phrase hold a seed, and so does a whole copy with every third word
+    changed, inserted or left out. A copy that keeps no seed is not found.
+    """
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local alignment of two sequences: its score, and its start and end in the passage.
+    min_score: float = 0.5
+    seed_words: int = 3
+    min_words: int = 8
+    full_words: int = 80
+    quote_words: int = 13
+    max_items: int | None = 20
+
+    def compare(
+        self, item: np.ndarray, shared_at: np.ndarray, passage: np.ndarray
+    ) -> tuple[float, int, int] | None:
+        """The score, start and end of the leak in a passage, if it has one."""
+        perfect, least = (MATCH * min(len(item), n) for n in (self.full_words, self.min_words))
+        needed = max(self.min_score * perfect, least)
+        if score_ceiling(item, passage) >= needed:
+            points, start, end = align(item, passage)
+            if points >= needed:
+                return min(points / perfect, 1.0), start, end
+        if may_quote(item, passage, self.quote_words):
+            n_own, start, end = longest_quote(item, self._own_words(len(item), shared_at), passage)
+            if n_own >= self.quote_words:
+                return min(MATCH * (end - start) / perfect, 1.0), start, end
+        return None
+
+    def _own_words(self, n_words: int, shared_at: np.ndarray) -> np.ndarray:
+        """Which words lie in no stock phrase, given the starts of the widely shared runs."""
+        own = np.ones(n_words, bool)
+        own[np.minimum(shared_at[:, None] + np.arange(self.min_words), n_words - 1)] = False
+        sizes = np.diff(run_starts(own), append=n_words)
+        return own | np.repeat(sizes >= self.min_score * self.full_words, sizes)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """One row per document and item that has leaked into it.
+
+    It has the :func:`document_key` as ``key``, the ``score``, the ``item_id``, and the document's
+    words from ``first_word`` up to ``end_word``. Alignments of one item that overlap in the text
+    make one leak with the best of their scores. Of several, the best, longest and first counts.
 
-    Each row of the Smith-Waterman matrix is computed at once. A cell holds its score in the high
-    bits and the start of its alignment in the low ones, so no trace-back is needed. Of equal
-    alignments, the one that starts last and ends first is taken.
-    """
-    unit, columns = 1 << 32, np.arange(len(passage) + 1)
-    row, best, gaps = columns, columns, columns * (_GAP * unit)
-    for word in item:
-        paired = row[:-1] + np.where(passage == word, _MATCH * unit, _MISMATCH * unit)
-        row = np.maximum(row + _GAP * unit, columns)
-        np.maximum(row[1:], paired, out=row[1:])
-        row = np.maximum.accumulate(row - gaps) + gaps
-        best = np.maximum(best, row)
-    end = int(best.argmax())
-    return *divmod(int(best[end]), unit), end
-
-
-def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
-    """A score that :func:`align` cannot exceed, from the words and word pairs that the two share.
-
-    A word that the passage lacks costs a penalty. So do two neighbours that it has, but nowhere
-    side by side. The best stretch of the item under these gains bounds every alignment.
+    The benchmark has ``item_id`` and ``text`` and may be of any size. Items with the same words
+    count as the one with the smallest id, and those without words are never found. Of a long item,
+    the excerpt around the seed is aligned, with at least twice ``full_words`` on either side.
     """
+    texts = docs.select(document_key().alias("key"), valid_text().alias("text"))
+    shapes = seeding.seed_shapes(rules.seed_words)
+    max_items = math.inf if rules.max_items is None else rules.max_items
+    items = materialize(_distinct_items(benchmark, shapes, rules), "benchmark-items")
+    items = materialize(_with_shared_places(items, rules, max_items), "benchmark-phrases")
 
-    def pairs(words: np.ndarray) -> np.ndarray:
-        return 31 * words[:-1] + words[1:]
-
-    penalty, present = max(_MISMATCH, _GAP), _among(item, passage)
-    apart = present[:-1] & present[1:] & ~_among(pairs(item), pairs(passage))
-    gains = np.where(present, _MATCH, penalty)
-    gains[1:] += penalty * apart
-    totals = offsets_of(gains)
-    # The first word of an alignment does not pay for being apart from the one before it.
-    return int((totals - np.minimum.accumulate(totals)).max()) - penalty
-
-
-def longest_quote(item: np.ndarray, own: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The exact common run with most ``own`` words: their number, and its span in the passage."""
-    rows, columns = np.nonzero(item[:, None] == passage)
-    if not len(rows):
-        return 0, 0, 0
-    order = np.argsort(columns - rows, kind="stable")
-    rows, columns = rows[order], columns[order]
-    starts = run_starts(columns - rows, rows - np.arange(len(rows)))
-    n_own = np.add.reduceat(own[rows].astype(np.int64), starts)
-    best = n_own.argmax()
-    start, size = columns[starts[best]], np.diff(starts, append=len(rows))[best]
-    return int(n_own[best]), int(start), int(start + size)
-
-
-def _own_words(n_words: int, shared_at: np.ndarray, width: int, passage_words: float) -> np.ndarray:
-    """Which words lie in no stock phrase: a stretch of shared runs too short to be a passage."""
-    own = np.ones(n_words, bool)
-    own[np.minimum(shared_at[:, None] + np.arange(width), n_words - 1)] = False
-    sizes = np.diff(run_starts(own), append=n_words)
-    return own | np.repeat(sizes >= passage_words, sizes)
-
-
-def _among(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
-    """``np.isin`` at a fraction of its cost for short arrays."""
-    pool = np.sort(pool)
-    return pool.searchsorted(values, "right") > pool.searchsorted(values)
-
-
-def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    min_score: float = 0.5,
-    seed_words: int = 3,
-    min_words: int = 8,
-    full_words: int = 80,
-    quote_words: int = 13,
-) -> DataFrame:
-    """The ``leaks`` of each document that has any, best first, by :func:`document_key`.
-
-    Words are compared in lower case and without punctuation. Wherever a text has a rare run of
-    ``seed_words`` words of an item, the passage around it is aligned with the item. A leak's
-    ``score`` is that of the alignment as a share of a perfect copy's, so ``min_score`` 0.5 takes
-    half an item word for word, or all of it with every third word changed. A longer item scores in
-    full at ``full_words`` words, and an alignment must be worth ``min_words`` words or the item.
+    part_words = 2 * max(rules.full_words, rules.min_words)
+    seeds = seeding.rare_seeds(items, texts, shapes, rules.min_words, max_items)
+    excerpts, seeds = _in_excerpts(items, seeds, part_words)
+    candidates = _candidates(texts, materialize(seeds, "benchmark-seeds"), shapes, rules)
+    # A passage is four excerpts long at most, and an excerpt three parts.
+    passages = _with_passages(candidates, texts, 12 * part_words)
+
+    places = F.transform("shared_at", lambda at: at - F.col("start"))
+    inside = F.filter(places, lambda at: (at >= 0) & (at < F.size("words"))).alias("shared_at")
+    excerpts = excerpts.select("item", "part", "item_id", "words", inside)
+
+    @F.arrow_udf(from_arrow_type(_ALIGNMENT))
+    def compare(words: pa.Array, shared_at: pa.Array, passage: pa.Array) -> pa.Array:
+        rows = zip(words, shared_at, passage, strict=True)
+        found = [rules.compare(*(entry.values.to_numpy() for entry in row)) for row in rows]
+        return pa.array(found, _ALIGNMENT)
+
+    pairs = lookup(passages, excerpts, ["item", "part"])
+    aligned = with_column_once(pairs, "found", compare("words", "shared_at", "passage"))
+    return _best_leaks(
+        aligned.where(F.col("found").isNotNull()).select(
+            "key",
+            "item",
+            "item_id",
+            "found.score",
+            (F.col("first") + F.col("found.start")).alias("first_word"),
+            (F.col("first") + F.col("found.end")).alias("end_word"),
+        )
+    )
 
-    Such a run, a seed, may skip one word between neighbours, in the text, in the item or in both.
-    Any ``min_words`` unchanged words of an item hold a seed, and so does a whole copy with every
-    third word changed, inserted or left out. A copy that keeps no seed is not found.
 
-    A quote of ``quote_words`` words in a row is a leak too, whatever its score. Stock phrases do
-    not count towards it. They are stretches of ``min_words`` or more that many items share, and
-    that are shorter than ``min_score`` times ``full_words``.
+def _distinct_items(benchmark: DataFrame, shapes: list[tuple], rules: LeakRules) -> DataFrame:
+    """Each ``item`` with its hashed ``words``, ``grams`` and ``phrases`` of ``min_words`` words.
 
-    Of a long item, the excerpt around the seed is aligned, with at least twice ``full_words`` on
-    either side, so that a seed costs the same however long its item is. Alignments of one item that
-    overlap in the text make one leak, which has the best of their scores.
-
-    The benchmark has ``item_id`` and ``text`` and may be of any size. Items with the same words
-    count as the one with the smallest id, and those shorter than a seed, or null, are never found.
+    One that is shorter than a seed has a single n-gram, all of it.
     """
-    shapes = _shapes(seed_words)
+    short_shapes = [tuple(range(size)) for size in range(1, rules.seed_words)]
+
+    def describe(texts: pa.Array) -> pa.Array:
+        words = words_to_match(texts)
+        hashes = words.hashes()
+        fields = {
+            "words": as_lists(words.offsets, hashes),
+            "grams": grams_of(words, shapes + short_shapes),
+            "phrases": gram_lists(words, hashes, rules.min_words),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    def is_kept(gram: Column) -> Column:
+        is_whole = gram["shape"] == len(shapes) + F.size("words") - 1
+        return (gram["shape"] < len(shapes)) | is_whole
+
+    described = over_texts(describe, f"words array<bigint>, grams {GRAMS}, phrases array<bigint>")
+    fields = F.inline(F.array(described(valid_text())))
+    items = benchmark.select(F.col("item_id").cast("bigint"), fields).withColumns(
+        {"item": F.xxhash64("words"), "grams": F.filter("grams", is_kept)}
+    )
+    return top_row(items, ["item"], F.bitwise_not("item_id"))
 
-    def hash_words(texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
-        return as_lists(words.offsets, words.hashes())
 
-    def hash_grams(texts: pa.Array) -> pa.Array:
-        return _grams(plain_words(texts), shapes)
-
-    def likely_seeds(texts: pa.Array) -> pa.Array:
-        return _grams(plain_words(texts), shapes, slots.value)
-
-    def hash_phrases(texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
-        return gram_lists(words, words.hashes(), min_words)
-
-    def align_passages(texts: pa.Array, candidates: pa.Array) -> list:
-        leaks = []
-        for text, excerpts in zip(hash_words(texts), candidates.to_pylist(), strict=True):
-            hashes, by_item = text.values.to_numpy(), defaultdict(list)
-            for item, item_id, words, shared_at, tiles in map(dict.values, excerpts):
-                words = np.array(words)
-                perfect, least = (_MATCH * min(len(words), n) for n in (full_words, min_words))
-                needed = max(math.floor(min_score * perfect), least)
-                points, *span = _best_alignment(words, hashes, tiles, needed)
-                if points >= least and (score := min(points / perfect, 1.0)) >= min_score:
-                    by_item[item].append((score, item_id, *span))
-                    continue
-                for first, passage in _passages(hashes, tiles, len(words)):
-                    if _may_quote(words, passage, quote_words):
-                        shared = np.array(shared_at, np.int64)
-                        own = _own_words(len(words), shared, min_words, min_score * full_words)
-                        n_own, start, end = longest_quote(words, own, passage)
-                        if n_own >= quote_words:
-                            score = min(_MATCH * (end - start) / perfect, 1.0)
-                            by_item[item].append((score, item_id, first + start, first + end))
-            found = map(_best_leak, by_item.values())
-            leaks.append(sorted(found, key=lambda leak: (-leak[0], leak[1] or 0, leak[2])))
-        return leaks
-
-    words, phrases = (over_texts(f, "array<bigint>")("text") for f in (hash_words, hash_phrases))
-    grams = over_texts(hash_grams, _GRAMS)("text")
-    texts = docs.select(document_key().alias("key"), valid_text().alias("text"))
-    items = materialize(
-        benchmark.select("item_id", valid_text().alias("text"))
-        .select("item_id", words.alias("words"), grams.alias("grams"), phrases.alias("phrases"))
-        .groupBy("words", "grams", "phrases")
-        .agg(F.min("item_id").cast("bigint").alias("item_id"))
-        .withColumn("item", F.xxhash64("words")),
-        "benchmark-items",
-    )
-    part_words = 2 * max(full_words, min_words)
-    seeds = _rare_seeds(items, texts, shapes, min_words)
-    excerpts, seeds = _in_excerpts(items, seeds, part_words)
-    excerpts = materialize(_with_shared_places(excerpts, items), "benchmark-excerpts")
-    seeds = materialize(seeds, "benchmark-seeds")
+def _with_shared_places(items: DataFrame, rules: LeakRules, max_items: float) -> DataFrame:
+    """Replace the ``phrases`` by ``shared_at``, the places of those that many items have.
 
-    slots = docs.sparkSession.sparkContext.broadcast(_seed_slots(seeds))
-    places = texts.select("key", F.inline(over_texts(likely_seeds, _GRAMS)("text")))
-    hits = lookup(Sieve(seeds.select("gram")).suspects(places, F.col("gram")), seeds, ["gram"])
-    tile = F.floor((F.col("at") - F.col("item_at")) / F.col("n_words"))
-    pairs = hits.groupBy("key", "item", "part").agg(F.collect_set(tile).alias("tiles"))
-    excerpt = F.struct("item", "item_id", "words", "shared_at", "tiles")
-    candidates = materialize(
-        lookup(pairs, excerpts, ["item", "part"])
-        .groupBy("key")
-        .agg(F.collect_list(excerpt).alias("excerpts")),
-        "leak-candidates",
+    They are also ``idle_at`` if they are too few to make a leak without the item's own words.
+    """
+    uses = items.select("item", F.posexplode("phrases").alias("at", "phrase"))
+    spread = uses.groupBy("phrase").agg(F.count_distinct("item").alias("n_items"))
+    shared = lookup(uses, spread.where(F.col("n_items") > max_items), ["phrase"])
+    covered = F.flatten(F.collect_list(F.sequence("at", F.col("at") + rules.min_words - 1)))
+    by_item = shared.groupBy("item").agg(
+        F.collect_list("at").alias("shared_at"), F.size(F.array_distinct(covered)).alias("n_shared")
+    )
+    n_needed = rules.min_score * F.least(F.size("words"), F.lit(rules.full_words))
+    idle_at = F.when(F.col("n_shared") < n_needed, F.col("shared_at"))
+    places = {"shared_at": F.col("shared_at"), "idle_at": idle_at}
+    return (
+        items.drop("phrases")
+        .join(by_item, "item", "left")
+        .withColumns({name: F.coalesce(value, F.array()) for name, value in places.items()})
     )
-    leaks = over_texts(align_passages, _LEAKS)("text", "excerpts")
-    aligned = with_column_once(attach(texts, candidates, "inner"), "leaks", leaks)
-    return aligned.where(F.size("leaks") > 0).select("key", "leaks").distinct()
 
 
 def _in_excerpts(items: DataFrame, seeds: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
@@ -234,7 +197,7 @@ def _in_excerpts(items: DataFrame, seeds: DataFrame, size: int) -> tuple[DataFra
         return F.floor(place / size).cast("int")
 
     each_part = F.explode(F.sequence(F.lit(0), part_of(F.size("words")))).alias("part")
-    parts = items.select("item", "item_id", "words", each_part)
+    parts = items.select("*", each_part)
     start, length = bounds(F.size("words"))
     excerpts = parts.withColumns({"words": F.slice("words", start + 1, length), "start": start})
 
@@ -243,180 +206,106 @@ def _in_excerpts(items: DataFrame, seeds: DataFrame, size: int) -> tuple[DataFra
     return excerpts, seeds.withColumns({"item_at": F.col("item_at") - start, "n_words": length})
 
 
-def _with_shared_places(excerpts: DataFrame, items: DataFrame) -> DataFrame:
-    """Add ``shared_at``, the places in each excerpt of the ``phrases`` that many items have."""
-    uses = items.select("item", F.posexplode("phrases").alias("item_at", "phrase"))
-    spread = uses.groupBy("phrase").agg(F.count_distinct("item").alias("n_items"))
-    shared = lookup(uses, spread.where(F.col("n_items") > _MAX_ITEMS), ["phrase"])
-    by_item = shared.groupBy("item").agg(F.collect_list("item_at").alias("shared_at"))
-    places = F.transform(F.coalesce("shared_at", F.array()), lambda at: at - F.col("start"))
-    inside = F.filter(places, lambda at: (at >= 0) & (at < F.size("words")))
-    return lookup(excerpts, by_item, ["item"], "left").withColumn("shared_at", inside)
-
-
-def _passages(text: np.ndarray, tiles: list[int], size: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The start and the words of the passage around each tile of ``size`` words."""
-    for tile in sorted(tiles):
-        first = max((tile - 1) * size, 0)
-        yield first, text[first : (tile + 3) * size]
-
-
-def _may_quote(item: np.ndarray, passage: np.ndarray, n_words: int) -> bool:
-    """Whether the passage has so many consecutive words of the item, in whatever order."""
-    return b"\1" * n_words in _among(item, passage).tobytes()
-
-
-def _best_leak(alignments: list[tuple]) -> tuple:
-    """Join the alignments of one item that overlap, and take the best, longest and first."""
-    leaks = []
-    for score, item_id, start, end in sorted(alignments, key=lambda found: found[2:]):
-        if leaks and start < leaks[-1][3]:
-            score_before, _, start, end_before = leaks.pop()
-            score, end = max(score, score_before), max(end, end_before)
-        leaks.append((score, item_id, start, end))
-    return max(leaks, key=lambda leak: (leak[0], leak[3] - leak[2]))
-
-
-def _best_alignment(
-    item: np.ndarray, text: np.ndarray, tiles: list[int], needed: int
-) -> tuple[int, int, int]:
-    """Align an item with the passage around each tile, a stretch in which it may start.
+def _candidates(
+    texts: DataFrame, seeds: DataFrame, shapes: list[tuple], rules: LeakRules
+) -> DataFrame:
+    """Each passage, from ``first`` up to ``end``, that is to be aligned with an item's ``part``.
 
-    A passage is passed over if it can neither reach the ``needed`` score nor beat an earlier one.
+    A text is tiled by the length of the excerpt. The passage lies around the tile in which the
+    excerpt would begin, to judge by the seed.
     """
-    best = 0, 0, 0
-    for first, passage in _passages(text, tiles, len(item)):
-        if score_ceiling(item, passage) < max(needed, best[0] + 1):
-            continue
-        points, start, end = align(item, passage)
-        if points > best[0]:
-            best = points, first + start, first + end
-    return best
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the hashed words, and of all words together."""
-    for batch in batches:
-        for rows in portions(batch["text"], 2**21):
-            hashes = plain_words(batch["text"][rows]).hashes().view(np.int64)
-            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "count"])
-            yield pa.record_batch({"word": [_ANY_WORD], "count": [len(hashes)]})
+    short = seeds.where(F.col("n_words") < rules.seed_words).select("n_words").distinct()
+    shapes = shapes + [tuple(range(size)) for (size,) in short.collect()]
+    slots = texts.sparkSession.sparkContext.broadcast(seeding.seed_slots(seeds))
 
+    def likely_seeds(batch: pa.Array) -> pa.Array:
+        return grams_of(words_to_match(batch), shapes, slots.value)
 
-def _shapes(seed_words: int) -> list[tuple[int, ...]]:
-    """The places of an n-gram's words: first in a row, then without every third or second word."""
-    steps = (islice(cycle(pair), seed_words - 1) for pair in product((1, 2), repeat=2))
-    return sorted({tuple(accumulate(step, initial=0)) for step in steps})
+    places = texts.select("key", F.inline_outer(over_texts(likely_seeds, GRAMS)("text")))
+    hits = lookup(Sieve(seeds.select("gram")).suspects(places, F.col("gram")), seeds, ["gram"])
+    n_common = seeding.n_neighbours_in_common(F.struct("before", "after"), F.col("in_item"))
+    n_wanted = min(_MIN_NEIGHBOURS + rules.seed_words, rules.min_words)
+    size = F.col("n_words")
+    tile = F.floor((F.col("at") - F.col("item_at")) / size)
+    passages = hits.where(n_common + rules.seed_words >= F.least(size, F.lit(n_wanted))).select(
+        "key",
+        "item",
+        "part",
+        F.greatest((tile - 1) * size, F.lit(0)).alias("first"),
+        ((tile + 3) * size).alias("end"),
+    )
+    try:
+        return materialize(passages.distinct(), "leak-candidates")
+    finally:
+        slots.unpersist()
 
 
-def _grams(words: Words, shapes: list[tuple], slots: np.ndarray | None = None) -> pa.ListArray:
-    """Each text's n-grams of all shapes, or only those whose bit is set in ``slots``.
+def _with_passages(candidates: DataFrame, texts: DataFrame, stride: int) -> DataFrame:
+    """Add the hashed words of each ``passage``, which has at most ``stride`` words.
 
-    The same words have the same hash in every shape, so a word in between may be changed, inserted
-    or left out.
+    The texts concerned are cut into sections of twice that, which overlap by half.
     """
-    hashes, found = words.hashes(), []
-    for number, shape in enumerate(shapes):
-        grams = np.zeros(max(len(hashes) - shape[-1], 0), np.uint64)
-        for place in shape:
-            grams += hashes[place : place + len(grams)]
-            grams *= np.uint64(BASES[0])
-        starts = np.arange(len(grams))
-        if slots is not None:
-            slot = (grams >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
-            starts = np.flatnonzero(slots.take(slot >> 3) >> (slot.astype(np.uint8) & 7) & 1)
-        texts = words.offsets.searchsorted(starts, "right") - 1
-        rows = texts, starts - words.offsets[texts], number, grams[starts].view(np.int64)
-        inside = starts + shape[-1] < words.offsets[texts + 1]
-        found.append(np.stack(np.broadcast_arrays(*rows))[:, inside])
-    found = np.hstack(found)
-    texts, *fields = found[:, np.argsort(found[0], kind="stable")]
-    offsets = texts.searchsorted(np.arange(len(words.offsets)))
-    return as_lists(offsets, pa.StructArray.from_arrays(fields, ["at", "shape", "gram"]))
-
-
-def _seed_slots(seeds: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with every seed's slot, which keeps most n-grams in their task."""
-    slot = F.shiftrightunsigned("gram", 64 - _SLOT_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
-    taken = seeds.groupBy(F.shiftright(slot, 6)).agg(F.bit_or(bit)).toArrow()
-    slots = np.zeros(2**_SLOT_BITS // 64, "<i8")
-    slots[taken[0].to_numpy()] = taken[1].to_numpy()
-    return slots.view(np.uint8)
-
-
-def _rare_seeds(
-    items: DataFrame, texts: DataFrame, shapes: list[tuple], min_words: int
-) -> DataFrame:
-    """The rare n-grams of each item, and the rarest in any ``min_words`` words, with their places.
 
-    Rarity is judged by the frequencies of the single words in the whole corpus. The frequency of
-    the n-gram itself would hide exactly those items that have leaked most often.
-    """
-    uses = items.select("item", F.posexplode("words").alias("item_at", "word"))
-    wanted = Sieve(items.select(F.explode(F.array_append("words", _ANY_WORD))))
-    counted = texts.select("text").mapInArrow(_count_words, "word bigint, count bigint")
-    by_word = wanted.suspects(counted, F.col("word")).groupBy("word")
-    counts = materialize(by_word.agg(F.sum("count").alias("count")), "word-counts")
-    n_words = counts.where(F.col("word") == _ANY_WORD).agg(F.sum("count")).first()[0] or 0
-
-    in_item = Window.partitionBy("item").orderBy("item_at")
-    log_share = F.log((F.coalesce("count", F.lit(0)) + 1) / (n_words + 1))
-    by_shape = (sum(F.lead("log_share", at).over(in_item) for at in shape) for shape in shapes)
-    chances = (
-        lookup(uses, counts, ["word"], "left")
-        .withColumn("log_share", log_share)
-        .select("item", "item_at", F.array(*by_shape).alias("by_shape"))
-    )
-    grams = items.select(
-        "item",
-        F.size("words").alias("n_words"),
-        F.inline("grams").alias("item_at", "shape", "gram"),
+    def hash_words(batch: pa.Array) -> pa.Array:
+        words = words_to_match(batch)
+        return as_lists(words.offsets, words.hashes())
+
+    concerned = Sieve(candidates.select("key")).suspects(texts, F.col("key"))
+    hashed = with_column_once(concerned, "words", over_texts(hash_words, "array<bigint>")("text"))
+    starts = F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(stride))).alias("start")
+    sections = (
+        hashed.select("key", "words", starts)
+        .select("key", "start", F.slice("words", F.col("start") + 1, 2 * stride).alias("section"))
+        .dropDuplicates(["key", "start"])
     )
-    sharing = grams.groupBy("gram").agg((F.count_distinct("item") > _MAX_ITEMS).alias("is_stock"))
-
-    alike = Window.partitionBy("item", "shape")
-    rarity, reach = F.struct("is_stock", "log_chance"), max(min_words - len(shapes[0]), 0)
-    rarest_ahead = F.min(rarity).over(alike.orderBy("item_at").rowsBetween(0, reach))
-    # An n-gram is the rarest of some stretch if it equals the highest minimum of those it lies in.
-    is_rarest = rarity == F.max("rarest").over(alike.orderBy("item_at").rowsBetween(-reach, 0))
-    rank = F.percent_rank().over(alike.orderBy(rarity))
-    is_needed = (F.col("shape") == 0) & (is_rarest | (rank <= _MIN_SEED_SHARE))
-    # Edits of every second or third word spare a shape only at every second or third place.
-    stretch = F.floor(F.col("item_at") / _PHASE_WORDS)
-    for period in (2, 3):
-        in_phase = Window.partitionBy("item", "shape", stretch, F.col("item_at") % period)
-        spared = [n for n, shape in enumerate(shapes) if len({i % period for i in shape}) < period]
-        is_needed |= F.col("shape").isin(spared) & (rarity == F.min(rarity).over(in_phase))
-    is_rare = ~F.col("is_stock") & (F.col("log_chance") <= math.log(_MAX_CHANCE))
-    return (
-        lookup(grams, sharing, ["gram"])
-        .join(chances, ["item", "item_at"])
-        .repartition("item")
-        .withColumn("log_chance", F.get("by_shape", "shape"))
-        .withColumn("rarest", rarest_ahead)
-        .withColumn("is_seed", is_rare | is_needed)
-        .where("is_seed")
-        .select("gram", "item", "item_at", "n_words")
+    first, end = F.col("first").cast("int"), F.col("end").cast("int")
+    placed = candidates.withColumn("start", first - first % stride)
+    passage = F.slice("section", first % stride + 1, end - first).alias("passage")
+    joined = lookup(placed, sections, ["key", "start"])
+    return joined.select("key", "item", "part", "first", passage)
+
+
+def _best_leaks(alignments: DataFrame) -> DataFrame:
+    """Join the alignments of a text and item that overlap, and take the best, longest and first."""
+    in_order = Window.partitionBy("key", "item").orderBy("first_word", "end_word")
+    reach = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    joined = (
+        alignments.withColumn("opens", F.col("first_word") >= reach)
+        .withColumn("leak", F.count_if("opens").over(in_order))
+        .groupBy("key", "item", "item_id", "leak")
+        .agg(
+            F.max("score").alias("score"),
+            F.min("first_word").alias("first_word"),
+            F.max("end_word").alias("end_word"),
+        )
     )
+    n_words = F.col("end_word") - F.col("first_word")
+    return top_row(joined, ["key", "item"], "score", n_words, -F.col("leak")).select("key", *_LEAK)
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """One row per input row: ``doc_id``, whether it is ``contaminated``, and its ``leaks``.
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
+    """One row per input row: ``doc_id``, ``contaminated``, ``n_items`` and the ``worst`` leak.
 
-    See :func:`find_leaks` for the options. Leaks that tie are in the order of their items. A null
-    or empty text is clean, as is every text under an empty benchmark. Repeated rows get the same
-    result, ids may be null, and other columns are ignored.
+    Of leaks that tie, that of the smallest item id is given; :func:`find_leaks` has them all. A
+    null or empty text is clean, as is every text under an empty benchmark, and a long one is
+    searched whole. Repeated rows get the same result, ids may be null, and other columns are
+    ignored.
     """
-    found = find_leaks(docs, benchmark, **options)
+    worst = F.min_by(F.struct(*_LEAK), F.struct(-F.col("score"), *_LEAK[1:])).alias("worst")
+    found = find_leaks(docs, benchmark, rules).groupBy("key").agg(F.count("*").alias("n"), worst)
     return lookup(docs.select(document_key().alias("key")), found, ["key"], "left").select(
         "key.doc_id",
-        F.col("leaks").isNotNull().alias("contaminated"),
-        F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks"),
+        F.col("worst").isNotNull().alias("contaminated"),
+        F.coalesce("n", F.lit(0)).alias("n_items"),
+        "worst",
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, with all their columns."""
-    found = materialize(find_leaks(docs, benchmark, **options), "leaks")
+    found = materialize(find_leaks(docs, benchmark, rules).select("key").distinct(), "leaks")
     return attach(keyed(docs, document_key()), found, "left_anti").select("row.*")

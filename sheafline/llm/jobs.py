@@ -152,12 +152,12 @@ def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and the item, score and words of its best."""
-    docs, best = read_corpus_table(spark, input_dir, "documents"), F.get("leaks", 0)
+    docs, best = read_corpus_table(spark, input_dir, "documents"), F.col("worst")
     return flag_contaminated(docs, read_corpus_table(spark, input_dir, "benchmark")).select(
         "doc_id",
         "contaminated",
         F.coalesce(best["score"], F.lit(0.0)).alias("score"),
-        F.size("leaks").alias("n_items"),
+        "n_items",
         *(best[name].alias(name) for name in ("item_id", "first_word", "end_word")),
     )
 

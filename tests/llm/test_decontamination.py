@@ -1,22 +1,50 @@
 """Aligning passages, and finding edited benchmark items."""
 
+import random
+from itertools import combinations
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sheafline.llm import decontamination
-from sheafline.llm.decontamination import align, flag_contaminated, score_ceiling
+from sheafline.llm.alignment import align, common_subsequences, score_ceiling
+from sheafline.llm.decontamination import LeakRules, find_leaks, flag_contaminated
 from tests.llm import plain
-from tests.llm.corpus import edited, frame, prose
+from tests.llm.corpus import edited, frame, prose, read_rows
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14)
 
 
-def leaks_of(spark, passages, items):
+def leaks_in(spark, docs, items, **rules):
+    """The leaks of each numbered text, best first."""
+    found = find_leaks(frame(spark, docs), frame(spark, items, "benchmark"), LeakRules(**rules))
+    leaks = {number: [] for number, _ in docs}
+    rows = found.selectExpr("key.doc_id", "(score, item_id, first_word, end_word)").collect()
+    for number, leak in sorted(rows, key=lambda row: (-row[1].score, row[1].item_id)):
+        leaks[number].append(leak)
+    return list(leaks.values())
+
+
+def leaks_of(spark, passages, items, **rules):
     """The leaks of each passage, which stands after 20 words that no item has."""
     docs = [(n, "zulu " * 20 + text + " zulu" * 20) for n, text in enumerate(passages)]
-    rows = flag_contaminated(frame(spark, docs), frame(spark, enumerate(items), "benchmark"))
-    return [row.leaks for row in rows.orderBy("doc_id").collect()]
+    return leaks_in(spark, docs, enumerate(items), **rules)
+
+
+@pytest.fixture
+def passages(monkeypatch):
+    """The number of words of each passage that is aligned."""
+    with_passages, sizes = decontamination._with_passages, []
+
+    def measured(*arguments):
+        found = with_passages(*arguments)
+        sizes.extend(size for (size,) in found.selectExpr("size(passage)").collect())
+        return found
+
+    monkeypatch.setattr(decontamination, "_with_passages", measured)
+    return sizes
 
 
 @given(SEQUENCES, SEQUENCES)
@@ -49,12 +77,11 @@ def test_edited_copies_are_found_and_stock_phrases_are_not(spark):
     passages = [*leaked.values(), *very_often, *innocent]
     docs = [(n, f"{prose(200, n)} {text} {prose(50, -n)}") for n, text in enumerate(passages)]
 
-    rows = flag_contaminated(frame(spark, docs), frame(spark, enumerate(items), "benchmark"))
-    rows = rows.orderBy("doc_id").collect()
+    found = leaks_in(spark, docs, enumerate(items))
     expected = [[number] for number in leaked] + [[32]] * 300 + [[]] * 60
-    assert [[leak.item_id for leak in row.leaks] for row in rows] == expected
-    assert rows[30].leaks == [(1.0, 30, 200, 242)]
-    assert all(0.6 < row.leaks[0].score < 1 for row in rows[:30])
+    assert [[leak.item_id for leak in leaks] for leaks in found] == expected
+    assert found[30] == [(1.0, 30, 200, 242)]
+    assert all(0.6 < leaks[0].score < 1 for leaks in found[:30])
 
 
 def test_any_stretch_of_a_very_long_item_is_found(spark):
@@ -64,9 +91,7 @@ def test_any_stretch_of_a_very_long_item_is_found(spark):
     passages += [edited(" ".join(item[20_100:20_200]), 15, 0), " ".join(item[500:512])]
     docs = [(n, "zulu " * 20 + text + " zulu" * 20) for n, text in enumerate(passages)]
 
-    benchmark = frame(spark, [(7, " ".join(item))], "benchmark")
-    rows = flag_contaminated(frame(spark, docs), benchmark).orderBy("doc_id").collect()
-    *verbatim, reworded, too_short = (row.leaks for row in rows)
+    *verbatim, reworded, too_short = leaks_in(spark, docs, [(7, " ".join(item))])
     sizes = [end - first for first, end in stretches]
     assert verbatim == [[(min(size / 80, 1.0), 7, 20, 20 + size)] for size in sizes]
     assert [leak.item_id for leak in reworded] == [7]
@@ -93,6 +118,8 @@ def test_a_long_quote_is_a_leak_unless_it_is_a_stock_phrase(spark):
         [],
         [(20 / 80, number, 20, 40) for number in range(2, 23)],
     ]
+    (without_stock,) = leaks_of(spark, [stock], items, max_items=None)
+    assert without_stock == [(20 / 80, number, 20, 40) for number in range(2, 23)]
 
 
 def test_copies_without_three_unchanged_words_in_a_row_are_found(spark):
@@ -123,3 +150,73 @@ def test_a_seed_lies_in_a_bounded_excerpt_with_room_on_both_sides(spark):
         assert row.words[row.item_at] == row.gram
         assert len(row.words) == row.n_words <= 3 * size
         assert {max(row.gram - size, 0), min(row.gram + size, n_words - 1)} <= set(row.words)
+
+
+def test_unspaced_scripts_and_very_short_items_are_found(spark):
+    items = [
+        "下列哪一项最能说明植物在夜间也会进行呼吸作用，并释放出二氧化碳？",
+        "次の文章を読んで、筆者が最も伝えたいことを一つ選びなさい。",
+        "ข้อใดต่อไปนี้อธิบายการสังเคราะห์ด้วยแสงได้ถูกต้องที่สุด",
+        "Quixotic zephyrs?",
+        "Floccinaucinihilipilification",
+    ]
+    texts = [f"今天天气很好{item}我们去公园" for item in items]
+    texts += [texts[0].replace("说明", "表示"), "今天植物在公园里 quixotic and zephyrs"]
+    benchmark = frame(spark, enumerate(items), "benchmark")
+    rows = flag_contaminated(frame(spark, enumerate(texts)), benchmark)
+    found = [row.worst and row.worst.item_id for row in rows.orderBy("doc_id").collect()]
+    assert found == [0, 1, 2, 3, 4, 0, None]
+
+
+def test_a_stock_phrase_is_not_aligned_with_every_item_that_has_it(spark, passages):
+    stock = prose(20, "instructions")
+    items = [f"{stock} {prose(50, number)}" for number in range(200)]
+    found = leaks_of(spark, [*[stock] * 100, items[7]], items)
+    assert found == [[]] * 100 + [[(1.0, 7, 20, 90)]]
+    assert len(passages) < 10
+
+
+def test_a_long_text_under_a_large_benchmark_makes_few_and_small_rows(spark, sample_dir, passages):
+    words = " ".join(text for (text,) in read_rows(sample_dir, "documents", "text")).split()
+    chance = random.Random(0)
+    items = [" ".join(chance.choices(words, k=40)) for _ in range(3000)]
+    halves = (" ".join(chance.choices(words, k=80_000)) for _ in range(2))
+    (leaks,) = leaks_in(spark, [(1, f" {items[5]} ".join(halves))], enumerate(items))
+    assert [leak.item_id for leak in leaks] == [5]
+    assert len(passages) < 200
+    assert max(passages) < 300
+
+
+@given(st.lists(st.lists(st.integers(0, 3), min_size=5, max_size=5), min_size=2, max_size=2))
+@settings(deadline=None, database=None)
+def test_common_subsequences_equal_the_longest_of_all(pair):
+    def subsequences(row):
+        return {part for size in range(6) for part in combinations(filter(None, row), size)}
+
+    longest = max(map(len, subsequences(pair[0]) & subsequences(pair[1])))
+    assert common_subsequences(*np.array(pair, np.uint8)[:, None]).tolist() == [longest]
+
+
+def test_recall_against_aligning_every_text_with_every_item(spark, sample_dir, record_property):
+    def word_lists(table):
+        return [plain.letters_of(text).split() for (text,) in read_rows(sample_dir, table, "text")]
+
+    chance, items, hosts = random.Random(2), word_lists("benchmark"), word_lists("documents")
+    texts = []
+    for number, host in enumerate(hosts[:600]):
+        item = items[number % len(items)]
+        copy = edited(" ".join(item), chance.randrange(len(item) * 3 // 4), number)
+        texts.append([*host[:30], *copy.split(), *host[30:60]])
+
+    def score(item, text):
+        points = align(*(np.array([hash(word) for word in words]) for words in (item, text)))[0]
+        return min(points / (2 * min(len(item), 80)), 1.0)
+
+    scores = {(n, m): score(b, a) for n, a in enumerate(texts) for m, b in enumerate(items)}
+    expected = {pair for pair, value in scores.items() if value >= 0.5}
+    docs, benchmark = (list(enumerate(map(" ".join, lists))) for lists in (texts, items))
+    leaks = enumerate(leaks_in(spark, docs, benchmark))
+    found = {(n, leak.item_id): leak.score for n, own in leaks for leak in own if leak.score >= 0.5}
+    record_property("recall", f"{len(found)} of {len(expected)}")
+    assert found == {pair: scores[pair] for pair in found}
+    assert 300 < 0.99 * len(expected) <= len(found)
