@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import re
+import statistics
 import string
 from collections import Counter, defaultdict
 from functools import cache
@@ -149,3 +150,25 @@ def alignment_score(a, b):
             paired = cells[i - 1, j - 1] + (2 if x == y else -1)
             cells[i, j] = max(0, paired, cells[i - 1, j] - 1, cells[i, j - 1] - 1)
     return max(cells.values(), default=0)
+
+
+def best_similarity(words, template):
+    """The highest share of words that any span and the template can pair in order."""
+    best = 0.0
+    for start in (at for at, word in enumerate(words) if word in template):
+        paired = [0] * (len(template) + 1)
+        for size, word in enumerate(words[start : start + 2 * len(template)], 1):
+            before = paired.copy()
+            for at, wanted in enumerate(template):
+                paired[at + 1] = max(before[at + 1], paired[at], before[at] + (word == wanted))
+            best = max(best, 2 * paired[-1] / (size + len(template)))
+    return best
+
+
+def host_failure_rates(tallies):
+    """The shrunk rate of each host, from its (failed, all) documents, by the method of moments."""
+    rates = [n_failed / n_docs for n_failed, n_docs in tallies.values()]
+    mean, chance = statistics.mean(rates), statistics.mean(1 / n for _, n in tallies.values())
+    between = (statistics.variance(rates) - mean * (1 - mean) * chance) / (1 - chance)
+    strength = mean * (1 - mean) / between - 1
+    return {host: (bad + mean * strength) / (n + strength) for host, (bad, n) in tallies.items()}

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sheafline.llm import jaccard, parcels, repeats
 from sheafline.llm.jaccard import Similarity, similar_groups, similar_pairs
@@ -57,6 +58,21 @@ def test_a_large_group_of_near_copies_is_never_paired_in_full(spark, monkeypatch
     assert sum(n_verified) < 6 * len(copies)
 
 
+def test_further_orders_reject_candidates_but_lose_no_link(spark, monkeypatch):
+    with_column_once, n_compared = jaccard.with_column_once, []
+
+    def counting(pairs, *others):
+        n_compared.append(pairs.count())
+        return with_column_once(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "with_column_once", counting)
+    monkeypatch.setattr(jaccard, "_may_link", lambda _: F.col("a.group") != F.col("b.group"))
+    docs = frame(spark, [(n, edited(prose(40, n % 60), n % 5, n)) for n in range(180)])
+    links = [similar_pairs(docs, Similarity(1, 80, n_orders)).collect() for n_orders in (1, 3)]
+    assert_same_rows(*links)
+    assert 0 < len(links[0]) <= n_compared[1] < n_compared[0] / 2
+
+
 def test_every_link_between_different_texts_is_a_pair(spark):
     texts = list(dict.fromkeys(edited(prose(90, n % 3), n % 4, n) for n in range(90)))
     sets = [set(plain.windows(text.split(), 5)) for text in texts]

@@ -33,6 +33,23 @@ def test_a_bad_host_takes_its_good_pages_along_but_little_evidence_does_not(spar
     assert kept == expected | {"spam.example.org": 0}
 
 
+def test_verdicts_equal_those_worked_out_host_by_host(spark):
+    chance = np.random.default_rng(3)
+    sizes = enumerate(chance.integers(1, 30, 120).tolist())
+    tallies = {f"h{n}": (chance.binomial(size, chance.beta(2, 3)), size) for n, size in sizes}
+    pages = [(host, at < bad) for host, (bad, size) in tallies.items() for at in range(size)]
+    docs = [(n, prose(10 if fails else 60, n), host) for n, (host, fails) in enumerate(pages)]
+    judged = quality.apply_quality_rules(frame(spark, docs), F.col("source"))
+    rows = judged.orderBy("doc_id").collect()
+
+    rates = plain.host_failure_rates(tallies)
+    mostly_bad = {host for host, (bad, size) in tallies.items() if 2 * bad > size}
+    rejected = {host for host in mostly_bad if rates[host] > 0.5}
+    assert set() < rejected < mostly_bad
+    assert {row.host: row.host_failure_rate for row in rows} == pytest.approx(rates)
+    assert [row.kept for row in rows] == [not fails and h not in rejected for h, fails in pages]
+
+
 def test_signals_stay_exact_when_hashes_collide_and_need_no_python(spark, monkeypatch):
     monkeypatch.setattr(quality.F, "xxhash64", lambda window: F.lit(-1).cast("bigint"))
     chance = np.random.default_rng(2)
