@@ -4,8 +4,9 @@ Toxic documents, near duplicates and those that hold benchmark items are dropped
 masked, and what is left is tokenized. Each stage takes the session, the documents that the stage
 before it kept, and the folder with the tables ``documents``, ``labels`` and ``benchmark``.
 
-All stages pass further columns on, whatever their names. A null or empty text passes every filter
-and has no tokens, null ids are allowed, and an empty table stays empty.
+All stages pass further columns on, whatever their names, except that the last replaces any that are
+named like its three results. A null or empty text passes every filter and has no tokens, null ids
+are allowed, and an empty table stays empty. Every stage reads a text whole, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,17 +30,26 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the smallest id, of each group linked by 80% of their five-word shingles."""
+    """Keep one row, the smallest id, of each group linked by 80% of their five-word shingles.
+
+    A pair exactly at the threshold links, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item, whether verbatim or edited."""
+    """Keep the documents that hold no benchmark item, whether verbatim or edited.
+
+    An alignment exactly at the threshold is a leak. Repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all documents, with a mask for each secret. ``n_chars`` follows a text that changed."""
+    """Keep all documents, with a mask for each secret. ``n_chars`` follows a text that changed.
+
+    Secrets that overlap get one mask. Repeated rows all stay and are masked alike.
+    """
     rows = docs.select(F.struct("*").alias("row"), "text")
     masked = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -52,6 +62,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``, and decode the ids again.
 
     ``round_trip`` says whether they give the text back byte for byte, as they do for valid UTF-8.
+    Input columns with these three names give way. Repeated rows all stay and get the same ids.
     """
     rows = docs.select(F.struct("*").alias("row"), "text")
     encoded = encode_texts(rows, Tokenizer(), decode_again=True)
