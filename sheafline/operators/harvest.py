@@ -33,7 +33,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 def _walk_responses(pages: DataFrame, *, repaired: bool = False) -> DataFrame:
     of_sets = pages.where(~is_blank("set_spec"))
-    return progress.walk(of_sets, progress.response_order(), repaired=repaired)
+    return progress.walk(of_sets, progress.response_order(of_sets), repaired=repaired)
 
 
 def set_states(decoded: DataFrame, *, repaired: bool = False) -> DataFrame:
@@ -102,7 +102,8 @@ def restored_requests(
     pages = wanted.select(*PAGE, F.lit(_FIRST).alias("response_id"))
     for real in (logged.withColumn("response_id", F.lit(0)), fetched):
         pages = pages.unionByName(real, allowMissingColumns=True)
-    walked = progress.walk(materialize(pages, "chain-pages"), progress.response_order())
+    pages = materialize(pages, "chain-pages")
+    walked = progress.walk(pages, progress.response_order(pages))
     carried = _carried_states(walked).where(F.col("response_id") == _FIRST).drop("response_id")
     return as_requests(with_run_settings(carried, runs), LIST_RECORDS)
 
@@ -131,7 +132,7 @@ def request_history(work: DataFrame, responses: DataFrame, ended: DataFrame) ->
     )
     placed = lookup(requests, responses.select("response_id", "page_seq"), ["response_id"], "left")
     placed = materialize(placed.fillna(_FIRST, ["page_seq", "response_id"]), "placed-requests")
-    numbered = look_back(placed, progress.response_order(), request_no=total(F.lit(1)))
+    numbered = look_back(placed, progress.response_order(placed), request_no=total(F.lit(1)))
 
     sizes = placed.groupBy(*CHAIN).count().join(ended, list(CHAIN), "left_anti")
     request_no = or_zero("request_no")

@@ -29,20 +29,25 @@ def dense_page_order() -> Ordering:
 
 
 def page_order(page_log: DataFrame) -> Ordering:
-    """The order of these logged pages, whose numbers are unique within a chain.
-
-    While all numbers lie in a narrow range, stretches of numbers make the blocks at no cost. In a
-    wide range each page might have a block of its own, so the chains are cut at quantiles instead.
-    """
-    (block,) = dense_page_order().blocks
-    (span,) = page_log.agg(F.max(block) - F.min(block)).first()
-    return dense_page_order() if (span or 0) < _MAX_PAGE_BLOCKS else Ordering(CHAIN, ["page_seq"])
+    """The order of these logged pages, whose numbers are unique within a chain."""
+    return _fitted_to(page_log, dense_page_order())
 
 
-def response_order() -> Ordering:
-    """The order of fetched responses, any number of which may claim the same page number."""
+def response_order(responses: DataFrame) -> Ordering:
+    """The order of these responses, any number of which may claim the same page number."""
     within_page = F.struct("page_seq", F.shiftright("response_id", _RESPONSE_BLOCK_BITS))
-    return Ordering(CHAIN, ["page_seq", "response_id"], [*dense_page_order().blocks, within_page])
+    blocks = [*dense_page_order().blocks, within_page]
+    return _fitted_to(responses, Ordering(CHAIN, ["page_seq", "response_id"], blocks))
+
+
+def _fitted_to(pages: DataFrame, ordering: Ordering) -> Ordering:
+    """The ordering, but with blocks between quantiles if the page numbers are widely scattered.
+
+    Stretches of numbers make blocks at no cost. But each scattered page would have its own, and
+    then one task would meet a summary of every page of a chain.
+    """
+    (n_blocks,) = pages.agg(F.count_distinct(ordering.blocks[0])).first()
+    return ordering if n_blocks <= _MAX_PAGE_BLOCKS else Ordering(ordering.keys, ordering.by)
 
 
 def distinct_pages(page_log: DataFrame, *columns: str) -> DataFrame:
