@@ -32,9 +32,8 @@ def instalments(
     """The responses that have landed since the last call, as numbered instalments.
 
     An instalment counts as taken when the next is asked for. If the caller stops before that, the
-    next call first gives the same number and the same responses again. Nothing is given if no
-    folder has changed. Set ``list_all`` where folder times cannot be trusted, as on a mounted
-    object store.
+    next call first gives the same number and the same responses again. Only the very first may be
+    empty. Set ``list_all`` where folder times cannot be trusted, as on a mounted object store.
     """
     listings, saved = f"{state_dir}/listings", f"{state_dir}/positions"
     is_repeat = True
@@ -51,7 +50,9 @@ def instalments(
             folder = write_version(entries, listings, number, _BY_FOLDER)
 
         listing = spark.read.schema(_LISTING_FIELDS).parquet(folder)
-        yield number, landing.read_entries(listing.where("is_new"), landing_dir)
+        new_files = listing.where(F.col("is_new") & F.col("name").isNotNull())
+        if last is None or not new_files.isEmpty():
+            yield number, landing.read_entries(new_files, landing_dir)
         write_version(_moved_on(positions, listing, number), saved, number)
 
 

@@ -1,5 +1,6 @@
 """Starting streams, and dropping the rows that arrive a second time."""
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -40,6 +41,13 @@ class Watch:
         """Whether what is there now is all that the stream has to take."""
         return self.poll_seconds is None or path_exists(spark, f"{self.input_dir}/{CLOSED_MARKER}")
 
+    def repeat(self, spark: SparkSession, take: Callable[[], None]) -> None:
+        """Poll an input that Spark cannot watch: ``take`` what is there until it is closed."""
+        while not self.is_closed(spark):
+            take()
+            time.sleep(self.poll_seconds)
+        take()
+
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each row of a stream once, however late its copies come. The state holds only keys.
