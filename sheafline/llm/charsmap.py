@@ -106,17 +106,18 @@ class Normalizer:
         A prefix is a protected symbol, or else the longest rule, or else one character.
         """
         raw = np.frombuffer(text, np.uint8)
-        starts = np.flatnonzero(raw >> 6 != 2)
-        character_ends = np.append(starts[1:], len(raw))[: len(starts)]
-        ends, origins, sizes = character_ends.copy(), starts.copy(), character_ends - starts
-
+        starts = np.flatnonzero(raw >> 6 != 2).astype(np.int32)
+        sizes = np.diff(starts, append=np.int32(len(raw)))
         ruled, n_read, replacements, n_written = self.rules.longest_prefixes(raw, starts)
         if not len(ruled) and not self.protected:
-            return starts.astype(np.int32), sizes, raw
+            return starts, sizes, raw
+
+        character_ends = starts + sizes
+        ends, origins = character_ends.copy(), starts.astype(np.int64)
         ends[ruled], origins[ruled] = starts[ruled] + n_read, len(raw) + replacements
         sizes[ruled] = n_written
         for start, end in self._protected_spans(text):
-            at = starts.searchsorted(start)
+            at = starts.searchsorted(np.int32(start))
             ends[at], origins[at], sizes[at] = end, start, end - start
 
         # A prefix of several characters hides whatever would begin inside it.
@@ -125,7 +126,7 @@ class Normalizer:
             if is_read[at]:
                 is_read[at + 1 : starts.searchsorted(ends[at])] = False
         pool, sizes = np.concatenate((raw, self.rules.replacements)), sizes[is_read]
-        return starts[is_read].astype(np.int32), sizes, pool[ranges(origins[is_read], sizes)]
+        return starts[is_read], sizes, pool[ranges(origins[is_read], sizes)]
 
     def _protected_spans(self, text: bytes) -> list[tuple[int, int]]:
         if not self.protected:
