@@ -10,7 +10,6 @@ from sheafline.functions.times import SECONDS_PER_DAY, millis_between, time_slot
 from sheafline.operators.attempts import succeeded
 from sheafline.operators.bodies import OK
 from sheafline.operators.progress import RULE_INPUTS, distinct_pages, page_order
-from sheafline.operators.requests import run_settings
 from sheafline.operators.skew import Ordering, highest, latest, look_back, lookup, total
 from sheafline.protocol import ATTEMPT, BAD_RESUMPTION_TOKEN, CHAIN, PAGE, RAW_FORMAT
 
@@ -139,13 +138,15 @@ def audit_carried_counters(steps: DataFrame) -> DataFrame:
     return lookup(unexplained, tokens, sent, "left").withColumn("finding", finding).drop("known")
 
 
-def _of_record_keeping_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of the runs that ask for the raw format. Other runs keep no records."""
-    keeping = run_settings(runs).where(F.col("metadata_prefix") == RAW_FORMAT)
+def _of_record_keeping_runs(rows: DataFrame, runs: DataFrame, raw_format: str) -> DataFrame:
+    """The rows of the runs that ask for the raw format or name none. Others keep no records."""
+    keeping = runs.where(null_to_empty("metadata_prefix").isin("", raw_format))
     return lookup(rows, keeping.select("harvest_id"), ["harvest_id"], "left_semi")
 
 
-def reconcile_record_counts(page_log: DataFrame, records: DataFrame, runs: DataFrame) -> DataFrame:
+def reconcile_record_counts(
+    page_log: DataFrame, records: DataFrame, runs: DataFrame, raw_format: str = RAW_FORMAT
+) -> DataFrame:
     """The pages for which the number of records kept is not the number logged."""
     logged = page_log.groupBy(*PAGE).agg(F.max(or_zero("n_records").cast("long")).alias("n_logged"))
     kept = records.groupBy(*PAGE).agg(F.count_distinct("delivery_id").alias("n_kept"))
@@ -160,12 +161,15 @@ def reconcile_record_counts(page_log: DataFrame, records: DataFrame, runs: DataF
         .select(*PAGE, finding.alias("finding"), "n_logged", "n_kept")
         .where(F.col("finding").isNotNull())
     )
-    return _of_record_keeping_runs(disagreeing, runs)
+    return _of_record_keeping_runs(disagreeing, runs, raw_format)
 
 
-def verify_completions(states: DataFrame, records: DataFrame, runs: DataFrame) -> DataFrame:
+def verify_completions(
+    states: DataFrame, records: DataFrame, runs: DataFrame, raw_format: str = RAW_FORMAT
+) -> DataFrame:
     """For each complete chain, whether it has kept as many different records as it expected."""
-    complete = _of_record_keeping_runs(states.where(F.col("state") == rule.COMPLETE), runs)
+    complete = states.where(F.col("state") == rule.COMPLETE)
+    complete = _of_record_keeping_runs(complete, runs, raw_format)
     deliveries = records.select(*PAGE, "delivery_id", cleaned("oai_identifier").alias("identifier"))
     kept = (
         lookup(deliveries.distinct(), complete.select(*CHAIN, "last_page_seq"), CHAIN)

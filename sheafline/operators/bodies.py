@@ -6,6 +6,7 @@ copies afterwards, when the rows are small.
 """
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,15 +43,18 @@ _SKIPPED = "struct<_unread:string>"
 _TOKEN = "resumptionToken:struct<_VALUE:array<string>, _cursor:string, _completeListSize:string>"
 
 
-def _metadata(raw_format: str, content: str) -> str:
-    if not re.fullmatch(r"[^\W\d_][\w.-]*", raw_format):
-        raise ValueError(f"{raw_format!r} cannot be the name of a metadata format's element.")
-    return f"metadata:struct<`{raw_format}`:{content}>"
+def metadata_field(contents: Mapping[str, str]) -> str:
+    """A record's ``metadata``, with the elements of these names and types."""
+    for name in contents:
+        if not re.fullmatch(r"[^\W\d_][\w.-]*", name):
+            raise ValueError(f"{name!r} cannot be the name of a metadata format's element.")
+    elements = ", ".join(f"`{name}`:{content}" for name, content in contents.items())
+    return f"metadata:struct<{elements}>"
 
 
 def full_record(raw_format: str) -> str:
     """The type of a record with its header and the element of the raw format, by that name."""
-    return f"struct<header:{HEADER}, {_metadata(raw_format, RAW_METADATA)}>"
+    return f"struct<header:{HEADER}, {metadata_field({raw_format: RAW_METADATA})}>"
 
 
 def record_list(record: str) -> str:
@@ -293,7 +297,7 @@ def count_metadata(responses: DataFrame, raw_format: str = RAW_FORMAT) -> DataFr
     records = F.col("document.ListRecords.record")
     full = F.filter(records, lambda record: record["metadata"][raw_format].isNotNull())
     return (
-        parse_bodies(responses, record_list(f"struct<{_metadata(raw_format, _SKIPPED)}>"))
+        parse_bodies(responses, record_list(f"struct<{metadata_field({raw_format: _SKIPPED})}>"))
         .withColumns({"n_records": _count(records), "n_with_metadata": _count(full)})
         .drop("document")
     )

@@ -14,7 +14,14 @@ from sheafline.functions.times import day_of
 from sheafline.operators import bodies
 from sheafline.operators.once import with_column_once
 from sheafline.operators.papers import live_records
-from sheafline.protocol import CHAIN, LIST_RECORDS
+from sheafline.protocol import (
+    CHAIN,
+    DUBLIN_CORE,
+    LIST_RECORDS,
+    OLD_FORMAT,
+    RAW_FORMAT,
+    STRUCTURED_FORMAT,
+)
 
 _NAME_PARTS = ("forenames", "keyname", "suffix")
 _PERSON = f"struct<forenames:{TEXT}, keyname:{TEXT}, suffix:{TEXT}, affiliation:array<{TEXT}>>"
@@ -25,31 +32,34 @@ def _eprint_type(authors: str) -> str:
     return f"struct<title:{TEXT}, authors:{authors}, categories:{TEXT}, abstract:{TEXT}>"
 
 
-_ANY_METADATA = f"""struct<
-    eprintRaw:{_eprint_type(TEXT)},
-    eprint:{_eprint_type(f"struct<author:array<{_PERSON}>>")},
-    eprintOld:{_eprint_type(TEXT)},
-    dc:struct<{", ".join(f"{name}:array<{TEXT}>" for name in _DUBLIN_CORE_ELEMENTS)}>
->"""
-_ANY_RECORDS = bodies.record_list(f"struct<header:{HEADER}, metadata:{_ANY_METADATA}>")
-
-
-def crosswalk_records(responses: DataFrame) -> DataFrame:
+def crosswalk_records(
+    responses: DataFrame,
+    raw_format: str = RAW_FORMAT,
+    structured_format: str = STRUCTURED_FORMAT,
+    old_format: str = OLD_FORMAT,
+) -> DataFrame:
     """The paper of each live record that holds metadata, and the ``metadata_format`` it came in.
 
     The body decides the format, whatever was requested. Of several, the richest counts.
     """
-    pages = bodies.parse_bodies(bodies.with_verb(responses, LIST_RECORDS), _ANY_RECORDS)
+    contents = {
+        raw_format: _eprint_type(TEXT),
+        structured_format: _eprint_type(f"struct<author:array<{_PERSON}>>"),
+        old_format: _eprint_type(TEXT),
+        "dc": "struct<{}>".format(", ".join(f"{n}:array<{TEXT}>" for n in _DUBLIN_CORE_ELEMENTS)),
+    }
+    page_type = bodies.record_list(f"struct<header:{HEADER}, {bodies.metadata_field(contents)}>")
+    pages = bodies.parse_bodies(bodies.with_verb(responses, LIST_RECORDS), page_type)
     elements = F.posexplode("document.ListRecords.record").alias("pos", "record")
     records = pages.select("response_id", *CHAIN, elements)
     live = live_records(records.select("*", *header_fields(F.col("record.header"))))
 
     metadata = F.col("record.metadata")
-    people = F.transform(metadata["eprint"]["authors"]["author"], _written_name)
+    people = F.transform(metadata[structured_format]["authors"]["author"], _written_name)
     content = F.coalesce(
-        _from_eprint(metadata, "eprintRaw", author_list(text_of(metadata["eprintRaw"]["authors"]))),
-        _from_eprint(metadata, "eprint", or_empty_list(F.array_compact(people))),
-        _from_eprint(metadata, "eprintOld", author_list(text_of(metadata["eprintOld"]["authors"]))),
+        _from_eprint(metadata, raw_format, author_list(text_of(metadata[raw_format]["authors"]))),
+        _from_eprint(metadata, structured_format, or_empty_list(F.array_compact(people))),
+        _from_eprint(metadata, old_format, author_list(text_of(metadata[old_format]["authors"]))),
         _from_dublin_core(metadata["dc"]),
     )
     return (
@@ -83,7 +93,7 @@ def _from_dublin_core(element: Column) -> Column:
     """Any element may repeat. Later titles are variants, and later descriptions are comments."""
     return _content(
         element,
-        metadata_format=F.lit("oai_dc"),
+        metadata_format=F.lit(DUBLIN_CORE),
         title=squeezed(F.get(texts_of(element["title"]), 0)),
         authors=F.transform(texts_of(element["creator"]), squeezed),
         categories=F.transform(texts_of(element["subject"]), squeezed),

@@ -106,10 +106,10 @@ def plan_record_refetch(headers: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def refetch_requests(plan: DataFrame, runs: DataFrame) -> DataFrame:
+def refetch_requests(plan: DataFrame, runs: DataFrame, raw_format: str = RAW_FORMAT) -> DataFrame:
     """A request for the raw form of each record to fetch, to the endpoint that listed it."""
     fetches = plan.where(F.col("action") != "remove").select(
-        "harvest_id", "oai_identifier", F.lit(RAW_FORMAT).alias("metadata_prefix")
+        "harvest_id", "oai_identifier", F.lit(raw_format).alias("metadata_prefix")
     )
     located = lookup(fetches, runs.select("harvest_id", "base_url"), ["harvest_id"], "left")
     return as_requests(located, GET_RECORD)

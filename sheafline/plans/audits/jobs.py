@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheafline.operators import audits, bodies, history, parser
 from sheafline.plans.inputs import read_flags, read_logged_states
+from sheafline.protocol import RAW_FORMAT
 from sheafline.sources.scratch import materialize
 from sheafline.sources.tables import read_table
 
@@ -41,18 +42,24 @@ def audit_carried_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.audit_carried_counters(materialize(steps, "parser-steps"))
 
 
-def reconcile_record_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reconcile_record_counts(
+    spark: SparkSession, sf_dir: str, *, raw_format: str = RAW_FORMAT
+) -> DataFrame:
     """List the pages whose counted records are not the records that were kept."""
-    tables = ("page_log", "harvested_records", "harvest_runs")
-    return audits.reconcile_record_counts(*(read_table(spark, sf_dir, name) for name in tables))
+    names = ("page_log", "harvested_records", "harvest_runs")
+    tables = (read_table(spark, sf_dir, name) for name in names)
+    return audits.reconcile_record_counts(*tables, raw_format)
 
 
-def verify_completions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def verify_completions(
+    spark: SparkSession, sf_dir: str, *, raw_format: str = RAW_FORMAT
+) -> DataFrame:
     """Expose sets that reached their size although records came twice or were never kept."""
     return audits.verify_completions(
         materialize(read_logged_states(spark, sf_dir), "chain-states"),
         read_table(spark, sf_dir, "harvested_records"),
         read_table(spark, sf_dir, "harvest_runs"),
+        raw_format,
     )
 
 

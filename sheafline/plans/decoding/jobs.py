@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from sheafline.functions.text import empty_to_null
 from sheafline.operators import bodies, crosswalk, envelopes, fields, salvage, selection
 from sheafline.operators.sieve import without_copies
-from sheafline.protocol import CHAIN, LIST_RECORDS, METADATA_FORMATS, PAGE, RAW_FORMAT
+from sheafline.protocol import (
+    CHAIN,
+    DUBLIN_CORE,
+    LIST_RECORDS,
+    OLD_FORMAT,
+    PAGE,
+    RAW_FORMAT,
+    STRUCTURED_FORMAT,
+)
 from sheafline.sources import landing
 from sheafline.sources.archive import add_to_archive
 from sheafline.sources.arrivals import instalments
@@ -120,10 +128,17 @@ def profile_record_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fields.profile_fields(pages.union(singles), read_table(spark, sf_dir, "harvest_runs"))
 
 
-def crosswalk_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+def crosswalk_records(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    raw_format: str = RAW_FORMAT,
+    structured_format: str = STRUCTURED_FORMAT,
+    old_format: str = OLD_FORMAT,
+) -> DataFrame:
     """Map the live records of all four metadata formats to the same fields of a paper."""
     responses = read_distinct(spark, sf_dir, "responses", "verb", *CHAIN, "body")
-    return crosswalk.crosswalk_records(responses)
+    return crosswalk.crosswalk_records(responses, raw_format, structured_format, old_format)
 
 
 def salvage_records(spark: SparkSession, sf_dir: str, *, raw_format: str = RAW_FORMAT) -> DataFrame:
@@ -142,7 +157,13 @@ def list_identifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def filter_format(
-    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, raw_format: str = RAW_FORMAT
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    *,
+    raw_format: str = RAW_FORMAT,
+    structured_format: str = STRUCTURED_FORMAT,
+    old_format: str = OLD_FORMAT,
 ) -> DataFrame:
     """Sort record pages by requested format and count which of their records hold full metadata.
 
@@ -150,9 +171,8 @@ def filter_format(
     """
     pages = bodies.with_verb(read_distinct(spark, sf_dir, "responses"), LIST_RECORDS)
     by_format = Layout("parquet", "metadata_prefix", "format", rebalance=False)
-    kept = Outputs(spark, output_dir, "filter-format").publish(
-        "record_pages", selection.filter_format(pages, *METADATA_FORMATS, raw_format), by_format
-    )
+    known = selection.filter_format(pages, DUBLIN_CORE, structured_format, old_format, raw_format)
+    kept = Outputs(spark, output_dir, "filter-format").publish("record_pages", known, by_format)
     return bodies.count_metadata(kept, raw_format).select(
         "response_id", *CHAIN, "metadata_prefix", "n_records", "n_with_metadata"
     )

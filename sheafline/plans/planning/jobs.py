@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheafline.functions.urls import request_url
 from sheafline.operators import bodies, envelopes, planning
 from sheafline.plans.inputs import read_chain_states, read_logged_states
-from sheafline.protocol import LIST_IDENTIFIERS
+from sheafline.protocol import LIST_IDENTIFIERS, RAW_FORMAT
 from sheafline.sources.published import JSON_LINES, Outputs
 from sheafline.sources.scratch import materialize
 from sheafline.sources.tables import read_table
@@ -35,7 +35,7 @@ def date_coverage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def plan_record_refetch(
-    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, raw_format: str = RAW_FORMAT
 ) -> DataFrame:
     """Compare cheap identifier listings with the store and plan single fetches and removals.
 
@@ -45,7 +45,8 @@ def plan_record_refetch(
     store = read_table(spark, sf_dir, "stored_papers")
     plan = planning.plan_record_refetch(bodies.extract_headers(listings), store)
     plan = materialize(plan, "refetch-plan")
-    work_list = planning.refetch_requests(plan, read_table(spark, sf_dir, "harvest_runs")).select(
+    runs = read_table(spark, sf_dir, "harvest_runs")
+    work_list = planning.refetch_requests(plan, runs, raw_format).select(
         "harvest_id", "verb", "oai_identifier", "request_type", request_url().alias("url")
     )
     Outputs(spark, output_dir, "record-refetch").publish("work_list", work_list, JSON_LINES)

@@ -7,9 +7,10 @@ LIST_IDENTIFIERS = "ListIdentifiers"
 LIST_RECORDS = "ListRecords"
 LIST_SETS = "ListSets"
 
-# Metadata formats that endpoints offer. The paper store is built from the raw one.
+# Metadata formats that endpoints offer. The paper store is built from the raw one. The last three
+# names are defaults, since each repository has its own.
 METADATA_FORMATS = ("oai_dc", "eprint", "eprintOld", "eprintRaw")
-RAW_FORMAT = "eprintRaw"
+DUBLIN_CORE, STRUCTURED_FORMAT, OLD_FORMAT, RAW_FORMAT = METADATA_FORMATS
 
 # Request parameters as the protocol spells them, with the column that holds each.
 PARAMETER_COLUMNS = {
