@@ -19,7 +19,7 @@ from sheafline.llm.frames import read_corpus_table, whole_text
 from sheafline.llm.jaccard import Similarity, drop_near_duplicates
 from sheafline.llm.jobs import credential_formats, toxicity_model
 from sheafline.llm.toxicity import score_toxicity
-from sheafline.sources.published import Outputs, versions, write_version
+from sheafline.sources.published import Outputs, next_number, versions, write_version
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -94,12 +94,12 @@ def run(
     """
     outputs = Outputs(spark, output_dir, "corpus")
     tables = [outputs.path(name) for name, _ in STAGES]
-    n_runs = max(versions(spark, tables[0]), default=-1) + 1
+    n_runs = next_number(spark, tables[0])
     number = n_runs - 1 if resume and n_runs else n_runs
 
     docs = read_corpus_table(spark, sf_dir, "documents")
     for table, (_, stage) in zip(tables, STAGES, strict=True):
-        written = versions(spark, table, only=number).get(number)
+        written = versions(spark, table, number).get(number)
         written = written or write_version(stage(spark, docs, sf_dir), table, number)
         docs = spark.read.parquet(written)
     return docs

@@ -41,7 +41,7 @@ def instalments(
         last = current_version(spark, saved)
         positions = last and last.read(spark, _POSITION_FIELDS)
         number = last.number + 1 if last else 0
-        folder = versions(spark, listings, only=number).get(number)
+        folder = versions(spark, listings, number).get(number)
         is_repeat = folder is not None
         if not is_repeat:
             entries = _changed_entries(spark, landing_dir, listings, positions, list_all)
@@ -79,9 +79,10 @@ def _changed_entries(
         return entries.withColumn("is_new", F.lit(True))
 
     numbers, firsts, lasts = zip(*spans, strict=True)
+    folders = versions(spark, listings, *numbers)
     known = (
         spark.read.schema(_LISTING_FIELDS)
-        .parquet(*(versions(spark, listings, only=number)[number] for number in numbers))
+        .parquet(*(folders[number] for number in numbers))
         .where(F.col("folder").between(min(firsts), max(lasts)))
         .select("folder", "name", F.lit(False).alias("is_new"))
     )

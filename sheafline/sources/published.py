@@ -117,10 +117,10 @@ def _literal_path(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
-def versions(spark: SparkSession, table: str, only: int | None = None) -> dict[int, str]:
-    """The folder of each whole version of a table, or of ``only`` that one, by version number."""
-    number = "*" if only is None else f"{only:010d}"
-    file_system, pattern = hadoop_path(spark, f"{table}/v{number}-*/_SUCCESS")
+def versions(spark: SparkSession, table: str, *numbers: int) -> dict[int, str]:
+    """The folders of the whole versions with these numbers, or else of all, from one listing."""
+    wanted = ",".join(f"{number:010d}" for number in numbers) or "*"
+    file_system, pattern = hadoop_path(spark, f"{table}/v{{{wanted}}}-*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     folders = sorted(marker.getPath().getParent().toString() for marker in markers)
     return {Version(folder).number: folder for folder in folders}
