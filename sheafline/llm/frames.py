@@ -20,12 +20,22 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def bound_batches(spark: SparkSession) -> None:
     """Limit the session's Arrow batches to :data:`BATCH_BYTES`, unless it names a size itself.
 
-    The setting has to stay, since Spark reads it only when a result is computed.
+    A session with the recommended settings does, and is left as it is. In any other the setting
+    has to stay, since Spark reads it only when a result is computed.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Python workers are reused, and would otherwise keep the most that any of their tasks needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` in the folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -60,6 +70,7 @@ def over_texts(compute: Callable[..., pa.Array | list], result_type: str) -> Cal
             for rows in portions(arguments[0]):
                 result = compute(*(argument[rows] for argument in arguments))
                 yield pa.array(result, arrow_type)
+        release_memory()
 
     run.__name__ = compute.__name__
     function = F.arrow_udf(run, spark_type)

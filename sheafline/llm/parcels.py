@@ -16,9 +16,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from sheafline.llm.frames import release_memory
 from sheafline.llm.words import offsets_of, run_starts
 
 PARCEL_FIELDS = "station int, n_records int, parcel binary"
@@ -47,12 +49,16 @@ class Route:
     def send(self, records: np.ndarray, sender: int, hop: int = 0) -> list[dict]:
         """The rows for the records that leave the station ``sender``."""
         span = self._spans()[hop]
-        stations = records[0] // span * span + sender % span
-        order = np.argsort((stations // span).astype(np.uint16), kind="stable")
-        stations, records = stations[order], records.take(order, axis=1)
+        digits = (records[0] // span).astype(np.uint16)
+        order = np.argsort(digits, kind="stable")
+        bounds = pairwise([*run_starts(digits[order]), len(order)])
         return [
-            {"station": int(stations[a]), "n_records": b - a, "parcel": pack(records[:, a:b])}
-            for a, b in pairwise([*run_starts(stations), len(stations)])
+            {
+                "station": int(own[0, 0]) // span * span + sender % span,
+                "n_records": own.shape[1],
+                "parcel": pack(own),
+            }
+            for own in (records.take(order[first:end], axis=1) for first, end in bounds)
         ]
 
     def deliver(
@@ -70,17 +76,19 @@ class Route:
         return lambda station, records, kept: with_rows(kept, self.send(records, station, hop))
 
     def _records_in(self, rows: pa.Table) -> np.ndarray:
-        parcels = rows.select(["parcel", "n_records"]).drop_null().to_pylist()
-        bounds = offsets_of([row["n_records"] for row in parcels])
-        records = np.empty((self.width, bounds[-1]), np.uint32)
-        for row, (start, end) in zip(parcels, pairwise(bounds), strict=True):
-            records[:, start:end] = unpack(row["parcel"], self.width, row["n_records"])
+        sizes = pc.if_else(rows["parcel"].is_valid(), rows["n_records"], 0).to_numpy()
+        records = np.empty((self.width, sizes.sum()), np.uint32)
+        for parcel, (start, end) in zip(rows["parcel"], pairwise(offsets_of(sizes)), strict=True):
+            if parcel.is_valid:
+                records[:, start:end] = unpack(parcel.as_buffer(), self.width, end - start)
         return records
 
     def _gather(self, rows: DataFrame, receive: Callable, schema: StructType) -> DataFrame:
         def open_parcels(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
             staying = group.filter(group["parcel"].is_null())
-            return receive(key[0].as_py(), self._records_in(group), staying)
+            received = receive(key[0].as_py(), self._records_in(group), staying)
+            release_memory()
+            return received
 
         # Stations are few per task and of equal size, so they are dealt in turn and not by hash.
         dealt = rows.repartitionById(self.n_tasks, "station")
@@ -104,7 +112,7 @@ def pack(records: np.ndarray) -> bytes:
     return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
-def unpack(parcel: bytes, width: int, n_records: int) -> np.ndarray:
+def unpack(parcel: bytes | pa.Buffer, width: int, n_records: int) -> np.ndarray:
     """The records that :func:`pack` was given."""
     planes = np.frombuffer(pa.decompress(parcel, 4 * width * n_records, "zstd"), np.uint8)
     records = np.stack(planes.reshape(4, -1), axis=1).view("<u4").reshape(width, -1)

@@ -9,6 +9,7 @@ A block has a bounded size, and the buckets grow in number with the corpus. A ha
 text reaches its bucket once per block.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sheafline.llm.frames import BATCH_BYTES, bound_batches
+from sheafline.llm.frames import BATCH_BYTES, bound_batches, release_memory
 from sheafline.llm.parcels import PARCEL_FIELDS, Route, as_records, pack, unpack, with_rows
 from sheafline.llm.words import offsets_of, owners, portions, run_starts
 from sheafline.session import shuffle_partitions
@@ -71,7 +72,7 @@ def find_repeats(
     """
     bound_batches(texts.sparkSession)
     n_partitions = shuffle_partitions(texts.sparkSession)
-    n_buckets = n_partitions * max(round(n_bytes / _BLOCK_BYTES / n_partitions), 1)
+    n_buckets = n_partitions * max(math.ceil(n_bytes / _BLOCK_BYTES / n_partitions), 1)
     route = Route(n_buckets, width=7, n_tasks=n_partitions)
     key_type = texts.schema["key"].dataType.simpleString()
     mail = StructType.fromDDL(
@@ -95,7 +96,9 @@ def find_repeats(
     def send_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         blocks = (batch[at] for batch in batches for at in portions(batch["text"], _BLOCK_BYTES))
-        return (send_block(task, number, block) for number, block in enumerate(blocks))
+        for number, block in enumerate(blocks):
+            yield send_block(task, number, block)
+            release_memory()
 
     def count_hashes(bucket: int, records: np.ndarray, ledgers: pa.Table) -> pa.Table:
         repeated, numbers, totals = _add_up(_joined(*records[4:6]), counts=records[6])
@@ -116,26 +119,37 @@ def find_repeats(
 
 
 def _joined(highs: np.ndarray, lows: np.ndarray) -> np.ndarray:
-    return highs.astype(np.uint64) << np.uint64(32) | lows.astype(np.uint64)
+    return np.stack((lows, highs), axis=1, dtype="<u4").view("<u8").ravel()
 
 
 def _add_up(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Which of a bucket's hashes occur more than once in all, and the number and total of each."""
-    which = np.unique(hashes, return_inverse=True)[1]
-    totals = np.minimum(np.bincount(which, counts), 2**32 - 1).astype(np.uint32)
-    numbers, repeated = np.cumsum(totals > 1, dtype=np.uint32), totals[which] > 1
-    return repeated, numbers[which[repeated]], totals[which[repeated]]
+    by_hash = np.argsort(hashes).astype(np.uint32)
+    repeated = by_hash[_has_like(hashes[by_hash]) | (counts > 1)[by_hash]]
+    numbers = owners(np.append(run_starts(hashes[repeated]), len(repeated)))
+    totals = np.minimum(np.bincount(numbers, counts[repeated]), 2**32 - 1).astype(np.uint32)
+    # In the order of their arrival, the places of the answers rise and so pack well.
+    order = np.argsort(repeated)
+    return repeated[order], numbers[order], totals[numbers[order]]
 
 
-def _leaders(hashes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    """For each place, the first one that has the same hash and bucket."""
+def _followers(hashes: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places whose hash and bucket came before, in order, and the first such place of each."""
     by_hash = np.argsort(hashes).astype(np.uint32)
-    firsts = run_starts(hashes[by_hash], buckets[by_hash])
-    leaders = np.empty_like(by_hash)
-    leaders[by_hash] = np.repeat(
-        np.minimum.reduceat(by_hash, firsts), np.diff(firsts, append=len(hashes))
-    )
-    return leaders
+    alike = by_hash[_has_like(hashes[by_hash])]
+    firsts = run_starts(hashes[alike], buckets[alike])
+    leaders = np.repeat(np.minimum.reduceat(alike, firsts), np.diff(firsts, append=len(alike)))
+    order = np.argsort(alike)
+    order = order[(alike != leaders)[order]]
+    return alike[order], leaders[order]
+
+
+def _has_like(values: np.ndarray) -> np.ndarray:
+    """Which of the sorted values equal a neighbour."""
+    has_like, as_next = np.zeros(len(values), bool), values[:-1] == values[1:]
+    has_like[:-1] = as_next
+    has_like[1:] |= as_next
+    return has_like
 
 
 def _distinct_hashes(
@@ -150,19 +164,22 @@ def _distinct_hashes(
         for part in prints
     )
     n_items, hashes, buckets = map(np.concatenate, zip(*parts))
-    leaders = _leaders(hashes, buckets)
-    counts = np.bincount(leaders, minlength=len(hashes)).astype(np.uint32)
+    followers, leaders = _followers(hashes, buckets)
+    counts = np.ones(len(hashes), np.uint32)
+    counts[followers] = 0
+    np.add.at(counts, leaders, np.uint32(1))
 
-    sent, followers = np.flatnonzero(counts).astype(np.uint32), np.flatnonzero(counts == 0)
+    sent = np.flatnonzero(counts).astype(np.uint32)
+    hashes, buckets, counts = hashes[sent], buckets[sent], counts[sent]
     ledger = {
         "task": task,
         "block": block,
         "n_items": n_items,
         "n_records": len(followers),
-        "followers": pack(as_records(followers - leaders[followers], followers)),
+        "followers": pack(as_records(followers - leaders, followers)),
     }
-    lows, highs = hashes[sent].astype("<u8", copy=False).view("<u4").reshape(-1, 2).T
-    return ledger, as_records(buckets[sent], sent, task, block, highs, lows, counts[sent])
+    lows, highs = hashes.astype("<u8", copy=False).view("<u4").reshape(-1, 2).T
+    return ledger, as_records(buckets, sent, task, block, highs, lows, counts)
 
 
 def _repeats(ledger: dict, answers: np.ndarray) -> Repeats:

@@ -75,9 +75,11 @@ def test_the_tokens_are_decoded_and_compared_with_the_text(spark):
     texts = ["Grüße,\n 世界".encode(), b"", None, b"bro\xffken"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text binary")
     docs = docs.withColumns({"text": F.col("text").cast("string"), "decoded": F.lit("own")})
+    docs = docs.withColumns(dict.fromkeys(["N_Tokens", "token_ids", "round_trip"], F.lit("own")))
     rows = corpus_pipeline.tokenize(spark, docs, "unused").orderBy("doc_id").collect()
     assert [row.round_trip for row in rows] == [True, True, True, False]
     assert {row.decoded for row in rows} == {"own"}
+    assert rows[1] == (1, "own", [], 0, True)
 
 
 def test_the_length_follows_only_a_masked_text(spark):
