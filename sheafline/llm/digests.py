@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sheafline.llm.frames import bound_batches
+from sheafline.llm.memory import bound_batches
 
 
 def sha256_of_numbers(numbers: Column | str) -> Column:

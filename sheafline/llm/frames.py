@@ -8,33 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from sheafline.llm.memory import bound_batches, released_memory
 from sheafline.llm.words import portions
 from sheafline.operators.sieve import Sieve
 from sheafline.operators.skew import lookup
 
-# Texts go to Python in batches of this size. A task holds several copies of one outside the heap.
-BATCH_BYTES = 8 * 2**20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Limit the session's Arrow batches to :data:`BATCH_BYTES`, unless it names a size itself.
-
-    A session with the recommended settings does, and is left as it is. In any other the setting
-    has to stay, since Spark reads it only when a result is computed.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-
-
-def release_memory() -> None:
-    """Hand freed memory back to the system.
-
-    Python workers are reused, and would otherwise keep the most that any of their tasks needed.
-    """
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` in the folder."""
@@ -65,12 +43,12 @@ def over_texts(compute: Callable[..., pa.Array | list], result_type: str) -> Cal
     arrow_type = to_arrow_type(spark_type)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            arguments = batch.flatten()
-            for rows in portions(arguments[0]):
-                result = compute(*(argument[rows] for argument in arguments))
-                yield pa.array(result, arrow_type)
-        release_memory()
+        with released_memory():
+            for batch in batches:
+                arguments = batch.flatten()
+                for rows in portions(arguments[0]):
+                    result = compute(*(argument[rows] for argument in arguments))
+                    yield pa.array(result, arrow_type)
 
     run.__name__ = compute.__name__
     function = F.arrow_udf(run, spark_type)

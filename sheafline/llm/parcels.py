@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from sheafline.llm.frames import release_memory
+from sheafline.llm.memory import released_memory, small_batches
 from sheafline.llm.words import offsets_of, run_starts
 
 PARCEL_FIELDS = "station int, n_records int, parcel binary"
@@ -86,9 +86,9 @@ class Route:
     def _gather(self, rows: DataFrame, receive: Callable, schema: StructType) -> DataFrame:
         def open_parcels(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
             staying = group.filter(group["parcel"].is_null())
-            received = receive(key[0].as_py(), self._records_in(group), staying)
-            release_memory()
-            return received
+            with released_memory():
+                received = receive(key[0].as_py(), self._records_in(group), staying)
+            return pa.Table.from_batches(small_batches(received), received.schema)
 
         # Stations are few per task and of equal size, so they are dealt in turn and not by hash.
         dealt = rows.repartitionById(self.n_tasks, "station")

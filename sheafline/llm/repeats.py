@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sheafline.llm.frames import BATCH_BYTES, bound_batches, release_memory
+from sheafline.llm.memory import bound_batches, released_memory, small_batches
 from sheafline.llm.parcels import PARCEL_FIELDS, Route, as_records, pack, unpack, with_rows
-from sheafline.llm.words import offsets_of, owners, portions, run_starts
+from sheafline.llm.words import in_blocks, offsets_of, owners, run_starts
 from sheafline.session import shuffle_partitions
 
 # Bytes of text per block, and per bucket on average. Either makes about a million hashes.
-_BLOCK_BYTES = BATCH_BYTES
+_BLOCK_BYTES = 8 * 2**20
 
 _GOLDEN_SECTION = (5**0.5 - 1) / 2
 
@@ -86,19 +86,23 @@ def find_repeats(
         """Neighbouring tasks get neighbouring homes, and a task's blocks lie far apart."""
         return (tasks + (blocks * _GOLDEN_SECTION * n_buckets).astype(np.int64)) % n_buckets
 
-    def send_block(task: int, number: int, block: pa.RecordBatch) -> pa.RecordBatch:
-        prints = (fingerprint(block["text"][at]) for at in portions(block["text"]))
-        ledger, records = _distinct_hashes(task, number, prints, n_buckets)
+    def send_block(task: int, number: int, parts: Iterable[pa.RecordBatch]) -> pa.Table:
+        keys = []
+
+        def fingerprinted(part: pa.RecordBatch) -> Fingerprints:
+            keys.extend(part["key"].to_pylist())
+            return fingerprint(part["text"])
+
+        ledger, records = _distinct_hashes(task, number, map(fingerprinted, parts), n_buckets)
         station = int(home(np.array([task]), np.array([number]))[0])
-        ledger |= {"station": station, "keys": block["key"].to_pylist()}
-        return pa.RecordBatch.from_pylist([ledger, *route.send(records, station)], mail_schema)
+        ledger |= {"station": station, "keys": keys}
+        return pa.Table.from_pylist([ledger, *route.send(records, station)], mail_schema)
 
     def send_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        blocks = (batch[at] for batch in batches for at in portions(batch["text"], _BLOCK_BYTES))
-        for number, block in enumerate(blocks):
-            yield send_block(task, number, block)
-            release_memory()
+        for number, parts in enumerate(in_blocks(batches, _BLOCK_BYTES)):
+            with released_memory():
+                yield from small_batches(send_block(task, number, parts))
 
     def count_hashes(bucket: int, records: np.ndarray, ledgers: pa.Table) -> pa.Table:
         repeated, numbers, totals = _add_up(_joined(*records[4:6]), counts=records[6])

@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sheafline.llm.frames import bound_batches, over_texts, valid_text
+from sheafline.llm.frames import over_texts, valid_text
+from sheafline.llm.memory import bound_batches, released_memory
 from sheafline.llm.range_maxima import ImpactLists
 from sheafline.llm.words import (
     ALPHANUMERIC,
     as_lists,
+    in_blocks,
     offsets_of,
     owners,
-    portions,
     run_starts,
     split_words,
 )
@@ -36,8 +37,8 @@ from sheafline.session import shuffle_partitions
 from sheafline.sources.published import empty_table, publish, read_published
 from sheafline.sources.scratch import Scratch, scratch_folder
 
-# A shard is closed once it has this much text, or this many documents.
-_SHARD_BYTES, _SHARD_DOCS = 8 * 2**20, 2**15
+# A shard is closed once its documents have this many bytes.
+_SHARD_BYTES = 8 * 2**20
 
 # A block of queries has about this many terms.
 _BLOCK_TERMS = 2**18
@@ -121,25 +122,13 @@ def build_index(docs: DataFrame, table: str | None = None) -> DataFrame:
     case. Each row with a term is a document, also a repeated row or one with a null id; a null or
     empty text is none. A long text is indexed whole, and other columns are ignored.
     """
-    shard_bytes, shard_docs = _SHARD_BYTES, _SHARD_DOCS
-
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        parts, n_bytes, n_docs = [], 0, 0
-        for batch in batches:
-            for rows in portions(batch["text"], shard_bytes // 16):
-                part = batch[rows]
-                parts.append((pa.concat_arrays([part["doc_id"]]), _term_lists(part["text"])))
-                n_bytes, n_docs = n_bytes + part.nbytes, n_docs + len(part)
-                if n_bytes >= shard_bytes or n_docs >= shard_docs:
-                    yield parts
-                    parts, n_bytes, n_docs = [], 0, 0
-        if parts:
-            yield parts
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, parts in enumerate(shards(batches), TaskContext.get().partitionId() << 32):
-            doc_ids, terms = zip(*parts, strict=True)
-            yield from _index_shard(shard, pa.concat_arrays(doc_ids), pa.chunked_array(terms))
+        first_shard = TaskContext.get().partitionId() << 32
+        for shard, parts in enumerate(in_blocks(batches, _SHARD_BYTES), first_shard):
+            with released_memory():
+                ids, terms = zip(*((part["doc_id"], _term_lists(part["text"])) for part in parts))
+                yield from _index_shard(shard, pa.concat_arrays(ids), pa.chunked_array(terms))
 
     spark = docs.sparkSession
     bound_batches(spark)

@@ -68,6 +68,25 @@ def portions(texts: pa.Array, max_bytes: int = 2**19) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def in_blocks(
+    batches: Iterator[pa.RecordBatch], block_bytes: int
+) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Deal rows with a ``text`` into blocks of about that size, each a stream of small parts.
+
+    A block is read as it comes, and must be used up before the next is asked for.
+    """
+    parts = (batch[at] for batch in batches for at in portions(batch["text"], block_bytes // 16))
+
+    def block(part: pa.RecordBatch | None) -> Iterator[pa.RecordBatch]:
+        n_bytes = 0
+        while part is not None:
+            yield part
+            n_bytes += part.nbytes
+            part = next(parts, None) if n_bytes < block_bytes else None
+
+    return map(block, parts)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, as byte ranges in one buffer that has a line feed after each text.

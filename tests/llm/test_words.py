@@ -43,3 +43,11 @@ def test_portions_cover_a_batch_in_order():
     parts = [texts[rows].to_pylist() for rows in kernel.portions(texts, 10)]
     assert parts == [["a" * 6, None, "b" * 50], ["", "c", "d"]]
     assert list(kernel.portions(texts[:0])) == []
+
+
+def test_blocks_are_filled_across_batches():
+    texts = [f"{number:06d}" for number in range(100)]
+    batches = iter(pa.table({"text": texts}).to_batches(7))
+    blocks = [pa.Table.from_batches(block)["text"] for block in kernel.in_blocks(batches, 320)]
+    assert [text for block in blocks for text in block.to_pylist()] == texts
+    assert all(32 <= len(block) <= 36 for block in blocks[:-1])
