@@ -13,7 +13,7 @@ RECOMMENDED_SETTINGS = {
     # XML names are case-sensitive, and from_xml follows this setting.
     "spark.sql.caseSensitive": "true",
     # A Python task holds several copies of a batch outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every column expression slows down the building of plans.
