@@ -9,7 +9,7 @@ import json
 import random
 from xml.sax.saxutils import escape, quoteattr
 
-from tests.support.tables import at
+from tests.support.tables import at, envelope, page_xml, record_xml
 
 RUNS = [1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 99]
 SETS = ["lumic", "lumic", "lumic:a", "lumic:a:b", "lumics", "LUMIC", "007", "é/澪 %", ":x", ""]
@@ -333,6 +333,23 @@ class _Maker:
         ]
 
 
+def _contested_chains(seed: int) -> list[dict]:
+    """Queued pages whose chains end several times over, and whose few papers compete."""
+    chance, rows = random.Random(seed), []
+    # What a page of three records carries and advertises: token, seen, size and expected size.
+    continuing, short, retried = ("t", 0, 9, 9), ("", 0, 9, 9), ("", 0, 0, 9)
+    completing, drifting = ("", 6, 9, 9), ("", 6, 9, 8)
+    for number in range(10**6, 10**6 + 150):
+        kinds = [continuing, short, retried, completing, drifting]
+        ((token, seen, size, expected),) = chance.choices(kinds, [8, 2, 2, 3, 1])
+        choices = (("1234 ", ["", "2024-01-01"], [f"{number} {pos}", None]) for pos in range(3))
+        records = (record_xml(*map(chance.choice, fields)) for fields in choices)
+        body, spec = page_xml("".join(records), token, size), chance.choice("abcdefghijk ")
+        ids = {"message_id": number, "harvest_id": 60, "queued_at": at(0)}
+        rows.append({**ids, "payload": envelope(body, seen=seen, expected=expected, set=spec)})
+    return rows + rows[::10]
+
+
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every input table."""
     make = _Maker(seed)
@@ -349,7 +366,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     tables = {
         "harvest_runs": [*make.harvest_runs(), {**late_run, "from_date": "2024-03-01"}],
         "responses": make.responses(),
-        "parser_queue": make.queue(with_response=True),
+        "parser_queue": make.queue(with_response=True) + _contested_chains(seed),
         "request_queue": make.queue(with_response=False),
         "page_log": make.page_log() + late_pages,
         "fetch_attempts": make.fetch_attempts(),
