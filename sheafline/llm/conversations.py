@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sheafline.llm import dawg
 from sheafline.llm.dawg import Costs, SuffixGraph
+from sheafline.llm.frames import attach
 from sheafline.operators.sieve import Sieve
 from sheafline.operators.skew import in_sequence, lookup, quantile_blocks
 from sheafline.sources.scratch import materialize
@@ -67,10 +68,11 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs()) -> Repair:
     conversations may have any length; a text is shuffled only once, to meet its edit.
     """
     turns = _described(turns)
-    faulted = _with_faults(turns)
-    stretches = materialize(_stretches(faulted), "conversation-stretches")
-    edited = materialize(_with_edits(stretches, costs), "conversation-edits")
-    return Repair(_repaired_turns(edited, turns), _audits(edited, faulted))
+    ordered = _in_order(turns)
+    stretches = materialize(_stretches(_with_faults(ordered)), "conversation-stretches")
+    edits = materialize(_best_edits(stretches, costs), "conversation-edits")
+    audits = _audits(stretches, edits, _gaps(ordered), costs)
+    return Repair(_repaired_turns(stretches, edits, turns), audits)
 
 
 def _described(turns: DataFrame) -> DataFrame:
@@ -79,30 +81,35 @@ def _described(turns: DataFrame) -> DataFrame:
     return plain.withColumn("digest", F.unhex(F.sha1("text")))
 
 
-def _with_faults(turns: DataFrame) -> DataFrame:
-    """Each distinct row in sequence, with its ``n_copies`` and the ``fault`` of the first copy."""
+def _in_order(turns: DataFrame) -> DataFrame:
+    """Each distinct row in sequence, with its ``n_copies``. Only tied rows bring their texts."""
     ending = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1)).alias("ending")
     counted = turns.groupBy(*_TURN, ending).agg(F.count("*").alias("n_copies"))
     counted = materialize(counted, "distinct-turns")
 
     slot = F.struct(*_SLOT)
     tied = Sieve(counted.groupBy(*_SLOT).count().where(F.col("count") > 1).select(slot))
-    tied_texts = tied.suspects(turns, slot).dropDuplicates(_TURN)
-    ordered = in_sequence(lookup(counted, tied_texts, _TURN, "left"), *_SLOT, "text").drop("text")
+    key = F.struct(*_TURN).alias("key")
+    tied_texts = tied.suspects(turns, slot).select(key, "text").dropDuplicates(["key"])
+    with_texts = attach(counted.select("*", key), materialize(tied_texts, "tied-turns"), "left")
+    return in_sequence(with_texts.drop("key"), *_SLOT, "text").drop("text")
+
 
-    content = ["conv_id", "role", "digest"]
-    firsts = ordered.groupBy(*content).agg(F.min("_seq").alias("first"), F.count("*").alias("n"))
+def _with_faults(ordered: DataFrame) -> DataFrame:
+    """Add the ``fault`` of each row's first copy."""
+    keyed = ordered.withColumn("key", F.struct("conv_id", "role", "digest"))
+    uses = keyed.groupBy("key").agg(F.min("_seq").alias("first"), F.count("*").alias("n_uses"))
+    repeated = materialize(uses.where(F.col("n_uses") > 1), "repeated-turns")
     fault = (
         F.when(F.col("ending") == "", "blank")
         .when(F.col("_seq") > F.col("first"), "duplicate")
         .when(~F.col("ending").isin(*".!?"), "truncated")
     )
-    dated = lookup(ordered, firsts.where(F.col("n") > 1), content, "left")
-    return dated.select(*_TURN, "_seq", "n_copies", fault.alias("fault"))
+    return attach(keyed, repeated, "left").withColumn("fault", fault)
 
 
 def _stretches(faulted: DataFrame) -> DataFrame:
-    """The ``rows`` of each stretch, their ``symbols``, and whether it ``is_last``.
+    """The ``rows`` of each stretch, and their ``symbols``.
 
     The further copies of a row get no symbol. They are deleted at once, which changes no choice.
     """
@@ -115,11 +122,8 @@ def _stretches(faulted: DataFrame) -> DataFrame:
 
     row = F.struct("_seq", "turn", "role", "digest", "n_copies", "fault")
     stretches = faulted.groupBy("conv_id", quantile_blocks()[-1].alias("stretch"))
-    last = F.max("stretch").over(Window.partitionBy("conv_id"))
-    ends = stretches.count().select(*_STRETCH, (F.col("stretch") == last).alias("is_last"))
     listed = stretches.agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    symbols = F.array_join(F.transform("rows", symbol), "")
-    return lookup(listed.withColumn("symbols", symbols), ends, _STRETCH)
+    return listed.withColumn("symbols", F.array_join(F.transform("rows", symbol), ""))
 
 
 def _initial(row: Column) -> Column:
@@ -150,28 +154,36 @@ def solve_signatures(signatures: DataFrame, costs: Costs) -> DataFrame:
     return by_ending.mapInArrow(solve, from_arrow_schema(_SOLVED))
 
 
-def _with_edits(stretches: DataFrame, costs: Costs) -> DataFrame:
-    """Add to each stretch the state of its ``entry``, and its ``cost`` and ``edits`` from there."""
+def _best_edits(stretches: DataFrame, costs: Costs) -> DataFrame:
+    """For each stretch the state of its ``entry``, and its ``cost`` and ``edits`` from there.
+
+    ``start`` is the number of repaired turns before it.
+    """
+    conversation = Window.partitionBy("conv_id")
+    in_order = conversation.orderBy("stretch")
+    placed = stretches.select(
+        *_STRETCH,
+        "symbols",
+        F.lead("stretch").over(in_order).isNull().alias("is_last"),
+        (F.count("*").over(conversation) == 1).alias("is_whole"),
+    )
     sinks = F.when(F.col("is_last"), F.lit([dawg.END])).otherwise(F.lit([*map(str, dawg.STATES)]))
-    ways = stretches.select(*_STRETCH, "symbols", F.explode(sinks).alias("sink"))
-    ways = ways.select(*_STRETCH, "sink", F.concat("symbols", "sink").alias("signature"))
+    ways = placed.withColumn("sink", F.explode(sinks))
+    ways = ways.withColumn("signature", F.concat("symbols", "sink"))
     solved = materialize(solve_signatures(ways.select("signature"), costs), "solved-signatures")
+    options = lookup(ways, solved, ["signature"])
 
-    long = stretches.where(~F.col("is_last")).select("conv_id").distinct()
-    opening = solved.where(F.col("entry") == dawg.START)
-    whole = lookup(lookup(ways, long, ["conv_id"], "left_anti"), opening, ["signature"])
-
-    way = [*_STRETCH, "entry", "sink"]
-    options = lookup(lookup(ways, long, ["conv_id"], "left_semi"), solved, ["signature"])
     # No audit of a stretch begins with another, so ties are settled within the stretch.
     rank = F.row_number().over(Window.partitionBy(*_STRETCH, "entry").orderBy("edits"))
-    ranked = options.select(*way, "cost", rank.alias("rank"))
+    way, partial = [*_STRETCH, "entry", "sink"], options.where(~F.col("is_whole"))
+    ranked = partial.select(*way, "cost", rank.alias("rank"))
     taken = ranked.groupBy("conv_id").applyInArrow(_cheapest_way, ranked.schema)
-    chosen = whole.unionByName(lookup(options, taken, way, "left_semi"))
+    whole = options.where(F.col("is_whole") & (F.col("entry") == dawg.START))
+    chosen = whole.unionByName(lookup(partial, taken, way, "left_semi"))
 
-    n_copies = F.aggregate("rows.n_copies", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    cost = F.col("cost") + costs.delete * (n_copies - F.size("rows"))
-    return lookup(stretches, chosen.drop("sink", "signature"), _STRETCH).withColumn("cost", cost)
+    n_turns = F.length(F.replace("edits", F.lit(dawg.DELETE)))
+    start = (F.sum(n_turns).over(in_order) - n_turns).alias("start")
+    return chosen.select(*_STRETCH, "entry", "cost", "edits", start)
 
 
 def _cheapest_way(options: pa.Table) -> pa.Table:
@@ -200,37 +212,51 @@ def _steps() -> Column:
     return F.regexp_extract_all("edits", F.lit(f"{dawg.INSERT}*+.?"), 0)
 
 
-def _audits(edited: DataFrame, faulted: DataFrame) -> DataFrame:
-    def with_copies(step: Column, row: Column) -> Column:
-        n_more = F.coalesce(row["n_copies"] - 1, F.lit(0)).cast("int")
+def _gaps(ordered: DataFrame) -> DataFrame:
+    gaps = F.try_subtract(F.max("turn"), F.min("turn")) - (F.count_distinct("turn") - 1)
+    counted = F.when(F.count("turn") > 0, gaps).otherwise(0)
+    return ordered.groupBy("conv_id").agg(counted.alias("gaps"))
+
+
+def _audits(stretches: DataFrame, edits: DataFrame, gaps: DataFrame, costs: Costs) -> DataFrame:
+    def n_rows_with(fault: str) -> Column:
+        def add(total: Column, row: Column) -> Column:
+            of_copies = F.when(row["fault"] == "blank", "blank").otherwise("duplicate")
+            n_copies = F.when(of_copies == fault, row["n_copies"] - 1).otherwise(0)
+            return total + row["fault"].eqNullSafe(fault).cast("bigint") + n_copies
+
+        return F.aggregate("rows", F.lit(0).cast("bigint"), add).alias(fault)
+
+    def with_copies(step: Column, n_copies: Column) -> Column:
+        n_more = F.coalesce(n_copies - 1, F.lit(0)).cast("int")
         return F.concat(step, F.repeat(F.lit(dawg.DELETE), n_more))
 
     def initials(row: Column) -> Column:
         return F.repeat(F.rpad(_initial(row), 1, " "), row["n_copies"].cast("int"))
 
-    # These two have a letter per row, and so are all that a conversation ever gathers.
-    letters = F.struct(
-        "stretch",
-        F.array_join(F.zip_with(_steps(), "rows", with_copies), "").alias("audit"),
+    described = stretches.select(
+        *_STRETCH,
+        *map(n_rows_with, FAULTS),
+        F.col("rows.n_copies"),
         F.array_join(F.transform("rows", initials), "").alias("roles"),
     )
-    joined = edited.groupBy("conv_id").agg(
-        F.sum("cost").alias("cost"), F.sort_array(F.collect_list(letters)).alias("letters")
+    audit = F.array_join(F.zip_with(_steps(), "n_copies", with_copies), "")
+    n_deleted_copies = (F.length("audit") - F.length("edits")).cast("bigint")
+    # The audit and the roles have a letter per row, and are all that a conversation ever gathers.
+    letters = F.sort_array(F.collect_list(F.struct("stretch", "audit", "roles")))
+    joined = (
+        lookup(described, edits, _STRETCH)
+        .withColumn("audit", audit)
+        .groupBy("conv_id")
+        .agg(
+            *(F.sum(fault).alias(fault) for fault in FAULTS),
+            F.sum(F.col("cost") + costs.delete * n_deleted_copies).alias("cost"),
+            letters.alias("letters"),
+        )
     )
     roles = F.array_join("letters.roles", "")
     n_legal = F.regexp_count(roles, F.lit("[sa](?=u)|u(?=a)"))
-
-    fault, n_copies = F.col("fault"), F.col("n_copies")
-    is_blank = fault.eqNullSafe("blank")
-    n_repeats = n_copies - (~fault.eqNullSafe("duplicate")).cast("bigint")
-    gaps = F.try_subtract(F.max("turn"), F.min("turn")) - (F.count_distinct("turn") - 1)
-    counts = faulted.groupBy("conv_id").agg(
-        F.when(F.count("turn") > 0, gaps).otherwise(0).alias("gaps"),
-        F.sum(F.when(is_blank, n_copies).otherwise(0)).alias("blank"),
-        F.sum(F.when(is_blank, 0).otherwise(n_repeats)).alias("duplicate"),
-        F.count_if(fault == "truncated").alias("truncated"),
-    )
-    return lookup(counts, joined, ["conv_id"]).select(
+    return lookup(joined, gaps, ["conv_id"]).select(
         "conv_id",
         "gaps",
         *FAULTS,
@@ -240,33 +266,28 @@ def _audits(edited: DataFrame, faulted: DataFrame) -> DataFrame:
     )
 
 
-def _repaired_turns(edited: DataFrame, turns: DataFrame) -> DataFrame:
+def _repaired_turns(stretches: DataFrame, edits: DataFrame, turns: DataFrame) -> DataFrame:
     def results(step: Column, row: Column) -> Column:
         def result(edit: Column) -> Column:
             return F.struct(edit.alias("edit"), F.when(edit != dawg.INSERT, row).alias("row"))
 
         return F.transform(F.regexp_extract_all(step, F.lit(f"[^{dawg.DELETE}]"), 0), result)
 
-    n_results = F.length(F.replace("edits", F.lit(dawg.DELETE)))
-    in_order = Window.partitionBy("conv_id").orderBy("stretch")
-    starts = edited.select(*_STRETCH, (F.sum(n_results).over(in_order) - n_results).alias("start"))
-    listed = edited.withColumn("results", F.flatten(F.zip_with(_steps(), "rows", results)))
+    all_results = F.flatten(F.zip_with(_steps(), "rows", results))
+    listed = lookup(stretches, edits, _STRETCH).withColumn("results", all_results)
 
     # From the state of entry on, user and assistant alternate. A system turn stands for the latter.
     first = F.get("results", 0)
     has_system = ((first["edit"] == dawg.KEEP) & (_initial(first["row"]) == "s")).eqNullSafe(True)
     phase = ((F.col("entry") == dawg.AFTER_USER) | has_system).cast("int").alias("phase")
     due = F.when((F.col("at") + F.col("phase")) % 2 == 0, "user").otherwise("assistant")
-    placed = (
-        lookup(listed, starts, _STRETCH)
-        .select("conv_id", "start", phase, F.posexplode("results").alias("at", "result"))
-        .select(
-            "conv_id",
-            *(f"result.row.{name}" for name in _TURN[1:]),
-            (F.col("start") + F.col("at")).alias("place"),
-            due.alias("due"),
-            "result.edit",
-        )
+    each = F.posexplode("results").alias("at", "result")
+    placed = listed.select("conv_id", "start", phase, each).select(
+        "conv_id",
+        *(f"result.row.{name}" for name in _TURN[1:]),
+        (F.col("start") + F.col("at")).alias("place"),
+        due.alias("due"),
+        "result.edit",
     )
     # One shuffle serves both to drop the copies of a text and to join it.
     key = F.struct(*_TURN).alias("key")
