@@ -24,6 +24,9 @@ _BITS_PER_PASS = 8
 # One page of the directory serves buckets that differ by less than this in depth.
 _BITS_PER_PAGE = 6
 
+# A task writes about this many bytes of small shards, or one large shard.
+_TASK_BYTES = 256 * 2**20
+
 
 def _leading_bits(value: Column, n_bits: Column | int, of: int = _HASH_BITS) -> Column:
     shifted = F.call_function("shiftrightunsigned", value, of - F.lit(n_bits))
@@ -93,7 +96,10 @@ def find_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def assign_shards(rows: DataFrame, key: Column, max_bytes: int) -> DataFrame:
-    """Each row as a JSON ``line``, with the ``shard`` that it goes to; see :func:`write_shards`."""
+    """Each row as a JSON ``line``, gathered by the ``shard`` it goes to; see :func:`write_shards`.
+
+    The number of tasks grows with that of the buckets.
+    """
     if max_bytes < 1:
         raise ValueError("A shard must be allowed at least one byte.")
     line = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
@@ -108,10 +114,13 @@ def assign_shards(rows: DataFrame, key: Column, max_bytes: int) -> DataFrame:
     buckets = split_buckets(lines, max_bytes)
     bits = F.lpad(F.bin("bucket.prefix"), F.col("bucket.depth"), "0")
     placed = find_buckets(lines, buckets).withColumn("shard", F.concat(F.lit("h"), bits))
-    if buckets.where("overflows").isEmpty():
-        return placed.select("shard", "line")
-    chained = _overflow_shards(placed.where(F.col("bucket.overflows")), max_bytes)
-    return placed.where(~F.col("bucket.overflows")).select("shard", "line").union(chained)
+    n_buckets, n_overflowing = buckets.agg(F.count("*"), F.count_if("overflows")).first()
+    if n_overflowing:
+        chained = _overflow_shards(placed.where(F.col("bucket.overflows")), max_bytes)
+        placed = placed.where(~F.col("bucket.overflows")).select("shard", "line").union(chained)
+    n_tasks = min(n_buckets * max_bytes // _TASK_BYTES, n_buckets)
+    n_tasks = max(n_tasks, shuffle_partitions(rows.sparkSession))
+    return placed.select("shard", "line").repartition(n_tasks, "shard")
 
 
 def _overflow_shards(placed: DataFrame, max_bytes: int) -> DataFrame:
@@ -142,8 +151,7 @@ def write_shards(rows: DataFrame, folder: str, key: Column, max_bytes: int = 256
     that exceeds the limit makes a larger shard, which it has to itself. All columns are written,
     whatever their names, and an empty table gives a folder without shards.
     """
-    assigned = assign_shards(rows, key, max_bytes)
-    gathered = assigned.repartition(shuffle_partitions(rows.sparkSession), "shard")
+    gathered = assign_shards(rows, key, max_bytes)
     writer = gathered.write.partitionBy("shard").option("zlib.compress.level", "BEST_SPEED")
     writer.text(folder, compression="gzip")
 

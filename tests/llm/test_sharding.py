@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from sheafline.llm import sharding
 from sheafline.llm.sharding import find_buckets, split_buckets, write_shards
 from tests.llm.corpus import prose
 from tests.support.compare import assert_same_rows
@@ -57,3 +58,10 @@ def test_growth_moves_rows_only_into_halves_of_their_shard(spark, tmp_path):
     before, after = places(1000), places(1100)
     assert all(after[line].startswith(name) for line, name in before.items())
     assert 0 < sum(after[line] != name for line, name in before.items()) < 600
+
+
+def test_the_tasks_grow_in_number_with_the_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_TASK_BYTES", 2000)
+    assigned = sharding.assign_shards(spark.range(10_000), F.col("id"), max_bytes=1000)
+    n_shards = assigned.select("shard").distinct().count()
+    assert assigned.rdd.getNumPartitions() == n_shards // 2 > 50
