@@ -7,7 +7,7 @@ instalment, with the files of the folders that it listed. Only the earlier listi
 have changed are read, to tell their new files from the known ones.
 
 So a call costs one look at each folder's time, and otherwise only what has changed. Object stores
-keep no such times. There every folder is listed each time, and the result is the same.
+keep no such times. There the stamps of :mod:`sheafline.sources.landing` take their place.
 """
 
 from collections.abc import Iterator
@@ -33,7 +33,8 @@ def instalments(
 
     An instalment counts as taken when the next is asked for. If the caller stops before that, the
     next call first gives the same number and the same responses again. Only the very first may be
-    empty. Set ``list_all`` where folder times cannot be trusted, as on a mounted object store.
+    empty. Set ``list_all`` where folder times cannot be trusted, as on a mounted object store, or
+    where files may have been added to a folder without renewing its stamp.
     """
     listings, saved = f"{state_dir}/listings", f"{state_dir}/positions"
     is_repeat = True

@@ -6,12 +6,17 @@ Values are form-encoded. One that is too long for a folder name goes on in folde
 ``~``. From response 100,000 on, the files lie in one subfolder per 100,000 ids, so that no folder
 is too large for one task to list.
 
+An object store does not tell when a folder last changed. There, whoever lands files then writes a
+*stamp*, a file ``_STAMP`` with some content that it never had before, to their folders and to all
+folders above them. A folder that has no stamp is listed every time.
+
 Executors list, read and write the files through Arrow's file systems. Spark's own file sources will
 not do here: they skip empty files, although an empty body is a response too, and they gather the
 names of all files in one process. The task functions are closures, so that they travel with their
 tasks and the executors need not import this package.
 """
 
+import hashlib
 import time
 import uuid
 from collections.abc import Iterator
@@ -34,12 +39,15 @@ _FILE_NAME = r"/(-?[0-9]+)-(-?[0-9]+)\.xml\z"
 _BATCH_BYTES = 32 * 2**20
 
 # The file systems on which a folder's time changes whenever an entry is added to it.
-_DATED_FOLDERS = ("local", "hdfs")
+_DATED_SCHEMES = ("file:", "hdfs:", "viewfs:")
+
+_STAMP = "_STAMP"
 
 # The longest tick, in nanoseconds, of a file system's clock with and without fractions of a second.
 _FINE_TICK, _COARSE_TICK = 50 * 10**6, 2 * 10**9
 
-# A file has a name. A folder has none, and once it is listed it may have the time it was modified.
+# A file has a name. A folder has none, and once it is listed it may have the time it was modified,
+# or in place of that a digest of its stamp.
 ENTRY_FIELDS = "folder string, name string, modified bigint, is_listed boolean"
 
 Batches = Iterator[pa.RecordBatch]
@@ -49,7 +57,7 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     """Write each response's body as one UTF-8 file, an empty one for null.
 
     A file gets its name only once it is whole, so a task may be lost or run twice, and copies of a
-    response give one file.
+    response give one file. On an object store, each folder is stamped once all files are there.
     """
     uri = _arrow_uri(responses.sparkSession, folder)
 
@@ -69,7 +77,9 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     files = responses.select(
         _landing_path().alias("path"), null_to_empty("body").cast("binary").alias("content")
     )
-    files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    landed = files.mapInArrow(write, "path string")
+    finished = landed if uri.startswith(_DATED_SCHEMES) else _stamped(_folders_above(landed), uri)
+    finished.write.format("noop").mode("append").save()
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +95,7 @@ def list_entries(spark: SparkSession, folder: str, positions: DataFrame | None =
     """The folders below a landing folder and their files, with the :data:`ENTRY_FIELDS`.
 
     ``positions`` tells for each ``folder`` that was listed before when it had been ``modified``. If
-    that is still so, it is left out with its files, at the cost of one look at its time.
+    that is still so, it is left out with its files, at the cost of one look at its time or stamp.
     """
     uri = _arrow_uri(spark, folder)
     top = spark.range(1, numPartitions=1).selectExpr("'' AS folder", "bigint(NULL) AS modified")
@@ -137,6 +147,28 @@ def _landing_path() -> Column:
     )
 
 
+def _folders_above(files: DataFrame) -> DataFrame:
+    """Each ``folder`` on the way to a ``path``, once. It ends in a slash, except for the top."""
+    steps = F.regexp_extract_all("path", F.lit("[^/]*/"), 0)
+    depths = F.sequence(F.lit(0), F.size(steps))
+    ways = F.transform(depths, lambda depth: F.array_join(F.slice(steps, 1, depth), ""))
+    return files.select(F.explode(ways).alias("folder")).distinct()
+
+
+def _stamped(folders: DataFrame, uri: str) -> DataFrame:
+    """The folders, each after it has got a new stamp."""
+
+    def stamp(batches: Batches) -> Batches:
+        file_system, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for folder in batch["folder"].to_pylist():
+                with file_system.open_output_stream(f"{root}/{folder}{_STAMP}") as file:
+                    file.write(uuid.uuid4().hex.encode())
+            yield batch
+
+    return _spread(folders, "folder").mapInArrow(stamp, "folder string")
+
+
 def _spread(entries: DataFrame, *key: str) -> DataFrame:
     return entries.repartition(shuffle_partitions(entries.sparkSession), *key)
 
@@ -149,22 +181,32 @@ def _descend(entries: DataFrame, uri: str, levels: int | None = None) -> DataFra
 
         def time_of(folder: str) -> int | None:
             """When a folder last changed; None unless any further change will give another time."""
-            if file_system.type_name not in _DATED_FOLDERS:
-                return None
             now, modified = time.time_ns(), file_system.get_file_info(root + folder).mtime_ns
             if not modified:
                 return None
             tick = _FINE_TICK if modified % 10**9 else _COARSE_TICK
             return modified if now - modified > tick else None
 
+        def stamp_of(folder: str) -> int | None:
+            """A digest of the folder's stamp; None if it has none or an empty one."""
+            try:
+                with file_system.open_input_stream(f"{root}{folder}/{_STAMP}") as file:
+                    stamp = file.read()
+            except FileNotFoundError:
+                return None
+            digest = hashlib.sha256(stamp).digest()[:8]
+            return int.from_bytes(digest, "big", signed=True) if stamp else None
+
         def below(folder: str, depth: int, saved: int | None = None) -> Iterator[tuple]:
             # The time is taken first, so that a file which lands during the listing changes it.
-            modified = time_of(folder)
+            modified = time_of(folder) if is_dated else stamp_of(folder)
             if modified is not None and modified == saved:
                 return
             yield folder, None, modified, True
             selector = fs.FileSelector(root + folder, allow_not_found=True)
             for child in file_system.get_file_info(selector):
+                if child.base_name == _STAMP:
+                    continue
                 if child.is_file:
                     yield folder, child.base_name, None, True
                 elif depth == levels:
@@ -179,6 +221,7 @@ def _descend(entries: DataFrame, uri: str, levels: int | None = None) -> DataFra
             while chunk := list(islice(found, 10_000)):
                 yield pa.record_batch(list(zip(*chunk, strict=True)), schema)
 
+    is_dated = uri.startswith(_DATED_SCHEMES)
     schema = to_arrow_schema(StructType.fromDDL(ENTRY_FIELDS))
     return _spread(entries, "folder", "name").mapInArrow(list_folders, ENTRY_FIELDS)
 
