@@ -1,8 +1,9 @@
 """Jobs that write the paper store. Each returns what it has written, as read back.
 
 Beside the store lies ``deleted_papers``, so that no later merge revives a paper from an old record.
-A merge whose output folder is its input folder writes only the sets that it has changes for. With
-``rewrite`` it writes all, after which the store needs none of its earlier versions.
+A merge whose output folder is its input folder writes only the sets that it has changes for, and of
+a large set only the files that hold those papers. With ``rewrite`` it writes all, after which the
+store needs none of its earlier versions.
 """
 
 from functools import partial
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sheafline.functions.text import is_blank
 from sheafline.operators import bodies, store
-from sheafline.operators.papers import PAPER_CONTENT
+from sheafline.operators.papers import PAPER_CONTENT, PAPER_KEY
 from sheafline.protocol import RAW_FORMAT
 from sheafline.session import full_uri
 from sheafline.sources.documents import as_documents, read_documents
@@ -23,7 +24,7 @@ from sheafline.sources.published import (
     read_or_empty,
     side_by_side,
 )
-from sheafline.sources.revisions import Revision, touched_folders
+from sheafline.sources.revisions import Revision
 from sheafline.sources.scratch import materialize
 from sheafline.sources.tables import read_table
 
@@ -40,14 +41,17 @@ def _merge(
     spark = outputs.spark
     in_place = not rewrite and full_uri(spark, sf_dir) == full_uri(spark, outputs.folder)
 
-    def revision(name: str, whole: DataFrame, cause: DataFrame) -> Revision:
-        touched = touched_folders(cause, PARQUET_BY_SET) if in_place else None
-        return Revision(whole, outputs.path(name), PARQUET_BY_SET, touched)
+    def revision(name: str, whole: DataFrame, keys: DataFrame | None) -> Revision:
+        return Revision(whole, outputs.path(name), PARQUET_BY_SET, keys)
 
+    changing, going = (
+        materialize(rows.select(*PAPER_KEY), "changing-papers") if in_place else None
+        for rows in (changes, gone)
+    )
     deletions = read_or_empty(spark, f"{sf_dir}/deleted_papers", store.DELETION_FIELDS)
-    papers = revision("stored_papers", read_table(spark, sf_dir, "stored_papers"), changes)
-    deleted = revision("deleted_papers", deletions, gone)
-    in_force = store.not_outdated(changes, revision("deleted_papers", deletions, changes).rows)
+    papers = revision("stored_papers", read_table(spark, sf_dir, "stored_papers"), changing)
+    deleted = revision("deleted_papers", deletions, going)
+    in_force = store.not_outdated(changes, revision("deleted_papers", deletions, changing).rows)
     merged, _ = side_by_side(
         spark,
         partial(papers.publish, store.apply_changes(papers.rows, in_force)),

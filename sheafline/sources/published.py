@@ -6,7 +6,7 @@ nothing half-written in view, the old version stays readable until the new one i
 replaces its earlier output. Nothing is ever overwritten or deleted.
 
 A version that changes only some of a table need not write the rest again. It has a *note* that
-lists the table's ``parts``, which may be folders of earlier versions.
+lists the table's ``parts``, which may be folders or files of earlier versions.
 """
 
 import json
@@ -92,7 +92,7 @@ class Version:
 
     @property
     def parts(self) -> list[str]:
-        """The folders, below the table's, that hold its rows. These must not be expired."""
+        """The folders or files, below the table, that hold its rows. These must not be expired."""
         return self.note.get("parts") or [self.name]
 
     def read(

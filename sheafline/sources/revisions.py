@@ -1,65 +1,93 @@
-"""Changing a published table by writing only the folders in which something changes."""
+"""Changing a published table by writing only the files in which something changes."""
 
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheafline.operators.skew import lookup
 from sheafline.session import hadoop_path
 from sheafline.sources import published
 from sheafline.sources.published import Layout, Version
 
+# Smaller files are written again whenever their folder changes, so that they do not pile up.
+SMALL_FILE_BYTES = 8 * 2**20
+
 # Spark's name for the folder of the rows that have no value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def touched_folders(changes: DataFrame, layout: Layout) -> set[str]:
-    """The folders to which these rows belong. They are no more than a read of the table lists."""
-    name = F.coalesce(published.folder_name(F.col(layout.folder_column)), F.lit(_NO_VALUE))
-    return {folder for (folder,) in changes.select(name).distinct().collect()}
-
-
 class Revision:
-    """The next version of a table whose rows are now ``whole``, if only ``touched`` folders change.
+    """The next version of a table whose rows are now ``whole``, if only these ``keys`` change.
 
-    ``rows`` are those that have to be published again, changed or not. The ``untouched`` ones are
-    neither read nor written: the new version names their folders as its parts. All rows are to be
-    published if no folders are named, or if the table does not lie in such folders yet.
+    ``rows`` are those that have to be published again, changed or not. In the folders of the keys,
+    they are the small files and the files that hold a key, so that a huge folder is written only in
+    part. The ``untouched`` rows stay where they are: the new version names their folders or files
+    as its parts. All rows are to be published if ``keys`` is ``None``, or if the table does not lie
+    in the layout's folders yet.
     """
 
-    def __init__(self, whole: DataFrame, table: str, layout: Layout, touched: set[str] | None):
+    def __init__(self, whole: DataFrame, table: str, layout: Layout, keys: DataFrame | None):
         spark, self._table, self._layout = whole.sparkSession, table, layout
-        base = None if touched is None else published.current_version(spark, table)
-        folders = _folders_of(spark, base, layout) if base else {}
-        self._kept = [part for name, part in folders.items() if name not in touched]
-        self.rows, self.untouched = whole, whole.where(F.lit(False))
-        if self._kept:
-            changing = [part for name, part in folders.items() if name in touched]
-            self.rows, self.untouched = (
-                base.read(spark, whole.schema, parts=parts).select(*whole.columns)
-                for parts in (changing, self._kept)
-            )
+        self.rows, self.untouched, self._kept = whole, whole.where(F.lit(False)), []
+        base = None if keys is None else published.current_version(spark, table)
+        parts = _parts_of(spark, base, layout) if base else []
+        if not parts:
+            return
+
+        touched = _folders_of(keys, layout)
+        near = base.read(spark, whole.schema, parts=[p for p in parts if _folder_of(p) in touched])
+        files = set(map(_as_part, near.inputFiles()))
+        spared = _large_files_without(near, keys) if files else set()
+        self._kept = [*(part for part in parts if _folder_of(part) not in touched), *spared]
+        self.rows, self.untouched = (
+            base.read(spark, whole.schema, parts=sorted(chosen)).select(*whole.columns)
+            for chosen in (files - spared, self._kept)
+        )
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace :attr:`rows` by these in one step, and return them as read back.
 
-        They must belong to the touched folders. One of those that gets no row leaves the table.
+        Beside those rows they may hold only the changing keys. A folder that is left without a row
+        leaves the table.
         """
         if not self._kept:
             return published.publish(rows, self._table, self._layout)
         spark = rows.sparkSession
         version = published.new_version(self._table, published.next_number(spark, self._table))
         published.write_files(rows, version.folder, self._layout)
-        written = _folders_of(spark, version, self._layout).values()
+        written = _parts_of(spark, version, self._layout)
         published.seal(spark, version, parts=sorted([*self._kept, *written]))
         return version.read(spark, rows.schema).select(*rows.columns)
 
 
-def _folders_of(spark: SparkSession, version: Version, layout: Layout) -> dict[str, str]:
-    """For each value of the layout's label, the part of the table that is its folder."""
-    parts = version.note.get("parts")
-    if parts is None:
-        file_system, pattern = hadoop_path(spark, f"{version.folder}/{layout.folder_label}=*")
-        found = file_system.globStatus(pattern) or []
-        parts = [f"{version.name}/{folder.getPath().getName()}" for folder in found]
-    return {unquote(part.partition("=")[2]): part for part in parts}
+def _folders_of(keys: DataFrame, layout: Layout) -> set[str]:
+    """The folders to which these keys belong. They are no more than a read of the table lists."""
+    name = F.coalesce(published.folder_name(F.col(layout.folder_column)), F.lit(_NO_VALUE))
+    return {folder for (folder,) in keys.select(name).distinct().collect()}
+
+
+def _large_files_without(scan: DataFrame, keys: DataFrame) -> set[str]:
+    """The large files of a scan that hold none of the keys. Only their key columns are read."""
+    large = scan.where(F.col("_metadata.file_size") >= SMALL_FILE_BYTES)
+    stored = large.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+    holding = lookup(stored, keys, keys.columns, "left_semi").select("_file").distinct()
+    others = stored.select("_file").distinct().join(holding, "_file", "left_anti")
+    return {_as_part(uri) for (uri,) in others.collect()}
+
+
+def _parts_of(spark: SparkSession, version: Version, layout: Layout) -> list[str]:
+    """The parts of a version, each ``VERSION/LABEL=VALUE`` or one file in such a folder."""
+    if "parts" in version.note:
+        return version.note["parts"]
+    file_system, pattern = hadoop_path(spark, f"{version.folder}/{layout.folder_label}=*")
+    found = file_system.globStatus(pattern) or []
+    return [f"{version.name}/{folder.getPath().getName()}" for folder in found]
+
+
+def _as_part(file_uri: str) -> str:
+    return "/".join(map(unquote, file_uri.split("/")[-3:]))
+
+
+def _folder_of(part: str) -> str:
+    return unquote(part.partition("=")[2].partition("/")[0])

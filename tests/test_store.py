@@ -1,4 +1,4 @@
-"""Merging into a store in place, which writes only the sets that change."""
+"""Merging into a store in place, which writes only the sets and files that change."""
 
 from pathlib import Path
 
@@ -6,7 +6,7 @@ import pytest
 
 from sheafline.plans.store import jobs
 from sheafline.registry import sql_definition
-from sheafline.sources import published
+from sheafline.sources import published, revisions
 from sheafline.sources.tables import read_table
 from tests.support.compare import assert_same_rows, run_sql, table_rows
 from tests.support.tables import write_tables
@@ -60,6 +60,39 @@ def test_changing_one_paper_writes_only_its_sets(merge, last_written):
     assert last_written() == []
 
 
+@pytest.fixture
+def large_files(settings, monkeypatch):
+    """Have sets written in files of five rows, all of which count as large."""
+    monkeypatch.setattr(revisions, "SMALL_FILE_BYTES", 0)
+    with settings({"spark.sql.files.maxRecordsPerFile": "5"}):
+        yield
+
+
+def test_a_hot_set_is_written_only_in_the_files_that_change(
+    spark, merge, tmp_path, large_files, monkeypatch
+):
+    def n_written():
+        folder = published.current_folder(spark, f"{tmp_path}/stored_papers")
+        return spark.read.schema("paper_id string").parquet(folder).count()
+
+    hot = "{hot}:50%"
+    before = merge(*((str(paper), hot, "2024-01-01", "old") for paper in range(40)))
+    expected = dict.fromkeys(before, ("kept", "old"))
+
+    merged = merge(("7", hot, "2024-02-02", "new"), ("40", hot, "2024-02-02", "new"))
+    assert n_written() == 5 + 1
+    assert merged == expected | {("7", hot): ("replaced", "new"), ("40", hot): ("inserted", "new")}
+
+    merged = merge(("7", hot, "2024-03-03", None))
+    assert n_written() < 5
+    assert merged.keys() == {*expected, ("40", hot)} - {("7", hot)}
+
+    # Small files are gathered again as soon as their set changes.
+    monkeypatch.setattr(revisions, "SMALL_FILE_BYTES", 2**20)
+    assert merge(("7", hot, "2024-02-02", "outdated")).keys() == merged.keys()
+    assert n_written() == 40
+
+
 def test_an_emptied_set_leaves_the_store_and_its_deletions_last(merge, last_written):
     assert ("1", "a") not in merge(("1", "a", "2025-01-01", None))
     assert ("1", "007") not in merge(("1", "007", "2025-01-01", None))
@@ -99,3 +132,16 @@ def test_a_merge_of_some_sets_equals_that_of_the_whole_store(spark, messy_dir, t
     expected = run_sql(sql_definition(jobs.merge_paper_store), folder)
     assert_same_rows(jobs.merge_paper_store(spark, folder, folder), expected)
     assert published.current_version(spark, f"{folder}/stored_papers").note
+
+
+def test_a_merge_of_some_files_equals_that_of_the_whole_store(
+    spark, messy_dir, tmp_path, large_files
+):
+    stored, records = (table_rows(messy_dir, t) for t in ("stored_papers", "harvested_records"))
+    folder = write_tables(tmp_path, stored_papers=stored, harvested_records=[])
+    jobs.merge_paper_store(spark, folder, folder)
+    write_tables(tmp_path, harvested_records=records[:: len(records) // 25])
+    expected = run_sql(sql_definition(jobs.merge_paper_store), folder)
+    assert_same_rows(jobs.merge_paper_store(spark, folder, folder), expected)
+    parts = published.current_version(spark, f"{folder}/stored_papers").parts
+    assert any(part.endswith(".parquet") for part in parts)
