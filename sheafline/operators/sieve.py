@@ -63,6 +63,15 @@ def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
     return repeated.others(rows, key).union(repeated.suspects(rows, key).dropDuplicates([row_id]))
 
 
+def within_range_of(known: DataFrame, rows: DataFrame, row_id: str) -> DataFrame:
+    """The known rows with ids from the least to the greatest of ``rows``. No other can match one.
+
+    The bounds reach the scan. Where ids rise with time, it thus skips what earlier loads wrote.
+    """
+    least, greatest = rows.agg(F.min(row_id), F.max(row_id)).first()
+    return known.where(F.col(row_id).between(least, greatest))
+
+
 def thinned_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key and Arrow batch, which thins out a flood of copies where it is read."""
     key = list(key)

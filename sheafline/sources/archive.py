@@ -2,7 +2,8 @@
 
 A row is shuffled once in its life, on its way in. That one shuffle drops its copies, brings it to
 the bucket whose ids tell whether it is known, and lays it out for writing. The archived ids are
-read where they lie. Readers then need neither a filter nor a shuffle, whatever the log's size.
+read where they lie, and only within the range of the arriving ones. Readers then need neither a
+filter nor a shuffle, whatever the log's size.
 """
 
 import uuid
@@ -11,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheafline.operators.sieve import thinned_out
+from sheafline.operators.sieve import thinned_out, within_range_of
 from sheafline.session import hadoop_path, shuffle_partitions
 from sheafline.sources import published
 from sheafline.sources.published import Version
@@ -34,7 +35,7 @@ def add_to_archive(
     # Each task drops its own copies first, so that a flood of them does not fill one bucket.
     new = thinned_out(rows, [row_id]).repartition(n_buckets, row_id).dropDuplicates([row_id])
     if base:
-        known = _bucketed_ids(spark, base, row_id)
+        known = within_range_of(_bucketed_ids(spark, base, row_id), rows, row_id)
         new = new.join(known.hint("merge"), row_id, "left_anti")
 
     version = published.new_version(table, published.next_number(spark, table))

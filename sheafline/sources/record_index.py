@@ -20,7 +20,7 @@ from sheafline.functions.sets import lineage
 from sheafline.functions.text import cleaned
 from sheafline.functions.times import day_of
 from sheafline.operators.selection import within_days
-from sheafline.operators.sieve import Sieve
+from sheafline.operators.sieve import Sieve, within_range_of
 from sheafline.operators.skew import lookup
 from sheafline.sources import published
 from sheafline.sources.published import Layout
@@ -70,6 +70,7 @@ class RecordIndex:
     ) -> None:
         if base := published.current_version(self._spark, table):
             indexed = base.read(self._spark, "delivery_id bigint").select("delivery_id")
+            indexed = within_range_of(indexed, dated, "delivery_id")
             missing = dated.select("delivery_id").join(indexed, "delivery_id", "left_anti")
             likely = Sieve(missing).suspects(dated, F.col("delivery_id"))
             dated = likely.join(missing, "delivery_id", "left_semi")

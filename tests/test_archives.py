@@ -5,6 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from sheafline.operators.sieve import within_range_of
 from sheafline.plans.decoding.jobs import archive_responses, extract_records
 from sheafline.plans.records import jobs
 from sheafline.registry import sql_definition
@@ -67,6 +68,23 @@ def test_the_archived_ids_meet_the_new_ones_where_they_lie(spark, archive_dir):
     assert "Bucketed: true" in plan
 
 
+def test_a_load_reads_only_the_archived_ids_in_its_own_range(spark, tmp_path, monkeypatch):
+    def watched(*arguments):
+        n_read.append(rows_scanned(within_range_of(*arguments)))
+        return within_range_of(*arguments)
+
+    n_read = []
+    monkeypatch.setattr(archive, "within_range_of", watched)
+    # Each load repeats the last ten ids of the one before.
+    for first in range(0, 400, 100):
+        held = archive.add_to_archive(spark.range(first, first + 110), str(tmp_path), "id", 2)
+    assert sorted(row.id for row in held.collect()) == list(range(410))
+    assert n_read == [110, 100, 100]
+
+    monkeypatch.undo()
+    assert archive.add_to_archive(spark.range(0), str(tmp_path), "id").count() == 410
+
+
 def test_another_table_is_not_taken_for_an_archive(spark, messy_dir, tmp_path):
     publish(spark.range(1), f"{tmp_path}/responses")
     with pytest.raises(ValueError, match="no archive"):
