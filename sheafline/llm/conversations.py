@@ -5,6 +5,9 @@ which an ordinary conversation has one. The distinct signatures of all stretches
 word graph (:mod:`sheafline.llm.dawg`), which is dealt to the tasks by ranges of endings. A stretch
 that others follow is solved for each state in which it might end, and the cheapest way through a
 conversation is then found from those costs alone.
+
+The texts move only to meet their edits: those of a short conversation together, and those of a long
+one turn by turn, so that it is spread over many tasks.
 """
 
 import math
@@ -32,6 +35,9 @@ _SLOT = ["conv_id", "turn", "role"]
 _TURN = [*_SLOT, "digest"]
 _STRETCH = ["conv_id", "stretch"]
 
+# A conversation is gathered in one row only if it is one stretch of at most so many bytes.
+_GATHERED_BYTES = 2**20
+
 _SOLVED = pa.schema(
     {"signature": pa.string(), "entry": pa.int32(), "cost": pa.int64(), "edits": pa.string()}
 )
@@ -41,17 +47,27 @@ _SOLVED = pa.schema(
 class Repair:
     """The result of :func:`repair_conversations`.
 
-    ``turns`` are the repaired conversations: ``conv_id``, ``turn`` counted anew from 0, ``role``,
-    ``text``, the ``edit`` that gave the row (K, R or I) and the ``source_turn`` that it was.
+    :attr:`turns` are the repaired conversations. Each is either among the ``gathered`` ones, as a
+    row of bounded size with ``conv_id`` and the list of its ``turns``, or else ``scattered``, with
+    a row per turn. Work on whole conversations needs no further shuffle for the former.
 
     ``audits`` has a row per conversation: ``gaps`` (turn numbers missing between the first and the
     last), the number of rows with each of the :data:`FAULTS`, ``illegal`` (neighbours whose roles
     may not follow each other), the ``cost``, and the ``audit``, one letter per edit in order.
     """
 
-    turns: DataFrame
+    gathered: DataFrame
+    scattered: DataFrame
     audits: DataFrame
 
+    @property
+    def turns(self) -> DataFrame:
+        """A row per repaired turn, with the ``edit`` that gave it (K, R or I).
+
+        It has ``conv_id``, ``turn`` counted anew from 0, ``role``, ``text`` and ``source_turn``.
+        """
+        return self.gathered.select("conv_id", F.inline("turns")).unionByName(self.scattered)
+
 
 def repair_conversations(turns: DataFrame, costs: Costs = Costs()) -> Repair:
     """Make each conversation an optional system turn and then pairs of user and assistant.
@@ -71,8 +87,13 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs()) -> Repair:
     ordered = _in_order(turns)
     stretches = materialize(_stretches(_with_faults(ordered)), "conversation-stretches")
     edits = materialize(_best_edits(stretches, costs), "conversation-edits")
-    audits = _audits(stretches, edits, _gaps(ordered), costs)
-    return Repair(_repaired_turns(stretches, edits, turns), audits)
+    whose = F.struct("conv_id")
+    long = Sieve(materialize(_too_long_to_gather(stretches), "long-conversations").select(whose))
+    return Repair(
+        _gathered_turns(long.others(turns, whose), edits),
+        _scattered_turns(*(long.suspects(rows, whose) for rows in (turns, stretches, edits))),
+        _audits(stretches, edits, _gaps(ordered), costs),
+    )
 
 
 def _described(turns: DataFrame) -> DataFrame:
@@ -84,7 +105,8 @@ def _described(turns: DataFrame) -> DataFrame:
 def _in_order(turns: DataFrame) -> DataFrame:
     """Each distinct row in sequence, with its ``n_copies``. Only tied rows bring their texts."""
     ending = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1)).alias("ending")
-    counted = turns.groupBy(*_TURN, ending).agg(F.count("*").alias("n_copies"))
+    n_bytes = F.max(F.octet_length("role").cast("bigint") + F.octet_length("text")).alias("n_bytes")
+    counted = turns.groupBy(*_TURN, ending).agg(F.count("*").alias("n_copies"), n_bytes)
     counted = materialize(counted, "distinct-turns")
 
     slot = F.struct(*_SLOT)
@@ -109,7 +131,7 @@ def _with_faults(ordered: DataFrame) -> DataFrame:
 
 
 def _stretches(faulted: DataFrame) -> DataFrame:
-    """The ``rows`` of each stretch, and their ``symbols``.
+    """The ``rows`` of each stretch, their ``symbols`` and their ``n_bytes``.
 
     The further copies of a row get no symbol. They are deleted at once, which changes no choice.
     """
@@ -122,7 +144,8 @@ def _stretches(faulted: DataFrame) -> DataFrame:
 
     row = F.struct("_seq", "turn", "role", "digest", "n_copies", "fault")
     stretches = faulted.groupBy("conv_id", quantile_blocks()[-1].alias("stretch"))
-    listed = stretches.agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    rows = F.sort_array(F.collect_list(row)).alias("rows")
+    listed = stretches.agg(rows, F.sum("n_bytes").alias("n_bytes"))
     return listed.withColumn("symbols", F.array_join(F.transform("rows", symbol), ""))
 
 
@@ -266,40 +289,63 @@ def _audits(stretches: DataFrame, edits: DataFrame, gaps: DataFrame, costs: Cost
     )
 
 
-def _repaired_turns(stretches: DataFrame, edits: DataFrame, turns: DataFrame) -> DataFrame:
+def _too_long_to_gather(stretches: DataFrame) -> DataFrame:
+    """The ids of the conversations with several stretches or many bytes, and the null id."""
+    is_long = (F.count("*") > 1) | (F.sum("n_bytes") > _GATHERED_BYTES)
+    sized = stretches.groupBy("conv_id").agg(is_long.alias("is_long"))
+    return sized.where(F.col("is_long") | F.col("conv_id").isNull()).select("conv_id")
+
+
+def _applied(edited: DataFrame) -> DataFrame:
+    """The ``results`` of each stretch's edits: new ``turn`` and ``role``, ``edit``, old ``row``."""
+
     def results(step: Column, row: Column) -> Column:
         def result(edit: Column) -> Column:
             return F.struct(edit.alias("edit"), F.when(edit != dawg.INSERT, row).alias("row"))
 
         return F.transform(F.regexp_extract_all(step, F.lit(f"[^{dawg.DELETE}]"), 0), result)
 
-    all_results = F.flatten(F.zip_with(_steps(), "rows", results))
-    listed = lookup(stretches, edits, _STRETCH).withColumn("results", all_results)
-
     # From the state of entry on, user and assistant alternate. A system turn stands for the latter.
     first = F.get("results", 0)
     has_system = ((first["edit"] == dawg.KEEP) & (_initial(first["row"]) == "s")).eqNullSafe(True)
-    phase = ((F.col("entry") == dawg.AFTER_USER) | has_system).cast("int").alias("phase")
-    due = F.when((F.col("at") + F.col("phase")) % 2 == 0, "user").otherwise("assistant")
-    each = F.posexplode("results").alias("at", "result")
-    placed = listed.select("conv_id", "start", phase, each).select(
-        "conv_id",
-        *(f"result.row.{name}" for name in _TURN[1:]),
-        (F.col("start") + F.col("at")).alias("place"),
-        due.alias("due"),
-        "result.edit",
-    )
+    phase = ((F.col("entry") == dawg.AFTER_USER) | has_system).cast("int")
+
+    def placed(result: Column, at: Column) -> Column:
+        due = F.when((at + phase) % 2 == 0, "user").otherwise("assistant")
+        role = F.when(result["edit"] == dawg.KEEP, result["row"]["role"]).otherwise(due)
+        return result.withField("turn", F.col("start") + at).withField("role", role)
+
+    listed = edited.withColumn("results", F.flatten(F.zip_with(_steps(), "rows", results)))
+    return listed.select("conv_id", F.transform("results", placed).alias("results"))
+
+
+def _repaired_turn(result: Column, text: Column) -> list[Column]:
+    return [
+        result["turn"].alias("turn"),
+        result["role"].alias("role"),
+        F.coalesce(text, F.lit("")).alias("text"),
+        result["edit"].alias("edit"),
+        result["row"]["turn"].alias("source_turn"),
+    ]
+
+
+def _gathered_turns(turns: DataFrame, edits: DataFrame) -> DataFrame:
+    """The repaired ``turns`` of short conversations, whose sorted distinct rows are one stretch."""
+    rows = F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("rows")
+    edited = turns.groupBy("conv_id").agg(rows).join(edits, "conv_id", "left")
+    repaired = F.transform("results", lambda one: F.struct(*_repaired_turn(one, one.row.text)))
+    return _applied(edited).select("conv_id", repaired.alias("turns"))
+
+
+def _scattered_turns(turns: DataFrame, stretches: DataFrame, edits: DataFrame) -> DataFrame:
+    """The repaired turns of conversations of any length, each joined to its text by itself."""
+    results = _applied(lookup(stretches, edits, _STRETCH))
+    placed = results.select("conv_id", F.explode("results").alias("result"))
+    result = F.col("result")
     # One shuffle serves both to drop the copies of a text and to join it.
-    key = F.struct(*_TURN).alias("key")
-    texts = turns.select(key, "text").dropDuplicates(["key"])
+    texts = turns.select(F.struct(*_TURN).alias("key"), "text").dropDuplicates(["key"])
     # Inserted turns match no text. Their places keep them from all going to one task.
-    unmatched = F.when(F.col("edit") == dawg.INSERT, key.withField("turn", F.col("place")))
-    keyed = placed.withColumn("key", F.coalesce(unmatched, key))
-    return keyed.join(texts, "key", "left").select(
-        "conv_id",
-        F.col("place").alias("turn"),
-        F.when(F.col("edit") == dawg.KEEP, F.col("role")).otherwise(F.col("due")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        "edit",
-        F.col("turn").alias("source_turn"),
-    )
+    turn = F.when(result["edit"] == dawg.INSERT, result["turn"]).otherwise(result["row"]["turn"])
+    key = F.struct("conv_id", turn.alias("turn"), "result.row.role", "result.row.digest")
+    with_texts = placed.withColumn("key", key).join(texts, "key", "left")
+    return with_texts.select("conv_id", *_repaired_turn(result, F.col("text")))

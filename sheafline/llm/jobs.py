@@ -209,14 +209,16 @@ def conversation_report(
     """
     repair = repair_conversations(read_corpus_table(spark, input_dir, "conversations"))
     if output_dir:
-        repair = Repair(publish(repair.turns, f"{output_dir}/conversations"), repair.audits)
+        publish(repair.turns, f"{output_dir}/conversations")
     return audits_with_digests(repair)
 
 
 def audits_with_digests(repair: Repair) -> DataFrame:
     """The audits, each with the SHA-256 of its repaired turns as lines of ``role:text``."""
-    line = F.concat_ws(":", "role", "text").alias("line")
-    digests = sha256_of_lines(repair.turns.select("conv_id", "turn", line), "conv_id", "turn")
+    lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    short = repair.gathered.select("conv_id", F.sha2(F.array_join(lines, "\n"), 256))
+    long = repair.scattered.withColumn("line", F.concat_ws(":", "role", "text"))
+    digests = sha256_of_lines(long, "conv_id", "turn").union(short)
     digest = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
     audits = lookup(repair.audits, digests, ["conv_id"], "left")
     return audits.select(*repair.audits.columns, digest)

@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from sheafline.llm import dawg, jobs
+from sheafline.llm import conversations, dawg, jobs
 from sheafline.llm.conversations import repair_conversations
 from sheafline.operators import skew
 from sheafline.sources.published import read_published
@@ -67,6 +67,22 @@ def test_conversations_of_many_stretches_are_repaired_alike(spark, tmp_path, mon
     assert_same_rows(report.collect(), dialogues.audits(turns))
 
 
+def test_gathered_and_scattered_conversations_are_repaired_alike(spark, monkeypatch):
+    monkeypatch.setattr(conversations, "_GATHERED_BYTES", 100)
+    chance = random.Random(1)
+    turns = [
+        (number or None, chance.choice([None, *[at] * 4, at // 2]), *row)
+        for number in range(200)
+        for at, row in enumerate(rows_for(chance.choices("suuuaaaoSUAx", k=chance.randrange(16))))
+        for _ in range(chance.choice([1] * 4 + [2, 3]))
+    ]
+    repair = repair_conversations(frame(spark, turns, "conversations").repartition(3))
+    assert_same_rows(jobs.audits_with_digests(repair).collect(), dialogues.audits(turns))
+    sizes = [sum(len(turn.text) for turn in row.turns) for row in repair.gathered.collect()]
+    assert 50 < len(sizes) < 150
+    assert max(sizes) <= 100
+
+
 def test_the_repaired_turns_are_published_with_their_origin(spark, tmp_path):
     turns = [(1, 10 * at, *row) for at, row in enumerate(rows_for("saxuo"))]
     jobs.conversation_report(spark, write_corpus(tmp_path, conversations=turns), f"{tmp_path}/out")
