@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sheafline.functions.text import or_zero
 from sheafline.functions.times import millis_between, time_slot
-from sheafline.operators.skew import Ordering, latest, look_back, lookup
+from sheafline.operators.skew import Ordering, latest, look_back, lookup, unless_crowded
 from sheafline.protocol import (
     ATTEMPT,
     BACKOFF_STEP_S,
@@ -123,8 +123,9 @@ def pacing_violations(attempts: DataFrame) -> DataFrame:
     )
     pause = millis_between(previous["started_at"], "started_at") - or_zero(previous["elapsed_ms"])
     required = 1000 * (previous["backoff_s"] + F.when(same_request, 0).otherwise(PAUSE_S))
+    in_time = unless_crowded(attempt_order(), attempts)
     return (
-        look_back(attempts.distinct(), attempt_order(), previous=latest(own))
+        look_back(attempts.distinct(), in_time, previous=latest(own))
         .select(*ATTEMPT, pause.alias("pause_ms"), required.alias("required_ms"))
         .where(F.col("pause_ms") < F.col("required_ms"))
     )

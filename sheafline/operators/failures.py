@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sheafline.functions.times import SECONDS_PER_DAY, time_slot
 from sheafline.operators.attempts import attempt_order, succeeded
-from sheafline.operators.skew import highest, latest, look_back, lookup
+from sheafline.operators.skew import highest, latest, look_back, lookup, unless_crowded
 from sheafline.protocol import ATTEMPT, MAX_ATTEMPTS, PAUSE_S
 
 FEATURES = ["last_try", "streak", "try_number", "quarter_of_day", "endpoint"]
@@ -30,7 +30,7 @@ def failure_examples(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     failed, started_us = F.col("failed"), F.unix_micros("started_at")
     tries = look_back(
         attempts.select(*ATTEMPT, "started_at", (~succeeded()).alias("failed")).distinct(),
-        attempt_order(),
+        unless_crowded(attempt_order(), attempts),
         last_failed=latest(failed),
         failure_us=highest(F.when(failed, started_us)),
         success_us=highest(F.when(~failed, started_us)),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sheafline.functions.times import day_of, is_later, utc_day
 from sheafline.operators.audits import verify_completions
 from sheafline.operators.selection import identified
-from sheafline.operators.skew import Ordering, highest, look_back, lookup, top_row
+from sheafline.operators.skew import Ordering, highest, look_back, lookup, top_row, unless_scattered
 from sheafline.protocol import CHAIN
 
 # A block holds a record's deliveries among 16,384 consecutive ids.
@@ -16,8 +16,9 @@ _DELIVERY_BLOCK_BITS = 14
 _NO_START, _NO_BOUNDS = 2**31 - 2, 2**31 - 1
 
 
-def _arrival_order(*keys: str) -> Ordering:
-    return Ordering(keys, ["delivery_id"], [F.shiftright("delivery_id", _DELIVERY_BLOCK_BITS)])
+def _arrival_order(records: DataFrame, *keys: str) -> Ordering:
+    block = F.shiftright("delivery_id", _DELIVERY_BLOCK_BITS)
+    return unless_scattered(Ordering(keys, ["delivery_id"], [block]), records)
 
 
 def change_feed(records: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def change_feed(records: DataFrame) -> DataFrame:
         day_of("datestamp").alias("day"),
         F.unhex(F.sha2(metadata, 256)).alias("digest"),
     )
-    in_arrival_order = _arrival_order("oai_identifier", "set_spec")
+    in_arrival_order = _arrival_order(records, "oai_identifier", "set_spec")
     newest = highest(F.struct("day", "delivery_id", "deleted", "digest"))
 
     base = F.col("base")
@@ -65,7 +66,8 @@ def mirror_staleness(records: DataFrame, runs: DataFrame) -> DataFrame:
     day = day_of("datestamp").alias("day")
     dated = identified(records).select("delivery_id", "harvest_id", "oai_identifier", day)
     dated = dated.where(F.col("day").isNotNull()).distinct()
-    compared = look_back(dated, _arrival_order("oai_identifier"), newest=highest(F.col("day")))
+    in_arrival_order = _arrival_order(records, "oai_identifier")
+    compared = look_back(dated, in_arrival_order, newest=highest(F.col("day")))
 
     days_behind = F.when(F.col("newest") > F.col("day"), F.date_diff("newest", "day"))
     per_run = compared.groupBy("harvest_id").agg(
@@ -119,7 +121,8 @@ def vanished_records(records: DataFrame, states: DataFrame, runs: DataFrame) ->
         }
     )
     block = F.struct("age", "is_chain", F.shiftright("number", _DELIVERY_BLOCK_BITS))
-    newest_first = Ordering(source, ["age", "is_chain", "number"], [block])
+    blocks = [block] if _arrival_order(records).blocks else None
+    newest_first = Ordering(source, ["age", "is_chain", "number"], blocks)
     return (
         look_back(events, newest_first, later=highest(F.col("proof")))
         .where(~F.col("is_chain"))

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from sheafline.functions import progress as rule
 from sheafline.functions.text import empty_to_null, or_zero
-from sheafline.operators.skew import Ordering, earliest, latest, look_back, top_row, total
+from sheafline.operators.skew import (
+    Ordering,
+    earliest,
+    latest,
+    look_back,
+    top_row,
+    total,
+    unless_scattered,
+)
 from sheafline.protocol import CHAIN, PAGE
 
 RULE_INPUTS = ("n_records", "next_token", "list_cursor", "list_size")
@@ -19,9 +27,6 @@ RULE_INPUTS = ("n_records", "next_token", "list_cursor", "list_size")
 _PAGE_BLOCK_BITS = 12
 _RESPONSE_BLOCK_BITS = 16
 
-# One task meets a summary of each block of a chain, and never more than this many.
-_MAX_PAGE_BLOCKS = 4096
-
 
 def dense_page_order() -> Ordering:
     """The order of pages whose numbers are unique within a chain and known to lie close."""
@@ -30,24 +35,14 @@ def dense_page_order() -> Ordering:
 
 def page_order(page_log: DataFrame) -> Ordering:
     """The order of these logged pages, whose numbers are unique within a chain."""
-    return _fitted_to(page_log, dense_page_order())
+    return unless_scattered(dense_page_order(), page_log)
 
 
 def response_order(responses: DataFrame) -> Ordering:
     """The order of these responses, any number of which may claim the same page number."""
     within_page = F.struct("page_seq", F.shiftright("response_id", _RESPONSE_BLOCK_BITS))
     blocks = [*dense_page_order().blocks, within_page]
-    return _fitted_to(responses, Ordering(CHAIN, ["page_seq", "response_id"], blocks))
-
-
-def _fitted_to(pages: DataFrame, ordering: Ordering) -> Ordering:
-    """The ordering, but with blocks between quantiles if the page numbers are widely scattered.
-
-    Stretches of numbers make blocks at no cost. But each scattered page would have its own, and
-    then one task would meet a summary of every page of a chain.
-    """
-    (n_blocks,) = pages.agg(F.count_distinct(ordering.blocks[0])).first()
-    return ordering if n_blocks <= _MAX_PAGE_BLOCKS else Ordering(ordering.keys, ordering.by)
+    return unless_scattered(Ordering(CHAIN, ["page_seq", "response_id"], blocks), responses)
 
 
 def distinct_pages(page_log: DataFrame, *columns: str) -> DataFrame:

@@ -15,6 +15,9 @@ _TASK_BITS = 33
 # A block between two quantiles has at most 4,096 rows.
 _QUANTILE_BLOCK_BITS = 12
 
+# Fixed blocks give way to quantiles where one window might get more rows or summaries than this.
+_MAX_WINDOW_ROWS = 4096
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -81,6 +84,28 @@ class Ordering:
     blocks: Sequence[Column] | None = None
 
 
+def unless_scattered(ordering: Ordering, rows: DataFrame) -> Ordering:
+    """The ordering, but with blocks between quantiles if the rows' numbers are widely scattered.
+
+    Stretches of numbers make blocks at no cost. But each scattered row would have its own, and then
+    one task would meet a summary of every row of a key.
+    """
+    (n_blocks,) = rows.agg(F.count_distinct(ordering.blocks[0])).first()
+    return ordering if n_blocks <= _MAX_WINDOW_ROWS else Ordering(ordering.keys, ordering.by)
+
+
+def unless_crowded(ordering: Ordering, rows: DataFrame) -> Ordering:
+    """The ordering, but with blocks between quantiles if many rows share even a finest block.
+
+    The coarse blocks are counted first, since they are few and mostly settle the question.
+    """
+    for depth in range(1, len(ordering.blocks) + 1):
+        sizes = rows.groupBy(*ordering.keys, *ordering.blocks[:depth]).count()
+        if sizes.where(F.col("count") > _MAX_WINDOW_ROWS).isEmpty():
+            return ordering
+    return Ordering(ordering.keys, ordering.by)
+
+
 def in_sequence(rows: DataFrame, *order: str) -> DataFrame:
     """The rows with a number ``_seq`` that rises, with gaps, in that order. Nulls come first.
 
