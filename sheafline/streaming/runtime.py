@@ -22,7 +22,9 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_SETTINGS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A join then keeps one store per partition instead of four, each of which reserves disk space.
+    # Otherwise every store reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # A join then keeps one store per partition instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
