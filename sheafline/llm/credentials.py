@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sheafline.llm.automata import Automaton
 from sheafline.llm.frames import over_texts, valid_text, with_fields
 
-# By kind: the pattern, whose last group is the secret, and the least length of that secret.
+# By kind: the pattern, whose group is the secret value, and the least length of that value.
 RULES = {
     "assign": (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -55,7 +55,9 @@ PUBLIC_FORMATS = {
 _RUN_GOES_ON = 0.85
 _KINDS = {"[0-9]": 10, "[a-z]": 20, "[A-Z]": 20, "[^0-9a-zA-Z]": 3}
 
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint, evidence: double>>"
+_SPANS = (
+    "array<struct<kind: string, start: bigint, end: bigint, evidence: double, value_start: bigint>>"
+)
 
 
 def specimens(n_each: int = 300) -> list[tuple[str, str]]:
@@ -81,8 +83,8 @@ def credentials_in(
     def labelled_secrets(texts: pa.Array) -> list:
         found = [[] for _ in range(len(texts))]
         for row, text in _texts_matching(texts, [pattern for pattern, _ in RULES.values()]):
-            for kind, start, end, _ in _by_rule(text):
-                found[row].append((f"like_{kind}", text[start:end]))
+            for kind, _, end, _, value_start in _by_rule(text):
+                found[row].append((f"like_{kind}", text[value_start:end]))
         return found
 
     secrets = over_texts(labelled_secrets, "array<struct<label: string, value: string>>")
@@ -110,7 +112,7 @@ def _texts_matching(texts: pa.Array, patterns: list[str]) -> Iterator[tuple[int,
 
 def _by_rule(text: str) -> list[tuple]:
     return [
-        (kind, *match.span(1), None)
+        (kind, *match.span(), None, match.start(1))
         for kind, (pattern, min_length) in RULES.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= min_length
@@ -161,15 +163,16 @@ def _by_format(text: str, formats: Mapping[str, Automaton], min_bits: float) ->
     for match in re.finditer(_CANDIDATE, text):
         if not (match[0].isalpha() and match[0][1:].islower()):
             for label, start, end, bits in keys_in(match[0], formats, min_bits):
-                yield label, match.start() + start, match.start() + end, round(bits, 6)
+                start, end = match.start() + start, match.start() + end
+                yield label, start, end, round(bits, 6), start
 
 
 def _secrets(texts: pa.Array, formats: Mapping[str, Automaton], min_bits: float) -> Iterator[tuple]:
     """The row, text and sorted spans of each text that may have any."""
     for row, text in _texts_matching(texts, [_UNUSUAL, *(rule for rule, _ in RULES.values())]):
         spans, covered = _by_rule(text), np.zeros(len(text), bool)
-        for _, start, end, _ in spans:
-            covered[start:end] = True
+        for _, _, end, _, value_start in spans:
+            covered[value_start:end] = True
         scored = _by_format(text, formats, min_bits)
         spans += [span for span in scored if not covered[span[1] : span[2]].all()]
         yield row, text, sorted(spans, key=lambda span: span[1])
@@ -180,6 +183,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Add the ``secrets`` in each text: their ``kind`` and code points ``start`` up to ``end``.
 
+    The span of an assignment includes the name assigned to. The secret value itself begins at
+    ``value_start``, which for all other kinds is ``start``.
+
     First come the matches of the :data:`RULES`, leftmost and without overlap within a kind. Then
     every run of 16 or more key characters that is not one plain word is scored by all ``formats``.
     It is added under the label of the best if no rule covers it and its ``evidence``, the log ratio
@@ -206,15 +212,15 @@ def redact_secrets(
 ) -> DataFrame:
     """Put the mask in place of every secret that :func:`scan_secrets` finds in ``text``.
 
-    Overlapping secrets get one mask. A text without any, also a null one, and all other columns
-    stay as they are.
+    An assignment keeps its name, and overlapping values get one mask. A text without any, also a
+    null one, and all other columns stay as they are.
     """
 
     def redact(texts: pa.Array) -> list:
         redacted = [None] * len(texts)
         for row, text, spans in _secrets(texts, formats, min_bits):
             pieces, resume = [], 0
-            for _, start, end, _ in spans:
+            for start, end in sorted((value_start, end) for _, _, end, _, value_start in spans):
                 if start >= resume:
                     pieces += [text[resume:start], mask]
                 resume = max(resume, end)

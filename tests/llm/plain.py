@@ -55,7 +55,7 @@ def rule_secrets(text):
     assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
     found = {
-        "assign": [m.span(2) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
+        "assign": [m.span() for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }

@@ -68,8 +68,20 @@ def test_rules_are_exact_and_teach_the_format_of_what_they_find(spark, tmp_path)
     folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
     rows = jobs.secret_report(spark, folder).orderBy("doc_id").collect()
     assert [row[1:5] for row in rows] == list(map(plain.rule_secrets, texts))
-    assert [row.spans for row in rows[:2]] == ["like_assign:5:32", "assign:10:37"]
-    assert rows[-1].spans == "assign:6:30,hex:6:30,access:76:96"
+    assert [row.spans for row in rows[:2]] == ["like_assign:5:32", "assign:0:37"]
+    assert rows[-1].spans == "assign:0:30,hex:6:30,access:76:96"
+
+
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path, formats):
+    texts = [f"😀 Passwd' = '{'a1' * 12}'", f"{'0' * 23}api_key=made-up", "token=short"]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    rows = jobs.secret_report(spark, folder).orderBy("doc_id").collect()
+    spans = ["assign:2:37,hex:13:37", "hex:0:24,assign:23:38", ""]
+    assert [(row.spans, row.base_sha256) for row in rows] == [(s, plain.sha256(s)) for s in spans]
+
+    rows = credentials.scan_secrets(frame(spark, enumerate(texts)), formats).orderBy("doc_id")
+    values = [[row.text[s.value_start : s.end] for s in row.secrets] for row in rows.collect()]
+    assert values == [["a1" * 12] * 2, ["0" * 23 + "a", "made-up"], []]
 
 
 def test_overlapping_secrets_get_one_mask(spark, formats):
