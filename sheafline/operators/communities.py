@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sheafline.operators.graphs import connected_components
 from sheafline.operators.network import AuthorNetwork, component_labels
-from sheafline.operators.skew import lookup, top_row
+from sheafline.operators.skew import shuffled_lookup, top_row
 from sheafline.sources.scratch import Scratch
 
 
@@ -57,7 +57,7 @@ def research_groups(
         fates, parties = _renamed(fates, merges), _renamed(parties, merges)
         groups = parties.select("group", "former", "volume").distinct()
         volumes = groups.groupBy("group").agg(F.sum("volume").alias("volume"))
-    members = lookup(members.withColumnRenamed("group", "origin"), fates, ["origin"])
+    members = shuffled_lookup(members.withColumnRenamed("group", "origin"), fates, ["origin"])
     labels = members.select("node", F.col("group").alias("community"))
     return network.name_groups(labels, "community")
 
@@ -73,7 +73,7 @@ def _volumes(members: DataFrame) -> DataFrame:
 
 def _parties(mentions: DataFrame, members: DataFrame) -> DataFrame:
     """Each group on each paper, with the number of its authors ``present``."""
-    by_party = lookup(mentions, members, ["node"]).groupBy("paper", "n_authors", "group")
+    by_party = shuffled_lookup(mentions, members, ["node"]).groupBy("paper", "n_authors", "group")
     return by_party.agg(F.count("*").alias("present"))
 
 
@@ -92,29 +92,30 @@ def _move_authors(mentions: DataFrame, members: DataFrame, all_ties: int) -> Dat
     A paper is led by the party that has most authors beyond what its volume would suggest.
     """
     chance = F.col("volume") / all_ties
-    parties = lookup(_parties(mentions, members), _volumes(members), ["group"])
+    parties = shuffled_lookup(_parties(mentions, members), _volumes(members), ["group"])
     leaders = top_row(parties, ["paper"], F.col("present") - F.col("n_authors") * chance, "group")
     votes = (
-        lookup(mentions.drop("n_authors"), leaders, ["paper"])
+        shuffled_lookup(mentions.drop("n_authors"), leaders, ["paper"])
         .groupBy("node", "group", "volume")
         .agg(F.sum(_exact(F.col("present") / F.col("n_authors"))).alias("votes"))
     )
     excess = F.col("votes") - F.col("degree") * chance
-    ballots = lookup(votes, members.select("node", "degree"), ["node"])
+    ballots = shuffled_lookup(votes, members.select("node", "degree"), ["node"])
     return top_row(ballots, ["node"], excess, "group").select("node", "degree", "group")
 
 
 def _connected_parts(mentions: DataFrame, members: DataFrame) -> DataFrame:
     """Make each part of a group that hangs together by its own papers a group by itself."""
-    inside = lookup(mentions, members, ["node"]).withColumn("paper", F.struct("paper", "group"))
-    parts = members.join(component_labels(inside), "node", "left")
+    inside = shuffled_lookup(mentions, members, ["node"])
+    inside = inside.withColumn("paper", F.struct("paper", "group"))
+    parts = shuffled_lookup(members, component_labels(inside), ["node"], "left")
     return parts.select("node", "degree", F.coalesce("component", "node").alias("group"))
 
 
 def _between_groups(parties: DataFrame, volumes: DataFrame) -> DataFrame:
     """The parties of the papers that have several, one row each, with their groups' volumes."""
     summed = parties.groupBy("paper", "n_authors", "group").agg(F.sum("present").alias("present"))
-    return lookup(summed.where(F.col("present") < F.col("n_authors")), volumes, ["group"])
+    return shuffled_lookup(summed.where(F.col("present") < F.col("n_authors")), volumes, ["group"])
 
 
 def _best_merges(parties: DataFrame, all_ties: int, min_tie: float) -> DataFrame:
@@ -127,12 +128,12 @@ def _best_merges(parties: DataFrame, all_ties: int, min_tie: float) -> DataFrame
     rank, share = F.struct("volume", "group"), F.col("present") / (F.col("n_authors") - 1)
     smaller = parties.select("paper", "n_authors", rank.alias("small"), "present")
     larger = parties.select("paper", rank.alias("large"), share.alias("share"))
-    strong = lookup(smaller, larger.where(F.col("share") > min_tie), ["paper"])
+    strong = shuffled_lookup(smaller, larger.where(F.col("share") > min_tie), ["paper"])
     strong = strong.where(F.col("small") < F.col("large"))
 
     on_large_papers = smaller.where(1 / (F.col("n_authors") - 1) <= min_tie)
-    sought = lookup(on_large_papers, strong.select("small", "large").distinct(), ["small"])
-    weak = lookup(sought, larger.where(F.col("share") <= min_tie), ["paper", "large"])
+    sought = shuffled_lookup(on_large_papers, strong.select("small", "large").distinct(), ["small"])
+    weak = shuffled_lookup(sought, larger.where(F.col("share") <= min_tie), ["paper", "large"])
 
     tie = F.sum(_exact(F.col("present") * F.col("share")))
     gain = tie / F.col("small.volume") - F.col("large.volume") / all_ties
@@ -148,6 +149,6 @@ def _best_merges(parties: DataFrame, all_ties: int, min_tie: float) -> DataFrame
 
 def _renamed(rows: DataFrame, merges: DataFrame) -> DataFrame:
     """Give the rows their ``group`` after the merges, beside the ``former`` one."""
-    merged = lookup(rows, merges.withColumnRenamed("node", "group"), ["group"], "left")
+    merged = shuffled_lookup(rows, merges.withColumnRenamed("node", "group"), ["group"], "left")
     names = {"former": F.col("group"), "group": F.coalesce("component", "group")}
     return merged.withColumns(names).drop("component")

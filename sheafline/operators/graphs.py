@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheafline.operators.skew import lookup
+from sheafline.operators.skew import lookup, shuffled_lookup
 from sheafline.session import shuffle_partitions
 from sheafline.sources.scratch import Scratch, materialize
 
@@ -49,13 +49,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         moves.append(scratch.save(_lowest_in_reach(edges)))
         for end in "ab":
-            moved = lookup(edges, moves[-1].withColumnRenamed("node", end), [end])
+            moved = shuffled_lookup(edges, moves[-1].withColumnRenamed("node", end), [end])
             edges = moved.withColumn(end, F.col("target")).drop("target")
 
     # Going backwards, from the smallest graph to the largest, keeps all but the last joins small.
     labels = edges.toDF("node", "component")
     for move in reversed(moves):
-        followed = lookup(move, labels.withColumnRenamed("node", "target"), ["target"], "left")
+        targets = labels.withColumnRenamed("node", "target")
+        followed = shuffled_lookup(move, targets, ["target"], "left")
         labels = followed.select("node", F.coalesce("component", "target").alias("component"))
     return labels
 

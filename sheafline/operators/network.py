@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sheafline.operators.catalogue import current_papers, distinct_names
 from sheafline.operators.graphs import connected_components, with_numbers
-from sheafline.operators.skew import lookup
+from sheafline.operators.skew import shuffled_lookup
 from sheafline.sources.scratch import Scratch
 
 _PAPERS_PER_SHARD = 10_000
@@ -44,7 +44,8 @@ class AuthorNetwork:
         )
         authors = named.groupBy("author").agg(F.count("*").alias("n_papers"))
         authors = scratch.save(with_numbers(authors, "author", "node"))
-        return cls(authors, scratch.save(lookup(named, authors, ["author"]).drop("author")))
+        mentions = shuffled_lookup(named, authors, ["author"]).drop("author")
+        return cls(authors, scratch.save(mentions))
 
     @property
     def joint_mentions(self) -> DataFrame:
@@ -57,11 +58,11 @@ class AuthorNetwork:
         ``labels`` gives nodes a number in the column ``group``. An author without one stands alone.
         """
         label = F.coalesce(group, "node").alias("label")
-        members = self.authors.join(labels, "node", "left").select("author", label)
+        members = shuffled_lookup(self.authors, labels, ["node"], "left").select("author", label)
         groups = members.groupBy("label").agg(
             F.min("author").alias(group), F.count("*").alias(f"{group}_size")
         )
-        return lookup(members, groups, ["label"]).drop("label")
+        return shuffled_lookup(members, groups, ["label"]).drop("label")
 
 
 class Relay:
@@ -115,7 +116,7 @@ def component_labels(mentions: DataFrame) -> DataFrame:
     """A ``component`` number for each ``node`` that shares a paper with another."""
     # Tying a paper's authors to one of them connects exactly what tying all pairs would.
     anchors = mentions.groupBy("paper").agg(F.min("node").alias("b"))
-    edges = lookup(mentions, anchors, ["paper"]).select(F.col("node").alias("a"), "b")
+    edges = shuffled_lookup(mentions, anchors, ["paper"]).select(F.col("node").alias("a"), "b")
     return connected_components(edges)
 
 

@@ -275,3 +275,15 @@ def test_communities_are_final_connected_modular_and_repeatable(spark, sample_di
 
     with settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
         assert_same_rows(jobs.author_communities(spark, sample_dir), rows)
+
+
+def test_no_table_of_the_network_is_broadcast(spark, tmp_path, monkeypatch, capsys):
+    save = Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda self, rows: rows.explain() or save(self, rows))
+    folder = write_tables(tmp_path, stored_papers=papers(["a", "b", "c"], ["c", "d"], ["d", "e"]))
+    groups = jobs.author_communities(spark, folder)
+    assert len(groups.collect()) == 5
+    groups.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans
+    assert "BroadcastExchange" not in plans
